@@ -9,7 +9,7 @@ from wiredesk.functions.clock import utc_date
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule
 from wiredesk.operators import counts
 from wiredesk.schemas import SNAPSHOT_FIELDS, ddl
-from wiredesk.sources.feed import FeedFolder
+from wiredesk.sources.feed import CompactedFeed, FeedFolder
 from wiredesk.storage.scratch import scratch_tables
 from wiredesk.storage.tables import Table
 
@@ -27,7 +27,9 @@ def backfilled_table(spark: SparkSession, output: str, name: str) -> Table:
     return Table(spark, f"{output}/{name}", SCHEMAS[name])
 
 
-def backfill(spark: SparkSession, feed: FeedFolder, output: str, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
+def backfill(
+    spark: SparkSession, feed: FeedFolder | CompactedFeed, output: str, rule: KeywordRule = DEFAULT_RULE
+) -> DataFrame:
     """Replace the four tables in ``output`` and return their ``control_totals``."""
     date = utc_date("event_time").alias("event_date")
     with scratch_tables(spark) as keep:

@@ -1,23 +1,17 @@
 """Rewriting the feed's many tiny files as a few large ones per arrival date, so that rereading is cheap."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import utc_date
-from wiredesk.sources.feed import is_blank
+from wiredesk.sources.feed import CompactedFeed, is_blank
 from wiredesk.storage.scratch import materialize
-from wiredesk.storage.tables import DatedFolders
 
 
 class CompactionMismatch(RuntimeError):
     """The rewritten files don't hold the lines of the input. They were not published."""
 
 
-def compacted_folders(spark: SparkSession, output: str) -> DatedFolders:
-    """The folders of JSON Lines files in ``output``. Each can be read as a ``FeedFolder``."""
-    return DatedFolders(spark, output, "ingest_date")
-
-
 def _fingerprint(line: Column) -> list[Column]:
     """Aggregates over the non-null lines that don't depend on their order."""
     digest = F.when(line.isNotNull(), F.xxhash64(line).cast("decimal(28, 0)"))
@@ -44,8 +38,7 @@ def compact(lines: DataFrame, output: str) -> DataFrame:
         )
     )
 
-    folders = compacted_folders(spark, output)
-    with folders.writing() as path:
+    with CompactedFeed(output).folders(spark).writing() as path:
         # Rebalancing merges a quiet day into one file and splits a busy one into files of the advisory size.
         kept = dated.where(~F.col("blank")).select("line", "ingest_date").hint("rebalance", F.col("ingest_date"))
         kept.write.partitionBy("ingest_date").text(path, lineSep="\n")

@@ -1,10 +1,9 @@
 """A headline's category from its keywords, by multinomial naive Bayes.
 
-Keywords are hashed, so the size of the model doesn't depend on the vocabulary. Training is one aggregation,
-and scoring needs no shuffle, which lets it run on a stream without state.
+Training is one aggregation, and scoring needs no shuffle, which lets it run on a stream without state.
 """
 
-from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -13,24 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule
+from wiredesk.models.base import HASHED_FEATURES, TextModel
 from wiredesk.operators.groups import most_first, top_k
 
-HASHED_FEATURES = 2**16
-
 # The model goes to every task, so it holds at most this many weights: 64 MB.
 MAX_WEIGHTS = 2**23
 MIN_FEATURES = 2**10
 
 
-@dataclass(frozen=True)
-class CategoryModel:
-    pipeline: PipelineModel
-    rule: KeywordRule = DEFAULT_RULE
-
+class CategoryModel(TextModel):
     @classmethod
-    def fit(
-        cls, examples: DataFrame, rule: KeywordRule = DEFAULT_RULE, features: int = HASHED_FEATURES
-    ) -> "CategoryModel":
+    def fit(cls, examples: DataFrame, rule: KeywordRule = DEFAULT_RULE, features: int = HASHED_FEATURES) -> Self:
         """Learn from all rows with a ``headline`` and a ``category``. Many categories get fewer features."""
         examples = examples.dropna(subset=["headline", "category"])
         limit = MAX_WEIGHTS // MIN_FEATURES
@@ -50,15 +42,6 @@ class CategoryModel:
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=categories)
         return cls(PipelineModel([hashing, bayes, naming]), rule)
 
-    @classmethod
-    def load(cls, path: str, rule: KeywordRule = DEFAULT_RULE) -> "CategoryModel":
-        """Load a saved model. ``rule`` should be the one it was trained with."""
-        return cls(PipelineModel.load(path), rule)
-
-    def save(self, path: str) -> None:
-        """Save to a folder that doesn't exist yet."""
-        self.pipeline.save(path)
-
     def _score(self, rows: DataFrame) -> DataFrame:
         words = self.rule.keyword_set(F.coalesce("headline", F.lit("")))
         return self.pipeline.transform(rows.withColumn("words", words))

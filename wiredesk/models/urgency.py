@@ -1,62 +1,48 @@
-"""How much a headline sounds like breaking news, by logistic regression on its words without the marker."""
+"""How much a headline sounds like breaking news, by naive Bayes on its words without the marker.
 
-from dataclasses import dataclass
+Logistic regression ranks held-out headlines hardly better, and reads the training data dozens of times.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from typing import Self
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_breaking
-from wiredesk.storage.scratch import cached
+from wiredesk.models.base import HASHED_FEATURES, TextModel
 
-HASHED_FEATURES = 2**16
+# Every word starts with this many sightings in each class, so that rare words say next to nothing.
+SMOOTHING = 25.0
 
 
 def _telling_words(rule: KeywordRule) -> Column:
     """The distinct keywords, but not a breaking headline's first token, which gives the label away."""
     marked = is_breaking("headline")
     kept = F.filter(rule.tokens("headline"), lambda token, index: rule.accepts(token) & ((index > 0) | ~marked))
-    return F.sort_array(F.array_distinct(F.coalesce(kept, F.array())))
-
+    return F.array_distinct(F.coalesce(kept, F.array()))
 
-@dataclass(frozen=True)
-class UrgencyModel:
-    pipeline: PipelineModel
-    rule: KeywordRule = DEFAULT_RULE
 
+class UrgencyModel(TextModel):
     @classmethod
-    def fit(
-        cls, headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, features: int = HASHED_FEATURES
-    ) -> "UrgencyModel":
-        """Learn from all non-null headlines. Copies are folded into one weighted example before iterating."""
-        examples = (
-            headlines.where(F.isnotnull("headline"))
-            .groupBy(_telling_words(rule).alias("words"), is_breaking("headline").alias("breaking"))
-            .count()
-        )
-        # Declaring both classes keeps the model two-sided even if the examples show only one.
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        label = F.col("breaking").cast("double").alias("label", metadata=two_classes)
+    def fit(cls, headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, features: int = HASHED_FEATURES) -> Self:
+        """Learn from all non-null headlines, weighted so that both classes count the same."""
+        labelled = headlines.where(F.isnotnull("headline")).withColumn("label", is_breaking("headline").cast("int"))
+        sizes = dict(labelled.groupBy("label").count().collect())
+        weights = F.lit([sum(sizes.values()) / 2 / sizes.get(label, 1) for label in (0, 1)])
+        examples = labelled.select("label", _telling_words(rule).alias("words"), weights[F.col("label")].alias("weight"))
+        # One wordless example per class keeps the model two-sided even if the headlines show only one side.
+        neutral = headlines.sparkSession.range(2, numPartitions=1).select("id", F.array(), F.lit(1.0))
         stages = [
             HashingTF(inputCol="words", outputCol="features", numFeatures=features),
-            LogisticRegression(weightCol="count", regParam=0.001, standardization=False, maxIter=30, tol=1e-4),
+            NaiveBayes(weightCol="weight", smoothing=SMOOTHING),
         ]
-        with cached(examples) as stored:
-            return cls(Pipeline(stages=stages).fit(stored.select("words", "count", label)), rule)
-
-    @classmethod
-    def load(cls, path: str, rule: KeywordRule = DEFAULT_RULE) -> "UrgencyModel":
-        """Load a saved model. ``rule`` should be the one it was trained with."""
-        return cls(PipelineModel.load(path), rule)
-
-    def save(self, path: str) -> None:
-        """Save to a folder that doesn't exist yet."""
-        self.pipeline.save(path)
+        return cls(Pipeline(stages=stages).fit(examples.union(neutral)), rule)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``: the probability that a headline with these words carries a marker."""
+        """Add a ``score`` from 0 to 1. Above 0.5, the words are more typical of breaking news than of other."""
         scored = self.pipeline.transform(rows.withColumn("words", _telling_words(self.rule)))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

@@ -34,8 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ordered = remaining.distinct().sortWithinPartitions("a", "b")
         reports = ordered.mapInArrow(kernels.local_roots, "node string, root string")
         in_order = Window.partitionBy("node").orderBy("root")
-        roots = materialize(reports.withColumn("parent", F.first("root").over(in_order)))
-        passes.append(roots.where(F.col("root") == F.col("parent")).select("node", "parent").distinct())
+        roots = materialize(
+            reports.withColumns({"parent": F.first("root").over(in_order), "nth": F.row_number().over(in_order)})
+        )
+        passes.append(roots.where(F.col("nth") == 1).select("node", "parent"))
         remaining = roots.where(F.col("root") != F.col("parent")).select("root", "parent").toDF("a", "b")
 
     labels = passes.pop()

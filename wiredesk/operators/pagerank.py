@@ -1,4 +1,10 @@
-"""Weighted PageRank with a guaranteed error bound."""
+"""Weighted PageRank with a guaranteed error bound.
+
+The state is each node's score so far and its residual: what it has received but not yet passed on. Power
+iteration, which passes the residuals on step by step, can need over a hundred steps. Here the steps of a short
+cycle are recombined to cancel as much of the residual as possible (reduced rank extrapolation; Sidi, 2008), and
+two or three cycles are usually enough. Only sums leave the executors.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,26 +16,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.operators.groups import SALTS, overall, salt
-from wiredesk.storage.scratch import cached, materialize, scratch_tables
+from wiredesk.storage.scratch import cached, materialize
 
-STEPS_PER_CYCLE = 8
+STEPS = 10
 MAX_CYCLES = 50
 
 # A node is a hub if it has more links than this, and more than a thousandth of all links.
 HUB_LINKS = 1_000_000
 
-# Takes the columns ``node`` and ``value`` and returns what each node receives along the links.
+# Takes a ``value`` per node ``id`` and returns what each node receives along the links.
 Spread = Callable[[DataFrame], DataFrame]
 
 
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``out_degree``, its ``total`` weight, and an ``id`` that is cheap to hash."""
+    ends = edges.select("node", "weight").union(edges.select("target", F.lit(None)))
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("total"), F.count("weight").alias("out_degree"))
+    return materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+
+
 @contextmanager
-def _spreading(links: DataFrame, hubs: list[str]) -> Iterator[Spread]:
+def _spreading(edges: DataFrame, nodes: DataFrame, damping: float) -> Iterator[Spread]:
     """Partition and cache the links once, so that a step shuffles only values. Links of hubs are salted."""
-    is_hub = F.col("node").isin(hubs)
-    keys = ["node", "piece"] if hubs else ["node"]
-    if hubs:
-        links = links.withColumn("piece", F.when(is_hub, salt("target")).otherwise(0))
-
+    hub_degree = F.greatest(F.lit(HUB_LINKS), overall(nodes, F.sum("out_degree")) / 1000)
+    hubs = [row.id for row in nodes.where(F.col("out_degree") > hub_degree).collect()]
+    is_hub = F.col("id").isin(hubs)
+    keys = ["id", "piece"] if hubs else ["id"]
+    links = (
+        edges.join(nodes.selectExpr("node AS target", "id AS target_id").hint("shuffle_hash"), "target")
+        .join(nodes.hint("shuffle_hash"), "node")
+        .withColumn("piece", F.when(is_hub, salt("target_id")).otherwise(0))
+        .select(*keys, "target_id", (damping * F.col("weight") / F.col("total")).alias("share"))
+    )
     with cached(links.repartition(*keys)) as placed:
         placed.count()
 
@@ -37,77 +55,67 @@ def _spreading(links: DataFrame, hubs: list[str]) -> Iterator[Spread]:
             if hubs:
                 last_piece = F.when(is_hub, SALTS - 1).otherwise(0)
                 values = values.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-            received = placed.join(values.hint("shuffle_hash"), keys).groupBy("target")
-            return received.agg(F.expr("sum(share * value)")).toDF("node", "value")
+            by_target = placed.join(values.hint("shuffle_hash"), keys).groupBy("target_id")
+            return materialize(by_target.agg(F.expr("sum(share * value)")).toDF("id", "value"))
 
         yield spread
 
 
 def _take_steps(state: DataFrame, spread: Spread) -> DataFrame:
-    """``node``, ``score``, and the residual after 0, 1, 2 ... steps in the columns ``r0``, ``r1``, ``r2`` ..."""
-    residuals = [state.selectExpr("node", "residual AS value")]
-    for _ in range(STEPS_PER_CYCLE):
-        residuals.append(spread(residuals[-1]))
-    columns = {f"r{step}": rows for step, rows in enumerate(residuals)}
-    columns["score"] = state.select("node", "score")
-    stacked = reduce(DataFrame.union, [rows.withColumn("name", F.lit(name)) for name, rows in columns.items()])
-    return stacked.groupBy("node").agg(*[F.expr(f"sum(if(name = '{c}', value, 0)) AS {c}") for c in columns])
+    """``id``, ``score``, and the residual after 0, 1, 2 ... steps in the columns ``r0``, ``r1``, ``r2`` ..."""
+    columns = {"score": state.selectExpr("id", "score AS value"), "r0": state.selectExpr("id", "residual AS value")}
+    for step in range(STEPS):
+        columns[f"r{step + 1}"] = spread(columns[f"r{step}"])
+    stacked = reduce(DataFrame.union, [rows.selectExpr("*", f"'{name}' AS name") for name, rows in columns.items()])
+    side_by_side = [F.expr(f"sum(if(name = '{name}', value, 0)) AS {name}") for name in columns]
+    return materialize(stacked.groupBy("id").agg(*side_by_side))
 
 
 def _best_weights(steps: DataFrame) -> np.ndarray:
     """How much of each step to add to the scores to leave the least squared residual."""
-    terms = [f"(r{step} - r{step + 1})" for step in range(STEPS_PER_CYCLE)] + ["r0"]
+    terms = [f"(r{step} - r{step + 1})" for step in range(STEPS)] + ["r0"]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
+    products = steps.selectExpr([f"sum({terms[i]} * {terms[j]})" for i, j in pairs]).first()
     gram = np.zeros((len(terms), len(terms)))
-    for (i, j), total in zip(pairs, steps.selectExpr([f"sum({terms[i]} * {terms[j]})" for i, j in pairs]).first()):
-        gram[i, j] = gram[j, i] = total or 0.0
+    for (i, j), product in zip(pairs, products):
+        gram[i, j] = gram[j, i] = product or 0.0
     scale = np.sqrt(gram.diagonal()[:-1])
     scale[scale == 0] = 1.0
-    return np.linalg.lstsq(gram[:-1, :-1] / np.outer(scale, scale), gram[:-1, -1] / scale, rcond=None)[0] / scale
+    return np.linalg.lstsq(gram[:-1, :-1] / np.outer(scale, scale), gram[:-1, -1] / scale)[0] / scale
 
 
-def _advance(steps: DataFrame) -> tuple[DataFrame, float]:
-    """The next state and its greatest residual.
+def _recombine(steps: DataFrame) -> tuple[DataFrame, float]:
+    """The state after a cycle, and its greatest residual.
 
-    Plain power iteration gives every step the weight 1 and always shrinks the summed residual. The fitted
-    weights are used only if they shrink it further, so they can speed convergence up but never prevent it.
+    Power iteration gives every step the weight 1 and always shrinks the summed residual. The fitted weights
+    are used only if they shrink it further, so they can speed convergence up but never prevent it.
     """
 
     def weighted(term: str, weights: np.ndarray) -> str:
-        return " + ".join(f"{weight:.17e} * {term.format(i, i + 1)}" for i, weight in enumerate(weights))
+        return " + ".join(f"{weight:.17e} * {term.format(step, step + 1)}" for step, weight in enumerate(weights))
 
-    options = [np.ones(STEPS_PER_CYCLE), _best_weights(steps)]
+    options = [np.ones(STEPS), _best_weights(steps)]
     residuals = [f"r0 - ({weighted('(r{} - r{})', weights)})" for weights in options]
-    norms = steps.selectExpr([f"array(sum(abs({r})), max(abs({r})))" for r in residuals]).first()
+    norms = steps.selectExpr([f"array(sum(abs({left})), max(abs({left})))" for left in residuals]).first()
     best = min(range(len(options)), key=lambda option: norms[option][0] or 0.0)
     score = f"score + {weighted('r{}', options[best])}"
-    return steps.selectExpr("node", f"{score} AS score", f"{residuals[best]} AS residual"), norms[best][1] or 0.0
+    return steps.selectExpr("id", f"{score} AS score", f"{residuals[best]} AS residual"), norms[best][1] or 0.0
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Solve ``score = 1 - damping + damping * score received`` on edges (``node``, ``target``, ``weight``).
 
-    A node passes on its score in proportion to the weights, or keeps it if it has no targets; dividing the
-    scores by their sum gives the variant in which such nodes share theirs among all. The result has ``node``,
-    ``score`` and ``out_degree``, and every score is within the relative ``tolerance``. ``edges`` is read
-    several times.
-
-    Power iteration can need over a hundred steps. Here the steps of each short cycle are recombined to cancel
-    as much error as possible (reduced rank extrapolation; Sidi, 2008). Only sums leave the executors.
+    A node passes on its score in proportion to the positive weights, or keeps it if it has no targets.
+    Dividing the scores by their sum gives the variant in which such nodes share theirs among all. The result
+    has ``node``, ``score`` and ``out_degree``, and every score is within the relative ``tolerance``.
+    ``edges`` is read more than once.
     """
-    ends = edges.selectExpr("inline(array(struct(node, weight, 1 AS links), struct(target AS node, 0L AS weight, 0 AS links)))")
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("total"), F.sum("links").alias("out_degree")))
-    hub_degree = F.greatest(F.lit(HUB_LINKS), overall(nodes, F.sum("out_degree")) / 1000)
-    hubs = [row.node for row in nodes.where(F.col("out_degree") > hub_degree).collect()]
-    links = edges.join(nodes.hint("shuffle_hash"), "node").select(
-        "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-
-    state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1 - damping).alias("residual"))
-    with _spreading(links, hubs) as spread, scratch_tables(edges.sparkSession) as keep:
+    nodes = _numbered_nodes(edges)
+    state = nodes.select("id", F.lit(0.0).alias("score"), F.lit(1 - damping).alias("residual"))
+    with _spreading(edges, nodes, damping) as spread:
         for _ in range(MAX_CYCLES):
-            state, residual = _advance(keep(_take_steps(state, spread)))
+            state, residual = _recombine(_take_steps(state, spread))
             # Residuals spread to errors as the constant term spreads to scores, which bounds their ratio.
             if residual <= tolerance * (1 - damping):
-                return materialize(state.join(nodes, "node").select("node", "score", "out_degree"))
+                return state.join(nodes, "id").selectExpr("node", "score + residual AS score", "out_degree")
     raise RuntimeError(f"PageRank did not reach the tolerance {tolerance} in {MAX_CYCLES} cycles")

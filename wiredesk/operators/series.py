@@ -43,24 +43,23 @@ def with_prior_sums(rows: DataFrame, keys: Sequence[str], period: str, span: int
     """
     home = _block(F.col(period))
     lent = rows.withColumn("_block", F.explode(F.sequence(home, _block(F.col(period) + span))))
-    before = Window.partitionBy(*keys, "_block").orderBy(period).rangeBetween(-span, -1)
-    sums = {name: F.coalesce(F.sum(value).over(before), F.lit(0)) for name, value in values.items()}
+    in_order = Window.partitionBy(*keys, "_block").orderBy(period)
+
+    # Spark sums a sliding frame anew for every row, but only extends a growing one.
+    def sum_until(value: Column, offset: int) -> Column:
+        return F.zeroifnull(F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, offset)))
+
+    sums = {name: sum_until(value, -1) - sum_until(value, -1 - span) for name, value in values.items()}
     return lent.withColumns(sums).where(F.col("_block") == home).drop("_block")
 
 
 def with_running_max(rows: DataFrame, period: str, value: str, name: str) -> DataFrame:
-    """Add the greatest ``value`` up to and including each row's period. ``rows`` is read twice."""
+    """Add the greatest ``value`` up to and including each row's period. ``rows`` is read more than once."""
     blocked = rows.withColumn("_block", _block(F.col(period)))
+    peaks = blocked.groupBy("_block").agg(F.max(value).alias("peak"))
     # One entry per block of time: the calendar bounds this list, not the number of rows.
-    peaks = overall(
-        blocked.groupBy("_block").agg(F.max(value).alias("peak")), F.collect_list(F.struct("_block", "peak"))
-    )
-    in_block = Window.partitionBy("_block").orderBy(period)
-    earlier_peaks = F.filter("_peaks", lambda entry: entry["_block"] < F.col("_block"))["peak"]
-    carried_in = F.when(F.col("_place") == 1, F.array_max(earlier_peaks))
-    return (
-        blocked.withColumn("_place", F.row_number().over(in_block))
-        .withColumn("_peaks", peaks)
-        .withColumn(name, F.max(F.greatest(value, carried_in)).over(in_block))
-        .drop("_block", "_place", "_peaks")
-    )
+    listed = peaks.withColumn("peaks", overall(peaks, F.collect_list(F.struct("_block", "peak"))))
+    earlier = F.filter("peaks", lambda entry: entry["_block"] < F.col("_block"))
+    carried = listed.select("_block", F.array_max(earlier["peak"]).alias("_carried"))
+    in_block = F.max(value).over(Window.partitionBy("_block").orderBy(period))
+    return blocked.join(carried, "_block").select(*rows.columns, F.greatest(in_block, "_carried").alias(name))

@@ -14,6 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiredesk.functions.plumbing import computed_once
 from wiredesk.operators import kernels
 from wiredesk.operators.groups import most_first, top_k_per_group, with_rank
 from wiredesk.storage.scratch import materialize
@@ -88,7 +89,7 @@ def most_similar(vectors: DataFrame, k: int, probes: DataFrame | None = None) ->
         _dot_products(left, right)
         .join(left.items.select("index", "item", "norm"), "index")
         .join(tiles, "tile")
-        .select("item", "others", F.explode(F.array(cosines)).alias("cosines"))
+        .select("item", "others", computed_once(cosines).alias("cosines"))
         .withColumn("cutoff", F.greatest(cutoff, F.lit(0.0)))
         .select("item", "others", "cutoff", F.posexplode("cosines").alias("place", "similarity"))
         .where(F.col("similarity") > F.col("cutoff"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import HOUR, MINUTE, add_seconds, period_index, period_start
+from wiredesk.functions.plumbing import computed_once
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_breaking, runs_of
 from wiredesk.operators.components import connected_components
 from wiredesk.operators.groups import overall, salt, top_k_per_group, with_group_aggregates
@@ -66,14 +67,14 @@ def influence(events: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
     )
 
 
-def _with_anchor(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Chain a key's time spans while they are at most ``max_gap`` apart; ``anchor`` is the chain's first id."""
+def _with_chain(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    """Chain a key's time spans while they are at most ``max_gap`` apart. ``chain`` names its first span."""
     in_order = Window.partitionBy(*keys).orderBy("first", "id", "last")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first") <= add_seconds(reached, max_gap)
-    opened_by = spans.withColumn("anchor", F.when(continues, None).otherwise(F.col("id")))
+    opened = spans.withColumn("chain", F.when(continues, None).otherwise(F.struct("id", "first")))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return opened_by.withColumn("anchor", F.last("anchor", ignorenulls=True).over(so_far))
+    return opened.withColumn("chain", F.last("chain", ignorenulls=True).over(so_far))
 
 
 def threads(
@@ -92,17 +93,16 @@ def threads(
     )
     words = [F.col(str(position)) for position in range(phrase_words)]
     spans = (
-        reports.withColumn("words", F.explode(F.array(rule.keywords("headline"))))
+        reports.withColumn("words", computed_once(rule.keywords("headline")))
         .select("id", "first", "last", F.inline(runs_of(F.col("words"), phrase_words)))
         .where(words[-1].isNotNull())
         .select(F.concat_ws(" ", *words).alias("phrase"), salt("id").alias("piece"), "id", "first", "last")
     )
-    in_piece = materialize(_with_anchor(spans, ["phrase", "piece"], max_gap))
-    chains = in_piece.groupBy("phrase", F.col("anchor").alias("id"), period_index("first", max_gap)).agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    links = in_piece.select("id", "anchor").union(_with_anchor(chains, ["phrase"], max_gap).select("id", "anchor"))
-    components = connected_components(links.where(F.col("id") != F.col("anchor"))).toDF("id", "component")
+    in_piece = materialize(_with_chain(spans, ["phrase", "piece"], max_gap).drop("piece", "first"))
+    chains = in_piece.groupBy("phrase", "chain").agg(F.max("last").alias("last"))
+    across_pieces = _with_chain(chains.select("phrase", "chain.*", "last"), ["phrase"], max_gap)
+    links = in_piece.select("id", "chain.id").union(across_pieces.select("id", "chain.id")).toDF("a", "b")
+    components = connected_components(links.where(F.col("a") != F.col("b"))).toDF("id", "component")
     linked = with_group_aggregates(
         materialize(components), ["component"], thread_id=F.min("id"), thread_size=F.count("*")
     )

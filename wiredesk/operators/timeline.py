@@ -17,7 +17,7 @@ def _numbered(windows: DataFrame) -> DataFrame:
 
 
 def pivot(windows: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
-    """One row per window and one column per category, 0 where a category had nothing.
+    """One row per window, in time order, and one column per category, 0 where a category had nothing.
 
     Rows without a category are ignored and missing windows are not added. Without a list, every category
     becomes a column, in sorted order, up to Spark's ``spark.sql.pivotMaxValues``.
@@ -31,7 +31,7 @@ def pivot(windows: DataFrame, categories: Sequence[str] | None = None) -> DataFr
     # Categories hold dots or differ only in case, so the columns are addressed by position.
     positions = [f"c{position}" for position in range(len(matrix.columns))]
     filled = matrix.toDF(*positions).select(positions[0], *map(F.zeroifnull, positions[1:]))
-    return filled.toDF(*matrix.columns)
+    return filled.orderBy(positions[0]).toDF(*matrix.columns)
 
 
 def rollup(windows: DataFrame, grains: Mapping[str, int] = GRAINS) -> DataFrame:

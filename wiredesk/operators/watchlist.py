@@ -7,6 +7,7 @@ it and shuffles beyond that.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiredesk.functions.plumbing import computed_once
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_filled, lower_ascii
 
 
@@ -33,7 +34,7 @@ def word_alerts(events: DataFrame, watch_terms: DataFrame, rule: KeywordRule = D
     longest = F.array_max(F.transform("wanted", lambda word: F.struct(F.length(word), word.alias("word"))))
     terms = word_terms(watch_terms, rule).withColumn("word", longest["word"])
     return (
-        events.withColumn("tokens", F.explode(F.array(F.array_distinct(rule.tokens("headline")))))
+        events.withColumn("tokens", computed_once(F.array_distinct(rule.tokens("headline"))))
         .withColumn("word", F.explode("tokens"))
         .join(terms, "word")
         .where(F.size(F.array_except("wanted", "tokens")) == 0)

@@ -1,4 +1,5 @@
 -- Relations that the statements share. Times are UTC wall-clock times, whatever the session's zone.
+-- Unicode lower-cases the dotted capital I (304) to i and a combining dot (775); DuckDB would drop the dot.
 WITH stops AS (SELECT coalesce(list(word), []) AS words FROM stop_words),
 stored AS (
     SELECT id, source, category, headline, url,
@@ -6,12 +7,13 @@ stored AS (
            make_timestamp(epoch_us(ingest_time)) AS ingest_time,
            make_timestamp(epoch_us(coalesce(timestamp, ingest_time))) AS event_time,
            date_trunc('minute', event_time) AS window_start,
-           coalesce(regexp_matches(headline, '(?i)^(breaking|urgent|developing|exclusive)'), false) AS breaking
+           coalesce(regexp_matches(headline, '(?i)^(breaking|urgent|developing|exclusive)'), false) AS breaking,
+           lower(replace(headline, chr(304), 'i' || chr(775))) AS lowered
     FROM headlines
 ),
 worded AS (
     SELECT stored.*, row_number() OVER () AS row_id,
-           [w FOR w IN regexp_extract_all(lower(headline), '[a-z]{3,}') IF NOT list_contains(stops.words, w)] AS keywords
+           [w FOR w IN regexp_extract_all(lowered, '[a-z]{3,}') IF NOT list_contains(stops.words, w)] AS keywords
     FROM stored, stops
 ),
 mentions AS (SELECT * EXCLUDE (keywords), unnest(keywords) AS word FROM worded),
@@ -45,7 +47,8 @@ feed AS (
     SELECT id, timestamp, source, category, headline, url, coalesce(timestamp, ingest_time) AS event_time,
            date_trunc('minute', event_time) AS window_start,
            coalesce(regexp_matches(headline, '(?i)^(breaking|urgent|developing|exclusive)'), false) AS breaking,
-           [w FOR w IN regexp_extract_all(lower(headline), '[a-z]{3,}') IF NOT list_contains(stops.words, w)] AS keywords
+           lower(replace(headline, chr(304), 'i' || chr(775))) AS lowered,
+           [w FOR w IN regexp_extract_all(lowered, '[a-z]{3,}') IF NOT list_contains(stops.words, w)] AS keywords
     FROM feed_fields, stops WHERE NOT blank
 ),
 snapshot_fields AS (

@@ -1,4 +1,4 @@
-WITH cut AS (SELECT row_id, regexp_extract_all(lower(headline), '[a-z]+') AS tokens FROM worded),
+WITH cut AS (SELECT row_id, regexp_extract_all(lowered, '[a-z]+') AS tokens FROM worded),
 kept AS MATERIALIZED (
     SELECT * FROM (SELECT row_id, generate_subscripts(tokens, 1) AS pos, unnest(tokens) AS word FROM cut)
     WHERE length(word) >= 3 AND word NOT IN (SELECT word FROM stop_words)

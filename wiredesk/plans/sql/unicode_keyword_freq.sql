@@ -1,2 +1,2 @@
-WITH tokens AS (SELECT unnest(regexp_extract_all(lower(headline), '[\p{L}\p{M}]{3,}')) AS word FROM stored)
+WITH tokens AS (SELECT unnest(regexp_extract_all(lowered, '[\p{L}\p{M}]{3,}')) AS word FROM stored)
 SELECT word, count(*) AS freq FROM tokens ANTI JOIN stop_words USING (word) GROUP BY word

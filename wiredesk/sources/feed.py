@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wiredesk.functions.clock import DAY, period_start
+from wiredesk.functions.plumbing import computed_once
 from wiredesk.schemas import RECORD_FIELDS, ddl
 from wiredesk.storage.folders import Folder
+from wiredesk.storage.tables import DatedFolders
 
 FILES_PER_BATCH = 5
 
@@ -52,8 +55,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"id":"{_END_OF_LINE}"}}]'))
     parsed = F.from_json(wrapped, f"array<struct<{record}>>", _STRICT_JSON)
     whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)["id"] == _END_OF_LINE)
-    # Filters don't move below a generator, so a later filter on a field doesn't parse the line again.
-    records = lines.select("*", F.explode_outer(F.slice(F.flatten(whole), 1, 1)).alias("record"))
+    records = lines.withColumn("record", computed_once(F.get(F.flatten(whole), 0)))
 
     stamp = F.col("record.timestamp")
     json_type = F.schema_of_variant(stamp)
@@ -95,7 +97,7 @@ class FeedFolder:
             files = reader.schema(_RECORDED_LINE).json(self.path)
             line, arrival = F.col("line"), F.timestamp_micros("ingest_micros")
         else:
-            files = reader.text(self.path)
+            files = reader.load(self.path, "text")
             line, arrival = F.col("value"), F.col("_metadata.file_modification_time")
         return files.select(line.alias("line"), arrival.alias("ingest_time"), "_metadata.file_path")
 
@@ -103,6 +105,15 @@ class FeedFolder:
         """``line``, ``ingest_time`` and ``file_path`` of all files that are there now."""
         return self._lines(spark.read)
 
+    def numbered_lines(self, spark: SparkSession) -> DataFrame:
+        """``lines`` of a live folder with their ``line_no`` from 1, for which each file is read in one piece."""
+        if self.recorded:
+            raise ValueError("a recorded folder doesn't keep the lines' places in their original files")
+        files = self._lines(spark.read.option("wholetext", True))
+        lines = F.split(F.regexp_replace("line", r"\r?\n\z", ""), r"\r?\n")
+        numbered = files.select("file_path", "ingest_time", F.posexplode(lines).alias("line_no", "line"))
+        return numbered.withColumn("line_no", F.col("line_no") + 1)
+
     def line_stream(self, spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """``lines`` as a stream of present and future files. Without a limit, a backlog is one batch."""
         Folder(spark, self.path).create()
@@ -132,6 +143,23 @@ class FeedFolder:
         return with_event_time(decode(self.line_stream(spark, files_per_batch)), fallback)
 
 
+@dataclass(frozen=True)
+class CompactedFeed:
+    """The feed rewritten as large files, in one folder per arrival date."""
+
+    path: str
+
+    def folders(self, spark: SparkSession) -> DatedFolders:
+        return DatedFolders(spark, self.path, "ingest_date")
+
+    def events(self, spark: SparkSession) -> DataFrame:
+        """The decoded records. Only the date of arrival is known, so its start stands in for missing times."""
+        files = spark.read.text(list(self.folders(spark).paths().values()), lineSep="\n")
+        date = F.left(F.substring_index("_metadata.file_path", "/ingest_date=", -1), F.lit(10)).cast("date")
+        lines = files.select(F.col("value").alias("line"), period_start(F.unix_date(date), DAY).alias("ingest_time"))
+        return with_event_time(decode(lines))
+
+
 def encode(records: DataFrame) -> DataFrame:
     """The inverse of ``decode``: each record as a feed ``line`` with its ``ingest_time``."""
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiredesk.functions.plumbing import computed_once
 from wiredesk.schemas import SNAPSHOT_FIELDS, SNAPSHOT_LINES, ddl
 from wiredesk.sources.feed import parse_instant
 from wiredesk.storage.versions import GRACE_SECONDS, Versions
@@ -128,6 +129,5 @@ def parse_archived(lines: DataFrame, name: str) -> DataFrame:
     """The rows of snapshot ``name`` among archived lines, with ``run_id``, ``written_at`` and ``line_id``."""
     in_data_file = F.col("file_name").like(DATA_FILES.replace("*", "%"))
     data = lines.where((F.col("folder") == name) & in_data_file & (F.col("line_no") != 1))
-    # Filters don't move below a generator, so the checks on the fields don't parse the line again.
-    fields = F.inline(F.array(F.from_csv("line", _text_schema(name), _READ_OPTIONS)))
-    return _typed(data.select("run_id", "written_at", "line_id", fields), name)
+    fields = computed_once(F.from_csv("line", _text_schema(name), _READ_OPTIONS))
+    return _typed(data.withColumn("fields", fields).select("run_id", "written_at", "line_id", "fields.*"), name)

@@ -14,8 +14,10 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 def _read_parquet(spark: SparkSession, schema: StructType | str, paths: Collection[str]) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(*paths)
-    return rows if paths else rows.limit(0)
+    if not paths:
+        # The limit lets the optimizer see that there is nothing, and drop the unions and joins with it.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 class Table:
