@@ -15,7 +15,7 @@ from wiredesk.operators import pagerank, series, similarity, throttle
 from wiredesk.operators.components import connected_components
 from wiredesk.operators.groups import most_first, with_group_aggregates, with_rank
 from wiredesk.operators.timeline import spikes
-from wiredesk.streaming.runtime import session_settings
+from wiredesk.session import session_settings
 
 
 @pytest.fixture(autouse=True)

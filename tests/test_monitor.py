@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import Inbox, assert_same_rows, at, headline, rows
 from wiredesk.plans.monitor import stream_intake_progress
+from wiredesk.session import session_settings
 from wiredesk.sources.feed import FeedFolder
 from wiredesk.sources.snapshots import Snapshot
 from wiredesk.sources.tables import DataFolder
@@ -15,7 +16,7 @@ from wiredesk.storage.tables import Table
 from wiredesk.streaming import alerts, keywords, records, results, windows
 from wiredesk.streaming.monitor import Monitor, MonitorSettings
 from wiredesk.streaming.replay import DailyReplay
-from wiredesk.streaming.runtime import CATCH_UP, session_settings
+from wiredesk.streaming.runtime import CATCH_UP
 
 LONG_TEXT = "BREAKING: ferry " + "strike " * 30
 

@@ -7,10 +7,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import rows, write_data_folder
 from wiredesk.cli import query_catalog
+from wiredesk.operators import groups
 from wiredesk.operators.arrivals import loads
 from wiredesk.plans import keywords, publishers, timeline
+from wiredesk.session import session_settings
 from wiredesk.sources.tables import DataFolder
-from wiredesk.streaming.runtime import session_settings
 
 BATCH_MODULES = {module.__name__ for module in (keywords, publishers, timeline)}
 BATCH_QUERIES = {name: query for name, query in query_catalog().items() if query.__module__ in BATCH_MODULES}
@@ -34,6 +35,8 @@ def test_batch_query_handles_empty_tables_and_has_no_unscalable_step(spark, tmp_
         return checkpoint(result)
 
     monkeypatch.setattr(DataFrame, "checkpoint", recording)
+    # With every size check failing, a broadcast that is left would be an unchecked one.
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", -1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = BATCH_QUERIES[name](spark, write_data_folder(tmp_path))
         plans.append(plan_of(result))

@@ -7,6 +7,7 @@ from pathlib import Path
 from tests.support import assert_same_rows, at, frame, rows
 from wiredesk.jobs.dashboard import build_dashboard
 from wiredesk.operators.timeline import pivot
+from wiredesk.plans.archive import snapshot_audit
 from wiredesk.sources.snapshots import Snapshot, SnapshotArchive, SnapshotFolder
 
 SOURCES = "source string, headline_count bigint"
@@ -58,6 +59,20 @@ def test_a_folder_of_files_gives_the_same_dashboard_as_its_archived_lines(spark,
     ]
 
 
+def test_the_audit_counts_what_the_readers_pass_over(spark, awkward_data):
+    audit = rows(snapshot_audit(spark, awkward_data))
+    assert len(audit) == 4 * 3
+    expected = [
+        (1, "by_source", 1, 1, 16, 3),
+        (1, "trending_keywords", 1, 0, 4, 1),
+        (1, "by_window", 2, 0, 6, 2),
+        (2, "by_window", 1, 0, 2, 0),
+        (3, "by_source", 1, 0, 0, 0),
+        (4, "by_window", 0, 1, 0, 0),
+    ]
+    assert_same_rows([row for row in audit if any(row[2:])], expected)
+
+
 def test_without_a_list_the_pivot_has_all_categories_sorted(spark):
     cells = [
         (at("10:00", day=2), "b.c", 1),

@@ -12,7 +12,6 @@ from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows
 from wiredesk.functions.clock import WEEK, utc_date
 from wiredesk.jobs.history import ArticleStore, MinuteHistory, SnapshotHistory
 from wiredesk.operators.arrivals import loads
-from wiredesk.sources.snapshots import SnapshotArchive
 from wiredesk.sources.tables import DataFolder
 from wiredesk.storage.scratch import scratch_tables, shared_root
 from wiredesk.storage.tables import DatedTable, Table
@@ -81,7 +80,7 @@ def daily_loads(spark, folder):
 
 
 def weekly_snapshots(spark, folder):
-    return loads(SnapshotArchive(spark, DataFolder(spark, folder).snapshot_archive).lines(), "written_at", WEEK)
+    return loads(DataFolder(spark, folder).snapshots().lines(), "written_at", WEEK)
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,8 @@ from wiredesk.storage.scratch import materialize
 # A hot group is cut into this many pieces. It must be a power of two.
 SALTS = 1024
 
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def salt(*columns: Column | str) -> Column:
     """A number below ``SALTS`` that depends only on the columns, so that a retried task repeats it."""
@@ -31,6 +33,16 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store and count a lookup table of fixed-width rows, and mark it for broadcast if it is small enough.
+
+    Left to itself, Spark learns the size of a derived table only while it is already shuffling the other side.
+    A larger table is joined by shuffle, where adaptive execution splits the crowded keys.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def most_first(count: Column | str, label: str) -> list[Column]:
     """The order of every ranking here: highest count first, ties by label in code-point order, null last."""
     return [F.desc(count), F.asc_nulls_last(label)]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import MINUTE, add_seconds, floor_time, period_index, seconds_between
+from wiredesk.operators.groups import broadcast_if_small
 from wiredesk.operators.series import with_running_max
 from wiredesk.storage.scratch import materialize
 
@@ -24,21 +25,25 @@ def _minute_end() -> Column:
     return add_seconds(floor_time("event_time", MINUTE), MINUTE)
 
 
-def _fronts(arrivals: DataFrame) -> DataFrame:
-    """The ``front`` of each ``slot``, from rows that hold a slot and an event time seen in it."""
-    newest = arrivals.groupBy("slot").agg(F.max("event_time").alias("newest"))
-    own_slot = F.struct("slot", F.lit(None).cast("timestamp").alias("newest"))
+def _fronts(arrivals: DataFrame, mark: Column | str = "event_time") -> DataFrame:
+    """The ``front`` of each ``slot`` of the rows: the greatest ``mark`` of the slots far enough before it."""
+    own_slot = F.struct("slot", F.lit(None).alias("newest"))
     felt_from = F.struct((F.col("slot") + _SLOTS_BEHIND).alias("slot"), "newest")
-    steps = newest.select(F.inline(F.array(own_slot, felt_from))).groupBy("slot").agg(F.max("newest").alias("newest"))
+    steps = (
+        arrivals.groupBy("slot")
+        .agg(F.max(mark).alias("newest"))
+        .select(F.inline(F.array(own_slot, felt_from)))
+        .groupBy("slot")
+        .agg(F.max("newest").alias("newest"))
+    )
     return with_running_max(materialize(steps), "slot", "newest", "front").select("slot", "front")
 
 
 def late_rows(events: DataFrame, delay_minutes: int = 2, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """The rows that a watermark with this delay drops, each with the watermark that it met."""
     arrivals = events.withColumn("slot", period_index("ingest_time", trigger_seconds))
-    # Neither side is partitioned by slot yet, which lets adaptive execution split a crowded slot.
     return (
-        arrivals.join(_fronts(arrivals), "slot")
+        arrivals.join(broadcast_if_small(_fronts(arrivals)), "slot")
         .withColumn("watermark", add_seconds("front", -delay_minutes * MINUTE))
         .where(_minute_end() <= F.col("watermark"))
         .select("id", "source", "category", "event_time", "ingest_time", "watermark")
@@ -74,3 +79,32 @@ def delay_sweep(
         for delay, name in lost.items()
     ]
     return minutes.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def fast_clock_losses(events: DataFrame, delay_minutes: int = 2, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
+    """The rows that each source's fast clock costs the whole feed.
+
+    A timestamp in the future moves the watermark for everyone. A lost row is charged to the source that set
+    its front if it would have been in time, had no event time been later than its own arrival.
+    """
+    cells = materialize(
+        events.groupBy(
+            period_index("ingest_time", trigger_seconds).alias("slot"), _minute_end().alias("minute_end")
+        ).agg(
+            F.count("*").alias("rows"),
+            F.max(F.struct("event_time", "source")).alias("claimed"),
+            F.max(F.least("event_time", "ingest_time")).alias("possible"),
+        )
+    )
+    closes_at = add_seconds("minute_end", delay_minutes * MINUTE)
+    return (
+        cells.join(_fronts(cells, "claimed"), "slot")
+        .join(_fronts(cells, "possible").toDF("slot", "fair_front"), "slot")
+        .where((F.col("fair_front") < closes_at) & (closes_at <= F.col("front.event_time")))
+        .groupBy(F.col("front.source").alias("source"))
+        .agg(
+            F.sum("rows").alias("lost_rows"),
+            F.count_distinct("minute_end").alias("affected_minutes"),
+            F.max(seconds_between("fair_front", "front.event_time")).alias("max_lead_seconds"),
+        )
+    )

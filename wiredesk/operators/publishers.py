@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import HOUR, period_index, seconds_between, utc_date
 from wiredesk.functions.text import BREAKING_MARKERS, is_breaking, is_filled
-from wiredesk.operators.groups import overall
+from wiredesk.operators.groups import overall, with_group_aggregates
 
 
 def daily_totals(events: DataFrame) -> DataFrame:
@@ -60,6 +60,26 @@ def feed_quality(headlines: DataFrame) -> DataFrame:
     )
 
 
+def label_variants(headlines: DataFrame, fields: Sequence[str] = ("source", "category")) -> DataFrame:
+    """Labels that differ from a commoner one only in case or spacing, and so split its counts.
+
+    Each row names the ``field``, the ``variant`` with its number of headlines, and the ``usual`` spelling.
+    """
+    spellings = (
+        headlines.unpivot([], list(fields), "field", "variant")
+        .where(F.isnotnull("variant"))
+        .groupBy("field", "variant")
+        .agg(F.count("*").alias("headline_count"))
+        .withColumn("folded", F.trim(F.regexp_replace(F.lower("variant"), r"\s+", " ")))
+    )
+    commonest = F.min(F.struct(-F.col("headline_count"), "variant"))["variant"]
+    return (
+        with_group_aggregates(spellings, ["field", "folded"], usual=commonest, usual_count=F.max("headline_count"))
+        .where(F.col("variant") != F.col("usual"))
+        .select("field", "variant", "headline_count", "usual", "usual_count")
+    )
+
+
 def silences(headlines: DataFrame, longer_than: int = HOUR) -> DataFrame:
     """Stretches of more than so many seconds without an arrival from a source.
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wiredesk.functions.plumbing import computed_once
@@ -57,15 +57,20 @@ def _dot_products(left: _TiledVectors, right: _TiledVectors) -> DataFrame:
         math.ceil((left.fullest_tile + right.fullest_tile) / ENTRIES_PER_TASK),
         math.ceil(cores / (left.tiles * right.tiles)),
     )
-    shard = F.pmod(F.xxhash64("feature"), shards).alias("shard")
-    task = ["left_tile", "right_tile", "shard"]
-    entry = ["index", "feature", "weight"]
-    left_parts = left.entries.select("tile", _each_of(right.tiles), shard, *entry).toDF(*task, *entry)
-    right_parts = right.entries.select(_each_of(left.tiles), "tile", shard, *entry).toDF(*task, *entry)
-
-    tile_size, multiply = right.tile_size, kernels.tile_products
-    partial_products = left_parts.groupBy(*task).cogroup(right_parts.groupBy(*task)).applyInArrow(
-        lambda key, a, b: multiply(a, b, key[1].as_py(), tile_size), "index bigint, tile bigint, dots array<double>"
+    tasks = left.tiles * right.tiles * shards
+    task = (F.pmod(F.xxhash64("feature"), shards) * left.tiles + F.col("left_tile")) * right.tiles + F.col("right_tile")
+
+    def dealt_out(entries: DataFrame) -> GroupedData:
+        columns = ["index", "feature", "weight"]
+        numbered = entries.select(task.cast("int"), *columns).toDF("task", *columns)
+        return numbered.repartitionById(tasks, "task").groupBy("task")
+
+    left_parts = dealt_out(left.entries.withColumns({"left_tile": F.col("tile"), "right_tile": _each_of(right.tiles)}))
+    right_parts = dealt_out(right.entries.withColumns({"left_tile": _each_of(left.tiles), "right_tile": F.col("tile")}))
+    right_tiles, tile_size, multiply = right.tiles, right.tile_size, kernels.tile_products
+    partial_products = left_parts.cogroup(right_parts).applyInArrow(
+        lambda key, a, b: multiply(a, b, key[0].as_py() % right_tiles, tile_size),
+        "index bigint, tile bigint, dots array<double>",
     )
     total = Summarizer.sum(array_to_vector("dots"))
     return partial_products.groupBy("index", "tile").agg(vector_to_array(total).alias("dots"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import HOUR, MINUTE, add_seconds, period_index, period_start
 from wiredesk.functions.plumbing import computed_once
-from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_breaking, runs_of
+from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_breaking, is_filled, runs_of
 from wiredesk.operators.components import connected_components
 from wiredesk.operators.groups import overall, salt, top_k_per_group, with_group_aggregates
 from wiredesk.operators.pagerank import pagerank
@@ -86,7 +86,7 @@ def threads(
     start of its chain connects the same ids. A phrase is chained in salted pieces first and across the pieces
     second, so the biggest story is spread over many tasks.
     """
-    articles = events.where(F.length("id") > 0)
+    articles = events.where(is_filled("id"))
     # Copies of a report within one such period all link up, so they count as one span of time.
     reports = articles.groupBy("id", "headline", period_index("event_time", max_gap)).agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last")
@@ -118,6 +118,27 @@ def threads(
     )
 
 
+def corrections(events: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
+    """Articles whose latest headline differs from their first, with the keywords that came and went."""
+    version = F.struct("event_time", "ingest_time", "headline")
+    articles = (
+        events.where(is_filled("id") & F.isnotnull("headline"))
+        .groupBy("id")
+        .agg(F.min(version).alias("first"), F.max(version).alias("latest"))
+        .where(F.col("first.headline") != F.col("latest.headline"))
+    )
+    before, after = rule.keyword_set("first.headline"), rule.keyword_set("latest.headline")
+    return articles.select(
+        "id",
+        F.col("first.event_time").alias("published_at"),
+        F.col("latest.event_time").alias("corrected_at"),
+        F.col("first.headline").alias("first_headline"),
+        F.col("latest.headline").alias("latest_headline"),
+        F.array_join(F.array_except(after, before), " ").alias("words_added"),
+        F.array_join(F.array_except(before, after), " ").alias("words_removed"),
+    )
+
+
 def story_sightings(events: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
     """Each row's ``story``, ``source`` and ``event_time``, and whether it is ``breaking``."""
     return events.select(story_of(rule).alias("story"), "source", "event_time", is_breaking("headline").alias("breaking"))

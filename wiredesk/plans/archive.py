@@ -11,7 +11,7 @@ from wiredesk.jobs.validation import validate
 from wiredesk.operators.arrivals import loads
 from wiredesk.operators.counts import window_counts
 from wiredesk.sources.feed import record_lines
-from wiredesk.sources.snapshots import Snapshot, SnapshotArchive
+from wiredesk.sources.snapshots import Snapshot, audit_archived
 from wiredesk.sources.tables import DataFolder
 from wiredesk.storage.scratch import cached, work_folder
 
@@ -36,8 +36,12 @@ def feed_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart points of every earlier run's dashboard, which are also published as JSON."""
-    snapshots = SnapshotArchive(spark, DataFolder(spark, data_dir).snapshot_archive)
-    return build_dashboard(snapshots, work_folder(spark, "dashboards")).points
+    return build_dashboard(DataFolder(spark, data_dir).snapshots(), work_folder(spark, "dashboards")).points
+
+
+def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per earlier run and snapshot: its files, and the rows that the dashboard uses and skips."""
+    return audit_archived(DataFolder(spark, data_dir).snapshots().lines())
 
 
 def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +56,7 @@ def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history of minute counts from all earlier runs, loaded a week at a time."""
     history = SnapshotHistory(spark, work_folder(spark, "snapshot-history"))
-    lines = SnapshotArchive(spark, DataFolder(spark, data_dir).snapshot_archive).lines()
-    for week in loads(lines, "written_at", WEEK):
+    for week in loads(DataFolder(spark, data_dir).snapshots().lines(), "written_at", WEEK):
         history.load(week)
     return history.read()
 

@@ -24,6 +24,11 @@ def source_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishers.feed_quality(DataFolder(spark, data_dir).headlines())
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of sources and categories that split the counts of a commoner spelling."""
+    return publishers.label_variants(DataFolder(spark, data_dir).headlines())
+
+
 def source_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: more than an hour without an arrival from a source."""
     return publishers.silences(DataFolder(spark, data_dir).headlines())
@@ -76,6 +81,12 @@ def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stories.threads(data.events(), data.keyword_rule())
 
 
+def headline_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles whose headline was changed after publication, and in which keywords."""
+    data = DataFolder(spark, data_dir)
+    return stories.corrections(data.events(), data.keyword_rule())
+
+
 def source_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much other sources, influential ones above all, repeat what a source had first."""
     data = DataFolder(spark, data_dir)

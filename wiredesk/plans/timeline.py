@@ -55,3 +55,8 @@ def late_headline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the minute counts would lose under different watermark delays."""
     return lateness.delay_sweep(DataFolder(spark, data_dir).events())
+
+
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources whose clocks run ahead, and how many rows of the whole feed the watermark drops because of it."""
+    return lateness.fast_clock_losses(DataFolder(spark, data_dir).events())

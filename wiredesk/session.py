@@ -1,4 +1,7 @@
-"""A Spark session for the command line. The library itself works with any session it is handed."""
+"""Spark sessions. The library works with any session it is handed, and leaves its settings as they were."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +15,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         SparkSession.builder.appName("wiredesk")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if local_cores:
         builder = (
@@ -21,3 +25,19 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.config(map=settings or {}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,6 +1,7 @@
 """Headered CSV snapshots: what the monitor publishes and the dashboard reads."""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,9 +126,33 @@ class SnapshotArchive:
         return parse_archived(self.lines(), name)
 
 
+def _in_data_file() -> Column:
+    return F.col("file_name").like(DATA_FILES.replace("*", "%"))
+
+
 def parse_archived(lines: DataFrame, name: str) -> DataFrame:
     """The rows of snapshot ``name`` among archived lines, with ``run_id``, ``written_at`` and ``line_id``."""
-    in_data_file = F.col("file_name").like(DATA_FILES.replace("*", "%"))
-    data = lines.where((F.col("folder") == name) & in_data_file & (F.col("line_no") != 1))
+    data = lines.where((F.col("folder") == name) & _in_data_file() & (F.col("line_no") != 1))
     fields = computed_once(F.from_csv("line", _text_schema(name), _READ_OPTIONS))
     return _typed(data.withColumn("fields", fields).select("run_id", "written_at", "line_id", "fields.*"), name)
+
+
+def audit_archived(lines: DataFrame) -> DataFrame:
+    """Per run and snapshot, what the readers use and what they pass over in silence. Missing folders show zeros."""
+    found = lines.groupBy("run_id", "folder").agg(
+        F.count_distinct(F.when(_in_data_file(), F.col("file_name"))).alias("data_files"),
+        F.count_distinct(F.when(~_in_data_file(), F.col("file_name"))).alias("stray_files"),
+        F.count_if(_in_data_file() & (F.col("line_no") != 1)).alias("lines"),
+    )
+    parsed = [parse_archived(lines, name).select("run_id", F.lit(name).alias("folder")) for name in SNAPSHOT_FIELDS]
+    usable = reduce(DataFrame.union, parsed).groupBy("run_id", "folder").agg(F.count("*").alias("usable_rows"))
+    return (
+        lines.select("run_id")
+        .distinct()
+        .withColumn("folder", F.explode(F.lit(list(SNAPSHOT_FIELDS))))
+        .join(found, ["run_id", "folder"], "left")
+        .join(usable, ["run_id", "folder"], "left")
+        .fillna(0)
+        .withColumn("skipped_rows", F.col("lines") - F.col("usable_rows"))
+        .drop("lines")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wiredesk import schemas
 from wiredesk.functions.text import KeywordRule
 from wiredesk.sources.feed import with_event_time
+from wiredesk.sources.snapshots import SnapshotArchive
 
 # The stop list becomes a constant in every task, so its size is checked.
 MAX_STOP_WORDS = 100_000
@@ -44,10 +45,9 @@ class DataFolder:
         """What the news desks have asked to be alerted to."""
         return self._read("watch_terms", schemas.WATCH_TERMS)
 
-    @property
-    def snapshot_archive(self) -> str:
-        """Location of the table that holds the CSV lines left behind by earlier runs of the monitor."""
-        return f"{self.path}/snapshot_lines.parquet"
+    def snapshots(self) -> SnapshotArchive:
+        """The CSV files that earlier runs of the monitor left behind."""
+        return SnapshotArchive(self.spark, f"{self.path}/snapshot_lines.parquet")
 
     def keyword_rule(self) -> KeywordRule:
         """The keyword rule with this folder's stop list."""

@@ -10,7 +10,7 @@ from wiredesk.operators.groups import most_first, overall, top_k, top_k_per_grou
 from wiredesk.storage.scratch import Keep
 from wiredesk.storage.tables import Table
 from wiredesk.streaming.carried import start_summarizing
-from wiredesk.streaming.runtime import SLOW_TRIGGER, WATERMARK_DELAY, Job, LiveResult, session_settings
+from wiredesk.streaming.runtime import LARGE_STATE, SLOW_TRIGGER, WATERMARK_DELAY, Job, LiveResult
 
 
 def start_hourly_leaders(
@@ -22,7 +22,7 @@ def start_hourly_leaders(
     trigger: str = SLOW_TRIGGER,
 ) -> LiveResult:
     """Append each hour's ``k`` most frequent keywords once the hour is final."""
-    job = Job(output, "hourly_keywords", trigger)
+    job = Job(output, "hourly_keywords", trigger, LARGE_STATE)
     hourly = keyword_counts(events.withWatermark("event_time", delay), rule, by=[F.window("event_time", "1 hour")])
     table = Table(events.sparkSession, job.table_path, "hour_start timestamp, rank int, word string, freq bigint")
 
@@ -55,8 +55,7 @@ def start_episodes(
     )
     # Merged before the shuffle, the commonest word sends a few sessions per task instead of every mention.
     merge_locally = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    with session_settings(events.sparkSession, merge_locally):
-        return Job(output, "keyword_episodes", trigger).append_to_table(episodes)
+    return Job(output, "keyword_episodes", trigger, LARGE_STATE | merge_locally).append_to_table(episodes)
 
 
 def start_fading_leaders(

@@ -7,7 +7,7 @@ from wiredesk.models.category import CategoryModel
 from wiredesk.schemas import RECORD_FIELDS
 from wiredesk.sources.feed import FILES_PER_BATCH, FeedFolder
 from wiredesk.storage.tables import Table
-from wiredesk.streaming.runtime import FAST_TRIGGER, WATERMARK_DELAY, Job, LiveResult
+from wiredesk.streaming.runtime import FAST_TRIGGER, LARGE_STATE, WATERMARK_DELAY, Job, LiveResult
 
 _RECORD_KEY = ["event_time", "id", "source", "category", "headline", "url"]
 
@@ -36,7 +36,7 @@ def start_unique_records(
     ``dropDuplicates`` would shuffle all copies of a record to one task. An aggregation folds them before the
     shuffle, and a record is new if the first batch that saw it is also the last.
     """
-    job = Job(output, "unique_records", trigger)
+    job = Job(output, "unique_records", trigger, LARGE_STATE)
     is_new = F.min("batch_time") == F.max("batch_time")
     first_arrivals = (
         events.withWatermark("event_time", delay)

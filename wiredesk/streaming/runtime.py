@@ -1,13 +1,13 @@
 """Starting streaming queries: triggers, checkpoints and the three kinds of sink that the jobs share."""
 
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wiredesk.session import session_settings
 from wiredesk.storage.folders import Folder
 from wiredesk.storage.scratch import cached
 
@@ -19,9 +19,17 @@ SLOW_TRIGGER = "10 seconds"
 WATERMARK_DELAY = "2 minutes"
 CONSOLE_ROWS = 20
 
+# For state that grows with the data: keep it on the executors' disks, not their heaps, and upload only changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # A local disk renames atomically and Hadoop already checksums its files. The defaults would start a shell
 # process for every rename and write a second checksum for every state file, which doubles a small batch.
-_LOCAL_CHECKPOINT_SETTINGS = {
+_LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -53,29 +61,17 @@ class LiveResult:
         return self.read()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a block. A query started inside keeps them, as it runs on a copy of the session."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @dataclass(frozen=True)
 class Job:
-    """A named query in an output folder. Starting the same job again resumes from its checkpoint."""
+    """A named query in an output folder. Starting the same job again resumes from its checkpoint.
+
+    ``defaults`` are Spark settings for this query alone. They yield to any that the session sets itself.
+    """
 
     output: str
     name: str
     trigger: str
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def table_path(self) -> str:
@@ -92,7 +88,10 @@ class Job:
             .option("checkpointLocation", f"{self.output}/checkpoints/{self.name}")
             .trigger(**timing)
         )
-        with session_settings(spark, _LOCAL_CHECKPOINT_SETTINGS if Folder(spark, self.output).is_local else {}):
+        defaults = {**self.defaults, **(_LOCAL_CHECKPOINTS if Folder(spark, self.output).is_local else {})}
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        # A query runs on a copy of the session, so it keeps the settings it was started with.
+        with session_settings(spark, unset):
             return writer.start()
 
     def append_to_table(self, stream: DataFrame, partition_by: Sequence[str] = ()) -> LiveResult:
