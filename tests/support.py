@@ -36,6 +36,10 @@ def at(clock: str, day: int = 1) -> datetime.datetime:
     return datetime.datetime.fromisoformat(f"2024-01-{day:02d}T{clock}")
 
 
+def hour_of(time: datetime.datetime) -> datetime.datetime:
+    return time.replace(minute=0, second=0, microsecond=0)
+
+
 def headline(text="plain words here", time=at("10:00"), **fields) -> dict:
     """A row of the headlines table that arrives when it is published."""
     defaults = {"id": "a", "source": "wire", "category": "civic", "url": "u", "timestamp": time, "ingest_time": time}

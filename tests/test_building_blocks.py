@@ -85,7 +85,8 @@ def test_pagerank_with_a_salted_hub_dead_ends_and_slowly_mixing_cycles(spark, dr
     monkeypatch.setattr(pagerank, "HUB_LINKS", 20)
     weights = {("hub", f"n{n}"): n + 1 for n in range(40)} | {(f"ring{n}", f"ring{(n + 1) % 5}"): 1 for n in range(5)}
     weights |= {(f"n{draw.randrange(20)}", draw.choice(["hub", "ring0", "n30"])): 2 for _ in range(25)}
-    edges = frame(spark, [(*link, weight) for link, weight in weights.items()], "node string, target string, weight bigint")
+    links = [(*link, weight) for link, weight in weights.items()]
+    edges = frame(spark, links, "node string, target string, weight bigint")
     assert_same_rows(pagerank.pagerank(edges).drop("out_degree"), brute_force.pagerank(weights).items(), 1e-7)
 
 
@@ -96,7 +97,8 @@ def test_neighbours_across_tiles_and_shards(spark, draw, monkeypatch):
     vectors |= {f"twin{n}": {"f0": n, "f1": 2 * n} for n in range(1, 8)} | {"alone": {"own": 1}}
 
     def cosine(a, b):
-        return sum(weight * b.get(key, 0) for key, weight in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values())
+        dot = sum(weight * b.get(key, 0) for key, weight in a.items())
+        return dot / math.hypot(*a.values()) / math.hypot(*b.values())
 
     expected = []
     for item, vector in vectors.items():
@@ -121,7 +123,8 @@ def test_the_throttle_is_exact_when_it_needs_many_passes(spark, draw, monkeypatc
     }
     last = {"dense": at("09:59:40"), None: at("10:01"), "gone": at("08:00")}
     schema = "source string, time timestamp"
-    alerts = throttle.alert_times(frame(spark, list(arrivals), schema), frame(spark, list(last.items()), schema), wait.seconds)
+    inputs = frame(spark, list(arrivals), schema), frame(spark, list(last.items()), schema)
+    alerts = throttle.alert_times(*inputs, wait.seconds)
 
     expected = []
     for source, time in sorted(arrivals, key=lambda arrival: arrival[1]):

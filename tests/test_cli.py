@@ -1,10 +1,15 @@
 import json
+import os
+import signal
+import threading
+import time
 from pathlib import Path
 
 import pytest
 
 from tests.support import Inbox
 from wiredesk.cli import main
+from wiredesk.storage.versions import COMMIT_MARKER
 
 
 @pytest.fixture
@@ -26,11 +31,31 @@ def test_a_monitor_run_ends_with_chart_data(spark, feed, output, capsys):
     }
 
 
+def test_an_interrupt_stops_a_live_monitor_cleanly(spark, feed, output, capsys):
+    def interrupt_after_the_first_snapshot():
+        deadline = time.monotonic() + 180
+        while not any(Path(output).glob(f"by_source/*/{COMMIT_MARKER}")) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        os.kill(os.getpid(), signal.SIGINT)
+
+    threading.Thread(target=interrupt_after_the_first_snapshot, daemon=True).start()
+    main(["monitor", feed.path, output], spark)
+    assert "Chart data is in" in capsys.readouterr().out
+    assert not spark.streams.active
+
+
 def test_a_dashboard_without_snapshots_says_so(spark, output, capsys):
     main(["dashboard", output, f"{output}/charts"], spark)
     assert "no snapshot data" in capsys.readouterr().out
 
 
+def test_ingest_takes_each_file_once(spark, feed, output, capsys):
+    main(["ingest", feed.path, output], spark)
+    feed.add_lines("{}")
+    main(["ingest", feed.path, output], spark)
+    assert capsys.readouterr().out.splitlines() == ["The table holds 2 records.", "The table holds 3 records."]
+
+
 def test_compact_then_backfill(spark, feed, output, capsys):
     main(["compact", feed.path, f"{output}/compacted"], spark)
     main(["backfill", f"{output}/compacted", f"{output}/tables", "--compacted"], spark)

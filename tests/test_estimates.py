@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import Inbox, forget_last_commits, keywords, rows, stored_headlines
+from tests.support import Inbox, forget_last_commits, hour_of, keywords, rows, stored_headlines
 from wiredesk.plans import keywords as keyword_plans
 from wiredesk.plans import publishers, streams
 from wiredesk.sources.tables import DataFolder
@@ -69,7 +69,7 @@ def test_articles_per_final_hour(spark, data):
     headlines, ids = stored_headlines(data), defaultdict(list)
     last_final = max(row["event_time"] for row in headlines) - datetime.timedelta(minutes=62)
     for row in headlines:
-        if (hour := row["event_time"].replace(minute=0, second=0, microsecond=0)) <= last_final:
+        if (hour := hour_of(row["event_time"])) <= last_final:
             ids[hour, row["category"]].append(row["id"])
     result = rows(streams.stream_approx_articles(spark, data))
     assert Counter(row[:3] for row in result) == Counter((*group, len(ids[group])) for group in ids)

@@ -21,7 +21,7 @@ LINES = "file_id bigint, line_no int, line string, ingest_time timestamp"
 
 
 def line(**fields) -> str:
-    record = {"id": "a", "timestamp": "2024-01-01T10:00:00Z", "source": "s", "category": "c", "headline": "h", "url": "u"}
+    record = dict(id="a", timestamp="2024-01-01T10:00:00Z", source="s", category="c", headline="h", url="u")
     return json.dumps(record | fields)
 
 
@@ -100,7 +100,8 @@ def test_missing_times_fall_back_to_processing_time_or_a_given_column(spark, tmp
 
 def test_validation_stores_good_lines_and_quarantines_bad_ones(spark, output):
     tables = validate(lines(spark, [line(), "oops", "", line(url=None), line(timestamp="soon")]), output)
-    assert_same_rows(tables["records"].read().select("line_no", "timestamp", "url"), [(1, at("10:00"), "u"), (4, at("10:00"), None)])
+    records = tables["records"].read().select("line_no", "timestamp", "url")
+    assert_same_rows(records, [(1, at("10:00"), "u"), (4, at("10:00"), None)])
     assert_same_rows(
         tables["quarantine"].read().select("file_id", "line_no", "line", "status"),
         [(1, 2, "oops", "malformed"), (1, 5, line(timestamp="soon"), "bad_timestamp")],
@@ -115,11 +116,11 @@ def test_strict_validation_fails_and_writes_nothing(spark, output):
 
 
 def compacted_lines(spark, output) -> dict[int, list[str]]:
+    def content(folder):
+        return b"".join(file.read_bytes() for file in Path(folder).glob("part-*")).decode()
+
     folders = CompactedFeed(output).folders(spark).paths()
-    return {
-        date.day: sorted(text for file in Path(path).glob("part-*") for text in file.read_bytes().decode().split("\n")[:-1])
-        for date, path in folders.items()
-    }
+    return {date.day: sorted(content(folder).split("\n")[:-1]) for date, folder in folders.items()}
 
 
 def test_compaction_keeps_lines_unchanged_and_a_rerun_replaces_only_its_dates(spark, output):

@@ -7,7 +7,18 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, assert_same_rows, at, events, forget_last_commits, frame, headline, rows, stored_headlines
+from tests.support import (
+    Inbox,
+    assert_same_rows,
+    at,
+    events,
+    forget_last_commits,
+    frame,
+    headline,
+    hour_of,
+    rows,
+    stored_headlines,
+)
 from wiredesk import schemas
 from wiredesk.models import neighbours, volume
 from wiredesk.models.category import CategoryModel, accuracy_by_category
@@ -28,7 +39,8 @@ def past_and_latest(folder):
 
 def test_the_classifier_beats_guessing_on_the_latest_day(spark, medium_data):
     past, latest = past_and_latest(medium_data)
-    cases = Counter((row["headline"], row["category"]) for row in latest if None not in (row["headline"], row["category"]))
+    pairs = [(row["headline"], row["category"]) for row in latest]
+    cases = Counter(pair for pair in pairs if None not in pair)
     [(commonest, _)] = Counter(row["category"] for row in past).most_common(1)
 
     predictions = models.category_classifier(spark, medium_data)
@@ -78,7 +90,7 @@ def test_breaking_headlines_score_higher_on_the_latest_day(spark, medium_data):
 def test_a_saved_urgency_model_scores_the_words_and_not_the_marker(spark, output):
     UrgencyModel.fit(events(spark, [headline("Urgently: fire"), headline("garden party")] * 50)).save(output)
     cases = events(spark, [headline(text) for text in ("fire", "URGENTLY fire", "urgently", "", "garden")])
-    fire, marked_fire, only_marker, empty, garden = (row.score for row in UrgencyModel.load(output).score(cases).collect())
+    fire, marked_fire, only_marker, empty, garden = UrgencyModel.load(output).score(cases).toPandas().score
     assert fire == marked_fire > only_marker == empty > garden
 
 
@@ -93,7 +105,7 @@ def test_the_forecast_beats_repeating_the_day_before(spark, request, data):
     past, latest = past_and_latest(folder)
 
     def hourly(headlines):
-        return Counter((row["category"], row["event_time"].replace(minute=0, second=0, microsecond=0)) for row in headlines)
+        return Counter((row["category"], hour_of(row["event_time"])) for row in headlines)
 
     known, actual, day = hourly(past), hourly(past + latest), datetime.timedelta(days=1)
     hours = [datetime.datetime.combine(latest[0]["ingest_time"], datetime.time(hour)) for hour in range(24)]

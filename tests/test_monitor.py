@@ -62,7 +62,7 @@ def test_results_can_be_read_while_the_monitor_runs(spark, tmp_path, output, cap
     assert LONG_TEXT in console and "|wire  |2 " in console
 
 
-def test_a_failed_snapshot_is_reported_stops_nothing_and_is_made_up_at_the_stop(spark, tmp_path, output, monkeypatch, caplog):
+def test_a_failed_snapshot_is_reported_and_written_at_the_stop(spark, tmp_path, output, monkeypatch, caplog):
     publish, failures = Snapshot.publish, [OSError("made-up disk failure")]
 
     def failing_once(snapshot, *arguments):
@@ -96,7 +96,8 @@ def test_when_one_result_fails_all_stop(spark, tmp_path, output, monkeypatch):
 
 def test_late_rows_count_until_the_batch_that_closes_their_window(spark, tmp_path, output):
     inbox = Inbox(tmp_path)
-    for batch in ["10:00:00 10:00:59 10:01:00", "10:03:00", "10:00:30", "10:00:40 10:01:10", "10:06:30", "10:06:31", "10:04:10 10:03:59"]:
+    batches = "10:00 10:00:59 10:01 | 10:03 | 10:00:30 | 10:00:40 10:01:10 | 10:06:30 | 10:06:31 | 10:04:10 10:03:59"
+    for batch in batches.split("|"):
         inbox.add_headlines([headline(time=at(clock)) for clock in batch.split()])
 
     def archive():
@@ -107,19 +108,21 @@ def test_late_rows_count_until_the_batch_that_closes_their_window(spark, tmp_pat
     assert_same_rows(first.wait().select("window_start", "count"), expected)
     assert state_rows(first) == 2
     assert_same_rows(archive().wait().select("window_start", "count"), expected)
-    assert [folder.name for folder in tmp_path.glob("output/tables/window_archive/window_date=*")] == ["window_date=2024-01-01"]
+    assert (tmp_path / "output/tables/window_archive/window_date=2024-01-01").is_dir()
 
 
 def test_window_length_and_delay_are_parameters(spark, tmp_path, output):
     inbox = Inbox(tmp_path)
     inbox.add_headlines([headline(time=at(clock)) for clock in ("10:01", "10:09", "10:10:30")])
-    counts = results.start_window_counts(inbox.headline_stream(spark), output, "10 minutes", "30 seconds", trigger=CATCH_UP)
+    stream = inbox.headline_stream(spark)
+    counts = results.start_window_counts(stream, output, "10 minutes", "30 seconds", trigger=CATCH_UP)
     assert rows(counts.wait()) == [(at("10:00"), at("10:10"), "civic", 2)]
 
 
 def test_rows_without_keywords_finish_hours_and_episodes(spark, tmp_path, output):
     inbox = Inbox(tmp_path)
-    inbox.add_headlines([headline("ferry ferry", at("10:00")), headline("ferry", at("10:30")), headline(None, at("11:02"))])
+    texts = {"10:00": "ferry ferry", "10:30": "ferry", "11:02": None}
+    inbox.add_headlines([headline(text, at(clock)) for clock, text in texts.items()])
     hourly = keywords.start_hourly_leaders(inbox.headline_stream(spark), output, trigger=CATCH_UP)
     episodes = keywords.start_episodes(inbox.headline_stream(spark), output, trigger=CATCH_UP)
     assert rows(hourly.wait()) == [(at("10:00"), 1, "ferry", 3)]
@@ -157,9 +160,10 @@ def test_a_report_waits_for_its_half_hour_and_is_then_released(spark, tmp_path,
         inbox.add_headlines(list(headlines))
         return rows(alerts.start_pickups(inbox.headline_stream(spark), output, trigger=CATCH_UP).wait())
 
-    assert after(headline(f"URGENT {story}", at("10:00")), headline(story, at("10:30"), source="post")) == []
-    assert after(headline(None, at("10:32"))) == [(story, "wire", at("10:00"), 1)]
-    assert after(headline(f"URGENT {story}", at("10:00")), headline(None, at("12:00"))) == [(story, "wire", at("10:00"), 1)]
+    report, counted = headline(f"URGENT {story}", at("10:00")), [(story, "wire", at("10:00"), 1)]
+    assert after(report, headline(story, at("10:30"), source="post")) == []
+    assert after(headline(None, at("10:32"))) == counted
+    assert after(report, headline(None, at("12:00"))) == counted
     assert Table(spark, f"{output}/state/pickups", "story string").read().dropna().isEmpty()
 
 

@@ -51,7 +51,10 @@ def test_keyword_counts_read_one_column_and_keep_only_the_top_per_task(spark, sm
     assert "TakeOrderedAndProject" in plan and plan.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("query", [keywords.category_top_keywords, keywords.top_phrases, keywords.keyword_drilldown, publishers.story_first_reports])
+@pytest.mark.parametrize(
+    "query",
+    [keywords.category_top_keywords, keywords.top_phrases, keywords.keyword_drilldown, publishers.story_first_reports],
+)
 def test_rankings_are_cut_before_their_shuffle(spark, small_data, plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_data)))
 

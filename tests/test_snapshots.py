@@ -27,7 +27,8 @@ def test_publishing_replaces_unless_the_result_is_empty(spark, output):
     assert snapshot.publish(frame(spark, [("new", 2)], SOURCES))
     assert not snapshot.publish(frame(spark, [], SOURCES))
     assert rows(Snapshot(spark, output, "by_source").read()) == [("new", 2)]
-    assert [file.read_text() for file in Path(snapshot.current_path()).glob("part-*.csv")] == ["source,headline_count\nnew,2\n"]
+    files = Path(snapshot.current_path()).glob("part-*.csv")
+    assert [file.read_text() for file in files] == ["source,headline_count\nnew,2\n"]
 
 
 def test_a_missing_or_empty_folder_has_no_rows_and_gives_no_dashboard(spark, output):
@@ -38,7 +39,7 @@ def test_a_missing_or_empty_folder_has_no_rows_and_gives_no_dashboard(spark, out
     assert not Path(output, "dashboard").exists()
 
 
-def test_a_folder_of_files_gives_the_same_dashboard_as_its_archived_lines(spark, awkward_data, tmp_path, output, caplog):
+def test_files_and_their_archived_lines_give_the_same_dashboard(spark, awkward_data, tmp_path, output, caplog):
     archive = SnapshotArchive(spark, f"{awkward_data}/snapshot_lines.parquet")
     for row in archive.lines().where("run_id = 1").orderBy("line_id").collect():
         (tmp_path / row.folder).mkdir(exist_ok=True)
@@ -53,7 +54,8 @@ def test_a_folder_of_files_gives_the_same_dashboard_as_its_archived_lines(spark,
     assert "[3, 4]" in caplog.text
     charts = [json.loads(text) for file in Path(archived.path).glob("part-*") for text in file.read_text().splitlines()]
     assert {chart["run_id"] for chart in charts} == {1, 2}
-    assert [(c["first_pos"], c["labels"], c["data"]) for c in charts if (c["run_id"], c.get("series")) == (1, "civic")] == [
+    civic = [chart for chart in charts if (chart["run_id"], chart.get("series")) == (1, "civic")]
+    assert [(page["first_pos"], page["labels"], page["data"]) for page in civic] == [
         (1, ["10:00"], [5]),
         (2, ["00:00", "10:00"], [0, 7]),
     ]

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, events, frame, headline, rows, write_data_folder
+from tests.support import at, events, frame, headline, hour_of, rows, write_data_folder
 from wiredesk.functions import clock
 from wiredesk.functions.text import DEFAULT_RULE, DEFAULT_STOP_WORDS, UNICODE_WORD, KeywordRule, is_breaking
 from wiredesk.operators.counts import breaking_feed
@@ -35,7 +35,8 @@ def test_pattern_length_and_stop_list_are_parameters(spark):
 
 def test_own_markers_are_literal_text(spark):
     stored = events(spark, [headline(text) for text in ("[Live] a", "L a", ".* b", "Q&A c", "Breaking d")])
-    assert rows(breaking_feed(stored, ["[live]", ".*", "q&a"]).select("headline")) == [("[Live] a",), (".* b",), ("Q&A c",)]
+    marked = breaking_feed(stored, ["[live]", ".*", "q&a"])
+    assert rows(marked.select("headline")) == [("[Live] a",), (".* b",), ("Q&A c",)]
     assert breaking_feed(stored, []).isEmpty()
 
 
@@ -53,4 +54,4 @@ def test_the_clock_is_utc_and_floors_before_the_epoch(spark):
     late, early = at("23:59:59.5").replace(year=1969), at("00:07:30")
     times = frame(spark, [(late,), (early,)], "time timestamp")
     result = times.select(clock.utc_date("time"), clock.clock_label("time"), clock.floor_time("time", clock.HOUR))
-    assert rows(result) == [(late.date(), "23:59", at("23:00").replace(year=1969)), (early.date(), "00:07", at("00:00"))]
+    assert rows(result) == [(late.date(), "23:59", hour_of(late)), (early.date(), "00:07", hour_of(early))]

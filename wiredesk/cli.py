@@ -3,9 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import signal
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiredesk.jobs.backfill import backfill
 from wiredesk.jobs.compaction import compact
@@ -16,6 +20,9 @@ from wiredesk.session import build_session
 from wiredesk.sources.feed import CompactedFeed, FeedFolder
 from wiredesk.sources.snapshots import SnapshotArchive, SnapshotFolder
 from wiredesk.streaming.monitor import MonitorSettings
+from wiredesk.streaming.progress import ProgressLog
+from wiredesk.streaming.records import start_ingest
+from wiredesk.streaming.runtime import CATCH_UP
 
 SHOWN_ROWS = 40
 
@@ -30,6 +37,18 @@ def query_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+@contextmanager
+def _stop_signals() -> Iterator[Event]:
+    """Turn Ctrl+C and SIGTERM into a request to stop. Raised as exceptions, they would break a call to the JVM."""
+    request = Event()
+    previous = {number: signal.signal(number, lambda *_: request.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield request
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+
 def _announce(dashboard: Dashboard) -> None:
     print(f"Chart data is in {dashboard.path}" if dashboard.path else "There is no snapshot data to chart.")
 
@@ -41,7 +60,15 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         settings = MonitorSettings.for_backlog(**windows)
     else:
         settings = MonitorSettings(args.files_per_batch, args.fast_trigger, args.slow_trigger, **windows)
-    _announce(stream_and_report(spark, FeedFolder(args.input), args.output, settings))
+    progress = ProgressLog(spark, f"{args.output}/progress") if args.log_progress else nullcontext()
+    with progress, _stop_signals() as stop_request:
+        _announce(stream_and_report(spark, FeedFolder(args.input), args.output, settings, stop_request))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the records of all files not ingested yet to a Parquet table of headlines."""
+    ingest = start_ingest(spark, FeedFolder(args.input), args.output, None, F.col("ingest_time"), CATCH_UP)
+    print(f"The table holds {ingest.wait().count()} records.")
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,15 +125,17 @@ def _parser() -> argparse.ArgumentParser:
 
     live, defaults = job("monitor", _monitor), MonitorSettings()
     live.add_argument("--backlog", action="store_true", help="take all waiting files as one batch, then stop")
-    for name in ("files_per_batch", "fast_trigger", "slow_trigger", "window", "delay"):
-        default = getattr(defaults, name)
-        live.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=f"default: {default}")
+    live.add_argument("--log-progress", action="store_true", help="log and store a report on every batch")
+    for name in ("files-per-batch", "fast-trigger", "slow-trigger", "window", "delay"):
+        default = getattr(defaults, name.replace("-", "_"))
+        live.add_argument(f"--{name}", type=type(default), default=default, help=f"default: {default}")
 
     report = job("dashboard", _dashboard, reads="a monitor's output folder")
     report.add_argument("--archive", action="store_true", help="the input is a table of many runs' snapshot lines")
     job("backfill", _backfill).add_argument("--compacted", action="store_true", help="the input was compacted")
     job("validate", _validate).add_argument("--strict", action="store_true", help="fail on a bad line")
     job("compact", _compact)
+    job("ingest", _ingest)
 
     catalog = query_catalog()
     listing = "queries:\n" + "\n".join(f"  {name:27}{query.__doc__}" for name, query in catalog.items())

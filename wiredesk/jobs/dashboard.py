@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,11 +46,8 @@ def build_dashboard(snapshots: RunSnapshots, output: str) -> Dashboard:
 
 
 def stream_and_report(
-    spark: SparkSession, feed: FeedFolder, output: str, settings: MonitorSettings = MonitorSettings.for_backlog()
+    spark: SparkSession, feed: FeedFolder, output: str, settings: MonitorSettings, stop_request: Event | None = None
 ) -> Dashboard:
-    """Run the monitor until it has caught up or is interrupted, then chart the snapshots it left."""
-    try:
-        Monitor(spark, feed, output, settings).wait()
-    except KeyboardInterrupt:
-        log.info("Interrupted; charting what has been counted so far")
+    """Run the monitor until it has caught up or is asked to stop, then chart the snapshots it left."""
+    Monitor(spark, feed, output, settings).wait(stop_request)
     return build_dashboard(SnapshotFolder(spark, output), f"{output}/dashboard")

@@ -33,7 +33,8 @@ class UrgencyModel(TextModel):
         labelled = headlines.where(F.isnotnull("headline")).withColumn("label", is_breaking("headline").cast("int"))
         sizes = dict(labelled.groupBy("label").count().collect())
         weights = F.lit([sum(sizes.values()) / 2 / sizes.get(label, 1) for label in (0, 1)])
-        examples = labelled.select("label", _telling_words(rule).alias("words"), weights[F.col("label")].alias("weight"))
+        weight = weights[F.col("label")].alias("weight")
+        examples = labelled.select("label", _telling_words(rule).alias("words"), weight)
         # One wordless example per class keeps the model two-sided even if the headlines show only one side.
         neutral = headlines.sparkSession.range(2, numPartitions=1).select("id", F.array(), F.lit(1.0))
         stages = [

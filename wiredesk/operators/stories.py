@@ -141,7 +141,8 @@ def corrections(events: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFram
 
 def story_sightings(events: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
     """Each row's ``story``, ``source`` and ``event_time``, and whether it is ``breaking``."""
-    return events.select(story_of(rule).alias("story"), "source", "event_time", is_breaking("headline").alias("breaking"))
+    breaking = is_breaking("headline").alias("breaking")
+    return events.select(story_of(rule).alias("story"), "source", "event_time", breaking)
 
 
 def count_pickups(reports: DataFrame, sightings: DataFrame, within: int = PICKUP_SECONDS) -> DataFrame:

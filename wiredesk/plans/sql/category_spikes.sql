@@ -1,5 +1,6 @@
 WITH sums AS (
-    SELECT *, coalesce(sum(count) OVER hour_before, 0) AS total, coalesce(sum(count * count) OVER hour_before, 0) AS squares
+    SELECT *, coalesce(sum(count) OVER hour_before, 0) AS total,
+           coalesce(sum(count * count) OVER hour_before, 0) AS squares
     FROM minutes
     WINDOW hour_before AS (
         PARTITION BY category ORDER BY window_start

@@ -106,7 +106,8 @@ class SnapshotFolder:
 
     def rows(self, name: str) -> DataFrame:
         rows = Snapshot(self.spark, self.path, name).read()
-        return rows.withColumn("run_id", F.lit(self.run_id).cast("bigint"))
+        # As a plain literal, the id would be folded out of the join keys and window partitions that use it.
+        return rows.withColumn("run_id", computed_once(F.lit(self.run_id).cast("bigint")))
 
 
 @dataclass(frozen=True)

@@ -27,10 +27,6 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._resolve(name))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether anything in the folder matches a glob pattern."""
-        return bool(self._fs.globStatus(self._resolve(pattern)))
-
     def glob(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, as sorted paths relative to the folder."""
         depth = pattern.count("/") + 1

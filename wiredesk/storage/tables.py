@@ -71,8 +71,13 @@ class Table:
         if self._max_parts and len(parts := self._parts()) >= self._max_parts:
             self.replace(self._merge(rows.unionByName(self._scan(parts))), version)
         else:
-            with self.versions.writing("added", version) as path:
-                rows.write.parquet(path)
+            self.append_part(rows, version)
+
+    def append_part(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``rows`` as a part of their own, and return them as stored."""
+        with self.versions.writing("added", version) as path:
+            rows.write.parquet(path)
+        return _read_parquet(self.spark, self.schema, [path])
 
     def compact(self) -> None:
         """Rewrite the parts as one. This takes a version number, so it is not for a stream's table."""

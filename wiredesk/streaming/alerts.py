@@ -126,7 +126,8 @@ def start_pickups(
         )
         is_due = F.unix_micros("event_time") <= F.lit(due_until(sightings))
         stories = sightings.where(has_story)
-        return Outcome(count_pickups(stories.where(is_due & F.col("breaking")), stories, within), sightings.where(~is_due))
+        reports = stories.where(is_due & F.col("breaking"))
+        return Outcome(count_pickups(reports, stories, within), sightings.where(~is_due))
 
     return start_emitting(
         Job(output, "pickups", trigger),

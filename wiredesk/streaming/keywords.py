@@ -8,7 +8,6 @@ from wiredesk.functions.text import DEFAULT_RULE, KeywordRule
 from wiredesk.operators.counts import keyword_counts, keyword_mentions
 from wiredesk.operators.groups import most_first, overall, top_k, top_k_per_group
 from wiredesk.storage.scratch import Keep
-from wiredesk.storage.tables import Table
 from wiredesk.streaming.carried import start_summarizing
 from wiredesk.streaming.runtime import LARGE_STATE, SLOW_TRIGGER, WATERMARK_DELAY, Job, LiveResult
 
@@ -22,16 +21,15 @@ def start_hourly_leaders(
     trigger: str = SLOW_TRIGGER,
 ) -> LiveResult:
     """Append each hour's ``k`` most frequent keywords once the hour is final."""
-    job = Job(output, "hourly_keywords", trigger, LARGE_STATE)
     hourly = keyword_counts(events.withWatermark("event_time", delay), rule, by=[F.window("event_time", "1 hour")])
-    table = Table(events.sparkSession, job.table_path, "hour_start timestamp, rank int, word string, freq bigint")
 
     # All words of an hour become final in the same batch, so ranking within a batch is ranking the hour.
-    def handle(final: DataFrame, batch_id: int) -> None:
-        words = final.select(F.col("window.start").alias("hour_start"), "word", "freq")
-        table.add(top_k_per_group(words, ["hour_start"], most_first("freq", "word"), k), batch_id)
+    def leaders(final: DataFrame) -> DataFrame:
+        words = final.withColumn("hour_start", F.col("window.start"))
+        ranked = top_k_per_group(words, ["hour_start"], most_first("freq", "word"), k)
+        return ranked.select("hour_start", "rank", "word", "freq")
 
-    return LiveResult(job.on_results(hourly, "append", handle), table.read)
+    return Job(output, "hourly_keywords", trigger, LARGE_STATE).append_batches(hourly, finish=leaders)
 
 
 def start_episodes(

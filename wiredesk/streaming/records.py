@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.models.category import CategoryModel
-from wiredesk.schemas import RECORD_FIELDS
 from wiredesk.sources.feed import FILES_PER_BATCH, FeedFolder
-from wiredesk.storage.tables import Table
 from wiredesk.streaming.runtime import FAST_TRIGGER, LARGE_STATE, WATERMARK_DELAY, Job, LiveResult
 
 _RECORD_KEY = ["event_time", "id", "source", "category", "headline", "url"]
@@ -20,9 +18,8 @@ def start_ingest(
     fallback: Column | None = None,
     trigger: str = FAST_TRIGGER,
 ) -> LiveResult:
-    """Decode arriving files and append the records, with their event times, to a Parquet table."""
-    records = feed.event_stream(spark, files_per_batch, fallback).select(*RECORD_FIELDS, "event_time")
-    return Job(output, "records", trigger).append_to_table(records)
+    """Decode arriving files and append the records, with their arrival and event times, to a Parquet table."""
+    return Job(output, "headlines", trigger).append_to_table(feed.event_stream(spark, files_per_batch, fallback))
 
 
 def start_unique_records(
@@ -36,7 +33,6 @@ def start_unique_records(
     ``dropDuplicates`` would shuffle all copies of a record to one task. An aggregation folds them before the
     shuffle, and a record is new if the first batch that saw it is also the last.
     """
-    job = Job(output, "unique_records", trigger, LARGE_STATE)
     is_new = F.min("batch_time") == F.max("batch_time")
     first_arrivals = (
         events.withWatermark("event_time", delay)
@@ -46,8 +42,7 @@ def start_unique_records(
         .where("is_new")
         .drop("is_new")
     )
-    table = Table(events.sparkSession, job.table_path, first_arrivals.schema)
-    return LiveResult(job.on_results(first_arrivals, "update", table.add), table.read)
+    return Job(output, "unique_records", trigger, LARGE_STATE).append_batches(first_arrivals, "update")
 
 
 def start_category_fill(

@@ -1,5 +1,7 @@
-"""Starting streaming queries: triggers, checkpoints and the three kinds of sink that the jobs share."""
+"""Starting streaming queries: triggers, checkpoints and the sinks that the jobs share."""
 
+import math
+import time
 import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wiredesk.session import session_settings
 from wiredesk.storage.folders import Folder
 from wiredesk.storage.scratch import cached
+from wiredesk.storage.tables import Table
 
 # A trigger is an interval, or CATCH_UP: work off the input that is there, then stop.
 CATCH_UP = "catch-up"
@@ -19,6 +22,9 @@ SLOW_TRIGGER = "10 seconds"
 WATERMARK_DELAY = "2 minutes"
 CONSOLE_ROWS = 20
 
+# Stateful queries run without adaptive execution, and would write a tiny file per state partition.
+_ROWS_PER_FILE = 500_000
+
 # For state that grows with the data: keep it on the executors' disks, not their heaps, and upload only changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,7 +53,11 @@ class LiveResult:
     read: Callable[[], DataFrame]
     after_stop: Callable[[], None] | None = None
 
-    def stop(self) -> None:
+    def stop(self, patience_seconds: float = 30) -> None:
+        """Stop between two batches if one ends in time. An interrupted batch runs again at the next start."""
+        deadline = time.monotonic() + patience_seconds
+        while self.query.isActive and self.query.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(0.05)
         self.query.stop()
         if self.after_stop:
             self.after_stop()
@@ -113,11 +123,33 @@ class Job:
 
         def run(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) as rows:
-                if rows.count():
-                    handle(rows, batch_id)
+                if count := rows.count():
+                    handle(rows.coalesce(math.ceil(count / _ROWS_PER_FILE)), batch_id)
 
         return self.on_batches(aggregate, run, mode)
 
+    def append_batches(
+        self,
+        stream: DataFrame,
+        mode: str = "append",
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        show_as: str | None = None,
+    ) -> LiveResult:
+        """``append_to_table`` for what a file sink can't do: update mode, a last step per batch, console output."""
+        spark = stream.sparkSession
+        table = Table(spark, self.table_path, finish(spark.createDataFrame([], stream.schema)).schema)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            if table.versions.has(batch_id):
+                # A replayed batch adds nothing, but has to run for its state to be committed.
+                batch.write.format("noop").mode("append").save()
+                return
+            added = table.append_part(finish(batch), batch_id)
+            if show_as:
+                print_rows(f"{show_as}, batch {batch_id}", added)
+
+        return LiveResult(self.on_batches(stream, append, mode), table.read)
+
 
 def print_rows(title: str, rows: DataFrame) -> None:
     """Show the first rows on the console, untruncated."""
