@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, rows
-from wiredesk.operators import pagerank, series, similarity, throttle
+from wiredesk.operators import kernels, pagerank, series, similarity, throttle
 from wiredesk.operators.components import connected_components
 from wiredesk.operators.groups import most_first, with_group_aggregates, with_rank
 from wiredesk.operators.timeline import spikes
@@ -92,7 +92,8 @@ def test_pagerank_with_a_salted_hub_dead_ends_and_slowly_mixing_cycles(spark, dr
 
 def test_neighbours_across_tiles_and_shards(spark, draw, monkeypatch):
     monkeypatch.setattr(similarity, "ITEMS_PER_TILE", 8)
-    monkeypatch.setattr(similarity, "ENTRIES_PER_TASK", 30)
+    monkeypatch.setattr(similarity, "ENTRIES_PER_TASK", 10)
+    monkeypatch.setattr(kernels, "MAX_SPARSE_PRODUCTS", 4)
     vectors = {f"i{n:02d}": {f"f{draw.randrange(12)}": draw.randint(1, 3) for _ in range(3)} for n in range(20)}
     vectors |= {f"twin{n}": {"f0": n, "f1": 2 * n} for n in range(1, 8)} | {"alone": {"own": 1}}
 

@@ -50,6 +50,14 @@ def test_other_values_become_their_json_text(spark):
     assert rows(decoded) == [("4", at("10:00"), '{"a":[1]}', "true", ' é\t"', "u", at("12:00"))]
 
 
+def test_malformed_lines_are_kept_dropped_or_fatal(spark):
+    feed = lines(spark, [line(timestamp="soon"), "", "oops"])
+    assert (decode(feed).count(), decode(feed, "drop").count()) == (2, 1)
+    assert decode(feed.where("line_no < 3"), "fail").count() == 1
+    with pytest.raises(Exception, match="malformed feed line: oops"):
+        decode(feed, "fail").count()
+
+
 def test_each_line_gets_its_first_fault(spark):
     cases = {
         line(): "ok",

@@ -9,7 +9,6 @@ from contextlib import contextmanager, nullcontext
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wiredesk.jobs.backfill import backfill
 from wiredesk.jobs.compaction import compact
@@ -67,7 +66,8 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the records of all files not ingested yet to a Parquet table of headlines."""
-    ingest = start_ingest(spark, FeedFolder(args.input), args.output, None, F.col("ingest_time"), CATCH_UP)
+    feed = FeedFolder(args.input)
+    ingest = start_ingest(spark, feed, args.output, files_per_batch=None, fallback="ingest_time", trigger=CATCH_UP)
     print(f"The table holds {ingest.wait().count()} records.")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wiredesk.functions.clock import MINUTE, floor_time, utc_date
 from wiredesk.functions.text import is_filled
 from wiredesk.sources.snapshots import parse_archived
-from wiredesk.storage.scratch import cached
+from wiredesk.storage.scratch import materialize
 from wiredesk.storage.tables import DatedTable, Merge, Table
 
 
@@ -41,8 +41,7 @@ class MinuteHistory:
         """Add all arrivals of one or more whole UTC dates. Only the event dates they touch are rewritten."""
         window_start = floor_time("event_time", MINUTE).alias("window_start")
         counts = events.groupBy(window_start, "category", utc_date("ingest_time").alias("load")).count()
-        with cached(counts) as added:
-            self._table.upsert(added.withColumn("loads", F.create_map("load", "count")).drop("load"))
+        self._table.upsert(materialize(counts).withColumn("loads", F.create_map("load", "count")).drop("load"))
 
     def read(self) -> DataFrame:
         """The counts, with the first and the last arrival date that added to each."""
@@ -64,8 +63,7 @@ class SnapshotHistory:
 
     def load(self, snapshot_lines: DataFrame) -> None:
         """Upsert the ``by_window`` rows among archived snapshot lines."""
-        with cached(parse_archived(snapshot_lines, "by_window").drop("window_end")) as rows:
-            self._table.upsert(rows)
+        self._table.upsert(materialize(parse_archived(snapshot_lines, "by_window").drop("window_end")))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("line_id")

@@ -15,18 +15,12 @@ def source_counts(events: DataFrame, by: Sequence[Column | str] = ()) -> DataFra
     return events.groupBy(*by, "source").agg(F.count("*").alias("headline_count"))
 
 
-def window_counts(events: DataFrame, length: str = WINDOW_LENGTH, slide: str | None = None) -> DataFrame:
-    """``count`` per event-time window and category. Windows include their start and exclude their end."""
-    return (
-        events.groupBy(F.window("event_time", length, slide), "category")
-        .count()
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "category",
-            "count",
-        )
-    )
+def window_counts(
+    events: DataFrame, length: str = WINDOW_LENGTH, slide: str | None = None, key: str = "category"
+) -> DataFrame:
+    """``count`` per event-time window and ``key``. Windows include their start and exclude their end."""
+    windows = events.groupBy(F.window("event_time", length, slide), key).count()
+    return windows.select("window.start", "window.end", key, "count").toDF("window_start", "window_end", key, "count")
 
 
 def keyword_mentions(events: DataFrame, rule: KeywordRule = DEFAULT_RULE, once: bool = False) -> DataFrame:

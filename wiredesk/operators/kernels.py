@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -13,7 +14,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_CHUNK = 100
-_FEATURES_PER_PRODUCT = 4096
+_FEATURES_PER_STRIP = 4096
+
+# Beyond this many products, a feature is cheaper as a column of a dense matrix.
+MAX_SPARSE_PRODUCTS = 256
 
 
 def _smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -35,35 +39,26 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "root": nodes.take(_smallest_connected(left, right, len(nodes)))})
 
 
-def _dense_strips(entries: pa.Table, rows: np.ndarray, height: int, features: pa.Array) -> Iterator[np.ndarray]:
+def _dense_strips(entries: pd.DataFrame, height: int, features: pd.Index) -> Iterator[np.ndarray]:
     """The matrix of ``entries`` over the given features, a few thousand columns at a time."""
-    columns = pc.index_in(entries["feature"], features).fill_null(-1).to_numpy()
-    weights = entries["weight"].to_numpy()
-    for start in range(0, len(features), _FEATURES_PER_PRODUCT):
-        strip = np.zeros((height, min(_FEATURES_PER_PRODUCT, len(features) - start)))
-        inside = (columns >= start) & (columns < start + _FEATURES_PER_PRODUCT)
-        strip[rows[inside], columns[inside] - start] = weights[inside]
+    entries = entries.assign(column=features.get_indexer(entries.feature))
+    for start in range(0, len(features), _FEATURES_PER_STRIP):
+        strip = np.zeros((height, min(_FEATURES_PER_STRIP, len(features) - start)))
+        inside = entries[entries.column.between(start, start + _FEATURES_PER_STRIP - 1)]
+        strip[inside.row, inside.column - start] = inside.weight
         yield strip
 
 
-def tile_products(left: pa.Table, right: pa.Table, tile: int, tile_size: int) -> pa.Table:
+def tile_products(left: pd.DataFrame, right: pd.DataFrame, tile: int, tile_size: int) -> pd.DataFrame:
     """For each ``index`` on the left, its dot products with all vectors of the tile on the right."""
-    shared = pc.unique(left["feature"])
-    shared = shared.filter(pc.is_in(shared, pc.unique(right["feature"])))
-    left = left.filter(pc.is_in(left["feature"], shared))
-    indexes, left_rows = np.unique(left["index"].to_numpy(), return_inverse=True)
-    right_rows = right["index"].to_numpy() - tile * tile_size
+    rows, indexes = pd.factorize(left["index"])
+    left, right = left.assign(row=rows), right.assign(row=right["index"] - tile * tile_size)
+    products = left.feature.value_counts() * right.feature.value_counts()
+    common = products.index[products > MAX_SPARSE_PRODUCTS]
 
     dots = np.zeros((len(indexes), tile_size))
-    for a, b in zip(
-        _dense_strips(left, left_rows, len(indexes), shared), _dense_strips(right, right_rows, tile_size, shared)
-    ):
+    for a, b in zip(_dense_strips(left, len(indexes), common), _dense_strips(right, tile_size, common)):
         dots += a @ b.T
-    offsets = np.arange(len(indexes) + 1, dtype=np.int32) * tile_size
-    return pa.table(
-        {
-            "index": indexes,
-            "tile": np.full(len(indexes), tile),
-            "dots": pa.ListArray.from_arrays(offsets, dots.ravel()),
-        }
-    )
+    rare = left[~left.feature.isin(common)].merge(right, on="feature")
+    np.add.at(dots, (rare.row_x, rare.row_y), (rare.weight_x * rare.weight_y).to_numpy())
+    return pd.DataFrame({"index": indexes, "tile": tile, "dots": pd.Series(list(dots), dtype=object)})

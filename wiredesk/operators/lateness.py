@@ -7,7 +7,7 @@ by the watermark of the batch before. A row is late if its minute ends at or bef
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import MINUTE, add_seconds, floor_time, period_index, seconds_between
@@ -21,11 +21,13 @@ DELAY_MINUTES = (0, 1, 2, 5, 15, 60, 360, 1440)
 _SLOTS_BEHIND = 2
 
 
-def _minute_end() -> Column:
-    return add_seconds(floor_time("event_time", MINUTE), MINUTE)
+def _slotted(events: DataFrame, trigger_seconds: int) -> DataFrame:
+    """Add the ``slot`` in which each row arrived and the ``minute_end`` of its event time."""
+    minute_end = add_seconds(floor_time("event_time", MINUTE), MINUTE)
+    return events.withColumns({"slot": period_index("ingest_time", trigger_seconds), "minute_end": minute_end})
 
 
-def _fronts(arrivals: DataFrame, mark: Column | str = "event_time") -> DataFrame:
+def _fronts(arrivals: DataFrame, mark: str = "event_time") -> DataFrame:
     """The ``front`` of each ``slot`` of the rows: the greatest ``mark`` of the slots far enough before it."""
     own_slot = F.struct("slot", F.lit(None).alias("newest"))
     felt_from = F.struct((F.col("slot") + _SLOTS_BEHIND).alias("slot"), "newest")
@@ -41,11 +43,11 @@ def _fronts(arrivals: DataFrame, mark: Column | str = "event_time") -> DataFrame
 
 def late_rows(events: DataFrame, delay_minutes: int = 2, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """The rows that a watermark with this delay drops, each with the watermark that it met."""
-    arrivals = events.withColumn("slot", period_index("ingest_time", trigger_seconds))
+    arrivals = _slotted(events, trigger_seconds)
     return (
         arrivals.join(broadcast_if_small(_fronts(arrivals)), "slot")
         .withColumn("watermark", add_seconds("front", -delay_minutes * MINUTE))
-        .where(_minute_end() <= F.col("watermark"))
+        .where(F.col("minute_end") <= F.col("watermark"))
         .select("id", "source", "category", "event_time", "ingest_time", "watermark")
     )
 
@@ -55,9 +57,9 @@ def delay_sweep(
 ) -> DataFrame:
     """For each candidate delay, the rows it would lose and the minutes whose counts would be wrong."""
     cells = materialize(
-        events.groupBy(
-            period_index("ingest_time", trigger_seconds).alias("slot"), _minute_end().alias("minute_end")
-        ).agg(F.count("*").alias("rows"), F.max("event_time").alias("event_time"))
+        _slotted(events, trigger_seconds)
+        .groupBy("slot", "minute_end")
+        .agg(F.count("*").alias("rows"), F.max("event_time").alias("event_time"))
     )
     overdue = seconds_between("minute_end", "front")
     lost = {delay: f"lost_{index}" for index, delay in enumerate(delay_minutes)}
@@ -88,9 +90,9 @@ def fast_clock_losses(events: DataFrame, delay_minutes: int = 2, trigger_seconds
     its front if it would have been in time, had no event time been later than its own arrival.
     """
     cells = materialize(
-        events.groupBy(
-            period_index("ingest_time", trigger_seconds).alias("slot"), _minute_end().alias("minute_end")
-        ).agg(
+        _slotted(events, trigger_seconds)
+        .groupBy("slot", "minute_end")
+        .agg(
             F.count("*").alias("rows"),
             F.max(F.struct("event_time", "source")).alias("claimed"),
             F.max(F.least("event_time", "ingest_time")).alias("possible"),

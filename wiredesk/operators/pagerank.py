@@ -6,6 +6,7 @@ cycle are recombined to cancel as much of the residual as possible (reduced rank
 two or three cycles are usually enough. Only sums leave the executors.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -15,12 +16,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.operators.groups import SALTS, overall, salt
+from wiredesk.operators.groups import SALTS, salt
 from wiredesk.storage.scratch import cached, materialize
 
-STEPS = 10
+MAX_STEPS_PER_CYCLE = 10
 MAX_CYCLES = 50
 
+MIN_LINKS_PER_TASK = 50_000
+MAX_LINKS_PER_TASK = 5_000_000
+
 # A node is a hub if it has more links than this, and more than a thousandth of all links.
 HUB_LINKS = 1_000_000
 
@@ -35,11 +39,18 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
     return materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
 
 
+def _partitions_for(links: int, cores: int) -> int:
+    """Adaptive execution doesn't size a cached table, and every step pays for each of its partitions."""
+    fewest, most = (math.ceil(links / size) for size in (MAX_LINKS_PER_TASK, MIN_LINKS_PER_TASK))
+    return max(2, fewest, min(cores, most))
+
+
 @contextmanager
 def _spreading(edges: DataFrame, nodes: DataFrame, damping: float) -> Iterator[Spread]:
     """Partition and cache the links once, so that a step shuffles only values. Links of hubs are salted."""
-    hub_degree = F.greatest(F.lit(HUB_LINKS), overall(nodes, F.sum("out_degree")) / 1000)
-    hubs = [row.id for row in nodes.where(F.col("out_degree") > hub_degree).collect()]
+    size = nodes.agg(F.sum("out_degree")).first()[0] or 0
+    partitions = _partitions_for(size, edges.sparkSession.sparkContext.defaultParallelism)
+    hubs = [row.id for row in nodes.where(F.col("out_degree") > max(HUB_LINKS, size // 1000)).collect()]
     is_hub = F.col("id").isin(hubs)
     keys = ["id", "piece"] if hubs else ["id"]
     links = (
@@ -48,32 +59,34 @@ def _spreading(edges: DataFrame, nodes: DataFrame, damping: float) -> Iterator[S
         .withColumn("piece", F.when(is_hub, salt("target_id")).otherwise(0))
         .select(*keys, "target_id", (damping * F.col("weight") / F.col("total")).alias("share"))
     )
-    with cached(links.repartition(*keys)) as placed:
+    with cached(links.repartition(partitions, *keys)) as placed:
         placed.count()
 
         def spread(values: DataFrame) -> DataFrame:
             if hubs:
                 last_piece = F.when(is_hub, SALTS - 1).otherwise(0)
                 values = values.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-            by_target = placed.join(values.hint("shuffle_hash"), keys).groupBy("target_id")
+            alongside = values.repartition(partitions, *keys).hint("shuffle_hash")
+            by_target = placed.join(alongside, keys).groupBy("target_id")
             return materialize(by_target.agg(F.expr("sum(share * value)")).toDF("id", "value"))
 
         yield spread
 
 
-def _take_steps(state: DataFrame, spread: Spread) -> DataFrame:
-    """``id``, ``score``, and the residual after 0, 1, 2 ... steps in the columns ``r0``, ``r1``, ``r2`` ..."""
+def _take_steps(state: DataFrame, spread: Spread, count: int) -> DataFrame:
+    """``id``, ``score``, and the residual after 0 to ``count`` steps in the columns ``r0``, ``r1`` and so on."""
     columns = {"score": state.selectExpr("id", "score AS value"), "r0": state.selectExpr("id", "residual AS value")}
-    for step in range(STEPS):
+    for step in range(count):
         columns[f"r{step + 1}"] = spread(columns[f"r{step}"])
-    stacked = reduce(DataFrame.union, [rows.selectExpr("*", f"'{name}' AS name") for name, rows in columns.items()])
-    side_by_side = [F.expr(f"sum(if(name = '{name}', value, 0)) AS {name}") for name in columns]
-    return materialize(stacked.groupBy("id").agg(*side_by_side))
+    tagged = [rows.selectExpr("*", f"{tag} AS tag") for tag, rows in enumerate(columns.values())]
+    side_by_side = [F.expr(f"sum(if(tag = {tag}, value, 0)) AS {name}") for tag, name in enumerate(columns)]
+    # No task holds a node twice, so aggregating before the shuffle would only widen the rows.
+    return materialize(reduce(DataFrame.union, tagged).repartition("id").groupBy("id").agg(*side_by_side))
 
 
-def _best_weights(steps: DataFrame) -> np.ndarray:
+def _best_weights(steps: DataFrame, count: int) -> np.ndarray:
     """How much of each step to add to the scores to leave the least squared residual."""
-    terms = [f"(r{step} - r{step + 1})" for step in range(STEPS)] + ["r0"]
+    terms = [f"(r{step} - r{step + 1})" for step in range(count)] + ["r0"]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
     products = steps.selectExpr([f"sum({terms[i]} * {terms[j]})" for i, j in pairs]).first()
     gram = np.zeros((len(terms), len(terms)))
@@ -84,7 +97,7 @@ def _best_weights(steps: DataFrame) -> np.ndarray:
     return np.linalg.lstsq(gram[:-1, :-1] / np.outer(scale, scale), gram[:-1, -1] / scale)[0] / scale
 
 
-def _recombine(steps: DataFrame) -> tuple[DataFrame, float]:
+def _recombine(steps: DataFrame, count: int) -> tuple[DataFrame, float]:
     """The state after a cycle, and its greatest residual.
 
     Power iteration gives every step the weight 1 and always shrinks the summed residual. The fitted weights
@@ -94,7 +107,7 @@ def _recombine(steps: DataFrame) -> tuple[DataFrame, float]:
     def weighted(term: str, weights: np.ndarray) -> str:
         return " + ".join(f"{weight:.17e} * {term.format(step, step + 1)}" for step, weight in enumerate(weights))
 
-    options = [np.ones(STEPS), _best_weights(steps)]
+    options = [np.ones(count), _best_weights(steps, count)]
     residuals = [f"r0 - ({weighted('(r{} - r{})', weights)})" for weights in options]
     norms = steps.selectExpr([f"array(sum(abs({left})), max(abs({left})))" for left in residuals]).first()
     best = min(range(len(options)), key=lambda option: norms[option][0] or 0.0)
@@ -102,6 +115,12 @@ def _recombine(steps: DataFrame) -> tuple[DataFrame, float]:
     return steps.selectExpr("id", f"{score} AS score", f"{residuals[best]} AS residual"), norms[best][1] or 0.0
 
 
+def _steps_to_reach(goal: float, residual: float, pace: float) -> int:
+    """The length of the next cycle: a full one, or what the last one's pace calls for with two steps to spare."""
+    needed = math.log(goal / residual) / math.log(pace) + 2 if pace < 1 else math.inf
+    return math.ceil(min(needed, MAX_STEPS_PER_CYCLE))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Solve ``score = 1 - damping + damping * score received`` on edges (``node``, ``target``, ``weight``).
 
@@ -112,10 +131,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     """
     nodes = _numbered_nodes(edges)
     state = nodes.select("id", F.lit(0.0).alias("score"), F.lit(1 - damping).alias("residual"))
+    # Residuals spread to errors as the constant term spreads to scores, which bounds their ratio.
+    goal = tolerance * (1 - damping)
+    residual, count = 1 - damping, MAX_STEPS_PER_CYCLE
     with _spreading(edges, nodes, damping) as spread:
         for _ in range(MAX_CYCLES):
-            state, residual = _recombine(_take_steps(state, spread))
-            # Residuals spread to errors as the constant term spreads to scores, which bounds their ratio.
-            if residual <= tolerance * (1 - damping):
+            before = residual
+            state, residual = _recombine(_take_steps(state, spread, count), count)
+            if residual <= goal:
                 return state.join(nodes, "id").selectExpr("node", "score + residual AS score", "out_degree")
+            count = _steps_to_reach(goal, residual, pace=(residual / before) ** (1 / count))
     raise RuntimeError(f"PageRank did not reach the tolerance {tolerance} in {MAX_CYCLES} cycles")

@@ -68,8 +68,8 @@ def _dot_products(left: _TiledVectors, right: _TiledVectors) -> DataFrame:
     left_parts = dealt_out(left.entries.withColumns({"left_tile": F.col("tile"), "right_tile": _each_of(right.tiles)}))
     right_parts = dealt_out(right.entries.withColumns({"left_tile": _each_of(left.tiles), "right_tile": F.col("tile")}))
     right_tiles, tile_size, multiply = right.tiles, right.tile_size, kernels.tile_products
-    partial_products = left_parts.cogroup(right_parts).applyInArrow(
-        lambda key, a, b: multiply(a, b, key[0].as_py() % right_tiles, tile_size),
+    partial_products = left_parts.cogroup(right_parts).applyInPandas(
+        lambda key, a, b: multiply(a, b, key[0] % right_tiles, tile_size),
         "index bigint, tile bigint, dots array<double>",
     )
     total = Summarizer.sum(array_to_vector("dots"))

@@ -13,7 +13,7 @@ from wiredesk.operators.counts import window_counts
 from wiredesk.sources.feed import record_lines
 from wiredesk.sources.snapshots import Snapshot, audit_archived
 from wiredesk.sources.tables import DataFolder
-from wiredesk.storage.scratch import cached, work_folder
+from wiredesk.storage.scratch import materialize, work_folder
 
 
 def headline_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +47,9 @@ def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute counts as read back from their CSV snapshot, which a later empty result has left in place."""
     snapshot = Snapshot(spark, work_folder(spark, "snapshots"), "by_window")
-    with cached(window_counts(DataFolder(spark, data_dir).events())) as windows:
-        snapshot.publish(windows)
-        snapshot.publish(windows.limit(0))
+    windows = materialize(window_counts(DataFolder(spark, data_dir).events()))
+    snapshot.publish(windows)
+    snapshot.publish(windows.limit(0))
     return snapshot.read()
 
 

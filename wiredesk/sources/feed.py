@@ -1,6 +1,7 @@
 """The raw feed: JSON Lines files that land in a watched folder."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from wiredesk.storage.tables import DatedFolders
 
 FILES_PER_BATCH = 5
 
+OnMalformed = Literal["keep", "drop", "fail"]
+
 _RECORDED_LINE = "line string, ingest_micros bigint"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_OF_LINE = "wiredesk:end-of-line"
@@ -69,9 +72,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return records.withColumns(fields).withColumns(flags).drop("record")
 
 
-def decode(lines: DataFrame) -> DataFrame:
-    """One record, with its ``ingest_time``, per line that isn't blank. No line makes it fail."""
-    return parse_lines(lines.where(~is_blank("line"))).select(*RECORD_FIELDS, "ingest_time")
+def decode(lines: DataFrame, on_malformed: OnMalformed = "keep") -> DataFrame:
+    """One record, with its ``ingest_time``, per line that isn't blank.
+
+    A malformed line is kept as a record of nulls, is dropped, or fails the job.
+    """
+    problem = F.concat(F.lit("malformed feed line: "), "line")
+    passes = {
+        "keep": F.lit(True),
+        "drop": ~F.col("malformed"),
+        "fail": F.assert_true(~F.col("malformed"), problem).isNull(),
+    }
+    records = parse_lines(lines.where(~is_blank("line")))
+    return records.where(passes[on_malformed]).select(*RECORD_FIELDS, "ingest_time")
 
 
 def with_event_time(records: DataFrame, fallback: Column | str = "ingest_time") -> DataFrame:
@@ -90,6 +103,7 @@ class FeedFolder:
 
     path: str
     recorded: bool = False
+    on_malformed: OnMalformed = "keep"
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
@@ -124,13 +138,13 @@ class FeedFolder:
 
     def events(self, spark: SparkSession) -> DataFrame:
         """The decoded records of all files that are there now, with their event times."""
-        return with_event_time(decode(self.lines(spark)))
+        return with_event_time(decode(self.lines(spark), self.on_malformed))
 
     def event_stream(
         self,
         spark: SparkSession,
         files_per_batch: int | None = FILES_PER_BATCH,
-        fallback: Column | None = None,
+        fallback: Column | str | None = None,
     ) -> DataFrame:
         """``events`` as a stream.
 
@@ -139,8 +153,8 @@ class FeedFolder:
         past all the history still to come.
         """
         if fallback is None:
-            fallback = F.col("ingest_time") if self.recorded else F.current_timestamp()
-        return with_event_time(decode(self.line_stream(spark, files_per_batch)), fallback)
+            fallback = "ingest_time" if self.recorded else F.current_timestamp()
+        return with_event_time(decode(self.line_stream(spark, files_per_batch), self.on_malformed), fallback)
 
 
 @dataclass(frozen=True)

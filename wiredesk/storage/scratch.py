@@ -7,6 +7,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wiredesk.session import is_local
 from wiredesk.storage.folders import OwnFolder
 
 # Computes a DataFrame once and returns one that reads the stored rows.
@@ -18,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="wiredesk-")
     if context.getCheckpointDir() is None:

@@ -134,7 +134,7 @@ class DatedTable:
         return _read_parquet(self.spark, self.schema, paths)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge ``rows`` in, all or nothing. They are read twice, so the caller should cache them."""
+        """Merge ``rows`` in, all or nothing. They are read twice, so they should be cached or stored."""
         if self.folders.versions.has(version):
             return
         dates = {row.date for row in rows.select(self._date).distinct().collect()}

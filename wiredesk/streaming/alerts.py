@@ -69,7 +69,7 @@ def start_confirmations(
 
     def step(batch: DataFrame, witnesses: DataFrame, keep: Keep) -> Outcome:
         first_uses = keyword_mentions(batch, rule).groupBy("word", "source").agg(F.min("ingest_time").alias("time"))
-        # A word's stored witnesses can displace only as many of its earliest new ones as they replace.
+        # A word's earliest sources in the batch are enough: each is either stored already or a new witness.
         earliest = keep(top_k_per_group(first_uses, ["word"], ["time", "source"], sources).drop("rank"))
         stored = witnesses.join(earliest, "word", "left_semi")
         in_order = Window.partitionBy("word").orderBy("is_new", "time", "source")

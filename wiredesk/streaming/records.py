@@ -15,7 +15,7 @@ def start_ingest(
     feed: FeedFolder,
     output: str,
     files_per_batch: int | None = FILES_PER_BATCH,
-    fallback: Column | None = None,
+    fallback: Column | str | None = None,
     trigger: str = FAST_TRIGGER,
 ) -> LiveResult:
     """Decode arriving files and append the records, with their arrival and event times, to a Parquet table."""

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wiredesk.session import session_settings
+from wiredesk.session import is_local, session_settings
 from wiredesk.storage.folders import Folder
 from wiredesk.storage.scratch import cached
 from wiredesk.storage.tables import Table
@@ -33,18 +33,24 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A local disk renames atomically and Hadoop already checksums its files. The defaults would start a shell
-# process for every rename and write a second checksum for every state file, which doubles a small batch.
-_LOCAL_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for a checkpoint on the local disk, which renames atomically and is checksummed by Hadoop.
+
+    Spark's defaults would start a shell process for every rename, write a second checksum for every state
+    file, and cut the state into 200 partitions.
+    """
+    return {
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+
+
 @dataclass(frozen=True)
 class LiveResult:
     """A running query and its durable result, which ``read`` returns as of the last finished batch."""
@@ -98,7 +104,9 @@ class Job:
             .option("checkpointLocation", f"{self.output}/checkpoints/{self.name}")
             .trigger(**timing)
         )
-        defaults = {**self.defaults, **(_LOCAL_CHECKPOINTS if Folder(spark, self.output).is_local else {})}
+        defaults = dict(self.defaults)
+        if is_local(spark) and Folder(spark, self.output).is_local:
+            defaults |= _single_machine_defaults(spark)
         unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         # A query runs on a copy of the session, so it keeps the settings it was started with.
         with session_settings(spark, unset):
