@@ -7,7 +7,8 @@ from itertools import combinations, permutations
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, at, events, headline, stored_headlines
+from tests.support import assert_matches_sql, assert_same_rows, at, events, headline, stored_headlines
+from wiredesk.operators import wordsets
 from wiredesk.operators.stories import threads
 from wiredesk.plans import keywords, publishers
 
@@ -17,11 +18,22 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
-def test_keyword_centrality(spark, data):
-    weights = Counter(pair for row in stored_headlines(data) for pair in permutations(set(row["keywords"]), 2))
+def expected_centrality(folder):
+    weights = Counter(pair for row in stored_headlines(folder) for pair in permutations(set(row["keywords"]), 2))
     degrees = Counter(word for word, _ in weights)
-    expected = [(word, degrees[word], score) for word, score in brute_force.pagerank(weights).items()]
-    assert_same_rows(keywords.keyword_centrality(spark, data), expected, tolerance=1e-7)
+    return [(word, degrees[word], score) for word, score in brute_force.pagerank(weights).items()]
+
+
+def test_keyword_centrality(spark, data):
+    assert_same_rows(keywords.keyword_centrality(spark, data), expected_centrality(data), tolerance=1e-7)
+
+
+@pytest.mark.parametrize("limit", [4, 100])
+def test_giant_headlines_count_in_full_without_being_paired_up(spark, awkward_data, monkeypatch, limit):
+    monkeypatch.setattr(wordsets, "MAX_ORDINARY_WORDS", limit)
+    assert_matches_sql(keywords.keyword_pairs(spark, awkward_data), "keyword_pairs", awkward_data)
+    assert_matches_sql(keywords.keyword_groups(spark, awkward_data), "keyword_groups", awkward_data)
+    assert_same_rows(keywords.keyword_centrality(spark, awkward_data), expected_centrality(awkward_data), 1e-7)
 
 
 def test_source_influence(spark, data):

@@ -7,73 +7,26 @@ from wiredesk.functions.text import DEFAULT_RULE, KeywordRule
 from wiredesk.operators.components import connected_components
 from wiredesk.operators.groups import overall, with_group_aggregates
 from wiredesk.operators.pagerank import pagerank
+from wiredesk.operators.wordsets import WordSets
 from wiredesk.storage.scratch import materialize
 
-# No row ever pairs more words than this with more words than this.
-WORDS_PER_TILE = 64
 
-
-def _keyword_sets(headlines: DataFrame, rule: KeywordRule) -> DataFrame:
-    """Each distinct set of keywords, ``words``, once, with the number of ``rows`` that have it."""
-    sets = headlines.groupBy(rule.keyword_set("headline").alias("words")).agg(F.count("*").alias("rows"))
-    return materialize(sets.withColumn("set_id", F.monotonically_increasing_id())).where(F.size("words") > 0)
-
-
-def _word_rows(sets: DataFrame, at_least: int) -> DataFrame:
-    """The number of ``rows`` that hold each ``word``, for words that reach the given number."""
-    counts = sets.select(F.explode("words").alias("word"), "rows").groupBy("word").agg(F.sum("rows").alias("rows"))
-    return materialize(counts.where(F.col("rows") >= at_least))
-
-
-def _pair_counts(sets: DataFrame, eligible: DataFrame | None = None) -> DataFrame:
-    """``word_a``, ``word_b`` and the rows that hold them ``together``, complete for all ``eligible`` words.
-
-    An ordinary headline has a handful of keywords, which are paired and summed where they lie. A very long
-    one first loses the words that cannot be part of a result, and is then cut into tiles that are dealt out
-    to all tasks, so it counts in full and still holds up none of them.
-    """
-    is_short = F.size("words") <= WORDS_PER_TILE
-    long_sets = sets.where(~is_short)
-    if eligible is not None:
-        long_sets = (
-            long_sets.select("set_id", "rows", F.explode("words").alias("word"))
-            .join(eligible, "word", "left_semi")
-            .groupBy("set_id", "rows")
-            .agg(F.sort_array(F.collect_list("word")).alias("words"))
-        )
-    step = F.lit(WORDS_PER_TILE)
-    tiles = (
-        long_sets.withColumn("a", F.explode(F.sequence(F.lit(1), F.size("words"), step)))
-        .withColumn("b", F.explode(F.sequence("a", F.size("words"), step)))
-        .select("set_id", "a", "b", "rows", *[F.slice("words", end, step).alias(f"words_{end}") for end in "ab"])
-        .repartition("set_id", "a", "b")
-        .select("words_a", "words_b", "rows")
-    )
-    return (
-        tiles.union(sets.where(is_short).select("words", "words", "rows"))
-        .select(F.explode("words_a").alias("word_a"), "words_b", "rows")
-        .select("word_a", F.explode("words_b").alias("word_b"), "rows")
-        .where(F.col("word_a") < F.col("word_b"))
-        .groupBy("word_a", "word_b")
-        .agg(F.sum("rows").alias("together"))
-    )
-
-
-def _frequent_pairs(sets: DataFrame, word_rows: DataFrame, min_rows: int) -> DataFrame:
-    """The pairs that share ``min_rows`` rows, with the rows of each word in ``rows_a`` and ``rows_b``."""
-    return (
-        _pair_counts(sets, eligible=word_rows)
-        .where(F.col("together") >= min_rows)
-        .join(word_rows.toDF("word_a", "rows_a"), "word_a")
-        .join(word_rows.toDF("word_b", "rows_b"), "word_b")
+def _frequent(word_sets: WordSets, min_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The words and the pairs that ``min_rows`` rows hold, each pair with ``rows_a`` and ``rows_b`` of its words."""
+    words = materialize(word_sets.word_rows().where(F.col("rows") >= min_rows))
+    pairs = (
+        word_sets.frequent_pairs(min_rows)
+        .join(words.toDF("word_a", "rows_a"), "word_a")
+        .join(words.toDF("word_b", "rows_b"), "word_b")
     )
+    return words, pairs
 
 
 def pair_lift(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, min_rows: int = 5) -> DataFrame:
     """Keyword pairs that share ``min_rows`` headlines, and how many times more that is than by chance."""
-    sets = _keyword_sets(headlines, rule)
-    lift = F.col("together") / F.col("rows_a") * overall(sets, F.sum("rows")) / F.col("rows_b")
-    pairs = _frequent_pairs(sets, _word_rows(sets, min_rows), min_rows)
+    word_sets = WordSets.of(headlines, rule)
+    _, pairs = _frequent(word_sets, min_rows)
+    lift = F.col("together") / F.col("rows_a") * overall(word_sets.sets, F.sum("rows")) / F.col("rows_b")
     return pairs.select("word_a", "word_b", "together", lift.alias("lift"))
 
 
@@ -85,13 +38,12 @@ def word_groups(
     Two words are linked if they share ``min_rows`` headlines and those are at least ``min_overlap`` of the
     headlines that hold either. Links chain, and words without a link are left out.
     """
-    sets = _keyword_sets(headlines, rule)
-    word_rows = _word_rows(sets, min_rows)
+    words, pairs = _frequent(WordSets.of(headlines, rule), min_rows)
     either = F.col("rows_a") + F.col("rows_b") - F.col("together")
-    links = _frequent_pairs(sets, word_rows, min_rows).where(F.col("together") / either >= min_overlap)
+    links = pairs.where(F.col("together") / either >= min_overlap)
     members = connected_components(links.select("word_a", "word_b")).toDF("word", "component")
     return with_group_aggregates(
-        materialize(members.join(word_rows, "word")),
+        materialize(members.join(words, "word")),
         ["component"],
         lead_word=F.min(F.struct(-F.col("rows"), "word"))["word"],
         group_size=F.count("*"),
@@ -100,6 +52,14 @@ def word_groups(
 
 def centrality(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
     """TextRank (Mihalcea and Tarau, 2004) of each keyword, linked to the words it shares headlines with."""
-    pairs = materialize(_pair_counts(_keyword_sets(headlines, rule)))
-    edges = pairs.union(pairs.select("word_b", "word_a", "together")).toDF("node", "target", "weight")
-    return pagerank(edges).select("node", "out_degree", "score").toDF("word", "degree", "score")
+    word_sets = WordSets.of(headlines, rule)
+    links = word_sets.ordinary_links()
+    edges = links.toDF("node", "target", "weight")
+    if word_sets.giants is None:
+        return pagerank(edges).selectExpr("node AS word", "out_degree AS degree", "score")
+    return (
+        pagerank(edges, cliques=word_sets.giants.toDF("clique", "node", "weight"))
+        .withColumnRenamed("node", "word")
+        .join(word_sets.neighbours_beyond(links), "word", "left")
+        .select("word", (F.col("out_degree") + F.zeroifnull("extra")).alias("degree"), "score")
+    )

@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.operators.groups import SALTS, salt
@@ -32,13 +32,22 @@ HUB_LINKS = 1_000_000
 Spread = Callable[[DataFrame], DataFrame]
 
 
-def _numbered_nodes(edges: DataFrame) -> DataFrame:
+def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
     """Each ``node`` with its ``out_degree``, its ``total`` weight, and an ``id`` that is cheap to hash."""
-    ends = edges.select("node", "weight").union(edges.select("target", F.lit(None)))
-    nodes = ends.groupBy("node").agg(F.sum("weight").alias("total"), F.count("weight").alias("out_degree"))
+    ends = edges.selectExpr("node", "weight", "1 AS edges").union(edges.selectExpr("target", "0", "0"))
+    if cliques is not None:
+        others = F.count("*").over(Window.partitionBy("clique")) - 1
+        ends = ends.union(cliques.select("node", F.col("weight") * others, F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("total"), F.sum("edges").alias("out_degree"))
     return materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
 
 
+def _within_cliques(members: DataFrame, values: DataFrame) -> DataFrame:
+    """A member receives what the whole clique sends, less what it sends itself."""
+    sent = F.col("share") * F.col("value")
+    return members.join(values, "id").select("id", F.sum(sent).over(Window.partitionBy("clique")) - sent)
+
+
 def _partitions_for(links: int, cores: int) -> int:
     """Adaptive execution doesn't size a cached table, and every step pays for each of its partitions."""
     fewest, most = (math.ceil(links / size) for size in (MAX_LINKS_PER_TASK, MIN_LINKS_PER_TASK))
@@ -46,29 +55,33 @@ def _partitions_for(links: int, cores: int) -> int:
 
 
 @contextmanager
-def _spreading(edges: DataFrame, nodes: DataFrame, damping: float) -> Iterator[Spread]:
+def _spreading(edges: DataFrame, cliques: DataFrame | None, nodes: DataFrame, damping: float) -> Iterator[Spread]:
     """Partition and cache the links once, so that a step shuffles only values. Links of hubs are salted."""
     size = nodes.agg(F.sum("out_degree")).first()[0] or 0
     partitions = _partitions_for(size, edges.sparkSession.sparkContext.defaultParallelism)
     hubs = [row.id for row in nodes.where(F.col("out_degree") > max(HUB_LINKS, size // 1000)).collect()]
     is_hub = F.col("id").isin(hubs)
     keys = ["id", "piece"] if hubs else ["id"]
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
     links = (
         edges.join(nodes.selectExpr("node AS target", "id AS target_id").hint("shuffle_hash"), "target")
         .join(nodes.hint("shuffle_hash"), "node")
         .withColumn("piece", F.when(is_hub, salt("target_id")).otherwise(0))
-        .select(*keys, "target_id", (damping * F.col("weight") / F.col("total")).alias("share"))
+        .select(*keys, "target_id", share)
     )
+    members = None if cliques is None else materialize(cliques.join(nodes, "node").select("clique", "id", share))
+
     with cached(links.repartition(partitions, *keys)) as placed:
         placed.count()
 
         def spread(values: DataFrame) -> DataFrame:
-            if hubs:
-                last_piece = F.when(is_hub, SALTS - 1).otherwise(0)
-                values = values.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-            alongside = values.repartition(partitions, *keys).hint("shuffle_hash")
-            by_target = placed.join(alongside, keys).groupBy("target_id")
-            return materialize(by_target.agg(F.expr("sum(share * value)")).toDF("id", "value"))
+            pieces = F.explode(F.sequence(F.lit(0), F.when(is_hub, SALTS - 1).otherwise(0)))
+            alongside = (values.withColumn("piece", pieces) if hubs else values).repartition(partitions, *keys)
+            loaded = placed.join(alongside.hint("shuffle_hash"), keys)
+            received = loaded.selectExpr("target_id", "share * value AS part")
+            if members is not None:
+                received = received.union(_within_cliques(members, values))
+            return materialize(received.groupBy("target_id").sum("part").toDF("id", "value"))
 
         yield spread
 
@@ -121,20 +134,24 @@ def _steps_to_reach(goal: float, residual: float, pace: float) -> int:
     return math.ceil(min(needed, MAX_STEPS_PER_CYCLE))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def pagerank(
+    edges: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-7
+) -> DataFrame:
     """Solve ``score = 1 - damping + damping * score received`` on edges (``node``, ``target``, ``weight``).
 
     A node passes on its score in proportion to the positive weights, or keeps it if it has no targets.
     Dividing the scores by their sum gives the variant in which such nodes share theirs among all. The result
     has ``node``, ``score`` and ``out_degree``, and every score is within the relative ``tolerance``.
-    ``edges`` is read more than once.
+
+    ``cliques`` (``clique``, ``node``, ``weight``) stand for edges of that weight between all members of a clique,
+    which are never listed and don't count towards ``out_degree``. Both inputs are read more than once.
     """
-    nodes = _numbered_nodes(edges)
+    nodes = _numbered_nodes(edges, cliques)
     state = nodes.select("id", F.lit(0.0).alias("score"), F.lit(1 - damping).alias("residual"))
     # Residuals spread to errors as the constant term spreads to scores, which bounds their ratio.
     goal = tolerance * (1 - damping)
     residual, count = 1 - damping, MAX_STEPS_PER_CYCLE
-    with _spreading(edges, nodes, damping) as spread:
+    with _spreading(edges, cliques, nodes, damping) as spread:
         for _ in range(MAX_CYCLES):
             before = residual
             state, residual = _recombine(_take_steps(state, spread, count), count)
