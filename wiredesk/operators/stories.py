@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiredesk.functions.clock import HOUR, MINUTE, add_seconds, period_index, period_start
+from wiredesk.functions.clock import HOUR, add_seconds, period_index
 from wiredesk.functions.plumbing import computed_once
-from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_breaking, is_filled, runs_of
+from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_filled, runs_of
 from wiredesk.operators.components import connected_components
 from wiredesk.operators.groups import overall, salt, top_k_per_group, with_group_aggregates
 from wiredesk.operators.pagerank import pagerank
 from wiredesk.storage.scratch import materialize
 
 MIN_STORY_WORDS = 3
-PICKUP_SECONDS = 30 * MINUTE
 
 
 def story_of(rule: KeywordRule = DEFAULT_RULE) -> Column:
@@ -137,55 +136,3 @@ def corrections(events: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFram
         F.array_join(F.array_except(after, before), " ").alias("words_added"),
         F.array_join(F.array_except(before, after), " ").alias("words_removed"),
     )
-
-
-def story_sightings(events: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
-    """Each row's ``story``, ``source`` and ``event_time``, and whether it is ``breaking``."""
-    breaking = is_breaking("headline").alias("breaking")
-    return events.select(story_of(rule).alias("story"), "source", "event_time", breaking)
-
-
-def count_pickups(reports: DataFrame, sightings: DataFrame, within: int = PICKUP_SECONDS) -> DataFrame:
-    """Add ``pickups`` to each report: the other sources that carried its story in the next so many seconds.
-
-    Both inputs have ``story``, ``source`` and ``event_time``. Joining them would pair all rows of a big story.
-    Instead time is cut into periods of that length. A source picks up the reports of a period that come before
-    its last sighting in it, and those that are within reach of its first sighting in the next. That makes at
-    most three steps per source, and their running sum is the number of sources at any moment.
-    """
-    period = period_index("event_time", within)
-    is_own_period = F.col("period") == period
-    reach = (
-        sightings.withColumn("period", F.explode(F.array(period - 1, period)))
-        .groupBy("story", "period", "source")
-        .agg(
-            F.max(F.when(is_own_period, F.col("event_time"))).alias("until"),
-            F.min(F.when(~is_own_period, add_seconds("event_time", -within))).alias("again_from"),
-        )
-    )
-
-    def step(time: Column, change: int, needs: str) -> Column:
-        return F.struct(F.when(F.isnotnull(needs), time).alias("event_time"), F.lit(change).alias("change"))
-
-    steps = F.array(
-        step(period_start("period", within), +1, needs="until"),
-        step(F.col("until"), -1, needs="until"),
-        step(F.greatest("until", "again_from"), +1, needs="again_from"),
-    )
-    reports = reports.select("story", period.alias("period"), "source", "event_time")
-    moment = ["story", "period", "event_time"]
-    levels = (
-        reach.select("story", "period", F.inline(steps))
-        .where(F.isnotnull("event_time"))
-        .union(reports.select(*moment, F.lit(0)))
-        .groupBy(*moment)
-        .agg(F.sum("change").alias("change"))
-        .withColumn("sources", F.sum("change").over(Window.partitionBy("story", "period").orderBy("event_time")))
-    )
-    repeats_itself = (F.col("event_time") < F.col("until")) | (F.col("event_time") >= F.col("again_from"))
-    pickups = F.col("sources") - F.when(repeats_itself, 1).otherwise(0)
-    return (
-        reports.join(reach, ["story", "period", "source"])
-        .join(levels, moment)
-        .select("story", "source", "event_time", pickups.alias("pickups"))
-    )

@@ -7,7 +7,7 @@ from wiredesk.functions.clock import MINUTE, add_seconds
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_breaking
 from wiredesk.operators.counts import keyword_mentions
 from wiredesk.operators.groups import top_k_per_group
-from wiredesk.operators.stories import PICKUP_SECONDS, count_pickups, story_sightings
+from wiredesk.operators.pickups import PICKUP_SECONDS, count_pickups, story_sightings
 from wiredesk.operators.throttle import alert_times
 from wiredesk.operators.watchlist import word_alerts
 from wiredesk.storage.scratch import Keep
@@ -127,7 +127,7 @@ def start_pickups(
         is_due = F.unix_micros("event_time") <= F.lit(due_until(sightings))
         stories = sightings.where(has_story)
         reports = stories.where(is_due & F.col("breaking"))
-        return Outcome(count_pickups(reports, stories, within), sightings.where(~is_due))
+        return Outcome(count_pickups(reports, stories, within, keep), sightings.where(~is_due))
 
     return start_emitting(
         Job(output, "pickups", trigger),
