@@ -138,6 +138,10 @@ def test_compaction_keeps_lines_unchanged_and_a_rerun_replaces_only_its_dates(sp
     assert compacted_lines(spark, output) == {1: [" é\r", "x", "x"], 2: ["new", "old"]}
 
 
+def test_compacting_only_blank_lines_gives_a_manifest_of_zeros(spark, output):
+    assert rows(compact(lines(spark, ["", " "]), output)) == [(at("00:00").date(), 1, 2, 0, 0)]
+
+
 def test_compaction_publishes_nothing_that_differs_from_the_input(spark, output):
     compact(lines(spark, ["good"]), output)
     with pytest.raises(CompactionMismatch, match="2024-01-01"):

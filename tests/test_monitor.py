@@ -81,6 +81,13 @@ def test_a_failed_snapshot_is_reported_and_written_at_the_stop(spark, tmp_path,
     assert_same_rows(monitor.summary(), expected)
 
 
+def test_in_a_backlog_a_record_without_a_time_counts_when_its_file_landed(spark, tmp_path, output):
+    inbox = Inbox(tmp_path)
+    inbox.add_lines("{}", line("10:30:00", "wire", "ferry"), landed=at("10:05:30"))
+    monitor = Monitor(spark, FeedFolder(inbox.path), output, MonitorSettings.for_backlog()).wait()
+    assert rows(monitor.windows.read()) == [(at("10:05"), at("10:06"), None, 1)]
+
+
 def test_when_one_result_fails_all_stop(spark, tmp_path, output, monkeypatch):
     def failing(*arguments):
         raise OSError("made-up disk failure")

@@ -32,6 +32,8 @@ def test_a_numbered_write_happens_once(spark, output):
     for version, word in [(0, "a"), (1, "b"), (1, "replayed")]:
         Table(spark, output, COUNTS).add(frame(spark, [(word, 1)], COUNTS), version)
     assert_same_rows(Table(spark, output, COUNTS).read(), [("a", 1), ("b", 1)])
+    with pytest.raises(ValueError, match="is at version 1"):
+        Table(spark, output, COUNTS).add(frame(spark, [("from a lost checkpoint", 1)], COUNTS), 0)
 
 
 def test_parts_are_merged_on_reading_and_compacted_when_there_are_too_many(spark, output):

@@ -55,8 +55,16 @@ class Versions:
         return max((version.number for version in self.committed()), default=-1)
 
     def has(self, number: int | None) -> bool:
-        """Whether the write with this number has already happened."""
-        return number is not None and number <= self.last_number()
+        """Whether the write with this number has already happened.
+
+        Only the last one is ever repeated. An earlier number means that a stream has lost its checkpoint, and
+        skipping its batches as repeats would drop new rows in silence.
+        """
+        if number is None:
+            return False
+        if number < (last := self.last_number()):
+            raise ValueError(f"{self.folder.path} is at version {last} and cannot take version {number}")
+        return number == last
 
     @contextmanager
     def writing(self, kind: str, number: int | None = None) -> Iterator[str]:
