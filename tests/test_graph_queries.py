@@ -7,7 +7,8 @@ from itertools import combinations, permutations
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, at, events, headline, stored_headlines
+from tests.support import assert_matches_sql, assert_same_rows, at, events, headline, rows, stored_headlines
+from wiredesk.functions.text import BREAKING_MARKERS
 from wiredesk.operators import wordsets
 from wiredesk.operators.stories import threads
 from wiredesk.plans import keywords, publishers
@@ -72,3 +73,24 @@ def test_a_gap_of_exactly_an_hour_links_and_a_resent_id_bridges_no_gap(spark):
     times = [("a", "10:30"), ("b", "11:30"), ("c", "12:30:00.000001"), ("a", "15:00"), ("d", "15:59")]
     reports = events(spark, [headline("one two three four", at(time), id=article) for article, time in times])
     assert_same_rows(threads(reports), [("a", "a", 3), ("b", "a", 3), ("d", "a", 3), ("c", "c", 1)])
+
+
+def test_thread_summaries(spark, data):
+    thread_of = {article: (thread, size) for article, thread, size in rows(publishers.story_threads(spark, data))}
+    coverage = defaultdict(list)
+    for row in stored_headlines(data):
+        if row["id"] and thread_of[row["id"]][1] > 1:
+            coverage[thread_of[row["id"]]].append(row)
+    expected = [
+        (
+            *thread,
+            len({row["source"] for row in reports} - {None}),
+            len(reports),
+            sum((row["headline"] or "").lower().startswith(BREAKING_MARKERS) for row in reports),
+            min(row["event_time"] for row in reports),
+            max(row["event_time"] for row in reports),
+            min((row["event_time"], row["headline"]) for row in reports if row["headline"] is not None)[1],
+        )
+        for thread, reports in coverage.items()
+    ]
+    assert_same_rows(publishers.story_thread_summary(spark, data), expected)

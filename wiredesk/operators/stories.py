@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import HOUR, add_seconds, period_index
 from wiredesk.functions.plumbing import computed_once
-from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_filled, runs_of
+from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_breaking, is_filled, runs_of
 from wiredesk.operators.components import connected_components
 from wiredesk.operators.groups import overall, salt, top_k_per_group, with_group_aggregates
 from wiredesk.operators.pagerank import pagerank
@@ -117,6 +117,30 @@ def threads(
     )
 
 
+def thread_summaries(events: DataFrame, article_threads: DataFrame) -> DataFrame:
+    """One row per thread of several articles: how it began, how long it ran, and how much coverage it drew."""
+    # Resends are folded before the join, so that a much-repeated id doesn't crowd one task.
+    articles = events.groupBy("id", "source").agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_breaking("headline")).alias("breaking"),
+        F.min(F.when(F.isnotnull("headline"), F.struct("event_time", "headline"))).alias("opening"),
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+    )
+    return (
+        articles.join(article_threads.where(F.col("thread_size") > 1), "id")
+        .groupBy("thread_id", F.col("thread_size").alias("article_count"))
+        .agg(
+            F.count_distinct("source").alias("source_count"),
+            F.sum("rows").alias("headline_count"),
+            F.sum("breaking").alias("breaking_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+            F.min("opening")["headline"].alias("first_headline"),
+        )
+    )
+
+
 def corrections(events: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
     """Articles whose latest headline differs from their first, with the keywords that came and went."""
     version = F.struct("event_time", "ingest_time", "headline")

@@ -81,6 +81,11 @@ def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stories.threads(data.events(), data.keyword_rule())
 
 
+def story_thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each thread's first headline, span and coverage, to rank the stories by."""
+    return stories.thread_summaries(DataFolder(spark, data_dir).events(), story_threads(spark, data_dir))
+
+
 def headline_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles whose headline was changed after publication, and in which keywords."""
     data = DataFolder(spark, data_dir)
