@@ -12,10 +12,7 @@ from wiredesk.operators.throttle import alert_times
 from wiredesk.operators.watchlist import word_alerts
 from wiredesk.storage.scratch import Keep
 from wiredesk.streaming.carried import Outcome, start_emitting
-from wiredesk.streaming.runtime import FAST_TRIGGER, Job, LiveResult
-
-# For jobs that read all their state in every batch.
-MINUTE_TRIGGER = "1 minute"
+from wiredesk.streaming.runtime import FAST_TRIGGER, MINUTE_TRIGGER, Job, LiveResult
 
 
 def start_watch_alerts(

@@ -9,7 +9,7 @@ from wiredesk.operators.counts import keyword_counts, keyword_mentions
 from wiredesk.operators.groups import most_first, overall, top_k, top_k_per_group
 from wiredesk.storage.scratch import Keep
 from wiredesk.streaming.carried import start_summarizing
-from wiredesk.streaming.runtime import LARGE_STATE, SLOW_TRIGGER, WATERMARK_DELAY, Job, LiveResult
+from wiredesk.streaming.runtime import LARGE_STATE, MINUTE_TRIGGER, SLOW_TRIGGER, WATERMARK_DELAY, Job, LiveResult
 
 
 def start_hourly_leaders(
@@ -62,7 +62,7 @@ def start_fading_leaders(
     rule: KeywordRule = DEFAULT_RULE,
     k: int = 30,
     half_life: int = HOUR,
-    trigger: str = SLOW_TRIGGER,
+    trigger: str = MINUTE_TRIGGER,
 ) -> LiveResult:
     """Publish the ``k`` leading keywords when a mention's weight halves every ``half_life`` seconds.
 

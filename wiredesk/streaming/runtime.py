@@ -18,6 +18,8 @@ from wiredesk.storage.tables import Table
 CATCH_UP = "catch-up"
 FAST_TRIGGER = "5 seconds"
 SLOW_TRIGGER = "10 seconds"
+# For jobs that read a large state in every batch.
+MINUTE_TRIGGER = "1 minute"
 
 WATERMARK_DELAY = "2 minutes"
 CONSOLE_ROWS = 20
