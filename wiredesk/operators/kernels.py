@@ -20,7 +20,8 @@ _FEATURES_PER_STRIP = 4096
 MAX_SPARSE_PRODUCTS = 256
 
 
-def _smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the smallest one that the edges (``left``, ``right``) connect it to."""
     root = np.arange(nodes)
     while (root[left] != root[right]).any():
         ends = root[left], root[right]
@@ -36,7 +37,7 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = pa.Table.from_batches(chunk)
         nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
         left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
-        yield pa.record_batch({"node": nodes, "root": nodes.take(_smallest_connected(left, right, len(nodes)))})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(smallest_connected(left, right, len(nodes)))})
 
 
 def _dense_strips(entries: pd.DataFrame, height: int, features: pd.Index) -> Iterator[np.ndarray]:
