@@ -3,10 +3,12 @@
 import datetime
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import awkward_feed
 from tests.support import (
     Inbox,
     assert_same_rows,
@@ -18,9 +20,11 @@ from tests.support import (
     hour_of,
     rows,
     stored_headlines,
+    write_data_folder,
 )
 from wiredesk import schemas
 from wiredesk.models import neighbours, volume
+from wiredesk.models.base import HASHED_FEATURES
 from wiredesk.models.category import CategoryModel, accuracy_by_category
 from wiredesk.models.topics import TopicModel
 from wiredesk.models.urgency import UrgencyModel
@@ -78,6 +82,13 @@ def test_a_classifier_needs_examples(spark):
         CategoryModel.fit(events(spark, [headline(category=None), headline(None)]))
 
 
+def test_many_categories_keep_the_feature_size_or_are_refused(spark):
+    examples = events(spark, [headline("ferry", category=str(number)) for number in range(200)])
+    assert CategoryModel.fit(examples).pipeline.stages[0].getNumFeatures() == HASHED_FEATURES
+    with pytest.raises(ValueError, match="1 to 128 categories"):
+        CategoryModel.fit(examples, features=2**18)
+
+
 def test_breaking_headlines_score_higher_on_the_latest_day(spark, medium_data):
     scored = models.breaking_score(spark, medium_data).toPandas()
     assert sorted(scored.headline) == sorted({row["headline"] for row in past_and_latest(medium_data)[1]} - {None})
@@ -123,6 +134,14 @@ def test_a_spike_does_not_move_the_forecast(spark):
     assert [row.forecast for row in forecast.collect()] == pytest.approx([2] * 24)
 
 
+def test_the_forecast_uses_all_history_unless_told_otherwise(spark):
+    hours = [at("00:30") + datetime.timedelta(hours=hour) for hour in range(40 * 24)]
+    past = events(spark, [headline(time=hour) for hour in hours + hours[: 23 * 24] * 2])
+    for history_days, hourly in ((None, 3), (28, 1)):
+        forecast = volume.forecast_day(past, datetime.date(2024, 2, 10), history_days)
+        assert [row.forecast for row in forecast.collect()] == pytest.approx([hourly] * 24)
+
+
 def test_topics_of_unseen_headlines_refine_their_categories(spark, medium_data, output):
     past, latest, _ = split_at_latest_day(DataFolder(spark, medium_data).events())
     TopicModel.fit(past).save(output)
@@ -134,9 +153,11 @@ def test_topics_of_unseen_headlines_refine_their_categories(spark, medium_data,
     assert sum(max(counts.values()) for counts in categories.values()) >= 0.7 * assigned
 
 
-def test_topic_volume_counts_every_headline_that_has_a_keyword(spark, awkward_data):
-    result = rows(models.headline_topics(spark, awkward_data))
-    assert sum(row[3] for row in result) == sum(bool(row["keywords"]) for row in stored_headlines(awkward_data))
+def test_topic_volume_counts_every_headline_that_has_a_keyword(spark, tmp_path):
+    rare = [headline("x" + "".join(letters)) for letters in product("abcdefghij", repeat=4)]
+    folder = write_data_folder(tmp_path, headlines=awkward_feed.headlines() + rare)
+    result = rows(models.headline_topics(spark, folder))
+    assert sum(row[3] for row in result) == sum(bool(row["keywords"]) for row in stored_headlines(folder))
     assert all(leading_words for _, leading_words, _, _ in result)
 
 
@@ -147,10 +168,21 @@ def test_words_that_fill_the_same_slot_are_neighbours(spark):
         (["mayor", "senator", "governor"], ["wins", "loses", "contests"], ["ballot", "runoff", "primary"]),
     ]
     texts = [" ".join(map(draw.choice, draw.choice(themes))) for _ in range(600)]
-    vectors = neighbours.word_vectors(events(spark, [headline(text) for text in texts]), min_count=5)
+    vectors = neighbours.word_vectors(events(spark, [headline(text) for text in texts]))
     terms = frame(spark, [(1, "sea", "words", "The Ferry, unheard"), (2, None, "marker", "mayor")], schemas.WATCH_TERMS)
     suggestions = neighbours.suggest_words(vectors, terms, k=2).select("term_id", "desk", "word", "neighbour")
-    assert_same_rows(suggestions, [(1, "sea", "ferry", "barge"), (1, "sea", "ferry", "tanker")])
+    pairs = [("ferry", "barge"), ("ferry", "tanker"), ("unheard", None)]
+    assert_same_rows(suggestions, [(1, "sea", *pair) for pair in pairs])
+
+
+def test_every_watched_word_that_shares_a_context_gets_suggestions(spark, small_data):
+    company = defaultdict(set)
+    for words in (row["keywords"] for row in stored_headlines(small_data)):
+        for place, word in enumerate(words):
+            company[word] |= set(words[max(place - 2, 0) : place + 3]) - {word}
+    suggested = dict(rows(models.keyword_neighbours(spark, small_data).groupBy("word").agg(F.count("neighbour") > 0)))
+    assert suggested == {word: any(len(company[near]) > 1 for near in company[word]) for word in suggested}
+    assert set(suggested.values()) == {True, False}
 
 
 def test_suggested_words_mostly_share_the_watched_word_s_category(spark, medium_data):

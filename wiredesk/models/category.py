@@ -15,25 +15,22 @@ from wiredesk.functions.text import DEFAULT_RULE, KeywordRule
 from wiredesk.models.base import HASHED_FEATURES, TextModel
 from wiredesk.operators.groups import most_first, top_k
 
-# The model goes to every task, so it holds at most this many weights: 64 MB.
-MAX_WEIGHTS = 2**23
-MIN_FEATURES = 2**10
+# The model goes to every task, so it holds at most this many weights: 256 MB.
+MAX_WEIGHTS = 2**25
 
 
 class CategoryModel(TextModel):
     @classmethod
     def fit(cls, examples: DataFrame, rule: KeywordRule = DEFAULT_RULE, features: int = HASHED_FEATURES) -> Self:
-        """Learn from all rows with a ``headline`` and a ``category``. Many categories get fewer features."""
+        """Learn from all rows with a ``headline`` and a ``category``. It is an error if the model gets too large."""
         examples = examples.dropna(subset=["headline", "category"])
-        limit = MAX_WEIGHTS // MIN_FEATURES
+        limit = MAX_WEIGHTS // features
         counts = top_k(examples.groupBy("category").count(), most_first("count", "category"), limit + 1)
         categories = [row.category for row in counts.collect()]
         if not 0 < len(categories) <= limit:
-            raise ValueError(f"a category model needs examples of 1 to {limit} categories")
+            raise ValueError(f"a category model with {features} features needs examples of 1 to {limit} categories")
 
-        hashing = HashingTF(
-            inputCol="words", outputCol="features", numFeatures=min(features, MAX_WEIGHTS // len(categories))
-        )
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
         labelled = examples.select(
             rule.keyword_set("headline").alias("words"),
             (F.array_position(F.lit(categories), F.col("category")) - 1).alias("label"),

@@ -1,6 +1,6 @@
 """Keywords that are used alike, by the company they keep.
 
-A word's vector holds its positive pointwise mutual information with each word that stands near it. Such
+A word's vector holds its smoothed pointwise mutual information with each word that stands near it. Such
 counted vectors do as well as trained embeddings on word similarity (Levy, Goldberg and Dagan, 2015), and they
 take only aggregations: no machine has to hold the vocabulary.
 """
@@ -17,11 +17,13 @@ from wiredesk.storage.scratch import materialize
 # Flattens the frequencies of context words, which keeps rare ones from dominating a vector.
 CONTEXT_SMOOTHING = 0.75
 
+# Each vector gets this weight in a feature of its own. It hardly changes a well-attested word's cosines, but
+# lowers those of a word whose few contexts could match by chance.
+DOUBT = 10.0
 
-def word_vectors(
-    headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, reach: int = 2, min_count: int = 20
-) -> DataFrame:
-    """``item``, ``feature`` and ``weight`` for words seen ``min_count`` times within ``reach`` of another.
+
+def word_vectors(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, reach: int = 2) -> DataFrame:
+    """``item``, ``feature`` and ``weight`` for every word that stands within ``reach`` of another, ``support`` times.
 
     Copies of a headline count once, so that a syndicated story doesn't tie its words together.
     """
@@ -37,23 +39,30 @@ def word_vectors(
         .groupBy("item", "feature")
         .count()
     )
-    known = materialize(counts.groupBy("item").agg(F.sum("count").alias("n")).where(F.col("n") >= min_count))
-    context_share = F.col("n") ** CONTEXT_SMOOTHING / overall(known, F.sum(F.col("n") ** CONTEXT_SMOOTHING))
-    return (
-        counts.join(known, "item")
-        .join(known.select(F.col("item").alias("feature"), context_share.alias("usual")), "feature")
-        .select("item", "feature", F.ln(F.col("count") / F.col("n") / F.col("usual")).alias("weight"))
-        .where(F.col("weight") > 0)
-    )
+    known = materialize(counts.groupBy("item").agg(F.sum("count").alias("support")))
+    smoothed = F.col("support") ** CONTEXT_SMOOTHING
+    usual = known.select(F.col("item").alias("feature"), (smoothed / overall(known, F.sum(smoothed))).alias("usual"))
+    # A single meeting counts half, and many count in full.
+    weight = F.log1p(F.col("count") / F.col("support") / F.col("usual")) * F.col("count") / (F.col("count") + 1)
+    return counts.join(known, "item").join(usual, "feature").select("item", "feature", weight.alias("weight"), "support")
 
 
 def suggest_words(
     vectors: DataFrame, watch_terms: DataFrame, rule: KeywordRule = DEFAULT_RULE, k: int = 5
 ) -> DataFrame:
-    """For each keyword of each watch term, the ``k`` words used most like it. Unknown words get no rows."""
+    """For each keyword of each watch term, the ``k`` words used most like it, and the ``support`` behind them.
+
+    A keyword that shares no context with another word gets one row without a neighbour.
+    """
     vectors = materialize(vectors)
+    supports = vectors.groupBy("item").agg(F.max("support").alias("support"))
     watched = word_terms(watch_terms, rule).select("term_id", "desk", F.explode("wanted").alias("item"))
-    neighbours = most_similar(vectors, k, probes=vectors.join(watched, "item", "left_semi"))
-    return watched.join(neighbours, "item").select(
-        "term_id", "desk", F.col("item").alias("word"), "rank", F.col("other").alias("neighbour"), "similarity"
+    entries = vectors.drop("support")
+    doubts = supports.select("item", F.concat(F.lit(" "), "item"), F.lit(DOUBT))
+    neighbours = most_similar(entries.union(doubts), k, probes=entries.join(watched, "item", "left_semi"))
+    return (
+        watched.join(neighbours, "item", "left")
+        .join(supports, "item", "left")
+        .select("term_id", "desk", "item", "rank", "other", "similarity", F.zeroifnull("support").alias("support"))
+        .withColumnsRenamed({"item": "word", "other": "neighbour"})
     )

@@ -15,8 +15,6 @@ from wiredesk.functions.clock import HOUR, period_index, period_start, utc_date
 from wiredesk.operators.groups import overall
 from wiredesk.storage.scratch import materialize
 
-HISTORY_DAYS = 28
-
 
 def _is_weekend(date: datetime.date) -> bool:
     return date.weekday() >= 5
@@ -39,11 +37,16 @@ def _median_with_zeros(values: Column, size: int) -> Column:
     return (middle[0] + middle[1]) / 2
 
 
-def forecast_day(past: DataFrame, date: datetime.date, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """``forecast`` for every known category and each ``hour_start`` of ``date``, beside the ``day_before``."""
+def forecast_day(past: DataFrame, date: datetime.date, history_days: int | None = None) -> DataFrame:
+    """``forecast`` for every known category and each ``hour_start`` of ``date``, beside the ``day_before``.
+
+    All history is used, unless ``history_days`` asks for less.
+    """
     volume = materialize(_hourly_volume(past))
     # Dates before the feed started hold only stragglers and would pass for very quiet days.
-    first_date = F.greatest(F.date_sub(F.lit(date), history_days), overall(volume, F.min("arrived")))
+    first_date = overall(volume, F.min("arrived"))
+    if history_days is not None:
+        first_date = F.greatest(first_date, F.date_sub(F.lit(date), history_days))
     history = volume.where((F.col("date") >= first_date) & (F.col("date") < date))
     day_totals = history.groupBy("date").agg(F.sum("n").alias("total"))
 
