@@ -2,14 +2,15 @@
 
 import datetime
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 import pytest
 
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, at, events, headline, rows, stored_headlines
-from wiredesk.functions.text import BREAKING_MARKERS
+from wiredesk.functions.text import BREAKING_MARKERS, DEFAULT_RULE
 from wiredesk.operators import wordsets
+from wiredesk.operators.cooccurrence import word_groups
 from wiredesk.operators.stories import threads
 from wiredesk.plans import keywords, publishers
 
@@ -37,6 +38,13 @@ def test_giant_headlines_count_in_full_without_being_paired_up(spark, awkward_da
     assert_same_rows(keywords.keyword_centrality(spark, awkward_data), expected_centrality(awkward_data), 1e-7)
 
 
+def test_copies_of_a_giant_headline_cost_linear_work_in_keyword_groups(spark):
+    words = ["x" + "".join(letters) for letters in product("abcdefghijkl", repeat=4)][:20_000]
+    headlines = events(spark, [headline(" ".join(words))] * 3 + [headline(word) for word in words[5:500]])
+    assert wordsets.WordSets.of(headlines, DEFAULT_RULE).frequent_pairs(3, only_connecting=True).count() == 19_999
+    assert_same_rows(word_groups(headlines), [(word, words[5], 20_000) for word in words])
+
+
 def test_source_influence(spark, data):
     carriers = defaultdict(set)
     for row in stored_headlines(data):

@@ -11,11 +11,11 @@ from wiredesk.operators.wordsets import WordSets
 from wiredesk.storage.scratch import materialize
 
 
-def _frequent(word_sets: WordSets, min_rows: int) -> tuple[DataFrame, DataFrame]:
+def _frequent(word_sets: WordSets, min_rows: int, only_connecting: bool = False) -> tuple[DataFrame, DataFrame]:
     """The words and the pairs that ``min_rows`` rows hold, each pair with ``rows_a`` and ``rows_b`` of its words."""
     words = materialize(word_sets.word_rows().where(F.col("rows") >= min_rows))
     pairs = (
-        word_sets.frequent_pairs(min_rows)
+        word_sets.frequent_pairs(min_rows, only_connecting)
         .join(words.toDF("word_a", "rows_a"), "word_a")
         .join(words.toDF("word_b", "rows_b"), "word_b")
     )
@@ -38,7 +38,7 @@ def word_groups(
     Two words are linked if they share ``min_rows`` headlines and those are at least ``min_overlap`` of the
     headlines that hold either. Links chain, and words without a link are left out.
     """
-    words, pairs = _frequent(WordSets.of(headlines, rule), min_rows)
+    words, pairs = _frequent(WordSets.of(headlines, rule), min_rows, only_connecting=True)
     either = F.col("rows_a") + F.col("rows_b") - F.col("together")
     links = pairs.where(F.col("together") / either >= min_overlap)
     members = connected_components(links.select("word_a", "word_b")).toDF("word", "component")

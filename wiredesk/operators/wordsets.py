@@ -53,6 +53,42 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return stored.union(stored.select("word_b", "word_a", "together")).toDF("word", "other", "together")
 
 
+def _alike(members: DataFrame, standing: DataFrame | None = None) -> DataFrame:
+    """Each ``word`` with the number (``size``) of words that are in exactly the same sets, and their ``proxy``.
+
+    That is the first of them by name, or the one with the fewest ``rows`` in ``standing``.
+    """
+    # Two independent sums of hashes tell a word's sets from any others without listing them.
+    sums = [F.sum(F.xxhash64(F.lit(seed), "set_id").cast("decimal(28, 0)")) for seed in range(2)]
+    signatures, proxy = members.groupBy("word").agg(F.struct(*sums).alias("signature")), F.min("word")
+    if standing is not None:
+        signatures, proxy = signatures.join(standing, "word"), F.min(F.struct("rows", "word"))["word"]
+    alike = with_group_aggregates(signatures, ["signature"], proxy=proxy, size=F.count("*"))
+    return materialize(alike.select("word", "proxy", "size"))
+
+
+def _meetings(members: DataFrame, alike: DataFrame) -> DataFrame:
+    """Each ``proxy`` with every ``other_proxy``, itself included, and the rows that hold them ``together``."""
+    proxies = members.join(alike.where(F.col("word") == F.col("proxy")), "word", "left_semi")
+    own_rows = proxies.groupBy("word").agg(F.sum("rows").alias("rows")).select("word", "word", "rows")
+    return _both_ways(_pair_up(_as_sets(proxies))).union(own_rows).toDF("proxy", "other_proxy", "together")
+
+
+def _pairs_with_proxies(members: DataFrame, word_rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Of the pairs within the members' sets, those that include a rarest of like words or are among ``links``."""
+    alike = _alike(members, word_rows).drop("size")
+    meetings = _meetings(members, alike)
+    linked = links.drop("together").join(alike, "word").join(alike.toDF("other", "other_proxy"), "other")
+    return (
+        linked.join(meetings, ["proxy", "other_proxy"])
+        .select("word", "other", "together")
+        .union(alike.join(meetings, "proxy").select("word", "other_proxy", "together"))
+        .where(F.col("word") != F.col("other"))
+        .select(F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b"), "together")
+        .distinct()
+    )
+
+
 @dataclass(frozen=True)
 class WordSets:
     """``sets`` has ``set_id``, ``words`` and ``rows``. ``giants`` has a row per ``word``, or is None."""
@@ -80,11 +116,15 @@ class WordSets:
         """The number of ``rows`` that hold each ``word``."""
         return self.sets.withColumn("word", F.explode("words")).groupBy("word").agg(F.sum("rows").alias("rows"))
 
-    def frequent_pairs(self, min_rows: int) -> DataFrame:
+    def frequent_pairs(self, min_rows: int, only_connecting: bool = False) -> DataFrame:
         """``word_a``, ``word_b`` and ``together`` for the pairs that at least ``min_rows`` rows hold.
 
         Within giants, only words that reach the threshold in giants alone are paired. Any other word needs an
         ordinary row to reach it, so its few giants are merely asked about the partners it has there.
+
+        Words that are in exactly the same giants are alike there, and whatever overlaps with one of them overlaps
+        at least as much with the rarest. With ``only_connecting``, a pair that only giants hold is listed only if
+        it includes such a rarest word. That connects the same words as all pairs do, at linear cost.
         """
         is_frequent = F.col("together") >= min_rows
         if self.giants is None:
@@ -99,7 +139,12 @@ class WordSets:
             .where(F.col("other_enough") | in_order)
             .select(F.least("word", "other"), F.greatest("word", "other"), "rows")
         )
-        counts = _pair_up(_as_sets(members.where("enough"))).union(looked_up).union(links.where(in_order))
+        paired = members.where("enough")
+        if only_connecting:
+            in_giants = _pairs_with_proxies(paired, self.word_rows(), links)
+        else:
+            in_giants = _pair_up(_as_sets(paired))
+        counts = in_giants.union(looked_up).union(links.where(in_order))
         return counts.groupBy("word_a", "word_b").agg(F.sum("together").alias("together")).where(is_frequent)
 
     def neighbours_beyond(self, links: DataFrame) -> DataFrame:
@@ -107,17 +152,9 @@ class WordSets:
 
         Words that are in exactly the same giants meet the same words, so one of them stands for all.
         """
-        # Two independent sums of hashes tell a word's set of giants from any other without listing it.
-        sums = [F.sum(F.xxhash64(F.lit(seed), "set_id").cast("decimal(28, 0)")) for seed in range(2)]
-        signatures = self.giants.groupBy("word").agg(F.struct(*sums).alias("signature"))
-        alike = materialize(with_group_aggregates(signatures, ["signature"], proxy=F.min("word"), size=F.count("*")))
+        alike = _alike(self.giants)
         proxies = alike.where(F.col("word") == F.col("proxy"))
-        meetings = (
-            _both_ways(_pair_up(_as_sets(self.giants.join(proxies, "word", "left_semi"))))
-            .select("word", "other")
-            .union(proxies.select("word", "word"))
-            .toDF("proxy", "other_proxy")
-        )
+        meetings = _meetings(self.giants, alike).drop("together")
         others = alike.selectExpr("word AS other", "proxy AS other_proxy")
         met = meetings.join(proxies.selectExpr("word AS other_proxy", "size"), "other_proxy")
         already_linked = links.join(alike, "word").join(others, "other").join(meetings, ["proxy", "other_proxy"])
