@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiredesk.storage.scratch import materialize
+from wiredesk.storage.scratch import Keep, materialize
 
 # A hot group is cut into this many pieces. It must be a power of two.
 SALTS = 1024
@@ -33,13 +33,13 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Store and count a lookup table of fixed-width rows, and mark it for broadcast if it is small enough.
 
     Left to itself, Spark learns the size of a derived table only while it is already shuffling the other side.
     A larger table is joined by shuffle, where adaptive execution splits the crowded keys.
     """
-    stored = materialize(rows)
+    stored = keep(rows)
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 

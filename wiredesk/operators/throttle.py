@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import add_seconds, seconds_between
-from wiredesk.operators.groups import top_k_per_group
+from wiredesk.operators.groups import broadcast_if_small, top_k_per_group
 from wiredesk.storage.scratch import Keep, materialize
 
 # A pass gathers at most this many slots per source, and this many arrivals per slot.
@@ -59,7 +59,7 @@ def alert_times(arrivals: DataFrame, last_alerts: DataFrame, wait: int, keep: Ke
 
     def waiting_since(alerts: DataFrame, how: str) -> DataFrame:
         ready = alerts.select(F.col("source").alias("alerted"), add_seconds("time", wait).alias("ready_at"))
-        joined = arrivals.join(ready, F.col("source").eqNullSafe(F.col("alerted")), how)
+        joined = arrivals.join(broadcast_if_small(ready, keep), F.col("source").eqNullSafe(F.col("alerted")), how)
         return joined.where(F.isnull("ready_at") | (F.col("time") >= F.col("ready_at")))
 
     passes = [keep(_walk(waiting_since(last_alerts, "left"), wait))]

@@ -1,7 +1,7 @@
 """Matching headlines against what the news desks watch for. Both operators take a table or a stream.
 
-The terms are joined in, not compiled into the plan. Spark broadcasts them while their measured size allows
-it and shuffles beyond that.
+The terms are joined in, not compiled into the plan. They are counted and broadcast if they are few, so that the
+headlines with a common word or first letter aren't shuffled to one task.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.plumbing import computed_once
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_filled, lower_ascii
+from wiredesk.operators.groups import broadcast_if_small
 
 
 def word_terms(watch_terms: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
@@ -36,7 +37,7 @@ def word_alerts(events: DataFrame, watch_terms: DataFrame, rule: KeywordRule = D
     return (
         events.withColumn("tokens", computed_once(F.array_distinct(rule.tokens("headline"))))
         .withColumn("word", F.explode("tokens"))
-        .join(terms, "word")
+        .join(broadcast_if_small(terms), "word")
         .where(F.size(F.array_except("wanted", "tokens")) == 0)
         .select("term_id", "desk", "event_time", "id", "source", "headline")
     )
@@ -53,7 +54,7 @@ def marker_feed(events: DataFrame, watch_terms: DataFrame) -> DataFrame:
     )
     matching = F.filter("markers", lambda marker: lower_ascii(F.left("headline", F.length(marker))) == marker)
     return (
-        events.join(by_initial, lower_ascii(F.left("headline", F.lit(1))) == F.col("initial"))
+        events.join(broadcast_if_small(by_initial), lower_ascii(F.left("headline", F.lit(1))) == F.col("initial"))
         .select("event_time", "source", "category", "headline", F.array_max(matching).alias("marker"))
         .where(F.isnotnull("marker"))
     )
