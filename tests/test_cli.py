@@ -9,7 +9,6 @@ import pytest
 
 from tests.support import Inbox
 from wiredesk.cli import main
-from wiredesk.storage.versions import COMMIT_MARKER
 
 
 @pytest.fixture
@@ -34,7 +33,7 @@ def test_a_monitor_run_ends_with_chart_data(spark, feed, output, capsys):
 def test_an_interrupt_stops_a_live_monitor_cleanly(spark, feed, output, capsys):
     def interrupt_after_the_first_snapshot():
         deadline = time.monotonic() + 180
-        while not any(Path(output).glob(f"by_source/*/{COMMIT_MARKER}")) and time.monotonic() < deadline:
+        while not any(Path(output).glob("by_source/part-*.csv")) and time.monotonic() < deadline:
             time.sleep(0.1)
         os.kill(os.getpid(), signal.SIGINT)
 

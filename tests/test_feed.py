@@ -13,6 +13,7 @@ from wiredesk import schemas
 from wiredesk.jobs.backfill import backfill, backfilled_table
 from wiredesk.jobs.compaction import CompactionMismatch, compact
 from wiredesk.jobs.validation import InvalidFeed, classify, validate
+from wiredesk.operators.drift import schema_drift
 from wiredesk.sources.feed import CompactedFeed, FeedFolder, decode, encode, record_lines
 from wiredesk.streaming.records import start_ingest
 from wiredesk.streaming.runtime import CATCH_UP
@@ -37,6 +38,13 @@ def test_timestamps_are_iso_strings_or_epoch_integers(spark):
         ("2024-01-01T10:00:00.123456", at("10:00:00.123456")),
         ("2024-01-01T11:00+01", at("10:00")),
         ("2024-01-01", at("00:00")),
+        ("20240101T100000Z", at("10:00")),
+        ("20240101T1130+0130", at("10:00")),
+        ("2024-01-01T10:00:00,5Z", at("10:00:00.5")),
+        ("2024-01-01T10", at("10:00")),
+        ("2024-01-01 10:00:00", None),
+        ("2024-0101", None),
+        (0, datetime.datetime(1970, 1, 1)),
         (1704103200, at("10:00")),
         *[(bad, None) for bad in ("1704103200", 1704103200.0, 10**18, True, {}, "", "now", "2024", "01/01/2024 10:00")],
         ("2024-13-01T10:00:00Z", None),
@@ -45,6 +53,32 @@ def test_timestamps_are_iso_strings_or_epoch_integers(spark):
     assert rows(decoded.select("timestamp", "source")) == [(time, "s") for _, time in cases]
 
 
+def test_every_integer_is_a_good_timestamp_and_is_converted_if_it_fits(spark):
+    stamps = {1743062400000: 1743062400000, -(10**12): -(10**12), 10**18: None, 10**25: None}
+    checked = classify(lines(spark, [line(timestamp=stamp) for stamp in stamps]))
+    assert rows(checked.select("status", F.unix_seconds("timestamp"))) == [("ok", fits) for fits in stamps.values()]
+
+
+def test_drift_reports_fields_as_they_were_written(spark):
+    first = ['{"id": "4", "id": 4, "x\\"y": {"url": 1, "url": 2}, "url": null}', '{"id": 1e3} junk', "[]"]
+    second = ['{"id": 5.5, "\\u0078\\"y": "true", "url": false}', '{"id": [], "url": "{"}']
+    both = lines(spark, first).union(lines(spark, second, day=2)).withColumnRenamed("line_no", "line_id")
+    drift = schema_drift(both).where("field NOT IN ('timestamp', 'source', 'category')")
+    expected = [
+        (1, "id", "number", True, 1, 1, 1.0, True),
+        (1, 'x"y', "object", False, 1, 1, 1.0, True),
+        (1, "url", "null", True, 1, 1, 1.0, True),
+        (1, "headline", "missing", True, 1, 1, 1.0, True),
+        (2, "id", "number", True, 1, 1, 0.5, False),
+        (2, "id", "array", True, 1, 2, 0.5, True),
+        (2, 'x"y', "string", False, 1, 1, 0.5, True),
+        (2, "url", "boolean", True, 1, 1, 0.5, True),
+        (2, "url", "string", True, 1, 2, 0.5, True),
+        (2, "headline", "missing", True, 2, 1, 1.0, False),
+    ]
+    assert_same_rows(drift.withColumn("ingest_date", F.day("ingest_date")), expected)
+
+
 def test_other_values_become_their_json_text(spark):
     decoded = decode(lines(spark, [line(id=4, source={"a": [1]}, category=True, headline=' é\t"', extra=1)]))
     assert rows(decoded) == [("4", at("10:00"), '{"a":[1]}', "true", ' é\t"', "u", at("12:00"))]
@@ -107,8 +141,9 @@ def test_missing_times_fall_back_to_processing_time_or_a_given_column(spark, tmp
 
 
 def test_validation_stores_good_lines_and_quarantines_bad_ones(spark, output):
+    validate(lines(spark, [line(id="of an earlier run"), "earlier junk"]), output)
     tables = validate(lines(spark, [line(), "oops", "", line(url=None), line(timestamp="soon")]), output)
-    records = tables["records"].read().select("line_no", "timestamp", "url")
+    records = spark.read.parquet(f"{output}/records", recursiveFileLookup=True).select("line_no", "timestamp", "url")
     assert_same_rows(records, [(1, at("10:00"), "u"), (4, at("10:00"), None)])
     assert_same_rows(
         tables["quarantine"].read().select("file_id", "line_no", "line", "status"),
@@ -123,19 +158,21 @@ def test_strict_validation_fails_and_writes_nothing(spark, output):
     assert validate(lines(spark, [line(), "{}", ""]), output, strict=True)["records"].read().count() == 2
 
 
-def compacted_lines(spark, output) -> dict[int, list[str]]:
+def compacted_lines(output) -> dict[int, list[str]]:
     def content(folder):
         return b"".join(file.read_bytes() for file in Path(folder).glob("part-*")).decode()
 
-    folders = CompactedFeed(output).folders(spark).paths()
-    return {date.day: sorted(content(folder).split("\n")[:-1]) for date, folder in folders.items()}
+    return {int(folder.name[-2:]): sorted(content(folder).split("\n")[:-1]) for folder in Path(output).glob("[!_]*")}
 
 
 def test_compaction_keeps_lines_unchanged_and_a_rerun_replaces_only_its_dates(spark, output):
     manifest = compact(lines(spark, [" é\r", "x", "x", " "]).union(lines(spark, ["old"], day=2)), output)
     assert_same_rows(manifest, [(at("00:00").date(), 1, 1, 3, 6), (at("00:00", 2).date(), 1, 0, 1, 3)])
     compact(lines(spark, ["old", "new"], day=2), output)
-    assert compacted_lines(spark, output) == {1: [" é\r", "x", "x"], 2: ["new", "old"]}
+    assert compacted_lines(output) == {1: [" é\r", "x", "x"], 2: ["new", "old"]}
+    assert FeedFolder(output).lines(spark).count() == 5
+    compact(lines(spark, [" "], day=2), output)
+    assert compacted_lines(output)[2] == []
 
 
 def test_compacting_only_blank_lines_gives_a_manifest_of_zeros(spark, output):
@@ -146,7 +183,7 @@ def test_compaction_publishes_nothing_that_differs_from_the_input(spark, output)
     compact(lines(spark, ["good"]), output)
     with pytest.raises(CompactionMismatch, match="2024-01-01"):
         compact(lines(spark, ["not\none line"]), output)
-    assert compacted_lines(spark, output) == {1: ["good"]}
+    assert compacted_lines(output) == {1: ["good"]}
 
 
 def test_a_backfill_replaces_the_one_before_and_reads_compacted_files(spark, tmp_path, output):
@@ -159,3 +196,4 @@ def test_a_backfill_replaces_the_one_before_and_reads_compacted_files(spark, tmp
     compact(feed.lines(spark).withColumnRenamed("file_path", "file_id"), f"{output}-compacted")
     assert rows(backfill(spark, CompactedFeed(f"{output}-compacted"), output)) == [(date, 3, 2, 2, 3, 1)]
     assert rows(backfilled_table(spark, output, "keyword_counts").read()) == [(date, "ferry", 3)]
+    assert rows(spark.read.parquet(f"{output}/keyword_counts", recursiveFileLookup=True)) == [(date, "ferry", 3)]

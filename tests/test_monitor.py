@@ -1,21 +1,25 @@
 """The live monitor, and when the streams emit, drop and forget."""
 
+import datetime
 import json
 import time
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Inbox, assert_same_rows, at, headline, rows
-from wiredesk.plans.monitor import stream_intake_progress
+from tests.support import Inbox, assert_same_rows, at, headline, rows, write_data_folder
+from wiredesk.plans.monitor import headline_monitor_live, stream_intake_progress
 from wiredesk.session import session_settings
 from wiredesk.sources.feed import FeedFolder
 from wiredesk.sources.snapshots import Snapshot
 from wiredesk.sources.tables import DataFolder
+from wiredesk.storage.folders import Folder
 from wiredesk.storage.tables import Table
-from wiredesk.streaming import alerts, keywords, records, results, windows
+from wiredesk.streaming import alerts, corrections, keywords, records, results, windows
 from wiredesk.streaming.monitor import Monitor, MonitorSettings
-from wiredesk.streaming.replay import DailyReplay
+from wiredesk.streaming.replay import DailyReplay, restore_files
 from wiredesk.streaming.runtime import CATCH_UP
 
 LONG_TEXT = "BREAKING: ferry " + "strike " * 30
@@ -63,14 +67,14 @@ def test_results_can_be_read_while_the_monitor_runs(spark, tmp_path, output, cap
 
 
 def test_a_failed_snapshot_is_reported_and_written_at_the_stop(spark, tmp_path, output, monkeypatch, caplog):
-    publish, failures = Snapshot.publish, [OSError("made-up disk failure")]
+    publish, failures = Snapshot.mirror, [OSError("made-up disk failure")]
 
     def failing_once(snapshot, *arguments):
         if snapshot.name == "by_source" and failures:
             raise failures.pop()
         return publish(snapshot, *arguments)
 
-    monkeypatch.setattr(Snapshot, "publish", failing_once)
+    monkeypatch.setattr(Snapshot, "mirror", failing_once)
     inbox = Inbox(tmp_path)
     inbox.add_lines(line("10:00:00", "wire", "urgent ferry"))
     monitor = Monitor(spark, FeedFolder(inbox.path), output, MonitorSettings.for_backlog()).wait()
@@ -185,9 +189,117 @@ def test_days_of_unequal_size_are_replayed_as_one_batch_each(spark, awkward_data
     assert batches == [dates.count(date) for date in sorted(set(dates))] + [0]
 
 
-def test_the_intake_log_accounts_for_every_line(spark, small_data):
+def test_a_replay_fails_loudly_where_file_times_cannot_be_set(spark, output):
+    folder = Folder(spark, output)
+    folder._fs = Mock(**{"getFileStatus.return_value.getModificationTime.return_value": 12_345})
+    with pytest.raises(OSError, match="modification times"):
+        folder.set_modified("file", 1)
+
+
+def test_the_intake_log_accounts_for_every_file_and_line(spark, small_data):
     log = stream_intake_progress(spark, small_data).where("input_rows > 0").orderBy("batch_id").toPandas()
-    assert list(log.batch_id) == list(range(6)) and set(log.files) == {5}
-    assert log.input_rows.sum() == DataFolder(spark, small_data).feed_lines().count()
+    lines = DataFolder(spark, small_data).feed_lines()
+    assert list(log.batch_id) == list(range(len(log))) and set(log.files[:-1]) == {5} and log.files.max() == 5
+    assert (log.files.sum(), log.input_rows.sum()) == (lines.select("file_id").distinct().count(), lines.count())
     assert log.lag_seconds.is_monotonic_decreasing and log.lag_seconds.iloc[-1] == 0
-    assert list(log.watermark.isna()) == [True] + [False] * 5 and log.watermark[1:].is_monotonic_increasing
+    assert log.watermark.isna().sum() == 1 and log.watermark[1:].is_monotonic_increasing
+
+
+def test_the_live_monitor_takes_plain_files_in_order_and_drops_late_rows_from_the_minutes_only(spark, tmp_path, output):
+    # In landing order, the files are 9, 3, 4 and 1. The second closes 10:00, which the fourth is too late for.
+    files = {9: ("10:00", ["10:00:10", "10:00:20"]), 4: ("10:05", ["10:00:30"]), 3: ("10:05", ["10:03:00"])}
+    files[1] = ("10:09", ["10:00:40", "10:01:00", "10:06:00"])
+    lines = [
+        (10 * file_id + number, file_id, number, line(clock, "wire", "ferry"), at(landed))
+        for file_id, (landed, clocks) in files.items()
+        for number, clock in enumerate(clocks, start=1)
+    ]
+    folder = write_data_folder(tmp_path, feed_lines=lines[::-1])
+    minutes = [("by_window", "civic", at(clock), n) for clock, n in (("10:00", 3), ("10:01", 1), ("10:03", 1))]
+    totals = [("by_source", "wire", None, 7), ("trending_keywords", "ferry", None, 7)]
+    assert_same_rows(headline_monitor_live(spark, folder, files_per_batch=1), minutes + totals)
+
+    watched = Path(restore_files(DataFolder(spark, folder).feed_lines(), output).path)
+    in_order = sorted(watched.glob("*.json"), key=lambda file: file.stat().st_mtime)
+    assert [file.read_text() for file in in_order] == [
+        "".join(f"{row[3]}\n" for row in lines if row[1] == file_id) for file_id in (9, 3, 4, 1)
+    ]
+
+
+def test_closing_a_minute_writes_only_that_minute(spark, tmp_path, output):
+    inbox = Inbox(tmp_path)
+
+    def data_files_after(*clocks) -> set[Path]:
+        inbox.add_headlines([headline(time=at(clock)) for clock in clocks])
+        results.start_window_counts(inbox.headline_stream(spark), output, trigger=CATCH_UP).wait()
+        return {file for folder in ("by_window", "tables") for file in Path(output, folder).rglob("part-*")}
+
+    before, after = data_files_after("10:00", "10:01", "10:02", "10:05"), data_files_after("10:08")
+    csv, parquet = sorted(after - before)
+    assert before < after and len(csv.read_text().splitlines()) == 2 and spark.read.parquet(str(parquet)).count() == 1
+    assert spark.read.csv(f"{output}/by_window", header=True).count() == 4
+
+
+def test_the_console_says_how_many_breaking_rows_it_leaves_out(spark, tmp_path, output, capsys):
+    inbox = Inbox(tmp_path)
+    inbox.add_headlines([headline("URGENT ferry")] * 7)
+    feed = results.start_breaking_feed(inbox.headline_stream(spark), output, trigger=CATCH_UP, console_rows=2).wait()
+    console = capsys.readouterr().out
+    assert feed.count() == 7 and console.count("URGENT") == 2 and "5 more rows" in console
+
+
+def test_records_stamped_at_or_before_the_epoch_are_passed_on(spark, tmp_path, output):
+    inbox, times = Inbox(tmp_path), [datetime.datetime(1970, 1, 1), datetime.datetime(1901, 1, 1), at("10:00")]
+    inbox.add_headlines([headline(timestamp=time) for time in times] * 2)
+    unique = records.start_unique_records(inbox.headline_stream(spark), output, trigger=CATCH_UP).wait()
+    assert_same_rows(unique.select("event_time"), [(time,) for time in times])
+
+
+def test_a_fast_clock_closes_no_guarded_window(spark, tmp_path, output):
+    inbox = Inbox(tmp_path)
+
+    def after(*stamps_and_arrivals):
+        inbox.add_headlines([headline(time=at(stamp), ingest_time=at(came)) for stamp, came in stamps_and_arrivals])
+        closed = windows.start_guarded_windows(inbox.headline_stream(spark), output, trigger=CATCH_UP).wait()
+        return sorted(rows(closed.select("window_start", "count")))
+
+    assert after(("10:00", "10:00"), ("11:00", "10:01"), ("10:00:10", "10:02"), ("10:02:59", "10:03")) == []
+    assert after(("10:03", "10:04"), ("10:00:20", "10:04"), ("10:00:30", "10:04:01")) == [(at("10:00"), 3)]
+    closed = [(at("10:00"), 3), (at("10:02"), 1), (at("10:03"), 1), (at("11:00"), 1)]
+    assert after(("09:00", "10:05"), ("10:00:40", "10:05"), ("11:03", "11:03")) == closed
+    assert Table(spark, f"{output}/state/guarded_windows", "count bigint").read().dropna().count() == 1
+
+
+def test_a_correction_takes_back_the_older_version_in_either_order(spark, tmp_path, output):
+    inbox = Inbox(tmp_path)
+    inbox.add_headlines([headline("ferry ferry sinks"), headline("canal", id=""), headline("canal", id="")])
+    inbox.add_headlines([headline("ferry docks", at("10:05"), source="post")])
+    inbox.add_headlines([headline("rumour", at("10:04"), ingest_time=at("11:00"))])
+    counts = corrections.start_corrected_counts(inbox.headline_stream(spark), output, trigger=CATCH_UP).wait()
+    expected = [("by_source", "wire", None, 2), ("by_source", "post", None, 1)]
+    expected += [("by_window", "civic", at("10:00"), 2), ("by_window", "civic", at("10:05"), 1)]
+    assert_same_rows(counts, expected + [("keywords", w, None, n) for w, n in (("canal", 2), ("ferry", 1), ("docks", 1))])
+
+
+def test_fading_leaders_come_from_the_shortlist_unless_ties_reach_beyond_it(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(keywords, "SHORTLIST_MARGIN", 1)
+    inbox, read, tables_read = Inbox(tmp_path), Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table: tables_read.append(table.versions.folder.path) or read(table))
+
+    def after(text, time):
+        inbox.add_headlines([headline(text, time)])
+        return keywords.start_fading_leaders(inbox.headline_stream(spark), output, k=2, trigger=CATCH_UP).wait()
+
+    after("yacht " * 8 + "wharf " * 6 + "tanker tanker tanker pier pier barge canal", at("10:00"))
+    assert_same_rows(after("barge " * 3, at("11:00")), [("yacht", 1, 4.0), ("barge", 2, 3.5)])
+    assert not any(path.endswith("/weights") for path in tables_read)
+    assert_same_rows(after("zebra", datetime.datetime(2025, 1, 1)), [("zebra", 1, 1.0), ("barge", 2, 0.0)])
+
+
+def test_an_hour_of_articles_is_estimated_once_and_then_released(spark, tmp_path, output):
+    inbox = Inbox(tmp_path)
+    for batch in ("a 10:00, b 10:10", "a 10:20, c 10:59", "d 11:02", "e 11:03", "f 10:30, g 12:02"):
+        inbox.add_headlines([headline(id=row.split()[0], time=at(row.split()[1])) for row in batch.split(", ")])
+    estimates = windows.start_article_estimates(inbox.headline_stream(spark), output, trigger=CATCH_UP)
+    assert_same_rows(estimates.wait(), [(at("10:00"), "civic", 4, 3), (at("11:00"), "civic", 2, 2)])
+    assert state_rows(estimates) == 1

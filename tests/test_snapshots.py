@@ -4,11 +4,15 @@ import json
 from itertools import product
 from pathlib import Path
 
-from tests.support import assert_same_rows, at, frame, rows
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, at, frame, rows, write_data_folder
 from wiredesk.jobs.dashboard import build_dashboard
 from wiredesk.operators.timeline import pivot
 from wiredesk.plans.archive import snapshot_audit
 from wiredesk.sources.snapshots import Snapshot, SnapshotArchive, SnapshotFolder
+from wiredesk.storage.folders import Folder
 
 SOURCES = "source string, headline_count bigint"
 
@@ -27,10 +31,68 @@ def test_publishing_replaces_unless_the_result_is_empty(spark, output):
     assert snapshot.publish(frame(spark, [("new", 2)], SOURCES))
     assert not snapshot.publish(frame(spark, [], SOURCES))
     assert rows(Snapshot(spark, output, "by_source").read()) == [("new", 2)]
-    files = Path(snapshot.current_path()).glob("part-*.csv")
+    files = Path(output, "by_source").glob("part-*.csv")
     assert [file.read_text() for file in files] == ["source,headline_count\nnew,2\n"]
 
 
+def plain_rows(spark, output) -> list[tuple]:
+    return rows(spark.read.csv(f"{output}/by_source", SOURCES, header=True, recursiveFileLookup=True))
+
+
+def test_a_later_run_sets_the_files_of_an_earlier_one_aside_and_removes_only_its_own(spark, output):
+    Snapshot(spark, output, "by_source").publish(frame(spark, [("first", 1), ("run", 1)], SOURCES).repartition(2))
+    later = Snapshot(spark, output, "by_source")
+    for count in (2, 3):
+        later.publish(frame(spark, [("second", count)], SOURCES))
+        assert plain_rows(spark, output) == [("second", count)]
+    stray = Path(output, "by_source", "notes.csv")
+    stray.write_text("mine")
+    later.publish(frame(spark, [("second", 4)], SOURCES))
+    lines = {line for file in Path(output).rglob("*.csv") for line in file.read_text().splitlines()}
+    assert lines == {"source,headline_count", "first,1", "run,1", "second,4", "mine"} and stray.exists()
+
+
+def test_a_failed_write_or_rename_leaves_the_previous_snapshot(spark, output, monkeypatch):
+    snapshot, move = Snapshot(spark, output, "by_source"), Folder.move_path
+    snapshot.publish(frame(spark, [("old", 1)], SOURCES))
+    new = frame(spark, [("new", 2)], SOURCES)
+    with pytest.raises(Exception, match="made-up failure"):
+        snapshot.publish(new.repartition(1).withColumn("source", F.raise_error("made-up failure").cast("string")))
+
+    def failing_for_new_files(folder, source, target):
+        if "_staged" in source:
+            raise OSError("made-up failure")
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "move_path", failing_for_new_files)
+    with pytest.raises(OSError, match="made-up failure"):
+        snapshot.publish(new)
+    assert plain_rows(spark, output) == [("old", 1)]
+
+
+def test_a_dashboard_reads_again_if_a_snapshot_is_replaced_under_it(spark, output, monkeypatch):
+    snapshot, read, counts = Snapshot(spark, output, "by_source"), Snapshot.read, [2]
+    snapshot.publish(frame(spark, [("wire", 1)], SOURCES))
+
+    def overtaken(reader):
+        listed = read(reader)
+        if counts:
+            snapshot.publish(frame(spark, [("wire", counts.pop())], SOURCES))
+        return listed
+
+    monkeypatch.setattr(Snapshot, "read", overtaken)
+    assert rows(build_dashboard(SnapshotFolder(spark, output), f"{output}/charts").points.select("n")) == [(2,)]
+
+
+def test_every_run_without_data_is_reported(spark, tmp_path, output, caplog):
+    lines = [(run, run, "by_source", "part-0.csv", at("10:00"), 1, "source,headline_count") for run in range(150)]
+    archive = SnapshotArchive(spark, f"{write_data_folder(tmp_path, snapshot_lines=lines)}/snapshot_lines.parquet")
+    build_dashboard(archive, f"{output}/charts", f"{output}/empty")
+    assert_same_rows(spark.read.parquet(f"{output}/empty"), [(run,) for run in range(150)])
+    logged = [run for record in caplog.records if "No snapshot data" in record.msg for run in record.args[0]]
+    assert sorted(logged) == list(range(150))
+
+
 def test_a_missing_or_empty_folder_has_no_rows_and_gives_no_dashboard(spark, output):
     Path(output, "by_window").mkdir(parents=True)
     assert Snapshot(spark, output, "by_source").read().dtypes == [("source", "string"), ("headline_count", "bigint")]
@@ -47,7 +109,7 @@ def test_files_and_their_archived_lines_give_the_same_dashboard(spark, awkward_d
             print(row.line, file=file)
 
     archived = build_dashboard(archive, output)
-    from_files = build_dashboard(SnapshotFolder(spark, str(tmp_path), run_id=1), output)
+    from_files = build_dashboard(SnapshotFolder(spark, str(tmp_path), run_id=1), f"{output}-files")
     assert_same_rows(from_files.points, rows(archived.points.where("run_id = 1")))
 
     assert_same_rows(archived.empty_runs, [(3,), (4,)])

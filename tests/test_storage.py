@@ -1,6 +1,7 @@
 """Versioned tables, the histories kept in them, and the shared scratch folder."""
 
 import datetime
+import re
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -8,11 +9,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows, stored_headlines
 from wiredesk.functions.clock import WEEK, utc_date
 from wiredesk.jobs.history import ArticleStore, MinuteHistory, SnapshotHistory
-from wiredesk.operators.arrivals import loads
+from wiredesk.jobs.retention import RetainedHeadlines
+from wiredesk.operators.arrivals import by_arrival_date, loads
 from wiredesk.sources.tables import DataFolder
+from wiredesk.storage import versions
 from wiredesk.storage.scratch import scratch_tables, shared_root
 from wiredesk.storage.tables import DatedTable, Table
 from wiredesk.storage.versions import COMMIT_MARKER
@@ -44,6 +47,52 @@ def test_parts_are_merged_on_reading_and_compacted_when_there_are_too_many(spark
         assert len(version_folders(output)) <= 2
 
 
+def test_the_parts_of_an_appended_table_do_not_grow_with_its_batches(spark, output, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_REPLACED", 3)
+    table = Table(spark, output, COUNTS, max_parts=6)
+    for batch in range(40):
+        table.add(frame(spark, [("word", batch)], COUNTS), batch)
+        assert len(table.parts()) <= 7 and len(version_folders(output)) <= 10
+    assert_same_rows(Table(spark, output, COUNTS).read(), [("word", batch) for batch in range(40)])
+
+
+def test_small_upserts_never_rewrite_a_large_table_and_read_only_their_pages(spark, output):
+    table = Table(spark, output, COUNTS, highest("word"), grace_seconds=0, key="word")
+    table.add(spark.range(200_000, numPartitions=1).selectExpr("md5(string(id)) AS word", "id AS n"))
+    [base] = table.parts()
+    for n in range(40):
+        table.add(frame(spark, [("ferry", n)], COUNTS))
+    assert table.parts()[0] == base and len(version_folders(output)) <= 17
+    assert table.read().count() == 200_001
+
+    wanted = frame(spark, [("ferry",), ("unknown",)], "word string").union(table.scan([base]).where("n < 20").drop("n"))
+    found = table.look_up(wanted)
+    assert sorted(n for _, n in rows(found)) == [*range(20), 39]
+    assert re.search(r"PushedFilters: \[In\(word", found._jdf.queryExecution().toString())
+
+
+def test_expired_records_leave_the_files_even_if_loads_are_interrupted(spark, awkward_data, output, monkeypatch):
+    def interrupted(*arguments):
+        raise OSError("made-up crash")
+
+    days = by_arrival_date(DataFolder(spark, awkward_data).events())
+    for number, (date, events) in enumerate(days.items()):
+        with monkeypatch.context() as crash, pytest.raises(OSError, match="made-up crash"):
+            store = RetainedHeadlines(spark, output)
+            crash.setattr(*[(store._records, "swap"), (store._finished, "write_text")][number % 2], interrupted)
+            store.load(date, events)
+        with pytest.raises(ValueError, match="was interrupted"):
+            RetainedHeadlines(spark, output).load(date + datetime.timedelta(days=1), events)
+        RetainedHeadlines(spark, output).load(date, events)
+    for date, events in days.items():
+        RetainedHeadlines(spark, output).load(date, events)
+
+    assert_matches_sql(RetainedHeadlines(spark, output).census(), "headline_retention", awkward_data)
+    recent = [row for row in stored_headlines(awkward_data) if (max(days) - row["event_time"].date()).days < 3]
+    in_files = spark.read.parquet(*map(str, Path(output, "records").rglob("*.parquet")))
+    assert_same_rows(in_files, [tuple(row[name] for name in in_files.columns) for row in recent])
+
+
 def test_a_failed_or_interrupted_write_changes_nothing(spark, output):
     table = Table(spark, output, COUNTS)
     table.replace(frame(spark, [("kept", 1)], COUNTS))

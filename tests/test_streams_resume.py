@@ -6,7 +6,7 @@ import pytest
 from tests.support import Inbox, assert_matches_sql, forget_last_commits, stored_headlines
 from wiredesk.sources.snapshots import Snapshot
 from wiredesk.sources.tables import DataFolder
-from wiredesk.streaming import alerts, keywords, records, results, windows
+from wiredesk.streaming import alerts, corrections, keywords, records, results, windows
 from wiredesk.streaming.runtime import CATCH_UP
 
 
@@ -39,6 +39,9 @@ def start_sliding_counts(events, **options):
         (results.start_source_counts, None, "source_counts"),
         (results.start_breaking_feed, None, "breaking_feed"),
         (keywords.start_fading_leaders, None, "decayed_keywords"),
+        (results.start_trending_keywords, None, "trending_keywords"),
+        (corrections.start_corrected_counts, None, "corrected_counts"),
+        (windows.start_guarded_windows, "ingest_time", "guarded_windows"),
         (results.start_window_counts, "event_time", "final_window_counts"),
         (start_sliding_counts, "event_time", "sliding_counts"),
         (windows.start_open_windows, "event_time", "open_windows"),

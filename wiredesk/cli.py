@@ -74,7 +74,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dashboard's chart data from a monitor's snapshots."""
     snapshots = SnapshotArchive(spark, args.input) if args.archive else SnapshotFolder(spark, args.input)
-    _announce(build_dashboard(snapshots, args.output))
+    dashboard = build_dashboard(snapshots, args.output, args.empty_runs)
+    _announce(dashboard)
+    print(f"Runs without data: {dashboard.empty_runs.count()}")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = job("dashboard", _dashboard, reads="a monitor's output folder")
     report.add_argument("--archive", action="store_true", help="the input is a table of many runs' snapshot lines")
+    report.add_argument("--empty-runs", metavar="FOLDER", help="where to list the runs without data, as a table")
     job("backfill", _backfill).add_argument("--compacted", action="store_true", help="the input was compacted")
     job("validate", _validate).add_argument("--strict", action="store_true", help="fail on a bad line")
     job("compact", _compact)

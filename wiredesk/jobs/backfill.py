@@ -10,8 +10,8 @@ from wiredesk.functions.text import DEFAULT_RULE, KeywordRule
 from wiredesk.operators import counts
 from wiredesk.schemas import SNAPSHOT_FIELDS, ddl
 from wiredesk.sources.feed import CompactedFeed, FeedFolder
+from wiredesk.storage.plain import PlainTable
 from wiredesk.storage.scratch import scratch_tables
-from wiredesk.storage.tables import Table
 
 # Counts are kept per event date, which sum to the all-time results and can be checked day by day.
 SCHEMAS = {
@@ -22,9 +22,9 @@ SCHEMAS = {
 }
 
 
-def backfilled_table(spark: SparkSession, output: str, name: str) -> Table:
+def backfilled_table(spark: SparkSession, output: str, name: str) -> PlainTable:
     """One of the tables in ``SCHEMAS``, in the output folder of a backfill."""
-    return Table(spark, f"{output}/{name}", SCHEMAS[name])
+    return PlainTable(spark, f"{output}/{name}", SCHEMAS[name])
 
 
 def backfill(

@@ -1,11 +1,10 @@
 """Rewriting the feed's many tiny files as a few large ones per arrival date, so that rereading is cheap."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import utc_date
 from wiredesk.sources.feed import CompactedFeed, is_blank
-from wiredesk.storage.folders import Folder
 from wiredesk.storage.scratch import materialize
 
 
@@ -23,14 +22,6 @@ def _fingerprint(line: Column) -> list[Column]:
     ]
 
 
-def _written_fingerprints(folder: Folder) -> list[Row]:
-    """One row per date, from reading the files back."""
-    if not folder.glob("ingest_date=*"):
-        return []
-    lines = folder.spark.read.schema("value string, ingest_date date").text(folder.path, lineSep="\n")
-    return lines.groupBy("ingest_date").agg(*_fingerprint(F.col("value"))).collect()
-
-
 def compact(lines: DataFrame, output: str) -> DataFrame:
     """Rewrite all lines but the blank ones, unchanged, and return a manifest with one row per arrival date.
 
@@ -47,13 +38,17 @@ def compact(lines: DataFrame, output: str) -> DataFrame:
         )
     )
 
-    with CompactedFeed(output).folders(spark).writing() as path:
+    def write_and_verify(path: str) -> None:
         # Rebalancing merges a quiet day into one file and splits a busy one into files of the advisory size.
         kept = dated.where(~F.col("blank")).select("line", "ingest_date").hint("rebalance", F.col("ingest_date"))
         kept.write.partitionBy("ingest_date").text(path, lineSep="\n")
 
-        expected = manifest.where(F.col("kept_lines") > 0).drop("input_files", "blank_lines").collect()
-        if differing := set(expected) ^ set(_written_fingerprints(Folder(spark, path))):
+        expected = manifest.where(F.col("kept_lines") > 0).drop("input_files", "blank_lines")
+        written = CompactedFeed(path).lines(spark).groupBy("ingest_date").agg(*_fingerprint(F.col("line")))
+        if differing := set(expected.collect()) ^ set(written.collect()):
             dates = sorted({str(row.ingest_date) for row in differing})
             raise CompactionMismatch(f"the rewritten lines differ from the input for {', '.join(dates)}")
+
+    partitions = [f"ingest_date={row.ingest_date}" for row in manifest.collect()]
+    CompactedFeed(output).files(spark).replace(write_and_verify, partitions)
     return manifest.drop("checksum")

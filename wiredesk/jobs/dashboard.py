@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from itertools import count, islice
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wiredesk.operators.charts import chart_points, dashboard_charts
 from wiredesk.sources.feed import FeedFolder
 from wiredesk.sources.snapshots import RunSnapshots, SnapshotFolder
+from wiredesk.storage.plain import PlainFolder, PlainTable
 from wiredesk.storage.scratch import materialize
-from wiredesk.storage.versions import Versions
 from wiredesk.streaming.monitor import Monitor, MonitorSettings
 
 log = logging.getLogger(__name__)
 
-_RUNS_TO_NAME = 100
+_RUNS_PER_LOG_LINE = 100
+
+# A running monitor can replace a snapshot between the listing of its files and their reading.
+_READ_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -27,22 +31,37 @@ class Dashboard:
     path: str | None
 
 
-def build_dashboard(snapshots: RunSnapshots, output: str) -> Dashboard:
-    """Chart each run's top sources, top keywords and categories over time, and publish them as JSON.
+def _charts(snapshots: RunSnapshots) -> DataFrame:
+    for attempt in count(1):
+        try:
+            return materialize(dashboard_charts(*map(snapshots.rows, ("by_source", "trending_keywords", "by_window"))))
+        except Exception as error:
+            if "FILE_NOT_EXIST" not in str(error) or attempt == _READ_ATTEMPTS:
+                raise
+
+
+def build_dashboard(snapshots: RunSnapshots, output: str, empty_runs_table: str | None = None) -> Dashboard:
+    """Chart each run's top sources, top keywords and categories over time, as JSON files directly in ``output``.
 
     A JSON record holds the ``labels`` and ``data`` of one bar chart, or of one day of one timeline series.
-    Runs without any data are logged and get no record.
+    Runs without any data get no record. All of them are logged, and listed in ``empty_runs_table`` if one is named.
     """
-    charts = materialize(dashboard_charts(*map(snapshots.rows, ("by_source", "trending_keywords", "by_window"))))
+    charts = _charts(snapshots)
+    spark = charts.sparkSession
     empty_runs = snapshots.runs().join(charts.select("run_id").distinct(), "run_id", "left_anti")
-    if named := [row.run_id for row in empty_runs.orderBy("run_id").take(_RUNS_TO_NAME)]:
-        log.warning("No snapshot data for these runs (naming at most %d): %s", _RUNS_TO_NAME, named)
-
-    path = None
-    if not charts.isEmpty():
-        with Versions(charts.sparkSession, output).writing("full") as path:
-            charts.hint("rebalance", "run_id").sortWithinPartitions(charts.columns[:4]).write.json(path)
-    return Dashboard(chart_points(charts), empty_runs, path)
+    if empty_runs_table:
+        table = PlainTable(spark, empty_runs_table, empty_runs.schema)
+        table.replace(empty_runs)
+        empty_runs = table.read()
+    run_ids = (row.run_id for row in empty_runs.toLocalIterator())
+    while named := sorted(islice(run_ids, _RUNS_PER_LOG_LINE)):
+        log.warning("No snapshot data for these runs: %s", named)
+
+    if charts.isEmpty():
+        return Dashboard(chart_points(charts), empty_runs, None)
+    in_order = charts.hint("rebalance", "run_id").sortWithinPartitions(charts.columns[:4])
+    PlainFolder(spark, output, ".json").replace(in_order.write.json)
+    return Dashboard(chart_points(charts), empty_runs, output)
 
 
 def stream_and_report(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wiredesk.schemas import RECORD_FIELDS
 from wiredesk.sources.feed import is_blank, parse_lines
+from wiredesk.storage.plain import PlainTable
 from wiredesk.storage.scratch import scratch_tables
-from wiredesk.storage.tables import Table
 
 ACCEPTED = ("ok", "incomplete")
 QUARANTINED = ("malformed", "bad_timestamp")
@@ -18,18 +18,18 @@ class InvalidFeed(ValueError):
 
 def classify(lines: DataFrame) -> DataFrame:
     """Add the decoded fields to each ``line``, and as ``status`` its first fault or else "ok"."""
-    lacks_a_field = F.array_contains(F.array(*map(F.isnull, RECORD_FIELDS)), True)
+    lacking = [~F.col("stamped") if name == "timestamp" else F.isnull(name) for name in RECORD_FIELDS]
     status = (
         F.when(is_blank("line"), "blank")
         .when(F.col("malformed"), "malformed")
         .when(F.col("bad_timestamp"), "bad_timestamp")
-        .when(lacks_a_field, "incomplete")
+        .when(F.array_contains(F.array(*lacking), True), "incomplete")
         .otherwise("ok")
     )
     return parse_lines(lines).select(*lines.columns, *RECORD_FIELDS, status.alias("status"))
 
 
-def validate(lines: DataFrame, output: str, strict: bool = False) -> dict[str, Table]:
+def validate(lines: DataFrame, output: str, strict: bool = False) -> dict[str, PlainTable]:
     """Replace and return the tables ``records``, ``quarantine`` and ``statuses`` in ``output``.
 
     Columns other than ``line``, such as the file and the line number, go into all three. In ``strict`` mode a
@@ -47,7 +47,7 @@ def validate(lines: DataFrame, output: str, strict: bool = False) -> dict[str, T
         }
         if strict and (example := results["quarantine"].drop("line").first()):
             raise InvalidFeed(f"the feed has bad lines, such as {example.asDict()}")
-        tables = {name: Table(spark, f"{output}/{name}", rows.schema) for name, rows in results.items()}
+        tables = {name: PlainTable(spark, f"{output}/{name}", rows.schema) for name, rows in results.items()}
         for name, rows in results.items():
             tables[name].replace(rows)
     return tables

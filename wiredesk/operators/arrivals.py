@@ -15,16 +15,28 @@ class LatestDay(NamedTuple):
     date: datetime.date
 
 
+def _date_of(day: int) -> datetime.date:
+    return datetime.date(1970, 1, 1) + datetime.timedelta(days=day)
+
+
 def split_at_latest_day(rows: DataFrame) -> LatestDay:
     """The rows that arrived before the last UTC date of ``ingest_time``, those on it, and that date."""
     day = rows.agg(period_index(F.max("ingest_time"), DAY)).first()[0] or 0
     is_latest = F.col("ingest_time") >= period_start(F.lit(day), DAY)
-    date = datetime.date(1970, 1, 1) + datetime.timedelta(days=day)
-    return LatestDay(rows.where(~is_latest), rows.where(is_latest), date)
+    return LatestDay(rows.where(~is_latest), rows.where(is_latest), _date_of(day))
+
+
+def _periods(rows: DataFrame, time: str, seconds: int) -> dict[int, DataFrame]:
+    periods = sorted(period for (period,) in rows.select(period_index(time, seconds)).distinct().collect())
+    bounds = {period: [period_start(F.lit(start), seconds) for start in (period, period + 1)] for period in periods}
+    return {period: rows.where((F.col(time) >= start) & (F.col(time) < end)) for period, (start, end) in bounds.items()}
 
 
 def loads(rows: DataFrame, time: str = "ingest_time", seconds: int = DAY) -> list[DataFrame]:
     """The rows of each clock-aligned period that has any, oldest first."""
-    periods = sorted(period for (period,) in rows.select(period_index(time, seconds)).distinct().collect())
-    bounds = [[period_start(F.lit(start), seconds) for start in (period, period + 1)] for period in periods]
-    return [rows.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in bounds]
+    return list(_periods(rows, time, seconds).values())
+
+
+def by_arrival_date(rows: DataFrame) -> dict[datetime.date, DataFrame]:
+    """The rows of each UTC date of ``ingest_time`` that has any, oldest first."""
+    return {_date_of(day): load for day, load in _periods(rows, "ingest_time", DAY).items()}

@@ -1,18 +1,26 @@
 """Queries that run a batch job over the stored feed or snapshots and return what it published."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import WEEK
 from wiredesk.jobs.backfill import backfill
 from wiredesk.jobs.compaction import compact
 from wiredesk.jobs.dashboard import build_dashboard
+from wiredesk.jobs.handoff import publish_snapshots
 from wiredesk.jobs.history import ArticleStore, MinuteHistory, SnapshotHistory
+from wiredesk.jobs.retention import RetainedHeadlines
 from wiredesk.jobs.validation import validate
-from wiredesk.operators.arrivals import loads
+from wiredesk.operators.arrivals import by_arrival_date, loads
 from wiredesk.operators.counts import window_counts
+from wiredesk.operators.drift import schema_drift
+from wiredesk.schemas import SNAPSHOT_FIELDS, ddl
 from wiredesk.sources.feed import record_lines
 from wiredesk.sources.snapshots import Snapshot, audit_archived
 from wiredesk.sources.tables import DataFolder
+from wiredesk.storage.folders import Folder
 from wiredesk.storage.scratch import materialize, work_folder
 
 
@@ -34,9 +42,15 @@ def feed_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(DataFolder(spark, data_dir).feed_lines(), work_folder(spark, "compaction"))
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the fields and JSON types that the raw feed carries, and which of them are new."""
+    return schema_drift(DataFolder(spark, data_dir).feed_lines())
+
+
 def dashboard_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart points of every earlier run's dashboard, which are also published as JSON."""
-    return build_dashboard(DataFolder(spark, data_dir).snapshots(), work_folder(spark, "dashboards")).points
+    """The chart points of every earlier run's dashboard, also published as JSON beside a table of empty runs."""
+    folder = work_folder(spark, "dashboards")
+    return build_dashboard(DataFolder(spark, data_dir).snapshots(), f"{folder}/charts", f"{folder}/empty_runs").points
 
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +67,29 @@ def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read()
 
 
+def _as_an_outsider_reads(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A snapshot through Spark's own CSV reader, as ``folder``, ``label``, ``window_start`` and ``n``."""
+    fields = SNAPSHOT_FIELDS[name]
+    *_, label, count = fields
+    paths = [f"{output}/{name}"] if Folder(spark, output).exists(name) else []
+    rows = spark.read.csv(paths, ddl(fields), header=True, multiLine=True, lineSep="\n", pathGlobFilter="part-*.csv")
+    start = F.col("window_start") if "window_start" in fields else F.lit(None).cast("timestamp")
+    found = rows.select(F.lit(name), F.nullif(label, F.lit("")), start, count)
+    return found.toDF("folder", "label", "window_start", "n")
+
+
+def snapshot_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain CSV reader finds at the three fixed snapshot paths after each day's separate run."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "handoff")
+    rule = data.keyword_rule()
+    seen = [spark.createDataFrame([], "run_date date, folder string, label string, window_start timestamp, n bigint")]
+    for date, events in by_arrival_date(data.events()).items():
+        publish_snapshots(events, output, rule)
+        found = reduce(DataFrame.union, [_as_an_outsider_reads(spark, output, name) for name in SNAPSHOT_FIELDS])
+        seen.append(materialize(found.select(F.lit(date), "*")))
+    return reduce(DataFrame.union, seen)
+
+
 def snapshot_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history of minute counts from all earlier runs, loaded a week at a time."""
     history = SnapshotHistory(spark, work_folder(spark, "snapshot-history"))
@@ -76,3 +113,11 @@ def headline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         articles.load(day)
     articles.compact()
     return articles.read()
+
+
+def headline_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records kept and expired per event date, source and category, after loading day by day."""
+    store = RetainedHeadlines(spark, work_folder(spark, "retention"))
+    for date, events in by_arrival_date(DataFolder(spark, data_dir).events()).items():
+        store.load(date, events)
+    return store.census()

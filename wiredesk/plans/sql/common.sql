@@ -44,7 +44,7 @@ feed_fields AS (
     FROM feed_json
 ),
 feed AS (
-    SELECT id, timestamp, source, category, headline, url, coalesce(timestamp, ingest_time) AS event_time,
+    SELECT file_id, id, timestamp, source, category, headline, url, coalesce(timestamp, ingest_time) AS event_time,
            date_trunc('minute', event_time) AS window_start,
            coalesce(regexp_matches(headline, '(?i)^(breaking|urgent|developing|exclusive)'), false) AS breaking,
            lower(replace(headline, chr(304), 'i' || chr(775))) AS lowered,

@@ -7,7 +7,7 @@ from wiredesk.models.category import CategoryModel
 from wiredesk.sources.snapshots import Snapshot
 from wiredesk.sources.tables import DataFolder
 from wiredesk.storage.scratch import work_folder
-from wiredesk.streaming import alerts, keywords, records, results, windows
+from wiredesk.streaming import alerts, corrections, keywords, records, results, windows
 from wiredesk.streaming.replay import DailyReplay
 from wiredesk.streaming.runtime import CATCH_UP
 
@@ -37,7 +37,7 @@ def stream_keyword_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published snapshot of the top 30 keywords."""
     data, output = _replay(spark, data_dir)
-    results.start_keyword_counts(data.event_stream(), output, data.keyword_rule(), trigger=CATCH_UP).wait()
+    results.start_trending_keywords(data.event_stream(), output, data.keyword_rule(), trigger=CATCH_UP).wait()
     return Snapshot(spark, output, "trending_keywords").read()
 
 
@@ -62,6 +62,20 @@ def stream_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.start_window_archive(events, output, trigger=CATCH_UP).wait()
 
 
+def stream_guarded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed minute counts under a watermark that ignores timestamps ahead of their arrival."""
+    data, output = _replay(spark, data_dir)
+    events = DailyReplay(data.headlines(), f"{output}/input").batch_per_day()
+    return windows.start_guarded_windows(events, output, trigger=CATCH_UP).wait()
+
+
+def stream_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source, minute and keyword counts of each article's current version, kept right a day at a time."""
+    data, output = _replay(spark, data_dir)
+    events = DailyReplay(data.headlines(), f"{output}/input").batch_per_day()
+    return corrections.start_corrected_counts(events, output, data.keyword_rule(), CATCH_UP).wait()
+
+
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's headlines over the last five minutes, for every final minute."""
     data, output = _replay(spark, data_dir)

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wiredesk.functions.clock import DAY, period_start
+from wiredesk.functions.clock import DAY, MICROS_PER_SECOND, period_start
 from wiredesk.functions.plumbing import computed_once
 from wiredesk.schemas import RECORD_FIELDS, ddl
 from wiredesk.storage.folders import Folder
-from wiredesk.storage.tables import DatedFolders
+from wiredesk.storage.plain import PlainFolder
 
 FILES_PER_BATCH = 5
 
@@ -21,24 +21,22 @@ _RECORDED_LINE = "line string, ingest_micros bigint"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_OF_LINE = "wiredesk:end-of-line"
 
-# The parts of an ISO-8601 instant in extended format.
-_DATE = r"\d{4}-\d\d-\d\d"
-_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# An ISO-8601 calendar date with an optional time and offset, in extended or basic format; and its commonest form.
+_ISO_INSTANT = (
+    r"\A(\d{4}|[+-]\d{4,6}(?=-))(-?)(\d\d)\2(\d\d)"
+    r"(?:T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+_USUAL_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
-# Epoch seconds of the years 1 to 9999. Anything beyond would overflow in window arithmetic.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+# The epoch seconds that fit a timestamp, either way, with a year to spare for the ends of windows.
+_MAX_EPOCH_SECONDS = 2**63 // MICROS_PER_SECOND - 366 * DAY
 
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 string as a timestamp, in UTC if it names no offset. Anything else is null."""
-    with_offset = (
-        F.when(text.rlike(rf"\A{_DATE}{_TIME}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"\A{_DATE}{_TIME}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    # The cast wants seconds before an offset.
-    return F.regexp_replace(with_offset, r"\A(.{16})(?!:)", "$1:00").try_cast("timestamp")
+    extended = F.regexp_replace(text, _ISO_INSTANT, "$1-$3-$4T$5:$6:$7.$8$9")
+    complete = F.regexp_replace(F.regexp_replace(extended, r"(?<=[T:.])(?!\d)", "00"), r"(\.\d+)\z", "$1Z")
+    return F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ISO_INSTANT), complete).try_cast("timestamp")
 
 
 def is_blank(line: Column | str) -> Column:
@@ -46,30 +44,37 @@ def is_blank(line: Column | str) -> Column:
     return ~F.rlike(line, F.lit(r"(?U)\S"))
 
 
+def parse_object(line: Column | str, schema: str) -> Column:
+    """A line that is exactly one JSON object, as a struct or a map with the text field ``id``. Else null."""
+    # from_json ignores whatever follows the first value. Parsing the line as the first element of an array
+    # with a known second element catches that.
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"id":"{_END_OF_LINE}"}}]'))
+    parsed = F.from_json(wrapped, f"array<{schema}>", _STRICT_JSON)
+    return F.get(F.flatten(F.filter(F.array(parsed), lambda values: F.get(values, 1)["id"] == _END_OF_LINE)), 0)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the six record fields to each ``line``, and the flags ``malformed`` and ``bad_timestamp``.
+    """Add the six record fields to each ``line``, and the flags ``malformed``, ``stamped`` and ``bad_timestamp``.
 
     A line that isn't exactly one JSON object has six nulls. A timestamp that is neither an ISO-8601 string
-    nor an integer of epoch seconds is null, and the other fields stay.
+    nor an integer of epoch seconds is bad and null, and the other fields stay. An integer that no timestamp
+    can hold is null too.
     """
-    # from_json ignores whatever follows the first value. Parsing the line as the first element of an array
-    # with a known second element catches that. The timestamp is read as a variant to keep its JSON type.
-    record = ddl({**RECORD_FIELDS, "timestamp": "variant"})
-    wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"id":"{_END_OF_LINE}"}}]'))
-    parsed = F.from_json(wrapped, f"array<struct<{record}>>", _STRICT_JSON)
-    whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)["id"] == _END_OF_LINE)
-    records = lines.withColumn("record", computed_once(F.get(F.flatten(whole), 0)))
+    # The timestamp is read as a variant to keep its JSON type.
+    types = RECORD_FIELDS | {"timestamp": "variant"}
+    records = lines.withColumn("record", computed_once(parse_object("line", f"struct<{ddl(types)}>")))
 
     stamp = F.col("record.timestamp")
-    json_type = F.schema_of_variant(stamp)
-    seconds = stamp.try_cast("bigint")
+    json_type, seconds = F.schema_of_variant(stamp), stamp.try_cast("bigint")
+    is_integer = json_type.rlike(r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))")
     timestamp = F.when(json_type == "STRING", parse_instant(stamp.cast("string"))).when(
-        (json_type == "BIGINT") & seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds)
+        is_integer & seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds)
     )
-    fields = {name: F.col("record")[name] for name in RECORD_FIELDS} | {"timestamp": timestamp}
-    stamp_given = stamp.isNotNull() & ~F.is_variant_null(stamp)
-    flags = {"malformed": F.isnull("record"), "bad_timestamp": stamp_given & F.isnull("timestamp")}
-    return records.withColumns(fields).withColumns(flags).drop("record")
+    values = {name: F.col("record")[name] for name in types} | {"timestamp": timestamp}
+    is_stamped = stamp.isNotNull() & ~F.is_variant_null(stamp)
+    is_bad = F.isnull("timestamp") & is_stamped & ~is_integer
+    flags = {"malformed": F.isnull("record"), "stamped": is_stamped, "bad_timestamp": is_bad}
+    return records.withColumns(values).withColumns(flags).drop("record")
 
 
 def decode(lines: DataFrame, on_malformed: OnMalformed = "keep") -> DataFrame:
@@ -98,12 +103,14 @@ class FeedFolder:
 
     In a live folder each line is a publisher's record, and it arrived when its file landed. In a
     ``recorded`` folder each line wraps such a line together with its arrival time, so that a replay gives the
-    same result whenever it runs and wherever the files were copied.
+    same result whenever it runs and wherever the files were copied. Plain files do the same if they are
+    ``named_by_arrival``: their names start with the epoch microseconds at which they first landed.
     """
 
     path: str
     recorded: bool = False
     on_malformed: OnMalformed = "keep"
+    named_by_arrival: bool = False
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
@@ -111,8 +118,10 @@ class FeedFolder:
             files = reader.schema(_RECORDED_LINE).json(self.path)
             line, arrival = F.col("line"), F.timestamp_micros("ingest_micros")
         else:
-            files = reader.load(self.path, "text")
+            files = reader.load(self.path, "text", lineSep="\n")
             line, arrival = F.col("value"), F.col("_metadata.file_modification_time")
+        if self.named_by_arrival:
+            arrival = F.timestamp_micros(F.substring_index("_metadata.file_name", "_", 1).cast("bigint"))
         return files.select(line.alias("line"), arrival.alias("ingest_time"), "_metadata.file_path")
 
     def lines(self, spark: SparkSession) -> DataFrame:
@@ -163,14 +172,19 @@ class CompactedFeed:
 
     path: str
 
-    def folders(self, spark: SparkSession) -> DatedFolders:
-        return DatedFolders(spark, self.path, "ingest_date")
+    def files(self, spark: SparkSession) -> PlainFolder:
+        return PlainFolder(spark, self.path, ".txt")
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """Each ``line`` with its ``ingest_date``."""
+        if not self.files(spark).files("ingest_date=*"):
+            return spark.createDataFrame([], "line string, ingest_date date")
+        reader = spark.read.schema("value string, ingest_date date")
+        return reader.text(self.path, lineSep="\n", pathGlobFilter="part-*.txt").withColumnRenamed("value", "line")
 
     def events(self, spark: SparkSession) -> DataFrame:
         """The decoded records. Only the date of arrival is known, so its start stands in for missing times."""
-        files = spark.read.text(list(self.folders(spark).paths().values()), lineSep="\n")
-        date = F.left(F.substring_index("_metadata.file_path", "/ingest_date=", -1), F.lit(10)).cast("date")
-        lines = files.select(F.col("value").alias("line"), period_start(F.unix_date(date), DAY).alias("ingest_time"))
+        lines = self.lines(spark).withColumn("ingest_time", period_start(F.unix_date("ingest_date"), DAY))
         return with_event_time(decode(lines))
 
 

@@ -1,7 +1,7 @@
 """Headered CSV snapshots: what the monitor publishes and the dashboard reads."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wiredesk.functions.plumbing import computed_once
 from wiredesk.schemas import SNAPSHOT_FIELDS, SNAPSHOT_LINES, ddl
 from wiredesk.sources.feed import parse_instant
-from wiredesk.storage.versions import GRACE_SECONDS, Versions
+from wiredesk.storage.plain import PlainFolder
+from wiredesk.storage.tables import Table
+from wiredesk.storage.versions import Version
 
 DATA_FILES = "part-*.csv"
 
@@ -53,30 +55,35 @@ def _typed(text_rows: DataFrame, name: str) -> DataFrame:
 
 
 class Snapshot:
-    """One of the monitor's three snapshots, in the subfolder ``name`` of its output folder."""
+    """One of the monitor's three snapshots: ``part-*.csv`` files directly in the subfolder ``name`` of its output."""
 
-    def __init__(self, spark: SparkSession, output: str, name: str, grace_seconds: float = GRACE_SECONDS):
+    def __init__(self, spark: SparkSession, output: str, name: str):
         self.spark = spark
         self.name = name
-        self.versions = Versions(spark, f"{output}/{name}", grace_seconds)
+        self._files = PlainFolder(spark, f"{output}/{name}", ".csv")
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Replace the content in one step, and say whether it happened. An empty result replaces nothing."""
-        if self.versions.has(version) or rows.isEmpty():
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.select(*SNAPSHOT_FIELDS[self.name]).write.options(**_WRITE_OPTIONS).csv(path)
+
+    def publish(self, rows: DataFrame) -> bool:
+        """Replace the content, and say whether it happened. An empty result or a failed write replaces nothing."""
+        if rows.isEmpty():
             return False
-        with self.versions.writing("full", version) as path:
-            rows.select(*SNAPSHOT_FIELDS[self.name]).write.options(**_WRITE_OPTIONS).csv(path)
-        self.versions.retire_all_but([path.split("/")[-1]])
+        self._files.replace(partial(self._write, rows))
         return True
 
-    def current_path(self) -> str:
-        """The folder with the current data files: the newest version, or else the snapshot folder itself."""
-        committed = self.versions.committed()
-        return self.versions.path_of(committed[-1]) if committed else self.versions.folder.path
+    def mirror(self, table: Table) -> None:
+        """Make the content that of a table, writing only the parts that are new. No parts replace nothing."""
+
+        def write(part: Version, path: str) -> None:
+            self._write(table.scan([part]), path)
+
+        if parts := table.parts():
+            self._files.hold({part.name: partial(write, part) for part in parts})
 
     def read(self) -> DataFrame:
         """The rows of all ``part-*.csv`` files. A missing or empty folder has no rows."""
-        paths = [self.current_path()] if self.versions.folder.exists() else []
+        paths = [self._files.folder.path] if self._files.folder.exists() else []
         reader = self.spark.read.schema(_text_schema(self.name)).options(**_READ_OPTIONS)
         # Without pruning the parser sees every field, which is how it notices rows with too few or too many.
         reader = reader.options(header=True, multiLine=True, columnPruning=False, pathGlobFilter=DATA_FILES)

@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +12,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _fs(self):
+        return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -30,8 +37,16 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, as sorted paths relative to the folder."""
         depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._resolve(pattern)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        if not (found := self._fs.globStatus(self._resolve(pattern))):
+            return []
+        # Joined in the JVM, any number of paths comes over in one call.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a subfolder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
 
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small new file. It is an error if the name is taken."""
@@ -42,11 +57,22 @@ class Folder:
             stream.close()
 
     def move(self, name: str, new_name: str) -> None:
-        if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+        self.move_path(f"{self.path}/{name}", f"{self.path}/{new_name}")
+
+    def move_path(self, source: str, target: str) -> None:
+        """Rename anything on this folder's file system, creating the target's parent if need be."""
+        destination = self._hadoop_path(target)
+        if not self._fs.exists(parent := destination.getParent()):
+            self._fs.mkdirs(parent)
+        if not self._fs.rename(self._hadoop_path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
 
     def set_modified(self, name: str, epoch_seconds: int) -> None:
-        self._fs.setTimes(self._resolve(name), epoch_seconds * 1000, -1)
+        """Date a file. Object stores ignore that in silence, so the time is read back."""
+        file = self._resolve(name)
+        self._fs.setTimes(file, epoch_seconds * 1000, -1)
+        if self._fs.getFileStatus(file).getModificationTime() != epoch_seconds * 1000:
+            raise OSError(f"the file system of {self.path} does not let modification times be set")
 
 
 class OwnFolder(Folder):

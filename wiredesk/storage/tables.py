@@ -3,8 +3,10 @@
 import datetime
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiredesk.storage.versions import GRACE_SECONDS, Version, Versions
@@ -12,8 +14,17 @@ from wiredesk.storage.versions import GRACE_SECONDS, Version, Versions
 # Reduces rows from several writes to one row per key.
 Merge = Callable[[DataFrame], DataFrame]
 
+MAX_PARTS = 16
 
-def _read_parquet(spark: SparkSession, schema: StructType | str, paths: Collection[str]) -> DataFrame:
+# A part of appended rows with this many bytes is never rewritten.
+FULL_PART_BYTES = 256 << 20
+
+# Up to this many keys are looked up by a filter that reaches the Parquet pages, of which each has so many rows.
+MAX_PUSHED_KEYS = 1000
+_ROWS_PER_KEYED_PAGE = 1000
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, paths: Collection[str]) -> DataFrame:
     if not paths:
         # The limit lets the optimizer see that there is nothing, and drop the unions and joins with it.
         return spark.createDataFrame([], schema).limit(0)
@@ -21,11 +32,15 @@ def _read_parquet(spark: SparkSession, schema: StructType | str, paths: Collecti
 
 
 class Table:
-    """A table made of its latest full version and the rows added since.
+    """A table made of parts: its latest full version and the rows added since.
 
     With ``merge``, adding is an upsert that writes only the changed rows, and the parts are merged on
     reading. That suits keys such as words and ids, whose changes are scattered over the whole table.
-    ``max_parts`` bounds the work of a read: when it is reached, the parts are rewritten as one.
+    With a ``key``, files are sorted by that column, for ``look_up``.
+
+    Once ``max_parts`` parts of similar size have gathered they are rewritten as one. A large part is left alone
+    until as much has been added since, so the number of parts, and of times that a row is rewritten, grows only
+    with the logarithm of the number of writes.
     """
 
     def __init__(
@@ -34,55 +49,93 @@ class Table:
         path: str,
         schema: StructType | str,
         merge: Merge | None = None,
-        max_parts: int | None = None,
+        max_parts: int = MAX_PARTS,
         grace_seconds: float = GRACE_SECONDS,
+        key: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.versions = Versions(spark, path, grace_seconds)
-        self._merge = merge or (lambda rows: rows)
+        self._merge = merge
         self._max_parts = max_parts
+        self._key = key
+        self._size_of = lru_cache(maxsize=1024)(self.versions.folder.size)
 
-    def _parts(self) -> list[Version]:
-        versions = self.versions.committed()
-        start = max((i for i, version in enumerate(versions) if version.kind == "full"), default=0)
-        return versions[start:]
+    def parts(self) -> list[Version]:
+        """The versions that make up the table, oldest first."""
+        parts = []
+        for version in sorted(self.versions.committed(), key=lambda version: (-version.number, version.first)):
+            if not parts or version.number < parts[-1].first:
+                parts.append(version)
+        return parts[::-1]
 
-    def _scan(self, parts: list[Version]) -> DataFrame:
-        return _read_parquet(self.spark, self.schema, [self.versions.path_of(part) for part in parts])
+    def scan(self, parts: Collection[Version]) -> DataFrame:
+        """The rows of some parts, as stored."""
+        return read_parquet(self.spark, self.schema, [self.versions.path_of(part) for part in parts])
+
+    def _merged(self, rows: DataFrame, parts: Collection[Version]) -> DataFrame:
+        return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
     def read(self, after: int = -1) -> DataFrame:
         """The current rows; with ``after``, those in parts newer than that version."""
-        parts = [part for part in self._parts() if part.number > after]
-        rows = self._scan(parts)
-        return self._merge(rows) if len(parts) > 1 else rows
+        parts = [part for part in self.parts() if part.number > after]
+        return self._merged(self.scan(parts), parts)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key is in ``wanted``, which is read twice. Few keys cost only their pages."""
+        parts = self.parts()
+        if not parts:
+            return self.scan(parts)
+        keys = [key for (key,) in wanted.select(self._key).take(MAX_PUSHED_KEYS + 1)]
+        if len(keys) > MAX_PUSHED_KEYS:
+            return self._merged(self.scan(parts).join(wanted, self._key, "left_semi"), parts)
+        return self._merged(self.scan(parts).where(F.col(self._key).isin(keys)), parts)
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        writer = rows.write
+        if self._key:
+            in_order = rows.sortWithinPartitions(self._key)
+            writer = in_order.write.option("parquet.page.row.count.limit", _ROWS_PER_KEYED_PAGE)
+        with self.versions.writing(kind, version) as path:
+            writer.parquet(path)
+        if kind != "added":
+            self.versions.retire_all_but([part.name for part in self.parts()])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content, unless ``version`` has been written before."""
         if not self.versions.has(version):
-            with self.versions.writing("full", version) as path:
-                rows.write.parquet(path)
-            self.versions.retire_all_but([part.name for part in self._parts()])
+            self._write(rows, "full", version)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, at most one per key, unless ``version`` has been written before."""
-        if self.versions.has(version):
-            return
-        if self._max_parts and len(parts := self._parts()) >= self._max_parts:
-            self.replace(self._merge(rows.unionByName(self._scan(parts))), version)
-        else:
-            self.append_part(rows, version)
-
-    def append_part(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Write ``rows`` as a part of their own, and return them as stored."""
-        with self.versions.writing("added", version) as path:
-            rows.write.parquet(path)
-        return _read_parquet(self.spark, self.schema, [path])
+        if not self.versions.has(version):
+            self._combine(self._crowded_parts())
+            self._write(rows, "added", version)
 
     def compact(self) -> None:
-        """Rewrite the parts as one. This takes a version number, so it is not for a stream's table."""
-        if len(self._parts()) > 1:
-            self.replace(self.read())
+        """Rewrite all parts as one."""
+        self._combine(self.parts())
+
+    def _crowded_parts(self) -> list[Version]:
+        """The longest run of newest parts, if it has ``max_parts``, whose oldest is outweighed by the others.
+
+        Merging parts saves every read some work, so it is due earlier than merely putting them together.
+        """
+        parts, run, newer_bytes = self.parts(), 0, 0
+        for count, part in enumerate(reversed(parts if len(parts) >= self._max_parts else []), start=1):
+            size = self._size_of(part.name)
+            if not self._merge and size >= FULL_PART_BYTES:
+                break
+            if newer_bytes >= size * (0.5 if self._merge else 4):
+                run = count
+            newer_bytes += size
+        return parts[-run:] if run >= self._max_parts else []
+
+    def _combine(self, parts: list[Version]) -> None:
+        if len(parts) > 1:
+            rows = self._merged(self.scan(parts), parts)
+            rows = rows.repartitionByRange(self._key) if self._key else rows.hint("rebalance")
+            self._write(rows, f"from{parts[0].first}", parts[-1].number)
 
 
 class DatedFolders:
@@ -131,7 +184,7 @@ class DatedTable:
     def read(self, dates: Collection[datetime.date] | None = None) -> DataFrame:
         """The current rows, of all dates or of the given ones."""
         paths = [path for date, path in self.folders.paths().items() if dates is None or date in dates]
-        return _read_parquet(self.spark, self.schema, paths)
+        return read_parquet(self.spark, self.schema, paths)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge ``rows`` in, all or nothing. They are read twice, so they should be cached or stored."""

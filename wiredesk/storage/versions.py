@@ -18,6 +18,8 @@ COMMIT_MARKER = "_COMMITTED"
 
 # How long a replaced version stays, so that queries which started on it can finish.
 GRACE_SECONDS = 600
+# Beyond this many, the oldest go sooner, so that a burst of batches doesn't slow down every listing.
+MAX_REPLACED = 128
 
 
 class Version(NamedTuple):
@@ -25,6 +27,13 @@ class Version(NamedTuple):
     kind: str
     name: str
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest write whose rows it holds, which the kind ``from<number>`` names."""
+        if self.kind.startswith("from"):
+            return int(self.kind.removeprefix("from"))
+        return 0 if self.kind == "full" else self.number
+
 
 class Versions:
     """The numbered subfolders of one result. A result has one writer at a time and any number of readers."""
@@ -83,7 +92,7 @@ class Versions:
     def retire_all_but(self, needed: Collection[str]) -> None:
         """Remove versions that this object wrote and that nobody has needed for the grace period."""
         now = time.monotonic()
-        for name in self._own.keys() - set(needed):
-            if now - self._replaced_at.setdefault(name, now) >= self._grace_seconds:
+        for newer, name in enumerate(sorted(self._own.keys() - set(needed), reverse=True)):
+            if now - self._replaced_at.setdefault(name, now) >= self._grace_seconds or newer >= MAX_REPLACED:
                 self._own.pop(name).remove()
                 del self._replaced_at[name]

@@ -11,8 +11,9 @@ from wiredesk.operators.pickups import PICKUP_SECONDS, count_pickups, story_sigh
 from wiredesk.operators.throttle import alert_times
 from wiredesk.operators.watchlist import word_alerts
 from wiredesk.storage.scratch import Keep
-from wiredesk.streaming.carried import Outcome, start_emitting
-from wiredesk.streaming.runtime import FAST_TRIGGER, MINUTE_TRIGGER, Job, LiveResult
+from wiredesk.storage.tables import Table
+from wiredesk.streaming.carried import Outcome, start_emitting, start_updating
+from wiredesk.streaming.runtime import FAST_TRIGGER, MINUTE_TRIGGER, SLOW_TRIGGER, Job, LiveResult
 
 
 def start_watch_alerts(
@@ -57,18 +58,21 @@ def start_confirmations(
     output: str,
     rule: KeywordRule = DEFAULT_RULE,
     sources: int = 3,
-    trigger: str = MINUTE_TRIGGER,
+    trigger: str = SLOW_TRIGGER,
 ) -> LiveResult:
     """Announce each keyword in the batch in which the given number of ``sources`` has used it.
 
     Batches must come in order of arrival. The state is each word's first witnesses, and no more than needed.
+    A batch looks up only its own words, and stores only the new witnesses.
     """
+    spark, job = events.sparkSession, Job(output, "confirmed_keywords", trigger)
+    witnesses = Table(spark, job.state_path, "word string, source string, time timestamp", key="word")
 
-    def step(batch: DataFrame, witnesses: DataFrame, keep: Keep) -> Outcome:
+    def step(batch: DataFrame, keep: Keep) -> Outcome:
         first_uses = keyword_mentions(batch, rule).groupBy("word", "source").agg(F.min("ingest_time").alias("time"))
         # A word's earliest sources in the batch are enough: each is either stored already or a new witness.
         earliest = keep(top_k_per_group(first_uses, ["word"], ["time", "source"], sources).drop("rank"))
-        stored = witnesses.join(earliest, "word", "left_semi")
+        stored = witnesses.look_up(earliest)
         in_order = Window.partitionBy("word").orderBy("is_new", "time", "source")
         added = keep(
             earliest.withColumn("is_new", F.lit(True))
@@ -82,14 +86,9 @@ def start_confirmations(
         confirmed = added.where(F.col("nth") == sources).selectExpr("word", "first_seen", "time AS confirmed_at")
         return Outcome(confirmed, added.select("word", "source", "time"))
 
-    return start_emitting(
-        Job(output, "confirmed_keywords", trigger),
-        events.where(F.isnotnull("source")).select("source", "headline", "ingest_time"),
-        step,
-        schema="word string, first_seen timestamp, confirmed_at timestamp",
-        state_schema="word string, source string, time timestamp",
-        state_only_grows=True,
-    )
+    uses = events.where(F.isnotnull("source")).select("source", "headline", "ingest_time")
+    announced = Table(spark, job.table_path, "word string, first_seen timestamp, confirmed_at timestamp")
+    return start_updating(job, uses, step, announced, witnesses)
 
 
 def start_pickups(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wiredesk.storage.scratch import Keep, scratch_tables
 from wiredesk.storage.tables import Table
-from wiredesk.streaming.runtime import Job, LiveResult
+from wiredesk.streaming.runtime import BatchHandler, Job, LiveResult
 
 
 class Outcome(NamedTuple):
@@ -19,34 +19,45 @@ class Outcome(NamedTuple):
     state: DataFrame
 
 
-def start_emitting(
+def _start_stepping(
     job: Job,
     stream: DataFrame,
-    step: Callable[[DataFrame, DataFrame, Keep], Outcome],
-    schema: str,
-    state_schema: str,
-    state_only_grows: bool = False,
+    step: Callable[[DataFrame, Keep], Outcome],
+    results: Table,
+    state: Table,
+    store: BatchHandler,
 ) -> LiveResult:
-    """Append what ``step(batch, state, keep)`` emits, and store the state it returns.
+    """Both writes carry the batch number and the state is written last.
 
-    If the ``state_only_grows``, the step returns just the additions. Both writes carry the batch number and
-    the state is written last, so a batch replayed after a crash sees the same state and repeats no write.
+    So a batch replayed after a crash sees the same state and repeats no write.
     """
-    spark = stream.sparkSession
-    results = Table(spark, job.table_path, schema)
-    state = Table(spark, job.state_path, state_schema, max_parts=32)
-    store = state.add if state_only_grows else state.replace
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not state.versions.has(batch_id):
-            with scratch_tables(spark) as keep:
-                outcome = step(batch, state.read(), keep)
+            with scratch_tables(stream.sparkSession) as keep:
+                outcome = step(batch, keep)
                 results.add(outcome.emitted, batch_id)
                 store(outcome.state, batch_id)
 
     return LiveResult(job.on_batches(stream, handle), results.read)
 
 
+def start_emitting(
+    job: Job, stream: DataFrame, step: Callable[[DataFrame, DataFrame, Keep], Outcome], schema: str, state_schema: str
+) -> LiveResult:
+    """Append what ``step(batch, state, keep)`` emits, and replace the state, which must stay small, by its own."""
+    spark = stream.sparkSession
+    results, state = Table(spark, job.table_path, schema), Table(spark, job.state_path, state_schema)
+    return _start_stepping(job, stream, lambda rows, keep: step(rows, state.read(), keep), results, state, state.replace)
+
+
+def start_updating(
+    job: Job, stream: DataFrame, step: Callable[[DataFrame, Keep], Outcome], results: Table, state: Table
+) -> LiveResult:
+    """For state that grows for ever: ``step(batch, keep)`` looks up what it needs, and returns only changed rows."""
+    return _start_stepping(job, stream, step, results, state, state.add)
+
+
 def start_summarizing(
     job: Job,
     stream: DataFrame,

@@ -1,15 +1,22 @@
 """Keyword streams beyond the running count: by the hour, by episode, with fading, and in bounded space."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.clock import HOUR, floor_time, seconds_between
+from wiredesk.functions.clock import HOUR, MICROS_PER_SECOND, period_index
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule
 from wiredesk.operators.counts import keyword_counts, keyword_mentions
 from wiredesk.operators.groups import most_first, overall, top_k, top_k_per_group
 from wiredesk.storage.scratch import Keep
+from wiredesk.storage.tables import Table
 from wiredesk.streaming.carried import start_summarizing
-from wiredesk.streaming.runtime import LARGE_STATE, MINUTE_TRIGGER, SLOW_TRIGGER, WATERMARK_DELAY, Job, LiveResult
+from wiredesk.streaming.runtime import LARGE_STATE, SLOW_TRIGGER, WATERMARK_DELAY, Job, LiveResult
+
+# How many words beyond the leaders the shortlist of fading keywords holds.
+SHORTLIST_MARGIN = 900
+
+# Two to this power, times any number of mentions, fits a double.
+_HALF_LIVES_PER_ERA = 512
 
 
 def start_hourly_leaders(
@@ -56,53 +63,79 @@ def start_episodes(
     return Job(output, "keyword_episodes", trigger, LARGE_STATE | merge_locally).append_to_table(episodes)
 
 
+def _newest_weights(weights: DataFrame) -> DataFrame:
+    return weights.groupBy("word", "era").agg(F.max("weight").alias("weight"), F.max("newest").alias("newest"))
+
+
 def start_fading_leaders(
     events: DataFrame,
     output: str,
     rule: KeywordRule = DEFAULT_RULE,
     k: int = 30,
     half_life: int = HOUR,
-    trigger: str = MINUTE_TRIGGER,
+    trigger: str = SLOW_TRIGGER,
 ) -> LiveResult:
     """Publish the ``k`` leading keywords when a mention's weight halves every ``half_life`` seconds.
 
-    Age runs up to the greatest event time so far. The state is one score per word as of that time; the null
-    word stands for rows without keywords, which move the time too.
-    """
+    Age runs up to the greatest event time so far. Instead of fading old mentions, new ones weigh more (forward
+    decay; Cormode et al., 2009), so a batch changes only its own words and no weight ever falls. The leaders then
+    come from a shortlist of the heaviest words. The full table is read only if scores that tie, to six decimals,
+    with the last leader's reach beyond that list, as after a long silence.
 
-    def absorb(batch: DataFrame, scores: DataFrame, keep: Keep) -> DataFrame:
-        # Weights are summed relative to a nearby instant first, so that no power overflows.
-        periods = (
-            batch.select(F.explode_outer(rule.keywords("headline")).alias("word"), "event_time")
-            .withColumn("start", floor_time("event_time", half_life))
-            .groupBy("word", "start")
-            .agg(
-                F.sum(2 ** (seconds_between("start", "event_time") / half_life)).alias("weight"),
-                F.max("event_time").alias("as_of"),
+    Weights would overflow in time, so they are measured from the start of an era, and a mention counts in its own
+    era and the next. The null word stands for rows without keywords, which move the time too.
+    """
+    spark, job = events.sparkSession, Job(output, "fading_keywords", trigger, LARGE_STATE)
+    era_seconds = _HALF_LIVES_PER_ERA * half_life
+
+    def growth(micros: Column) -> Column:
+        return (micros - F.col("era") * era_seconds * MICROS_PER_SECOND) / (half_life * MICROS_PER_SECOND)
+
+    own_era, micros = period_index("event_time", era_seconds), F.unix_micros("event_time")
+    running = (
+        events.select(F.explode_outer(rule.keywords("headline")).alias("word"), "event_time")
+        .withColumn("era", F.explode(F.array(own_era, own_era + 1)))
+        .groupBy("word", "era")
+        .agg(F.sum(2 ** growth(micros)).alias("weight"), F.max(micros).alias("newest"))
+    )
+    weights = Table(spark, f"{job.state_path}/weights", running.schema, _newest_weights)
+    shortlist = Table(spark, f"{job.state_path}/shortlist", running.schema)
+    published = Table(spark, job.table_path, "word string, rank int, score double")
+
+    def leaders() -> DataFrame:
+        listed = shortlist.read()
+        now = listed.agg(F.max("newest")).first()[0]
+        this_era = now // (era_seconds * MICROS_PER_SECOND)
+
+        def best(rows: DataFrame, count: int) -> DataFrame:
+            scores = (
+                rows.where(F.isnotnull("word") & (F.col("era") <= this_era))
+                .groupBy("word")
+                .agg(F.max(F.col("weight") * 0.5 ** growth(F.lit(now))).alias("score"))
+                .withColumn("behind", -F.round("score", 6))
             )
-        )
-        score = F.col("weight") * 0.5 ** (seconds_between("start", "as_of") / half_life)
-        parts = keep(periods.select("word", score.alias("score"), "as_of")).union(scores)
-        faded = F.col("score") * 0.5 ** (seconds_between("as_of", "now") / half_life)
-        return (
-            parts.withColumn("now", overall(parts, F.max("as_of")))
-            .groupBy("word")
-            .agg(F.sum(faded).alias("score"), F.max("now").alias("as_of"))
-        )
-
-    def report(scores: DataFrame) -> DataFrame:
-        sortable = scores.where(F.isnotnull("word")).withColumn("behind", -F.round("score", 6))
-        leaders = F.sort_array(F.collect_list(F.struct("behind", "word", "score")))
-        return (
-            top_k(sortable, [F.col("behind"), F.col("word")], k)
-            .agg(leaders.alias("leaders"))
-            .select(F.posexplode("leaders").alias("index", "leader"))
-            .select("leader.word", (F.col("index") + 1).alias("rank"), "leader.score")
-        )
-
-    job = Job(output, "fading_keywords", trigger)
-    stream = events.select("headline", "event_time")
-    return start_summarizing(job, stream, absorb, report, "word string, score double, as_of timestamp")
+            in_order = F.sort_array(F.collect_list(F.struct("behind", "word", "score")))
+            return top_k(scores, [F.col("behind"), F.col("word")], count).agg(in_order.alias("words"))
+
+        ranking = best(listed.where(F.col("era") == this_era), k + SHORTLIST_MARGIN)
+        words = ranking.first().words
+        unlisted = words[-1].behind if len(words) == k + SHORTLIST_MARGIN else 0
+        if len(words) < k or words[k - 1].behind >= unlisted:
+            ranking = best(weights.read(), k)
+        numbered = ranking.select(F.posexplode(F.slice("words", 1, k)).alias("index", "leader"))
+        return numbered.select("leader.word", (F.col("index") + 1).alias("rank"), "leader.score")
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        weights.add(changed, batch_id)
+        known = changed.union(shortlist.read())
+        # Every row of the list carries the time. The null word sorts first and so takes no word's place.
+        recent = _newest_weights(known).withColumn("newest", overall(known, F.max("newest")))
+        recent = recent.where(growth(F.col("newest")) < _HALF_LIVES_PER_ERA)
+        heaviest = top_k_per_group(recent, ["era"], [F.isnotnull("word"), F.desc("weight")], k + SHORTLIST_MARGIN + 1)
+        shortlist.replace(heaviest.drop("rank"), batch_id)
+        published.replace(leaders(), batch_id)
+
+    return LiveResult(job.on_results(running, "update", handle), published.read)
 
 
 def start_heavy_hitters(

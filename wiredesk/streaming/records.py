@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiredesk.functions.clock import DAY, MICROS_PER_SECOND
 from wiredesk.models.category import CategoryModel
 from wiredesk.sources.feed import FILES_PER_BATCH, FeedFolder
 from wiredesk.streaming.runtime import FAST_TRIGGER, LARGE_STATE, WATERMARK_DELAY, Job, LiveResult
 
 _RECORD_KEY = ["event_time", "id", "source", "category", "headline", "url"]
 
+# A watermark starts at the epoch and drops whatever isn't later, so it watches times moved 10,000 years ahead.
+_CLOCK_SHIFT_MICROS = 10_000 * 366 * DAY * MICROS_PER_SECOND
+
 
 def start_ingest(
     spark: SparkSession,
@@ -31,16 +35,20 @@ def start_unique_records(
     can't be told from resends and are dropped as well.
 
     ``dropDuplicates`` would shuffle all copies of a record to one task. An aggregation folds them before the
-    shuffle, and a record is new if the first batch that saw it is also the last.
+    shuffle, under a digest of the fields, and a record is new if the first batch that saw it is also the last.
     """
     is_new = F.min("batch_time") == F.max("batch_time")
+    micros = F.unix_micros("event_time")
+    clock = F.timestamp_micros(F.least(micros, F.lit(2**63 - 1 - _CLOCK_SHIFT_MICROS)) + _CLOCK_SHIFT_MICROS)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(micros.alias("micros"), *_RECORD_KEY[1:])), 256))
     first_arrivals = (
-        events.withWatermark("event_time", delay)
+        events.select(clock.alias("clock"), digest.alias("digest"), F.struct(*_RECORD_KEY).alias("record"))
+        .withWatermark("clock", delay)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*_RECORD_KEY)
-        .agg(is_new.alias("is_new"))
+        .groupBy("clock", "digest")
+        .agg(F.first("record").alias("record"), is_new.alias("is_new"))
         .where("is_new")
-        .drop("is_new")
+        .select("record.*")
     )
     return Job(output, "unique_records", trigger, LARGE_STATE).append_batches(first_arrivals, "update")
 

@@ -18,7 +18,7 @@ from wiredesk.storage.tables import Table
 CATCH_UP = "catch-up"
 FAST_TRIGGER = "5 seconds"
 SLOW_TRIGGER = "10 seconds"
-# For jobs that read a large state in every batch.
+# For jobs that rewrite their state in every batch.
 MINUTE_TRIGGER = "1 minute"
 
 WATERMARK_DELAY = "2 minutes"
@@ -143,7 +143,7 @@ class Job:
         stream: DataFrame,
         mode: str = "append",
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        show_as: str | None = None,
+        show: BatchHandler | None = None,
     ) -> LiveResult:
         """``append_to_table`` for what a file sink can't do: update mode, a last step per batch, console output."""
         spark = stream.sparkSession
@@ -154,14 +154,14 @@ class Job:
                 # A replayed batch adds nothing, but has to run for its state to be committed.
                 batch.write.format("noop").mode("append").save()
                 return
-            added = table.append_part(finish(batch), batch_id)
-            if show_as:
-                print_rows(f"{show_as}, batch {batch_id}", added)
+            table.add(finish(batch), batch_id)
+            if show:
+                show(table.read(after=batch_id - 1), batch_id)
 
         return LiveResult(self.on_batches(stream, append, mode), table.read)
 
 
-def print_rows(title: str, rows: DataFrame) -> None:
+def print_rows(title: str, rows: DataFrame, limit: int = CONSOLE_ROWS) -> None:
     """Show the first rows on the console, untruncated."""
     print(title)
-    rows.show(CONSOLE_ROWS, truncate=False)
+    rows.limit(limit).show(limit, truncate=False)
