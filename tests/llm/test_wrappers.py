@@ -53,6 +53,23 @@ def test_a_template_without_telling_markup_is_learned(spark, monkeypatch, either
     assert learned == expected and alone != expected[0]
 
 
+def test_unmarked_comments_and_adverts_go_even_where_they_outweigh_the_article(spark):
+    pages, expected = [], []
+    for n in range(20):
+        title, *paragraphs = [sentence(100 * n + k, 30 if n else 3) for k in range(3 + n % 3)]
+        body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        remarks = "".join(f"<div class=x9><p>{sentence(-10 * n - k - 5000, 20)}</p></div>" for k in range(4))
+        advert = f"<div class=x5><div>Paid for</div><p>{sentence(n + 9000)}</p></div>"
+        layouts = {
+            "boxes": f"<div class=x1><div class=x2><h1>{title}</h1>{body}</div><div class=x3>{remarks}</div></div>",
+            "inline": f"<div><h1>{title}</h1>{advert}{body}<div class=x3><h3>Your views</h3>{remarks}</div></div>",
+            "table": f"<table><tr><td><a href=a>{sentence(n)}</a><td><h1>{title}</h1>{'<br> <br>'.join(paragraphs)}",
+        }
+        pages += [(f"s://{host}.example/{n}", page) for host, page in layouts.items()]
+        expected += ["\n\n".join([title, *paragraphs])] * len(layouts)
+    assert extract(spark, pages) == expected
+
+
 def test_copies_and_chance_agreements_are_not_template(spark):
     def page(*blocks: str) -> str:
         return "<article>" + "".join(f"<p>{block}" for block in blocks)
@@ -80,6 +97,9 @@ def test_markup_alone_decides_on_a_page_without_a_host(spark):
         "<p>a<span hidden>b<span>c</span>d</span><svg/>e<p style='display: none'>f<p>g<select>h<p>i": "ae\n\ng\n\ni",
         "<form class=has-sidebar><h1>T</h1><p>text</p><div class=sidebar>s</div></form>": "T\n\ntext",
         "<h1>T</h1><div><a href=a>menu</a></div><article><p>text</p></article>": "T\n\ntext",
+        "<div class=post-header><h1>T</h1></div><div class=body><p>some much longer text</p></div>": (
+            "T\n\nsome much longer text"
+        ),
         "plain text": "plain text",
         "<p>cut <a href='off": "cut",
         f"<p>&#{'9' * 5000};": "�",

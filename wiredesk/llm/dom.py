@@ -29,6 +29,7 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
     "gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
     "sidebar social subscribe".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # Deeper elements still separate blocks of text, but get no node of their own.
 _MAX_DEPTH = 128
@@ -40,6 +41,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_DESCRIBING = re.compile("class|hidden|id|style", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -48,23 +50,33 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Node:
     """A block element with ``children``, or a block of ``text``, of whose characters ``plain`` are outside links.
 
-    ``names`` are the words of its class, id and role. ``slot`` is a hash of the tags and names from the root down
-    to it, and so the same for like places on all pages.
+    ``names`` are the words of its class, id and role, and ``label`` tells it from siblings of another kind.
+    ``slot`` is a hash of the labels from the root down to it, and so the same for like places on all pages.
     """
 
-    def __init__(self, tag: str, names: tuple[str, ...] = (), hidden: bool = False, text: str = "", plain: int = 0):
-        self.tag, self.names, self.hidden, self.text, self.plain = tag, names, hidden, text, plain
+    def __init__(self, tag: str, attributes: str = "", text: str = "", plain: int = 0):
+        self.tag, self.text, self.plain = tag, text, plain
+        self.label, self.names, self.hidden = _describe(tag, attributes) if attributes else (tag, (), False)
         self.children: list[Node] = []
         self.marks = _MARKS.get(tag, 0)
         self.slot = 0
+        self.weight = 0.0
 
 
-def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """An element's names, and whether it is hidden. The id of a heading or paragraph usually repeats its text."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = (values.get("class", ""), values.get("role", ""), "" if tag in PROSE else values.get("id", ""))
-    names = tuple(word.lower() for word in _NAME_WORD.findall(" ".join(naming)))
-    return names, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+def _describe(tag: str, attributes: str) -> tuple[str, tuple[str, ...], bool]:
+    """An element's label and names, and whether it is hidden.
+
+    Later classes and the digits of an id tend to differ from page to page, and a heading's id repeats its text.
+    """
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    identifier = "" if tag in PROSE else "-".join(_NAME_WORD.findall(values.get("id", "")))
+    naming = f"{values.get('class', '')} {identifier} {values.get('role', '')}"
+    label, names = " ".join([tag, *naming.split()[:1]]), tuple(word.lower() for word in _NAME_WORD.findall(naming))
+    return label, names, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
+
+def _is_unseen(inline: Node) -> bool:
+    return inline.hidden or not _ADVERT_WORDS.isdisjoint(inline.names)
 
 
 class _TreeBuilder:
@@ -74,7 +86,7 @@ class _TreeBuilder:
         self._open = [Node("page")]
         self._open_tags = Counter()
         self._pieces: list[str] = []
-        self._linked_chars, self._in_link = 0, False
+        self._linked_chars, self._in_link, self._after_break = 0, False, False
         # The inline element whose text is being skipped, how many of its kind are open, and inside which block.
         self._muted_tag, self._muted_count, self._muted_depth = "", 0, 0
 
@@ -84,25 +96,26 @@ class _TreeBuilder:
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
         self._pieces.append(text)
+        self._after_break &= text.isspace()
         if self._in_link:
             self._linked_chars += len(text)
 
     def start(self, tag: str, attributes: str) -> None:
-        names, hidden = _describe(tag, attributes) if attributes else ((), False)
         if tag in _BLOCKS:
             self._end_text()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close()
             if len(self._open) < _MAX_DEPTH:
-                self._open.append(Node(tag, names, hidden))
+                self._open.append(Node(tag, attributes))
                 self._open_tags[tag] += 1
+        elif tag == "hr" or tag == "br" and self._after_break:
+            self._end_text()
         elif tag == "br":
             self._pieces.append(" ")
-        elif tag == "hr":
-            self._end_text()
+            self._after_break = True
         elif self._muted_count:
             self._muted_count += tag == self._muted_tag
-        elif hidden or tag in _WIDGETS or not _ADVERT_WORDS.isdisjoint(names):
+        elif tag in _WIDGETS or _DESCRIBING.search(attributes) and _is_unseen(Node(tag, attributes)):
             if tag not in _VOID and tag not in _WHOLE_PAGE and not attributes.endswith("/"):
                 self._muted_tag, self._muted_count, self._muted_depth = tag, 1, len(self._open)
         elif tag == "a":
@@ -154,7 +167,8 @@ def _is_furniture(node: Node, in_article: bool, page_chars: int) -> bool:
     reasons = _FURNITURE_WORDS.intersection(node.names) | _FURNITURE_BLOCKS.intersection([node.tag])
     if node.hidden or not reasons:
         return node.hidden
-    if node.marks & HEADLINE and (node.marks & ARTICLE or in_article and reasons == {"header"}):
+    heads_article = reasons == {"header"} and (in_article or not _ARTICLE_WORDS.isdisjoint(node.names))
+    if node.marks & HEADLINE and (node.marks & ARTICLE or heads_article):
         return False
     may_wrap = node.tag in CONTAINERS and node.marks & HEADLINE and 2 * node.plain > page_chars
     return not (may_wrap or node.marks & MAIN)
@@ -165,7 +179,7 @@ def _tidy(node: Node, in_article: bool, page_chars: int) -> None:
     kept, node.marks = [], _MARKS.get(node.tag, 0)
     for child in node.children:
         if not _is_furniture(child, in_article, page_chars):
-            child.slot = crc32(" ".join((child.tag, *child.names[:2])).encode(), node.slot)
+            child.slot = crc32(child.label.encode(), node.slot)
             if child.children:
                 _tidy(child, in_article, page_chars)
             if child.text or child.children:
@@ -177,8 +191,8 @@ def _tidy(node: Node, in_article: bool, page_chars: int) -> None:
 def parse(page: str) -> Node:
     """The tree of a page without scripts, styles, hidden elements and what its markup declares to be furniture.
 
-    Character references are decoded, and white space and ``<br>`` within a block become one space. Any string
-    can be parsed, in time proportional to its length.
+    Character references are decoded, white space and a ``<br>`` within a block become one space, and two
+    ``<br>`` end the block. Any string can be parsed, in time proportional to its length.
     """
     builder, done = _TreeBuilder(), 0
     for markup in _MARKUP.finditer(page):

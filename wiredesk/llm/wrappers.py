@@ -8,7 +8,7 @@ host's template, and the slots whose text varies hold its content. Only skeleton
 import json
 import pickle
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from operator import itemgetter
@@ -81,33 +81,35 @@ def match_trees(a: Skeleton, b: Skeleton) -> tuple[int, list[tuple[Skeleton, Ske
     return score + 2 - a_blocks.keys().isdisjoint(b_blocks), matched
 
 
-def _blocks(skeleton: Skeleton) -> Iterator[tuple[int, int, int]]:
+def _measure(skeleton: Skeleton, constant: Container[tuple[int, int]], sightings: list[tuple[int, int, int]]) -> int:
+    """The characters in a skeleton that aren't constant. Each node is listed: slot, occurrences and such characters."""
     slot, blocks, children = skeleton
-    yield from ((slot, key, plain) for key, plain in blocks.items())
-    for child in children:
-        yield from _blocks(child)
+    varying = sum(plain for key, plain in blocks.items() if (slot, key) not in constant)
+    varying += sum(_measure(child, constant, sightings) for child in children)
+    sightings.append((slot, len(blocks) or 1, varying))
+    return varying
 
 
 def _vote(shard: pa.Table) -> pa.Table:
     """Align each page of a shard with the next, and tally the outcome.
 
     A ``constant`` row says that a block was the same in ``amount`` ``among`` the pairs that both have its slot.
-    Another row says that ``amount`` characters varied ``among`` so many blocks of a slot.
+    Another row says that ``amount`` characters varied ``among`` so many nodes of a slot.
     """
-    constant_votes, matched_slots, varying_chars, seen_blocks = Counter(), Counter(), Counter(), Counter()
+    constant_votes, matched_slots, varying_chars, seen_nodes = Counter(), Counter(), Counter(), Counter()
     for a, b in pairwise(pickle.loads(page.as_py()) for page in shard.sort_by("order")["skeleton"]):
         pairs = match_trees(a, b)[1]
-        constant = {(left[0], key) for left, right in pairs for key in left[1].keys() & right[1].keys()}
-        blocks = [*_blocks(a), *_blocks(b)]
-        varying = [(slot, plain) for slot, key, plain in blocks if (slot, key) not in constant]
-        if sum(plain for _, plain in varying) > (1 - _COPY_SHARE) * sum(plain for _, _, plain in blocks):
-            constant_votes.update(constant)
+        constant = {(left[0], key): left[1][key] for left, right in pairs for key in left[1].keys() & right[1].keys()}
+        sightings = []
+        varying = _measure(a, constant, sightings) + _measure(b, constant, sightings)
+        if varying > (1 - _COPY_SHARE) * (varying + 2 * sum(constant.values())):
+            constant_votes.update(constant.keys())
             matched_slots.update({left[0] for left, _ in pairs})
-            seen_blocks.update(slot for slot, _, _ in blocks)
-            for slot, plain in varying:
-                varying_chars[slot] += plain
+            for slot, occurrences, chars in sightings:
+                seen_nodes[slot] += occurrences
+                varying_chars[slot] += chars
     rows = [(key, True, votes, matched_slots[slot]) for (slot, key), votes in constant_votes.items()]
-    rows += [(slot, False, varying_chars[slot], blocks) for slot, blocks in seen_blocks.items()]
+    rows += [(slot, False, varying_chars[slot], nodes) for slot, nodes in seen_nodes.items()]
     columns = {name: pa.repeat(shard[name][0], len(rows)) for name in ("host", "pages")}
     for at, name in enumerate(("key", "constant", "amount", "among")):
         columns[name] = pa.array([row[at] for row in rows], pa.bool_() if name == "constant" else pa.int64())
@@ -118,7 +120,7 @@ def induce_wrappers(pages: DataFrame, min_constancy: float = 0.75, min_support:
     """Learn from all pages (``page_id``, ``url``, ``html``) a wrapper for each ``host`` that has two different ones.
 
     ``template`` maps the blocks that were the same in ``min_constancy`` of the aligned pairs with their slot to
-    the number of those pairs. ``slots`` maps slots to the varying characters that their blocks have on average.
+    the number of those pairs. ``slots`` maps slots to the varying characters that their nodes hold on average.
     Entries must occur ``min_support`` times per page of the host, so a wrapper doesn't grow with the host. Hosts
     are hashed into shards of bounded size, so a huge one is spread over many tasks.
     """
@@ -158,47 +160,66 @@ class _Wrapper:
         self._slots = {int(slot): chars for slot, chars in learned.get("slots", {}).items()}
 
     def main_text(self, page: str) -> str:
-        weights: dict[Node, float] = {}
         node, headlines = parse(page), []
-        self._strip_template(node, weights)
-        while inner := _content_within(node, weights):
+        self._strip_template(node)
+        while inner := _content_within(node):
             if not inner.marks & HEADLINE:
                 before = node.children[: node.children.index(inner)]
                 headlines += [block for child in before for block in _text_blocks(child) if block.tag == "h1"]
             node = inner
         return "\n\n".join(block.text for block in (*headlines[-1:], *_text_blocks(node)))
 
-    def _strip_template(self, node: Node, weights: dict[Node, float]) -> None:
-        """Remove the template's blocks. The others weigh halfway between their size and what varies in their slot."""
-        for child in node.children:
+    def _is_template(self, node: Node) -> bool:
+        votes = self._template.get(_block_key(node), 0) if node.text and self._template else 0
+        return votes >= (1 if node.names else _MIN_UNNAMED_VOTES)
+
+    def _is_widget(self, node: Node) -> bool:
+        """Whether a box has a name and a constant label, as boxes of comments or of adverts do."""
+        is_box = node.tag in ("div", "section") and node.names and node.children and not node.marks
+        return bool(is_box) and self._is_template(node.children[0])
+
+    def _strip_template(self, node: Node, has_own_slot: bool = True) -> None:
+        """Remove the template's blocks, and widgets that stand among paragraphs; and weigh what is left.
+
+        A node that has its slot to itself weighs what varies there on the host's average page, so that a short
+        article isn't outweighed by its comments. Any other weighs its own text.
+        """
+        widgets = set(filter(self._is_widget, node.children))
+        slots = Counter(child.slot for child in node.children)
+        children = [child for child in node.children if not self._is_template(child)]
+        for child in children:
+            is_alone = has_own_slot and slots[child.slot] == 1
+            child.weight = child.plain
             if child.children:
-                self._strip_template(child, weights)
-            elif self._template.get(_block_key(child), 0) < (1 if child.names else _MIN_UNNAMED_VOTES):
-                weights[child] = (child.plain + self._slots.get(child.slot, child.plain)) / 2
-        node.children = [child for child in node.children if child in weights]
+                self._strip_template(child, is_alone)
+            if is_alone:
+                child.weight = self._slots.get(child.slot, child.weight)
+        if widgets:
+            paragraphs = [self._slots.get(child.slot, child.plain) for child in children if child.tag == "p"]
+            widgets = {box for box in widgets if len(paragraphs) > 1 or box.weight < sum(paragraphs)}
+        node.children = [child for child in children if (child.text or child.children) and child not in widgets]
+        node.weight = sum(child.weight for child in node.children)
         if node.tag != "h1" and not any(child.marks & HEADLINE for child in node.children):
             node.marks &= ~HEADLINE
-        if node.children:
-            weights[node] = sum(weights[child] for child in node.children)
 
 
-def _content_within(node: Node, weights: dict[Node, float]) -> Node | None:
-    """The one child that holds all of the content, or None if the content is the node itself."""
+def _appeal(node: Node) -> float:
+    return node.weight * _LANDMARK_ODDS ** (bool(node.marks & HEADLINE) + bool(node.marks & (ARTICLE | MAIN)))
 
-    def appeal(child: Node) -> float:
-        return weights[child] * _LANDMARK_ODDS ** (bool(child.marks & HEADLINE) + bool(child.marks & (ARTICLE | MAIN)))
 
+def _content_within(node: Node) -> Node | None:
+    """The one child that holds all of the content, or None if the content is the node itself."""
     boxes = [child for child in node.children if child.tag in CONTAINERS or child.marks & (ARTICLE | MAIN)]
     if node.tag == "article" or not boxes:
         return None
     declared = [box for box in boxes if box.marks & HEADLINE and box.marks & (ARTICLE | MAIN)]
     if len(declared) == 1:
         return declared[0]
-    best = max(boxes, key=appeal)
+    best = max(boxes, key=_appeal)
     is_one_part = (best.names or best.tag == "section") and sum(box.slot == best.slot for box in boxes) > 1
     if not best.marks & (ARTICLE | MAIN) and (is_one_part or any(child.tag in PROSE for child in node.children)):
         return None
-    return best if appeal(best) >= 2 * (weights[node] - weights[best]) else None
+    return best if _appeal(best) >= 2 * sum(child.weight for child in node.children if child is not best) else None
 
 
 def _text_blocks(node: Node, in_article: bool = False) -> Iterator[Node]:
