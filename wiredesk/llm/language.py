@@ -98,9 +98,9 @@ def learn_languages(
     """Build the filter from rows with a ``text`` and its ``lang``. Rows that lack either teach nothing.
 
     A language with more than ``examples_per_language`` rows is sampled down to about that many, by a hash of the
-    text. An n-gram belongs to a language if it makes up ``min_share`` of that language's n-grams, which bounds
-    their number, and is at least ``min_ratio`` times as frequent there as in the language that uses it most,
-    which keeps quotations and foreign boilerplate out.
+    text, and copies of a text count once. An n-gram belongs to a language if it makes up ``min_share`` of that
+    language's n-grams, which bounds their number, and is at least ``min_ratio`` times as frequent there as in the
+    language that uses it most, which keeps quotations and foreign boilerplate out.
     """
     if not 0 < slot_bits <= MAX_SLOT_BITS:
         raise ValueError(f"slot_bits must be between 1 and {MAX_SLOT_BITS}")
@@ -115,7 +115,7 @@ def learn_languages(
 
     number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
     rate = F.lit([examples_per_language / size for _, size in sizes])[number]
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**48)) < rate * 2**48)
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**48)) < rate * 2**48).distinct()
     profiles = _profiles(sample.select(number.alias("language"), "text"), min_share, min_ratio)
     slots = F.array(*[F.shiftright("gram", shift).bitwiseAND(slices.shape[1] - 1) for shift in _PROBE_SHIFTS])
     filled = (

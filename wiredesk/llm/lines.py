@@ -152,7 +152,7 @@ def drop_repeated_lines(
     if keep_first:
         later = F.when(F.col("doc") == F.col("first"), F.slice("at", 2, F.size("at"))).otherwise(F.col("at"))
         found = found.withColumn("at", later)
-    edits = found.groupBy("doc").agg(F.flatten(F.collect_list("at")).alias("dropped"))
+    edits = found.groupBy("doc").agg(F.flatten(F.collect_set("at")).alias("dropped"))
 
     doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(_text()).alias("version"))
     rows = docs.select(doc.alias("doc"), F.struct("*").alias("row"))

@@ -176,11 +176,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     circles = _circles(originals)
     wanted = attach(texts, circles.select("id").distinct(), "id").distinct()
     bags = materialize(wanted.select("id", _bag(F.col("text"), similarity).alias("bag"))).where(F.size("bag") > 0)
-    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    own_block = F.array(block_number("id", F.col("n_blocks")))
-    blocks = F.when(F.col("id") == F.col("leader"), every_block).otherwise(own_block)
-    near = _verify(circles.withColumn("block", F.explode(blocks)), bags, "block", similarity.threshold)
-    classes = components(copies.union(near))
+    # Each member goes into two blocks of its circle, so that a horde of near copies connects across all of them.
+    blocks = [block_number(F.struct("leader", "id", F.lit(deal)), F.col("n_blocks")) for deal in range(2)]
+    dealt = circles.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
+    classes = components(copies.union(_verify(dealt, bags, "block", similarity.threshold)))
 
     crowded = circles.where(F.col("n_blocks") > 1)
     if crowded.isEmpty():
