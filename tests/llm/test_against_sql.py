@@ -12,7 +12,8 @@ from wiredesk.llm import queries
 @pytest.fixture(scope="module")
 def odd_data(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
-    texts = [None, "", "\n", "ten\nten", " TEN\r\nnine", *[f"ten\n\n{n}\nnine\nnine\nÉ\n " for n in range(8)], "é", "É\xa0"]
+    texts = [None, "", "\n", "ten\nten", " TEN\r\nnine", "é", "É\xa0"]
+    texts += [f"ten\n\n{n}\nnine\nnine\nÉ\n " for n in range(8)]
     urls = [None, "", "a.com/", "s://a.com", "s://COM/", "s://x.WWW.example.com/en/?q", "s://a.net/es#/", "s:///es/"]
     pq.write_table(arrow_table(list(enumerate(texts)), DOCS), folder / "documents.parquet")
     pq.write_table(arrow_table(list(enumerate(urls)), "page_id bigint, url string"), folder / "pages.parquet")

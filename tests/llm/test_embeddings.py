@@ -35,8 +35,7 @@ def test_the_stored_vectors_are_linked_as_by_brute_force(spark, medium_data):
 def test_crowds_larger_than_a_window_keep_all_their_links(spark, monkeypatch, either_join):
     monkeypatch.setattr(embeddings, "VECTORS_PER_BLOCK", 40)
     draw = np.random.default_rng(1)
-    centres = unit(draw.normal(size=(3, 32)))
-    crowds = [centre + spread * unit(draw.normal(size=(150, 32))) for centre, spread in zip(centres, (0.05, 0.23, 0.33))]
+    crowds = [unit(draw.normal(size=32)) + spread * unit(draw.normal(size=(150, 32))) for spread in (0.05, 0.23, 0.33)]
     vectors = np.vstack([*crowds, crowds[2][[0] * 300], draw.normal(size=(200, 32))]).astype(np.float32)
     draw.shuffle(vectors)
     assert_same_rows(near_duplicate_vectors(table(spark, vectors, kind=pa.float32()), window=16), brute_force(vectors))

@@ -20,7 +20,8 @@ STATEMENTS = {
 
 
 def test_the_statements_in_the_corpus_are_found(spark, medium_data):
-    found = {row[0]: set(row[1].split(" AND ") if row[1] else []) for row in rows(document_licenses(spark, medium_data))}
+    scanned = rows(document_licenses(spark, medium_data))
+    found = {doc_id: set(names.split(" AND ") if names else []) for doc_id, names, _, _ in scanned}
     assert set().union(*found.values()) == set(STATEMENTS.values())
     for row in stored(medium_data, "documents"):
         assert found[row["doc_id"]] >= {name for wording, name in STATEMENTS.items() if wording in row["text"]}
@@ -28,7 +29,8 @@ def test_the_statements_in_the_corpus_are_found(spark, medium_data):
 
 
 def test_each_notice_is_credited_to_its_own_license_wherever_it_starts(spark):
-    texts = [" ".join([*prose(n, n), notice.upper(), *prose(n, n % 3)]) for n, (_, _, notice) in enumerate(STANDARD_NOTICES)]
+    notices = [notice.upper() for _, _, notice in STANDARD_NOTICES]
+    texts = [" ".join([*prose(n, n), notice, *prose(n, n % 3)]) for n, notice in enumerate(notices)]
     expected = [(n, name, 1.0, n) for n, (name, _, _) in enumerate(STANDARD_NOTICES)]
     assert_same_rows(find_licenses(documents(spark, texts)), expected)
 

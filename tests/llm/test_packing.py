@@ -16,12 +16,12 @@ def checked_fill(pieces: list, sizes: dict[int, int], capacity: int) -> float:
         by_document[piece.doc_id].append((piece.piece, piece.token_start, piece.n_tokens))
         by_sequence[piece.sequence_id].append(piece)
     for doc_id, size in sizes.items():
-        starts = range(0, size, capacity)
-        assert sorted(by_document[doc_id]) == [(n, start, min(capacity, size - start)) for n, start in enumerate(starts)]
+        starts = enumerate(range(0, size, capacity))
+        assert sorted(by_document[doc_id]) == [(n, start, min(capacity, size - start)) for n, start in starts]
     for sequence in by_sequence.values():
         taken = sorted(place for piece in sequence for place in range(piece.offset, piece.offset + piece.n_tokens))
         assert taken == list(range(len(taken))) and len(taken) <= capacity
-        assert len({piece.source for piece in sequence}) == len({piece.cluster_id for piece in sequence}) == len(sequence)
+        assert all(len({piece[label] for piece in sequence}) == len(sequence) for label in ("source", "cluster_id"))
     return sum(sizes.values()) / capacity / len(by_sequence)
 
 

@@ -11,7 +11,7 @@ PAGES = "page_id bigint, url string"
 RULES = "verdict string, host string, path string"
 
 
-def judge(spark, urls, rules, **options) -> list[tuple]:
+def decide(spark, urls, rules, **options) -> list[tuple]:
     pages = with_clashing_columns(frame(spark, list(enumerate(urls)), PAGES))
     return [row[1:] for row in sorted(rows(filter_urls(pages, frame(spark, rules, RULES), **options)))]
 
@@ -30,14 +30,15 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert judge(spark, cases, URL_RULES) == list(cases.values())
+    assert decide(spark, cases, URL_RULES) == list(cases.values())
 
 
 def test_colliding_prefixes_are_resolved_by_the_full_digest(spark, either_join):
     draw = random.Random(1)
 
     def place() -> tuple[str, str]:
-        return ".".join(draw.choices("abc", k=draw.randint(2, 5))), "/" + "".join(draw.choices("x/", k=draw.randrange(6)))
+        labels, path = draw.choices("abc", k=draw.randint(2, 5)), draw.choices("x/", k=draw.randrange(6))
+        return ".".join(labels), "/" + "".join(path)
 
     rules, places = [(draw.choice(["allow", "block"]), *place()) for _ in range(500)], [place() for _ in range(600)]
     expected = []
@@ -49,7 +50,7 @@ def test_colliding_prefixes_are_resolved_by_the_full_digest(spark, either_join):
         ]
         *_, verdict, rule = max(fitting, default=("unlisted", None))
         expected.append((host, path, rule, verdict))
-    assert judge(spark, [f"s://{h}{p}" for h, p in places], rules, default="unlisted", prefix_bytes=1) == expected
+    assert decide(spark, [f"s://{h}{p}" for h, p in places], rules, default="unlisted", prefix_bytes=1) == expected
 
 
 def test_ties_odd_rules_and_a_very_long_url(spark):
@@ -57,7 +58,7 @@ def test_ties_odd_rules_and_a_very_long_url(spark):
     rules += [("block", None, "/"), ("block", "", ""), (None, "d", "")]
     urls = ["s://a.b/x", "s://c/", "s://d/", "none", "s://" + "z." * 50_000 + "b" + "/x" * 50_000]
     verdicts = [("a.b", "allow"), ("c/", "block"), (None, "allow"), (None, "allow"), ("b/x", "block")]
-    assert [row[2:] for row in judge(spark, urls, rules)] == verdicts
+    assert [row[2:] for row in decide(spark, urls, rules)] == verdicts
 
 
 def test_repeated_rows_stay_repeated(spark):
@@ -67,5 +68,5 @@ def test_repeated_rows_stay_repeated(spark):
 
 
 def test_empty_tables(spark):
-    assert judge(spark, [], URL_RULES) == []
-    assert judge(spark, ["s://a/b"], [], default="block") == [("a", "/b", None, "block")]
+    assert decide(spark, [], URL_RULES) == []
+    assert decide(spark, ["s://a/b"], [], default="block") == [("a", "/b", None, "block")]

@@ -64,7 +64,8 @@ def _link_neighbours(run: pa.Table, min_cosine: float, window: int) -> pa.Table:
     left, right = [], []
     for rows, matrix in _directions(run["vector"].combine_chunks()):
         for start in range(0, len(rows), window):
-            first, second = np.nonzero(matrix[start : start + window] @ matrix[start : start + 2 * window].T >= min_cosine)
+            cosines = matrix[start : start + window] @ matrix[start : start + 2 * window].T
+            first, second = np.nonzero(cosines >= min_cosine)
             in_window = (first < second) & (second <= first + window)
             left.append(rows[start + first[in_window]])
             right.append(rows[start + second[in_window]])

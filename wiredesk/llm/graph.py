@@ -41,9 +41,8 @@ def _roots(links: DataFrame) -> DataFrame:
         return materialize(reports.drop("rank"))
 
     by_rank = Window.partitionBy("id").orderBy("rank")
-    reports = materialize(
-        reports.select("id", "root", F.first("root").over(by_rank).alias("a"), F.row_number().over(by_rank).alias("nth"))
-    )
+    lowest, nth = F.first("root").over(by_rank), F.row_number().over(by_rank)
+    reports = materialize(reports.select("id", "root", lowest.alias("a"), nth.alias("nth")))
     disagreements = reports.where(F.col("root") != F.col("a")).select("a", F.col("root").alias("b")).distinct()
     parents = reports.where(F.col("nth") == 1).select("id", "a")
     resolved = attach(parents, _roots(disagreements).toDF("a", "root"), "a", "left", spread_by="id")
