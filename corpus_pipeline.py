@@ -33,7 +33,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
-    return cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+    stays = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
+    return cleaned.where(stays).select(row.alias("row")).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
