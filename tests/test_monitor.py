@@ -278,7 +278,8 @@ def test_a_correction_takes_back_the_older_version_in_either_order(spark, tmp_pa
     counts = corrections.start_corrected_counts(inbox.headline_stream(spark), output, trigger=CATCH_UP).wait()
     expected = [("by_source", "wire", None, 2), ("by_source", "post", None, 1)]
     expected += [("by_window", "civic", at("10:00"), 2), ("by_window", "civic", at("10:05"), 1)]
-    assert_same_rows(counts, expected + [("keywords", w, None, n) for w, n in (("canal", 2), ("ferry", 1), ("docks", 1))])
+    expected += [("keywords", word, None, n) for word, n in (("canal", 2), ("ferry", 1), ("docks", 1))]
+    assert_same_rows(counts, expected)
 
 
 def test_fading_leaders_come_from_the_shortlist_unless_ties_reach_beyond_it(spark, tmp_path, output, monkeypatch):

@@ -44,7 +44,8 @@ def word_vectors(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, reach:
     usual = known.select(F.col("item").alias("feature"), (smoothed / overall(known, F.sum(smoothed))).alias("usual"))
     # A single meeting counts half, and many count in full.
     weight = F.log1p(F.col("count") / F.col("support") / F.col("usual")) * F.col("count") / (F.col("count") + 1)
-    return counts.join(known, "item").join(usual, "feature").select("item", "feature", weight.alias("weight"), "support")
+    pairs = counts.join(known, "item").join(usual, "feature")
+    return pairs.select("item", "feature", weight.alias("weight"), "support")
 
 
 def suggest_words(

@@ -48,7 +48,11 @@ def start_emitting(
     """Append what ``step(batch, state, keep)`` emits, and replace the state, which must stay small, by its own."""
     spark = stream.sparkSession
     results, state = Table(spark, job.table_path, schema), Table(spark, job.state_path, state_schema)
-    return _start_stepping(job, stream, lambda rows, keep: step(rows, state.read(), keep), results, state, state.replace)
+
+    def step_with_state(batch: DataFrame, keep: Keep) -> Outcome:
+        return step(batch, state.read(), keep)
+
+    return _start_stepping(job, stream, step_with_state, results, state, state.replace)
 
 
 def start_updating(

@@ -47,6 +47,7 @@ def start_corrected_counts(
     writes only the articles that it changes and the differences that they make to the counts.
     """
     spark, job = events.sparkSession, Job(output, "corrected_counts", trigger)
+    counts = Table(spark, job.table_path, _COUNTS, _net)
     articles = Table(spark, job.state_path, f"id string, version {_VERSION}", _current, key="id")
 
     def step(batch: DataFrame, keep: Keep) -> Outcome:
@@ -62,4 +63,4 @@ def start_corrected_counts(
         return Outcome(_net(differences), changed.drop("before"))
 
     version = F.struct("event_time", "ingest_time", "headline", "category", "source").alias("version")
-    return start_updating(job, events.select("id", version), step, Table(spark, job.table_path, _COUNTS, _net), articles)
+    return start_updating(job, events.select("id", version), step, counts, articles)
