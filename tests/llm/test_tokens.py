@@ -3,14 +3,14 @@ import os
 import random
 import struct
 
+import numpy as np
 import pytest
 import sentencepiece
 
 from tests.llm.corpus import CLASHING, documents, stored, with_clashing_columns
 from tests.support import rows
-from wiredesk.llm import tokens
 from wiredesk.llm.queries import token_counts
-from wiredesk.llm.tokens import DEFAULT_MODEL, SPACE, PrefixTrie, count_tokens, load_vocabulary
+from wiredesk.llm.tokens import DEFAULT_MODEL, SPACE, PrefixTrie, UnigramModel, count_tokens, load_vocabulary
 
 
 def viterbi(text: str | None, vocabulary: dict[str, float]) -> int:
@@ -70,16 +70,16 @@ def test_counts_under_a_ranked_vocabulary_are_close_to_its_own_tokenizer(spark,
     assert sum(counted.values()) == pytest.approx(sum(expected.values()), rel=0.03)
 
 
-def test_a_shared_prefix_is_computed_once_and_a_full_trie_starts_afresh(monkeypatch):
-    trie = PrefixTrie({"a": -1.0, "b": -1.0, "ab": -1.5})
-    assert [trie.count(word) for word in ("abab", "aba", "abb", "abab")] == [2, 2, 2, 2] and len(trie) == 5
-    monkeypatch.setattr(tokens, "_MAX_TRIE_NODES", 4)
-    assert trie.count("bab") == 2 and len(trie) == 3
+def test_a_shared_prefix_is_one_path_of_the_trie():
+    trie = PrefixTrie(np.array([*b"aba", *b"abab", *b"abb", *b"b"]), np.array([3, 4, 3, 1]))
+    assert bytes(trie.symbols[1:].tolist()) == b"abbabb" and list(trie.parents[1:]) == [0, 0, 1, 3, 3, 4]
+    assert list(trie.terminals) == [4, 6, 5, 2]
 
 
 def test_between_equal_scores_the_longer_piece_wins():
-    assert PrefixTrie({"a": -1.0, "b": -1.0, "ab": -2.0}).count("ab") == 1
-    assert PrefixTrie({"a": -1.0, "b": -1.0, "ab": math.nextafter(-2, -3)}).count("ab") == 2
+    letters = {SPACE: 0.0, "a": -1.0, "b": -1.0}
+    assert UnigramModel(letters | {"ab": -2.0}).count(["ab"]) == [2]
+    assert UnigramModel(letters | {"ab": math.nextafter(-2, -3)}).count(["ab"]) == [3]
 
 
 def test_extra_columns_an_empty_table_and_an_empty_vocabulary(spark):

@@ -1,30 +1,30 @@
 """Token counts under a unigram model, by dynamic programming that pre-tokens share along a trie.
 
-The best segmentation of a prefix doesn't depend on what follows it. So each distinct pre-token is inserted into
-a trie whose nodes keep the forward score and the token count of their prefix, and only new nodes cost work.
+The best segmentation of a prefix doesn't depend on what follows it. So the distinct pre-tokens of a chunk of
+texts go into a trie, each node's forward score is computed once, and a text's count is the sum of the counts
+at the terminals of its pre-tokens.
 """
 
-import math
 import os
-from array import array
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.llm.texts import bounds_of, chunks, code_points, recode
+from wiredesk.llm.texts import bounds_of, chunks, code_points, ranges, recode
 
 # Vocabularies write a space as this character.
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _UNKNOWN_PENALTY = 10.0
-_MAX_TRIE_NODES = 500_000
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 21
 
 
 def load_vocabulary(model_file: str | None = None) -> dict[str, float]:
@@ -45,83 +45,115 @@ def load_vocabulary(model_file: str | None = None) -> dict[str, float]:
 
 
 class PrefixTrie:
-    """Pre-tokens seen so far. A node holds the score and the length of its prefix's best segmentation."""
+    """The trie of distinct, sorted pre-tokens, given as their symbols in a row and their lengths.
 
-    def __init__(self, vocabulary: Mapping[str, float]):
-        self._unknown = min(vocabulary.values(), default=0.0) - _UNKNOWN_PENALTY
-        # The ends of pieces are listed too, so that the search backwards can stop as soon as no piece can fit.
-        self._endings = {piece[cut:]: -math.inf for piece in vocabulary for cut in range(1, len(piece))}
-        self._endings.update(vocabulary)
-        self._clear()
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._terminals: dict[str, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def count(self, pre_token: str) -> int:
-        """The number of tokens of a pre-token. A full trie starts afresh, which only costs some sharing."""
-        count = self._terminals.get(pre_token)
-        if count is None:
-            if len(self._children) > _MAX_TRIE_NODES:
-                self._clear()
-            count = self._terminals[pre_token] = self._insert(pre_token)
-        return count
-
-    def _insert(self, pre_token: str) -> int:
-        children, scores, counts, score_of = self._children, self._scores, self._counts, self._endings.get
-        node, path = 0, [0]
-        for end, character in enumerate(pre_token, 1):
-            parent, node = node, children.setdefault(node << 21 | ord(character), len(scores))
-            if node == len(scores):
-                score = score_of(character, -math.inf)
-                if score > -math.inf:
-                    best, count = scores[parent] + score, counts[parent] + 1
-                else:
-                    best, count = scores[parent] + self._unknown, counts[parent] + len(character.encode())
-                start = end - 2
-                while start >= 0 and (score := score_of(pre_token[start:end])) is not None:
-                    if (total := scores[path[start]] + score) >= best:
-                        best, count = total, counts[path[start]] + 1
-                    start -= 1
-                scores.append(best)
-                counts.append(count)
-            path.append(node)
-        return counts[node]
-
-
-class _PreTokenizer:
-    """Cuts texts between any two characters that follow each other in no piece, where every segmentation cuts."""
+    The root is node 0, and the others are numbered level by level, within the bounds in ``levels``. Each has its
+    entry in ``parents`` and ``symbols``. ``terminals`` are the nodes at which the pre-tokens end.
+    """
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
+        # A pre-token adds nodes from the first place on at which it differs from the one before it.
+        bounds, depths = bounds_of(lengths), ranges(0, lengths)
+        previous_length = np.repeat(np.append(0, lengths[:-1]), lengths)
+        previous_symbols = symbols[np.arange(len(symbols)) - previous_length]
+        differences = bounds_of((depths >= previous_length) | (symbols != previous_symbols))
+        places = np.flatnonzero(differences[1:] > np.repeat(differences[bounds[:-1]], lengths))
+
+        # A node's parent is the last node before it that is one level higher.
+        keys = np.sort(depths[places] << 32 | places)
+        places = keys & 2**32 - 1
+        self.parents = np.append(0, np.searchsorted(keys, keys - 2**32))
+        self.symbols = np.append(0, symbols[places])
+        self.levels = 1 + np.searchsorted(keys, np.arange(lengths.max() + 1) << 32)
+        node_at = np.zeros(len(symbols), np.int64)
+        node_at[places] = np.arange(1, len(places) + 1)
+        self.terminals = node_at[bounds[1:] - 1]
+
+
+class UnigramModel:
+    """A vocabulary as tables of numbers. Characters are symbols; unknown ones differ only in their UTF-8 length."""
 
     def __init__(self, vocabulary: Mapping[str, float]):
-        pairs = {pair for piece in vocabulary for pair in pairwise(piece) if "\0" not in pair}
-        self._numbers = {character: number for number, character in enumerate(sorted(set().union(*pairs)), 1)}
-        self._base = len(self._numbers) + 1
-        self._joined = np.zeros(self._base**2 // 8 + 1, np.uint8)
-        for first, second in pairs:
-            pair = self._numbers[first] * self._base + self._numbers[second]
-            self._joined[pair >> 3] |= 1 << (pair & 7)
-
-    def cut(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The distinct pre-tokens, the sequence of their numbers, and its bounds by text.
-
-        Each text's part of the sequence starts with one separator, which isn't part of the text.
-        """
-        codes, bounds = code_points(texts)
-        numbers = recode(codes, lambda character: self._numbers.get(character, 0))
-        pairs = numbers[:-1] * self._base + numbers[1:]
-        is_joined = self._joined.take(pairs >> 3) >> (pairs.astype(np.uint8) & 7) & 1
-        cuts = np.concatenate([[0], np.flatnonzero(is_joined == 0) + 1])
-        buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
-        sequence = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        _, offsets, data = sequence.dictionary.buffers()
-        ends = np.frombuffer(offsets, np.int64, len(sequence.dictionary) + 1)
-        spelled = str(data[: ends[-1]], "utf-32-le")
-        distinct = [spelled[start:end] for start, end in pairwise((ends // codes.itemsize).tolist())]
-        return distinct, sequence.indices.to_numpy(), np.searchsorted(cuts, bounds)
+        alphabet = sorted(set("".join(vocabulary)))
+        self._symbol_of = {character: symbol for symbol, character in enumerate(alphabet, 4)}
+        self._base = len(alphabet) + 4
+        unknown = min(vocabulary.values(), default=0.0) - _UNKNOWN_PENALTY
+        self._tokens_alone = np.array([1, 2, 3, 4] + [1 if c in vocabulary else len(c.encode()) for c in alphabet])
+
+        # Pieces are matched backwards, from one ending to the next longer. The first endings are the symbols.
+        longer = sorted({piece[cut:] for piece in vocabulary for cut in range(len(piece) - 1)})
+        number_of = self._symbol_of | {ending: number for number, ending in enumerate(longer, self._base)}
+        self._steps = pd.Index([number_of[e[1:]] * self._base + number_of[e[0]] for e in longer], dtype=np.int64)
+        self._scores = np.array(
+            [unknown] * 4 + [vocabulary.get(c, unknown) for c in alphabet] + [vocabulary.get(e, np.nan) for e in longer]
+        )
+
+        self._adjacent = np.zeros(self._base**2 // 8 + 1, np.uint8)
+        for first, second in {pair for piece in vocabulary for pair in pairwise(piece) if "\0" not in pair}:
+            bit = number_of[first] * self._base + number_of[second]
+            self._adjacent[bit >> 3] |= 1 << (bit & 7)
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens of each text."""
+        codes, bounds = code_points([text and " " + text for text in texts])
+        symbols = recode(codes, self._symbol)
+        cuts = self._cuts(symbols)
+        buffers = [None, pa.py_buffer(cuts * symbols.itemsize), pa.py_buffer(symbols)]
+        pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+
+        order = pc.sort_indices(pre_tokens.dictionary)
+        distinct = pre_tokens.dictionary.take(order)
+        lengths = pc.binary_length(distinct).to_numpy() // symbols.itemsize
+        trie = PrefixTrie(np.frombuffer(distinct.buffers()[2], symbols.dtype, lengths.sum()), lengths)
+        counts = np.zeros(len(distinct), np.int64)
+        counts[order] = self._terminal_counts(trie)
+
+        # Each text's first pre-token is the zero that separates it from the text before.
+        running, firsts = bounds_of(counts.take(pre_tokens.indices)), np.searchsorted(cuts, bounds)
+        return running[firsts[1:]] - running[firsts[:-1] + 1]
+
+    def _symbol(self, character: str) -> int:
+        character = character.replace(" ", SPACE)
+        return self._symbol_of.get(character, len(character.encode()) - 1)
+
+    def _cuts(self, symbols: np.ndarray) -> np.ndarray:
+        """Where pre-tokens start: between symbols that are adjacent in no piece, as every segmentation cuts there."""
+        pairs = symbols[:-1].astype(np.int64) * self._base + symbols[1:]
+        adjacent = self._adjacent.take(pairs >> 3) >> (pairs.astype(np.uint8) & 7) & 1
+        return np.append(0, np.flatnonzero(adjacent == 0) + 1)
+
+    def _last_pieces(self, trie: PrefixTrie) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each piece that a prefix can end in, longest first: the prefix's node, the node before it, and its score."""
+        nodes, before, endings = np.arange(1, len(trie.parents)), trie.parents[1:], trie.symbols[1:]
+        found = []
+        while len(nodes):
+            scores = self._scores[endings]
+            pieces = np.flatnonzero(~np.isnan(scores))
+            found.append((nodes[pieces], before[pieces], scores[pieces]))
+            steps = self._steps.get_indexer(endings * self._base + trie.symbols[before])
+            going_on = np.flatnonzero((steps >= 0) & (before > 0))
+            nodes, before, endings = nodes[going_on], trie.parents[before[going_on]], self._base + steps[going_on]
+        nodes, before, scores = map(np.concatenate, zip(*reversed(found)))
+        order = np.argsort(nodes, kind="stable")
+        return nodes[order], before[order], scores[order]
+
+    def _terminal_counts(self, trie: PrefixTrie) -> np.ndarray:
+        """The length of each pre-token's best segmentation, from the forward scores of one level after the other."""
+        nodes, before, scores = self._last_pieces(trie)
+        firsts, levels = bounds_of(np.bincount(nodes)), list(pairwise(trie.levels.tolist()))
+        forward = np.zeros(len(trie.parents))
+        for start, end in levels:
+            pieces = slice(firsts[start], firsts[end])
+            totals = forward[before[pieces]] + scores[pieces]
+            forward[start:end] = np.maximum.reduceat(totals, firsts[start:end] - pieces.start)
+
+        winners = np.flatnonzero(forward[before] + scores == forward[nodes])
+        best_before = np.append(0, before[winners[np.diff(nodes[winners], prepend=0) > 0]])
+        counts = np.where(best_before == trie.parents, self._tokens_alone[trie.symbols], 1)
+        counts[0] = 0
+        for start, end in levels:
+            counts[start:end] += counts[best_before[start:end]]
+        return counts[trie.terminals]
 
 
 def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
@@ -129,17 +161,13 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
 
     The text is taken as it is, after one added space. A character that is no piece takes a token per UTF-8 byte.
     Between equal scores the longer last piece wins. Null and empty texts have 0 tokens, and repeated rows get
-    the same count. Nothing is shuffled: each task keeps a trie of bounded size.
+    the same count. Nothing is shuffled.
     """
-    tools = PrefixTrie(vocabulary), _PreTokenizer(vocabulary)
+    model = UnigramModel(vocabulary)
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie, pre_tokenizer = tools
         for texts in chunks(batches, _CHUNK_BYTES):
-            spaced = [text and SPACE + text.replace(" ", SPACE) for text in texts]
-            distinct, sequence, bounds = pre_tokenizer.cut(spaced)
-            running = bounds_of(np.fromiter(map(trie.count, distinct), np.int64, len(distinct)).take(sequence))
-            yield pa.array(running[bounds[1:]] - running[bounds[:-1] + 1])
+            yield pa.array(model.count(texts))
 
     return docs.withColumn("n_tokens", count(F.col("text").cast("string")))
