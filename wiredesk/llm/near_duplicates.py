@@ -11,7 +11,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.llm import bagminhash
-from wiredesk.llm.graph import LINKS, components, spanning_links
+from wiredesk.llm.graph import LINKS, components
 from wiredesk.llm.joins import attach, block_number, tiles
+from wiredesk.llm.overlaps import link_similar, shares_outside_class
 from wiredesk.llm.texts import GOLDEN, as_lists, chunks, mix, ranges, shingle_bags
 from wiredesk.storage.scratch import materialize
 
 DOCUMENTS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 500_000
 
-_SHINGLES_PER_STRIP = 4096
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,38 +81,10 @@ def _bag(text: Column, similarity: Similarity) -> Column:
     return bag(text)
 
 
-def _overlaps(rows: np.ndarray, columns: np.ndarray, n_rows: int) -> np.ndarray:
-    """How many columns each two rows of a sparse 0/1 matrix share. Its entries are ordered by column."""
-    columns = np.cumsum(np.diff(columns, prepend=columns[:1]) != 0)
-    strips, places = np.divmod(columns, _SHINGLES_PER_STRIP)
-    overlaps = np.zeros((n_rows, n_rows))
-    for start, end in pairwise([*np.flatnonzero(np.diff(strips, prepend=-1)), len(rows)]):
-        strip = np.zeros((n_rows, places[end - 1] + 1), np.float32)
-        strip[rows[start:end], places[start:end]] = 1
-        overlaps += strip @ strip.T
-    return overlaps
-
-
-def _link_similar(docs: pa.Table, threshold: float) -> pa.Table:
-    """Links that connect the documents (``id``, ``bag``) of one block or tile as their exact similarities do."""
-    bags = docs["bag"].combine_chunks()
-    sizes, shingles = bags.value_lengths().to_numpy(), bags.flatten().to_numpy()
-    order = np.argsort(shingles)
-    rows, shingles = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)[order], shingles[order]
-    as_next = shingles[1:] == shingles[:-1]
-    shared = np.append(as_next, False) | np.append(False, as_next)
-
-    hopeful = np.bincount(rows[shared], minlength=len(docs)) / sizes >= threshold
-    entries, sizes = shared & hopeful[rows], sizes[hopeful]
-    overlaps = _overlaps((np.cumsum(hopeful) - 1)[rows[entries]], shingles[entries], len(sizes))
-    left, right = np.nonzero(np.triu(overlaps / (sizes[:, None] + sizes - overlaps) >= threshold, 1))
-    return spanning_links(docs["id"].to_numpy()[hopeful], left, right)
-
-
 def _verify(members: DataFrame, bags: DataFrame, part: str, threshold: float) -> DataFrame:
     """The links within each ``part`` of each circle."""
     with_bags = attach(bags, members.select("id", "leader", part), "id")
-    return with_bags.groupBy("leader", part).applyInArrow(lambda docs: _link_similar(docs, threshold), LINKS)
+    return with_bags.groupBy("leader", part).applyInArrow(lambda docs: link_similar(docs, threshold), LINKS)
 
 
 def _load() -> Column:
@@ -140,16 +110,9 @@ def _links_across_blocks(crowded: DataFrame, bags: DataFrame, classes: DataFrame
     passage. And the members of a circle's largest class, such as a horde of near copies, needn't meet each other.
     """
     crowded = attach(crowded, classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    shingles = attach(bags, crowded.select("id", "component").distinct(), "id").select(
-        "id", "component", F.size("bag").alias("size"), F.explode("bag").alias("shingle")
-    )
-    holders = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
-    hopeful = (
-        attach(shingles, holders.where("several").select("shingle"), "shingle", spread_by="id")
-        .groupBy("id")
-        .agg((F.count("*") / F.min("size")).alias("share"))
-        .where(F.col("share") >= threshold)
-    )
+    distinct = materialize(crowded.select("id", "size", "component").distinct())
+    n_blocks = distinct.agg(F.ceil(F.sum(_load()))).first()[0]
+    hopeful = shares_outside_class(attach(bags, distinct, "id"), n_blocks).where(F.col("share") >= threshold)
     members = attach(crowded, hopeful.select("id"), "id")
     class_sizes = members.groupBy("leader", "component").count()
     largest = class_sizes.groupBy("leader").agg(F.max_by("component", "count").alias("largest"))
