@@ -24,7 +24,7 @@ from wiredesk.llm.overlaps import link_similar, shares_outside_class
 from wiredesk.llm.texts import GOLDEN, as_lists, chunks, mix, ranges, shingle_bags
 from wiredesk.storage.scratch import materialize
 
-DOCUMENTS_PER_BLOCK = 512
+DOCUMENTS_PER_BLOCK = 128
 SHINGLES_PER_BLOCK = 500_000
 
 
@@ -139,8 +139,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     circles = _circles(originals)
     wanted = attach(texts, circles.select("id").distinct(), "id").distinct()
     bags = materialize(wanted.select("id", _bag(F.col("text"), similarity).alias("bag"))).where(F.size("bag") > 0)
-    # Each member goes into two blocks of its circle, so that a horde of near copies connects across all of them.
-    blocks = [block_number(F.struct("leader", "id", F.lit(deal)), F.col("n_blocks")) for deal in range(2)]
+    # A large circle deals each member twice, into twice the blocks, so that near copies connect across blocks.
+    places = 2 * F.col("n_blocks") - 1
+    blocks = [block_number(F.struct("leader", "id", F.lit(deal)), places) for deal in range(2)]
     dealt = circles.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
     classes = components(copies.union(_verify(dealt, bags, "block", similarity.threshold)))
 
