@@ -5,6 +5,8 @@ last return the columns of the documents. ``sf_dir`` is the folder of ``document
 ``benchmark.parquet``. An empty table gives an empty result in every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from wiredesk.llm.language import keep_languages, learn_languages
 from wiredesk.llm.lines import drop_repeated_lines
 from wiredesk.llm.near_duplicates import drop_near_duplicates
 from wiredesk.llm.queries import BOILERPLATE_DOCUMENTS, pack_documents, read_table
+from wiredesk.session import build_session
+from wiredesk.storage.folders import Folder, OwnFolder
 from wiredesk.storage.scratch import work_folder
 
 
@@ -64,11 +68,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to the shared folder and read by the next stage."""
-    folder = work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet and read by the next stage.
+
+    The tables go to a new place in the shared folder, or to ``output``, where an interrupted run is carried on.
+    """
+    folder = Folder(spark, output or work_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
+        if not folder.exists(f"{name}.parquet"):
+            unfinished = OwnFolder(spark, folder.path, "unfinished")
+            stage(spark, docs, sf_dir).write.parquet(unfinished.path)
+            folder.move(unfinished.name, f"{name}.parquet")
+        docs = read_table(spark, folder.path, name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for a table per stage; stages that are complete there are not run again")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
+    args = parser.parse_args()
+    run(build_session(args.local), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
