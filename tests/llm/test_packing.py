@@ -1,6 +1,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame, rows
 from wiredesk.llm.packing import Bins, pack_sequences
@@ -25,14 +27,17 @@ def checked_fill(pieces: list, sizes: dict[int, int], capacity: int) -> float:
     return sum(sizes.values()) / capacity / len(by_sequence)
 
 
-def test_an_item_goes_to_the_tightest_compatible_bin():
-    draw, bins, plain = random.Random(2), Bins(50), []
+@pytest.mark.parametrize("max_per_source", [1, 2])
+def test_an_item_goes_to_the_tightest_compatible_bin(max_per_source):
+    draw, bins, plain = random.Random(2), Bins(50, max_per_source), []
     for _ in range(2000):
         size, source, cluster = draw.randint(1, 50), draw.randrange(6), draw.randrange(40)
         fitting = [
             (50 - sum(item[0] for item in items), number)
             for number, items in enumerate(plain)
-            if sum(item[0] for item in items) + size <= 50 and all(s != source and c != cluster for _, s, c in items)
+            if sum(item[0] for item in items) + size <= 50
+            and sum(item[1] == source for item in items) < max_per_source
+            and all(item[2] != cluster for item in items)
         ]
         room, number = min(fitting, default=(50, len(plain)))
         assert bins.place(size, 1 << source, 1 << cluster) == (number, 50 - room)

@@ -1,4 +1,4 @@
-"""Best-fit packing of documents into training sequences that mix neither a source nor a cluster with itself."""
+"""Best-fit packing of documents into training sequences that keep duplicates, and texts of one source, apart."""
 
 import math
 from bisect import bisect_left, insort
@@ -16,15 +16,16 @@ _SEQUENCE_BITS = 32
 
 
 class Bins:
-    """Bins ordered by the room they have left, each with bitmaps of the sources and the clusters that it holds."""
+    """Bins ordered by the room they have left, each with bitmaps of the sources and the clusters it is closed to."""
 
-    def __init__(self, capacity: int):
-        self._capacity = capacity
+    def __init__(self, capacity: int, max_per_source: int = 1):
+        self._capacity, self._max_per_source = capacity, max_per_source
+        self._of_source = Counter()
         self._open: list[tuple[int, int, int, int]] = []
         self.count = 0
 
     def place(self, size: int, source_bit: int, cluster_bit: int) -> tuple[int, int]:
-        """Put an item into the tightest bin without its source or cluster, the oldest of equals, or a new one.
+        """Put an item into the tightest bin open to its source and cluster, the oldest of equals, or a new one.
 
         Returns the bin's number and the item's offset in it.
         """
@@ -36,7 +37,10 @@ class Bins:
         else:
             room, number, sources, clusters = self._capacity, self.reserve(1), 0, 0
         if room > size:
-            insort(self._open, (room - size, number, sources | source_bit, clusters | cluster_bit))
+            self._of_source[number, source_bit] += 1
+            if self._of_source[number, source_bit] >= self._max_per_source:
+                sources |= source_bit
+            insort(self._open, (room - size, number, sources, clusters | cluster_bit))
         return number, self._capacity - room
 
     def reserve(self, n_bins: int) -> int:
@@ -53,10 +57,10 @@ def _bits(labels: pa.ChunkedArray) -> list[int]:
     return [bit_of.get(value, 0) for value in values]
 
 
-def _pack_shard(docs: pa.Table, capacity: int) -> pa.Table:
+def _pack_shard(docs: pa.Table, capacity: int, max_per_source: int) -> pa.Table:
     """Add the first of the bins that a document fills alone, and the bin and the offset of its rest."""
     order = [("rest", "descending"), *[(name, "ascending") for name in ("doc_id", "total", "source", "cluster_id")]]
-    docs, bins = docs.sort_by(order), Bins(capacity)
+    docs, bins = docs.sort_by(order), Bins(capacity, max_per_source)
     sizes = [divmod(total, capacity) for total in docs["total"].to_pylist()]
     places = [
         (bins.reserve(n_full), *(bins.place(rest, source, cluster) if rest else (None, None)))
@@ -67,20 +71,21 @@ def _pack_shard(docs: pa.Table, capacity: int) -> pa.Table:
     return docs
 
 
-def pack_sequences(docs: DataFrame, capacity: int = 2048, shard_size: int = 4096) -> DataFrame:
+def pack_sequences(docs: DataFrame, capacity: int = 2048, max_per_source: int = 1, shard_size: int = 4096) -> DataFrame:
     """Pack documents (``doc_id``, ``n_tokens``, ``source``, ``cluster_id``) into sequences of ``capacity`` tokens.
 
     Returns a row per piece: ``doc_id``, ``source``, ``cluster_id``, the ``piece``'s number, its ``token_start``
     in the document, its ``n_tokens``, its ``sequence_id`` and its ``offset`` there. Only documents longer than a
     sequence are cut, into full sequences and a rest, and no token is lost. No sequence holds two pieces of one
-    source or of one cluster of duplicates; pass null for either to lift that rule.
+    cluster of duplicates, or more than ``max_per_source`` of one source; null conflicts with nothing. Raise that
+    limit if short documents come mostly from one source, since each of them needs a sequence of its own.
 
     Documents are hashed into shards of about ``shard_size``, which spreads every source and cluster evenly, and
     each shard is packed longest first, ties by ``doc_id``. A document whose count is null or not positive gets
     one row of 0 tokens without a sequence. Repeated rows and null ids are packed like any others.
     """
-    if capacity < 1 or shard_size < 1:
-        raise ValueError("capacity and shard_size must be positive")
+    if min(capacity, max_per_source, shard_size) < 1:
+        raise ValueError("capacity, max_per_source and shard_size must be positive")
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     labels = F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("cluster_id").cast("long")
     docs = materialize(docs.select(*labels, total.alias("total")).withColumn("row", F.monotonically_increasing_id()))
@@ -90,7 +95,7 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, shard_size: int = 4096
         docs.select(*labels, "total", (F.col("total") % capacity).alias("rest"), shard.alias("shard"))
         .groupBy("shard")
         .applyInArrow(
-            lambda shard_docs: _pack_shard(shard_docs, capacity),
+            lambda shard_docs: _pack_shard(shard_docs, capacity, max_per_source),
             "doc_id long, source string, cluster_id long, total long, rest long, shard long, "
             "first_full_bin long, rest_bin long, rest_offset long",
         )
