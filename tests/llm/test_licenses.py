@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.corpus import DOCS, documents, prose, shingles, stored, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows
+from wiredesk.llm import licenses
 from wiredesk.llm.licenses import Banding, find_licenses
 from wiredesk.llm.notices import STANDARD_NOTICES
 from wiredesk.llm.queries import document_licenses
@@ -28,7 +29,8 @@ def test_the_statements_in_the_corpus_are_found(spark, medium_data):
         assert not found[row["doc_id"]] or any(hint in row["text"] for hint in ("icense", "rights", "CC BY"))
 
 
-def test_each_notice_is_credited_to_its_own_license_wherever_it_starts(spark):
+def test_each_notice_is_credited_to_its_own_license_wherever_it_starts(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "PIECES_PER_SCAN", 50)
     notices = [notice.upper() for _, _, notice in STANDARD_NOTICES]
     texts = [" ".join([*prose(n, n), notice, *prose(n, n % 3)]) for n, notice in enumerate(notices)]
     expected = [(n, name, 1.0, n) for n, (name, _, _) in enumerate(STANDARD_NOTICES)]

@@ -7,14 +7,19 @@ short overlapping windows, and templates as pieces of the same length. Only buil
 import math
 import random
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wiredesk.llm.joins import attach, literal_table
+from wiredesk.llm.joins import attach, block_number, literal_table
 from wiredesk.llm.notices import STANDARD_NOTICES
 from wiredesk.storage.scratch import materialize
 
+# The bands of so many pieces of templates fit a broadcast. A larger catalogue is searched in several scans, which
+# costs far less than shuffling the bands of all windows.
+PIECES_PER_SCAN = 10_000
+
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
 
@@ -104,10 +109,11 @@ def _candidates(docs: DataFrame, shingles: DataFrame, min_containment: float, ba
     index = banding.keys(pieces, piece_hashes, "template", "size", "piece", "weight")
     window_hashes = [F.xxhash64(*banding.shingle(F.col("start") + number)) for number in range(banding.window)]
     probes = banding.keys(banding.starts(docs, banding.stride), window_hashes, "doc_id")
+    n_scans = max(1, math.ceil(pieces.count() / PIECES_PER_SCAN))
+    parts = [index.where(block_number(F.struct("template", "piece"), n_scans) == scan) for scan in range(n_scans)]
+    hits = [materialize(attach(probes, part, "key", spread_by="doc_id").drop("key").distinct()) for part in parts]
     return (
-        attach(probes, index, "key", spread_by="doc_id")
-        .drop("key")
-        .distinct()
+        reduce(DataFrame.union, hits)
         .groupBy("doc_id", "template", "size")
         .agg(F.sum("weight").alias("weight"))
         .where(F.col("weight") >= F.floor((2 * min_containment - 1) * F.col("size")))
