@@ -48,5 +48,8 @@ def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark, tmp_pat
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == sorted(final)
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).isEmpty()
+def test_an_empty_corpus_gives_no_sequences_and_finished_stages_do_not_run_again(spark, tmp_path, output, monkeypatch):
+    folder = write_corpus(tmp_path, [], [])
+    assert corpus_pipeline.run(spark, folder, output).isEmpty()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert "sequence_id" in corpus_pipeline.run(spark, folder, output).columns
