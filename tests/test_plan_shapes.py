@@ -59,7 +59,7 @@ def test_rankings_are_cut_before_their_shuffle(spark, small_data, plan_of, query
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_data)))
 
 
-def test_a_load_pushes_its_dates_to_the_scan(spark, small_data, plan_of):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(loads(DataFolder(spark, small_data).events())[0])
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingest_time.*LessThan\(ingest_time", plan)
+def test_a_load_reads_only_the_rows_of_its_date_even_from_an_unordered_table(spark, awkward_data):
+    days = loads(DataFolder(spark, awkward_data).events())
+    scanned = [rows(spark.read.parquet(*day.inputFiles()).select("ingest_time")) for day in days]
+    assert [{time.day for (time,) in day} for day in scanned] == [{8}, {9}, {10}, {11}]

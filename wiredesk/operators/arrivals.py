@@ -1,4 +1,4 @@
-"""Cutting stored rows by when they arrived. The cuts are range filters, which reach the Parquet scan."""
+"""Cutting stored rows by when they arrived."""
 
 import datetime
 from typing import NamedTuple
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.clock import DAY, period_index, period_start
+from wiredesk.storage.folders import Folder
+from wiredesk.storage.scratch import work_folder
 
 
 class LatestDay(NamedTuple):
@@ -27,9 +29,12 @@ def split_at_latest_day(rows: DataFrame) -> LatestDay:
 
 
 def _periods(rows: DataFrame, time: str, seconds: int) -> dict[int, DataFrame]:
-    periods = sorted(period for (period,) in rows.select(period_index(time, seconds)).distinct().collect())
-    bounds = {period: [period_start(F.lit(start), seconds) for start in (period, period + 1)] for period in periods}
-    return {period: rows.where((F.col(time) >= start) & (F.col(time) < end)) for period, (start, end) in bounds.items()}
+    """Stage the rows by period in the shared folder, so that a table in any order is scanned only once."""
+    spark = rows.sparkSession
+    staged = Folder(spark, work_folder(spark, "loads"))
+    rows.withColumn("period", period_index(time, seconds)).write.partitionBy("period").parquet(staged.path)
+    periods = sorted(int(name.removeprefix("period=")) for name in staged.glob("period=*"))
+    return {period: spark.read.schema(rows.schema).parquet(f"{staged.path}/period={period}") for period in periods}
 
 
 def loads(rows: DataFrame, time: str = "ingest_time", seconds: int = DAY) -> list[DataFrame]:

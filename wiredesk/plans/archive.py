@@ -83,7 +83,7 @@ def snapshot_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output = DataFolder(spark, data_dir), work_folder(spark, "handoff")
     rule = data.keyword_rule()
     seen = [spark.createDataFrame([], "run_date date, folder string, label string, window_start timestamp, n bigint")]
-    for date, events in by_arrival_date(data.events()).items():
+    for date, events in by_arrival_date(data.events().drop("id", "url")).items():
         publish_snapshots(events, output, rule)
         found = reduce(DataFrame.union, [_as_an_outsider_reads(spark, output, name) for name in SNAPSHOT_FIELDS])
         seen.append(materialize(found.select(F.lit(date), "*")))
@@ -101,7 +101,7 @@ def snapshot_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored minute counts after merging in each day's arrivals."""
     history = MinuteHistory(spark, work_folder(spark, "minute-history"))
-    for day in loads(DataFolder(spark, data_dir).events()):
+    for day in loads(DataFolder(spark, data_dir).events().select("event_time", "category", "ingest_time")):
         history.load(day)
     return history.read()
 
