@@ -105,19 +105,25 @@ def _circles(originals: DataFrame) -> DataFrame:
 def _links_across_blocks(crowded: DataFrame, bags: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """The links that the blocks of large circles have kept apart, as far as they join different classes.
 
-    Two exact rules keep this from comparing everything with everything. A document can only join another class if
-    the share ``threshold`` of its shingles occurs outside its own, which rules out texts that merely have a common
-    passage. And the members of a circle's largest class, such as a horde of near copies, needn't meet each other.
+    Two exact rules keep this from comparing everything with everything. A document can join another class only
+    through the shingles that occur outside its own, which rules out texts that merely have a common passage or
+    have been edited too much. And the members of a circle's largest class needn't meet each other.
     """
     crowded = attach(crowded, classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
     distinct = materialize(crowded.select("id", "size", "component").distinct())
     n_blocks = distinct.agg(F.ceil(F.sum(_load()))).first()[0]
     hopeful = shares_outside_class(attach(bags, distinct, "id"), n_blocks).where(F.col("share") >= threshold)
-    members = attach(crowded, hopeful.select("id"), "id")
-    class_sizes = members.groupBy("leader", "component").count()
-    largest = class_sizes.groupBy("leader").agg(F.max_by("component", "count").alias("largest"))
-    members = attach(members, largest, "leader", spread_by="id").select(
-        "leader", "id", "size", (F.col("component") == F.col("largest")).alias("settled")
+    members = attach(crowded, hopeful, "id")
+    class_sizes = members.groupBy("leader", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    largest = F.max_by("component", "n").alias("largest")
+    circles = class_sizes.groupBy("leader").agg(largest, F.min("size").alias("least"))
+
+    # At best, a partner holds all those shingles and is as short as any in the circle.
+    overlap = F.round(F.col("share") * F.col("size"))
+    members = (
+        attach(members, circles, "leader", spread_by="id")
+        .where(overlap / (F.col("size") + F.greatest("least", overlap) - overlap) >= threshold)
+        .select("leader", "id", "size", (F.col("component") == F.col("largest")).alias("settled"))
     )
     return _verify(tiles(members, "leader", _load()), bags, "tile", threshold)
 
