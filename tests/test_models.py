@@ -137,7 +137,8 @@ def test_a_spike_does_not_move_the_forecast(spark):
 def test_the_forecast_uses_all_history_unless_told_otherwise(spark):
     hours = [at("00:30") + datetime.timedelta(hours=hour) for hour in range(40 * 24)]
     past = events(spark, [headline(time=hour) for hour in hours + hours[: 23 * 24] * 2])
-    for history_days, hourly in ((None, 3), (28, 1)):
+    # The day is a Saturday. Six of all ten weekend days were busy, but only four of the last eight.
+    for history_days, hourly in ((None, 3), (28, 2)):
         forecast = volume.forecast_day(past, datetime.date(2024, 2, 10), history_days)
         assert [row.forecast for row in forecast.collect()] == pytest.approx([hourly] * 24)
 
