@@ -2,11 +2,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import smallest_reachable, stored, with_clashing_columns
 from tests.support import assert_same_rows, rows
 from wiredesk.llm import embeddings
-from wiredesk.llm.embeddings import near_duplicate_vectors, passes_needed
+from wiredesk.llm.embeddings import near_duplicate_vectors, passes_needed, screen_windows, sketch_radius
 from wiredesk.llm.queries import duplicate_embeddings
 
 
@@ -41,7 +42,9 @@ def test_crowds_larger_than_a_window_keep_all_their_links(spark, monkeypatch, ei
     assert_same_rows(near_duplicate_vectors(table(spark, vectors, kind=pa.float32()), window=16), brute_force(vectors))
 
 
-def test_lone_pairs_at_the_threshold_are_found_and_none_below_it(spark):
+@pytest.mark.parametrize("passes_per_sort", [4, embeddings.PASSES_PER_SORT])
+def test_lone_pairs_at_the_threshold_are_found_and_none_below_it(spark, monkeypatch, passes_per_sort):
+    monkeypatch.setattr(embeddings, "PASSES_PER_SORT", passes_per_sort)
     draw = np.random.default_rng(2)
     first, noise = unit(draw.normal(size=(2000, 64))), draw.normal(size=(2000, 64))
     sideways = unit(noise - first * (noise * first).sum(axis=1, keepdims=True))
@@ -66,3 +69,18 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_more_vectors_get_more_passes():
     assert [passes_needed(n, 0.9, 256, 1e-3) for n in (0, 256, 10**4, 10**6)] == [1, 1, 12, 41]
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 5, 17, 1000])
+def test_the_screen_gives_near_sketches_of_different_components_and_both_ends(batch_rows):
+    sketches, classes = np.random.default_rng(3).integers(-(2**63), 2**63, (100, 4)), np.arange(100)
+    for row, partner, flipped_bits in [(10, 15, 3), (20, 26, 0), (30, 31, 4), (40, 41, 0), (60, 61, 0)]:
+        sketches[partner] = sketches[row] ^ [0, 0, 2**flipped_bits - 1, 0]
+    classes[41] = 40
+    stretch = pa.table({"id": range(100), "rank": range(501, 601), "sketch": list(sketches), "component": classes})
+    screened = screen_windows(iter(stretch.to_batches(batch_rows)), radius=3, window=5)
+    assert pa.Table.from_batches(screened)["id"].to_pylist() == [*range(5), 10, 15, 60, 61, *range(95, 100)]
+
+
+def test_a_lower_threshold_lets_sketches_differ_more():
+    assert sketch_radius(1.0) == 0 < sketch_radius(0.99) < sketch_radius(0.9) < 128 < sketch_radius(0.01)

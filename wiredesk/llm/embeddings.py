@@ -3,10 +3,14 @@
 A pass concatenates the signs of 64 random projections into a key, sorts all vectors by it, and compares each
 with a window of its successors. The verified links of all passes are united into components. A window can't
 hold all partners of a vector in a crowded spot, so the links within each component are then counted exactly.
+
+What is sorted is a sketch of 32 bytes, whatever the number of dimensions. A vector itself is fetched for a window
+only if a sketch there is near its own, and earlier passes haven't connected the two yet.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +25,18 @@ from wiredesk.storage.scratch import materialize
 
 VECTORS_PER_BLOCK = 1024
 
+# The opening passes connect most close copies, so that the later ones needn't fetch them again. Those are sorted
+# so many at a time, which bounds the size of a shuffle.
+OPENING_PASSES = 2
+PASSES_PER_SORT = 32
+
+# The chance that the sketches of a pair right at the threshold are too far apart for the pair to be verified.
+SKETCH_MISS = 1e-6
+
 _WINDOWS_PER_RUN = 16
 _KEY_BITS = 64
+# A pass is seeded by its number, and the four words of a sketch by numbers that no pass has.
+_SKETCH_SEEDS = range(2**32, 2**32 + 4)
 
 
 def passes_needed(n_vectors: int, min_cosine: float, window: int, miss: float) -> int:
@@ -35,6 +49,13 @@ def passes_needed(n_vectors: int, min_cosine: float, window: int, miss: float) -
     return 1 if found == 1 else math.ceil(math.log(miss) / math.log1p(-found))
 
 
+def sketch_radius(min_cosine: float) -> int:
+    """In how many bits the sketches of linked vectors differ at most, but for a chance of ``SKETCH_MISS``."""
+    n, differs = _KEY_BITS * len(_SKETCH_SEEDS), math.acos(min_cosine) / math.pi
+    at_most = accumulate(math.comb(n, k) * differs**k * (1 - differs) ** (n - k) for k in range(n + 1))
+    return sum(chance < 1 - SKETCH_MISS for chance in at_most)
+
+
 def _directions(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each number of dimensions: which of the vectors have it, and those scaled to length 1 as doubles."""
     lengths = vectors.value_lengths().to_numpy()
@@ -45,49 +66,92 @@ def _directions(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sort_keys(vector: Column, n_passes: int) -> Column:
+def _signs(vector: Column, seeds: range) -> Column:
+    """For each seed, the signs of 64 random projections as one number."""
+
     @F.arrow_udf("array<long>")
-    def keys(vectors: pa.Array) -> pa.Array:
-        found = np.zeros((len(vectors), n_passes), np.int64)
+    def signs(vectors: pa.Array) -> pa.Array:
+        found = np.zeros((len(vectors), len(seeds)), np.int64)
         for rows, matrix in _directions(vectors):
-            for number in range(n_passes):
-                planes = np.random.default_rng(number).standard_normal((matrix.shape[1], _KEY_BITS))
-                found[rows, number] = np.packbits(matrix @ planes > 0, axis=1).view(">i8")[:, 0]
-        return as_lists(found.ravel(), np.full(len(vectors), n_passes))
+            for column, seed in enumerate(seeds):
+                planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], _KEY_BITS))
+                found[rows, column] = np.packbits(matrix @ planes > 0, axis=1).view(">i8")[:, 0]
+        return as_lists(found.ravel(), np.full(len(vectors), len(seeds)))
 
-    return keys(vector)
+    return signs(vector)
+
+
+def screen_windows(batches: Iterator[pa.RecordBatch], radius: int, window: int) -> Iterator[pa.RecordBatch]:
+    """``id`` and ``rank`` of the rows whose ``sketch`` is near that of another ``component`` within the window.
+
+    The rows are a stretch of consecutive ranks. Those at its ends are given too, as their windows reach beyond it.
+    """
+    held, held_hopeful, lower_end = [], np.zeros(0, bool), None
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        ranks, classes = rows["rank"].to_numpy(), rows["component"].to_numpy()
+        words = rows["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1).T.copy()
+        lower_end = lower_end or ranks[0] + window
+        hopeful = ranks < lower_end
+        hopeful[: len(held_hopeful)] |= held_hopeful
+        for ahead in range(1, min(window + 1, len(rows))):
+            distances = np.bitwise_count(words[:, ahead:] ^ words[:, :-ahead]).sum(axis=0, dtype=np.uint16)
+            near = (distances <= radius) & (classes[ahead:] != classes[:-ahead])
+            hopeful[ahead:] |= near
+            hopeful[:-ahead] |= near
+        decided = max(len(rows) - window, 0)
+        yield rows.select(["id", "rank"]).take(np.flatnonzero(hopeful[:decided]))
+        held, held_hopeful = [rows[decided:]], hopeful[decided:]
+    yield from (upper_end.select(["id", "rank"]) for upper_end in held)
 
 
 def _link_neighbours(run: pa.Table, min_cosine: float, window: int) -> pa.Table:
-    """Links that connect each vector of a run with the close ones among the next ``window`` in its order."""
+    """Links that connect each vector of a run with the close ones among the next ``window`` ranks."""
     run = run.sort_by("rank")
-    left, right = [], []
+    ranks, left, right = run["rank"].to_numpy(), [], []
     for rows, matrix in _directions(run["vector"].combine_chunks()):
         for start in range(0, len(rows), window):
             cosines = matrix[start : start + window] @ matrix[start : start + 2 * window].T
-            first, second = np.nonzero(cosines >= min_cosine)
-            in_window = (first < second) & (second <= first + window)
-            left.append(rows[start + first[in_window]])
-            right.append(rows[start + second[in_window]])
+            first, second = (rows[start + places] for places in np.nonzero(cosines >= min_cosine))
+            in_window = (first < second) & (ranks[second] <= ranks[first] + window)
+            left.append(first[in_window])
+            right.append(second[in_window])
     return spanning_links(run["id"].to_numpy(), np.concatenate(left), np.concatenate(right))
 
 
-def _window_links(vectors: DataFrame, min_cosine: float, window: int, n_passes: int) -> DataFrame:
-    """The links of all passes. Only keys are sorted; the order is cut into equal runs that overlap by a window."""
-    keys = vectors.select("id", F.size("vector").alias("length"), _sort_keys(F.col("vector"), n_passes).alias("keys"))
-    keys = materialize(keys).select("id", "length", F.posexplode("keys").alias("pass", "key"))
-    ranked = with_rank(keys, ["pass", "length", "key", F.xxhash64("id", "pass")])
+def _window_links(vectors: DataFrame, known: DataFrame, passes: range, min_cosine: float, window: int) -> DataFrame:
+    """The links that these passes add to the ``known`` components.
+
+    Keys and sketches are sorted and screened. For verifying, the order is cut into runs that overlap by a window.
+    """
+    vector, radius = F.col("vector"), sketch_radius(min_cosine)
+    signs = _signs(vector, passes).alias("keys"), _signs(vector, _SKETCH_SEEDS).alias("sketch")
+    keyed = attach(vectors.select("id", F.size(vector).alias("length"), *signs), known, "id", "left")
+    keyed = materialize(keyed).select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
+    hopeful = (
+        with_rank(keyed, ["pass", "length", "key", F.xxhash64("id", "pass")])
+        .select("id", "rank", "sketch", F.coalesce("component", "id").alias("component"))
+        .mapInArrow(lambda batches: screen_windows(batches, radius, window), "id long, rank long")
+    )
     runs = [F.floor((F.col("rank") + ahead) / (_WINDOWS_PER_RUN * window)) for ahead in (0, window)]
-    places = ranked.select("id", "rank", F.explode(F.array_distinct(F.array(*runs))).alias("run"))
     return (
-        vectors.select("id", "vector")
-        .join(places, "id")
+        attach(vectors.select("id", "vector"), hopeful, "id")
+        .withColumn("run", F.explode(F.array_distinct(F.array(*runs))))
         .groupBy("run")
         .applyInArrow(lambda run: _link_neighbours(run, min_cosine, window), LINKS)
         .distinct()
     )
 
 
+def _components_by_passes(vectors: DataFrame, n_passes: int, min_cosine: float, window: int) -> DataFrame:
+    """Each linked ``id`` with the smallest id that it reaches by the links of all passes, as ``component``."""
+    known = vectors.select("id", F.col("id").alias("component")).where(F.lit(False))
+    for first, end in pairwise([0, *range(OPENING_PASSES, n_passes, PASSES_PER_SORT), n_passes]):
+        links = _window_links(vectors, known, range(first, end), min_cosine, window)
+        known = components(links.union(known.select("component", "id")))
+    return known
+
+
 def _cosine(left: Column, right: Column) -> Column:
     @F.arrow_udf("double")
     def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -168,7 +232,7 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
     n_passes = passes_needed(distinct.count(), min_cosine, window, miss)
-    labelled = attach(distinct, components(_window_links(distinct, min_cosine, window, n_passes)), "id", "left")
+    labelled = attach(distinct, _components_by_passes(distinct, n_passes, min_cosine, window), "id", "left")
     counts = _link_counts(labelled.dropna(subset="component").drop("digest"), min_cosine)
 
     n_links = F.coalesce("n", F.lit(0)) + F.col("copies") - 1
