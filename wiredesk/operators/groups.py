@@ -67,7 +67,8 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in ``rank``, which a window without partitions would do in a single task.
 
     The rows are sorted into ranges. A row's rank is its place in its range plus the sizes of the ranges
-    before, and only those sizes, one per partition, are collected.
+    before, and only those sizes, one per partition, are collected. Each partition of the result holds
+    consecutive ranks, in order.
     """
     ranges = materialize(
         rows.orderBy(*order).withColumns(
