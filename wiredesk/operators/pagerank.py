@@ -3,7 +3,7 @@
 The state is each node's score so far and its residual: what it has received but not yet passed on. Power
 iteration, which passes the residuals on step by step, can need over a hundred steps. Here the steps of a short
 cycle are recombined to cancel as much of the residual as possible (reduced rank extrapolation; Sidi, 2008), and
-two or three cycles are usually enough. Only sums leave the executors.
+two or three cycles are usually enough. A cycle is stored once, and only sums leave the executors.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.operators.groups import SALTS, salt
-from wiredesk.storage.scratch import cached, materialize
+from wiredesk.storage.scratch import cached, cut_plan, materialize
 
 MAX_STEPS_PER_CYCLE = 10
 MAX_CYCLES = 50
@@ -81,7 +81,7 @@ def _spreading(edges: DataFrame, cliques: DataFrame | None, nodes: DataFrame, da
             received = loaded.selectExpr("target_id", "share * value AS part")
             if members is not None:
                 received = received.union(_within_cliques(members, values))
-            return materialize(received.groupBy("target_id").sum("part").toDF("id", "value"))
+            return cut_plan(received.groupBy("target_id").sum("part").toDF("id", "value"))
 
         yield spread
 

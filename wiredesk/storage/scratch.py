@@ -38,6 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cut_plan(rows: DataFrame) -> DataFrame:
+    """Keep the plan of a loop short, for steps that a later ``materialize`` stores together.
+
+    The step's shuffles run once. Spark writes only the last checkpoint of a lineage, so until then the step is
+    read from its shuffle output, which is computed again if an executor is lost.
+    """
+    shared_root(rows.sparkSession)
+    return rows.checkpoint(eager=False)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Like ``materialize``, but the rows are gone after the block, so that endless jobs leave no litter."""
