@@ -84,6 +84,20 @@ def test_other_values_become_their_json_text(spark):
     assert rows(decoded) == [("4", at("10:00"), '{"a":[1]}', "true", ' é\t"', "u", at("12:00"))]
 
 
+@pytest.mark.parametrize("on_malformed", ["keep", "drop"])
+def test_decoding_fewer_fields_changes_neither_them_nor_which_lines_are_malformed(spark, on_malformed):
+    urls = ['"\\x"', '"\\u12"', '"a\tb"', '"open', "01", "NaN", "[1,]", '{"source": "inner"}', "1e999", '"fine"']
+    feed = lines(spark, [line(), "oops", *[f'{{"source": "s", "url": {url}}}' for url in urls]])
+    narrow = decode(feed, on_malformed, ["source"])
+    assert narrow.columns == ["id", "timestamp", "source", "ingest_time"]
+    assert rows(narrow) == rows(decode(feed, on_malformed).select(narrow.columns))
+
+
+def test_a_timestamp_with_repeated_keys_spoils_no_other_field(spark):
+    decoded = decode(lines(spark, ['{"timestamp": {"a": 1, "a": 2}, "source": "s"}']))
+    assert rows(decoded.select("timestamp", "source")) == [(None, "s")]
+
+
 def test_malformed_lines_are_kept_dropped_or_fatal(spark):
     feed = lines(spark, [line(timestamp="soon"), "", "oops"])
     assert (decode(feed).count(), decode(feed, "drop").count()) == (2, 1)
@@ -104,6 +118,7 @@ def test_each_line_gets_its_first_fault(spark):
         f"{line()}]": "malformed",
         "{'id': 'a'}": "malformed",
         "17": "malformed",
+        line(headline="café").replace("00e9", "00"): "malformed",
         line(timestamp="", url=None): "bad_timestamp",
         line(timestamp=None): "incomplete",
         "{}": "incomplete",

@@ -1,5 +1,6 @@
 """The raw feed: JSON Lines files that land in a watched folder."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Literal
 
@@ -18,7 +19,7 @@ FILES_PER_BATCH = 5
 OnMalformed = Literal["keep", "drop", "fail"]
 
 _RECORDED_LINE = "line string, ingest_micros bigint"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _END_OF_LINE = "wiredesk:end-of-line"
 
 # An ISO-8601 calendar date with an optional time and offset, in extended or basic format; and its commonest form.
@@ -48,20 +49,31 @@ def parse_object(line: Column | str, schema: str) -> Column:
     """A line that is exactly one JSON object, as a struct or a map with the text field ``id``. Else null."""
     # from_json ignores whatever follows the first value. Parsing the line as the first element of an array
     # with a known second element catches that.
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"id":"{_END_OF_LINE}"}}]'))
-    parsed = F.from_json(wrapped, f"array<{schema}>", _STRICT_JSON)
-    return F.get(F.flatten(F.filter(F.array(parsed), lambda values: F.get(values, 1)["id"] == _END_OF_LINE)), 0)
+    wrapped = F.concat(F.lit('{"line_and_end":['), line, F.lit(f',{{"id":"{_END_OF_LINE}"}}]}}'))
+    parsed = F.from_json(wrapped, f"line_and_end array<{schema}>, fault string", _STRICT_JSON)
 
+    def is_one_object(result: Column) -> Column:
+        # The parser also reads on after a fault within a value, such as a cut-off escape. Such lines are read again.
+        is_json = result["fault"].isNull() | F.json_object_keys(result["fault"]).isNotNull()
+        return (F.get(result["line_and_end"], 1)["id"] == _END_OF_LINE) & is_json
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the six record fields to each ``line``, and the flags ``malformed``, ``stamped`` and ``bad_timestamp``.
+    return F.get(F.get(F.filter(F.array(parsed), is_one_object), 0)["line_and_end"], 0)
 
-    A line that isn't exactly one JSON object has six nulls. A timestamp that is neither an ISO-8601 string
+
+def _decoded(fields: Collection[str]) -> dict[str, str]:
+    """The types of these record fields, and of ``id`` and ``timestamp``, which are always decoded."""
+    return {name: kind for name, kind in RECORD_FIELDS.items() if name in {"id", "timestamp", *fields}}
+
+
+def parse_lines(lines: DataFrame, fields: Collection[str] = RECORD_FIELDS) -> DataFrame:
+    """Add the record's ``fields`` to each ``line``, and the flags ``malformed``, ``stamped`` and ``bad_timestamp``.
+
+    A line that isn't exactly one JSON object has only nulls. A timestamp that is neither an ISO-8601 string
     nor an integer of epoch seconds is bad and null, and the other fields stay. An integer that no timestamp
     can hold is null too.
     """
     # The timestamp is read as a variant to keep its JSON type.
-    types = RECORD_FIELDS | {"timestamp": "variant"}
+    types = _decoded(fields) | {"timestamp": "variant"}
     records = lines.withColumn("record", computed_once(parse_object("line", f"struct<{ddl(types)}>")))
 
     stamp = F.col("record.timestamp")
@@ -77,10 +89,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return records.withColumns(values).withColumns(flags).drop("record")
 
 
-def decode(lines: DataFrame, on_malformed: OnMalformed = "keep") -> DataFrame:
+def decode(lines: DataFrame, on_malformed: OnMalformed = "keep", fields: Collection[str] = RECORD_FIELDS) -> DataFrame:
     """One record, with its ``ingest_time``, per line that isn't blank.
 
-    A malformed line is kept as a record of nulls, is dropped, or fails the job.
+    A malformed line is kept as a record of nulls, is dropped, or fails the job. The optimizer can't prune the
+    parser's schema, so name the ``fields`` that are needed besides ``id`` and ``timestamp``.
     """
     problem = F.concat(F.lit("malformed feed line: "), "line")
     passes = {
@@ -88,8 +101,8 @@ def decode(lines: DataFrame, on_malformed: OnMalformed = "keep") -> DataFrame:
         "drop": ~F.col("malformed"),
         "fail": F.assert_true(~F.col("malformed"), problem).isNull(),
     }
-    records = parse_lines(lines.where(~is_blank("line")))
-    return records.where(passes[on_malformed]).select(*RECORD_FIELDS, "ingest_time")
+    records = parse_lines(lines.where(~is_blank("line")), fields)
+    return records.where(passes[on_malformed]).select(*_decoded(fields), "ingest_time")
 
 
 def with_event_time(records: DataFrame, fallback: Column | str = "ingest_time") -> DataFrame:
@@ -154,8 +167,9 @@ class FeedFolder:
         spark: SparkSession,
         files_per_batch: int | None = FILES_PER_BATCH,
         fallback: Column | str | None = None,
+        fields: Collection[str] = RECORD_FIELDS,
     ) -> DataFrame:
-        """``events`` as a stream.
+        """``events`` as a stream, with the ``fields`` that ``decode`` is asked for.
 
         ``fallback`` is the event time of records without a timestamp. It defaults to processing time in a
         live folder and to the arrival time in a recorded one, where the wall clock would push the watermark
@@ -163,7 +177,7 @@ class FeedFolder:
         """
         if fallback is None:
             fallback = "ingest_time" if self.recorded else F.current_timestamp()
-        return with_event_time(decode(self.line_stream(spark, files_per_batch), self.on_malformed), fallback)
+        return with_event_time(decode(self.line_stream(spark, files_per_batch), self.on_malformed, fields), fallback)
 
 
 @dataclass(frozen=True)
