@@ -66,6 +66,7 @@ def test_the_threshold_is_exact_repeats_count_and_links_chain(spark):
 
 def test_no_link_is_lost_in_crowds_that_fill_many_blocks(spark, monkeypatch, either_join):
     monkeypatch.setattr(near_duplicates, "DOCUMENTS_PER_BLOCK", 6)
+    monkeypatch.setattr(near_duplicates, "BATCH_BYTES", 2000)
     draw, story, passage = random.Random(5), prose(1, 100), prose(2, 300)
     edited = [[word if draw.random() > 0.025 else draw.choice("xy") for word in story] for _ in range(60)]
     own_parts = [prose(10 + n, 60) for n in range(20)]

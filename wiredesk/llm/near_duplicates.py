@@ -22,11 +22,15 @@ from wiredesk.llm.graph import LINKS, components
 from wiredesk.llm.joins import attach, block_number, tiles
 from wiredesk.llm.overlaps import link_similar, shares_outside_class
 from wiredesk.llm.texts import GOLDEN, as_lists, chunks, mix, ranges, shingle_bags
+from wiredesk.session import session_settings
 from wiredesk.storage.scratch import materialize
 
 DOCUMENTS_PER_BLOCK = 128
 SHINGLES_PER_BLOCK = 500_000
 
+# Texts and bags reach Python in batches of this size, of which a task holds several copies outside the heap.
+BATCH_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -128,8 +132,7 @@ def _links_across_blocks(crowded: DataFrame, bags: DataFrame, classes: DataFrame
     return _verify(tiles(members, "leader", _load()), bags, "tile", threshold)
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``id`` that has a duplicate, with the smallest id of its class as ``component``."""
+def _search(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).dropna()
     digest, sketch = F.unhex(F.sha2("text", 256)), _sketch(F.col("text"), similarity)
     sketches = materialize(texts.select("id", digest.alias("digest"), sketch.alias("sketch")))
@@ -158,6 +161,12 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return components(further.union(classes.select("component", "id")))
 
 
+def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``id`` that has a duplicate, with the smallest id of its class as ``component``. The search runs at once."""
+    with session_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        return _search(docs, similarity)
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: its ``doc_id``, the smallest id of its class as ``class_id``, and whether it is that (``kept``).
 
