@@ -30,9 +30,9 @@ def plan_of(capsys):
 def test_batch_query_handles_empty_tables_and_has_no_unscalable_step(spark, tmp_path, monkeypatch, plan_of, name):
     plans, checkpoint = [], DataFrame.checkpoint
 
-    def recording(result):
+    def recording(result, **options):
         plans.append(plan_of(result))
-        return checkpoint(result)
+        return checkpoint(result, **options)
 
     monkeypatch.setattr(DataFrame, "checkpoint", recording)
     # With every size check failing, a broadcast that is left would be an unchecked one.
