@@ -54,6 +54,17 @@ def test_lone_pairs_at_the_threshold_are_found_and_none_below_it(spark, monkeypa
     assert sum(n_links[:1000]) >= 990 and not any(n_links[1000:2000])
 
 
+@pytest.mark.parametrize("spread", [0.2, 0.45], ids=["linked crowd", "unlinked crowd"])
+def test_the_fringe_of_a_crowd_with_a_third_of_the_rows_is_linked(spark, monkeypatch, spread):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_BLOCK", 200)
+    draw = np.random.default_rng(4)
+    crowd = unit(unit(draw.normal(size=64)) + spread * unit(draw.normal(size=(1000, 64))))
+    members, noise, cosines = crowd[:200], draw.normal(size=(200, 64)), draw.uniform(0.9, 0.91, (200, 1))
+    sideways = unit(noise - members * (noise * members).sum(axis=1, keepdims=True))
+    vectors = np.vstack([crowd, cosines * members + np.sqrt(1 - cosines**2) * sideways, draw.normal(size=(1800, 64))])
+    assert_same_rows(near_duplicate_vectors(table(spark, vectors), window=16), brute_force(vectors))
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [math.inf, 1.0]]
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0], [-1.0, -1.0], [1.0, 1.0, 0.0], [1.0] * 20_000]

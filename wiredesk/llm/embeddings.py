@@ -2,7 +2,8 @@
 
 A pass concatenates the signs of 64 random projections into a key, sorts all vectors by it, and compares each
 with a window of its successors. The verified links of all passes are united into components. A window can't
-hold all partners of a vector in a crowded spot, so the links within each component are then counted exactly.
+hold all partners of a vector in a crowded spot. So the runs of keys that start alike are measured, those longer
+than a window are compared in full, and the links within each component are then counted exactly.
 
 What is sorted is a sketch of 32 bytes, whatever the number of dimensions. A vector itself is fetched for a window
 only if a sketch there is near its own, and earlier passes haven't connected the two yet.
@@ -39,6 +40,11 @@ _KEY_BITS = 64
 _SKETCH_SEEDS = range(2**32, 2**32 + 4)
 
 
+def prefix_bits(n_vectors: int, window: int) -> int:
+    """How many leading bits of a key define a run, so that the average run fits a window."""
+    return math.ceil(math.log2(max(n_vectors / window, 1)))
+
+
 def passes_needed(n_vectors: int, min_cosine: float, window: int, miss: float) -> int:
     """How many passes find a pair right at the threshold with a chance of ``1 - miss``, among evenly spread vectors.
 
@@ -119,15 +125,20 @@ def _link_neighbours(run: pa.Table, min_cosine: float, window: int) -> pa.Table:
     return spanning_links(run["id"].to_numpy(), np.concatenate(left), np.concatenate(right))
 
 
+def _keyed(vectors: DataFrame, known: DataFrame, passes: range) -> DataFrame:
+    """For each ``id`` and ``pass``: the vector's ``key``, ``length``, ``sketch`` and ``known`` component, if any."""
+    vector = F.col("vector")
+    signs = _signs(vector, passes).alias("keys"), _signs(vector, _SKETCH_SEEDS).alias("sketch")
+    keyed = attach(vectors.select("id", F.size(vector).alias("length"), *signs), known, "id", "left")
+    return materialize(keyed).select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
+
+
 def _window_links(vectors: DataFrame, known: DataFrame, passes: range, min_cosine: float, window: int) -> DataFrame:
     """The links that these passes add to the ``known`` components.
 
     Keys and sketches are sorted and screened. For verifying, the order is cut into runs that overlap by a window.
     """
-    vector, radius = F.col("vector"), sketch_radius(min_cosine)
-    signs = _signs(vector, passes).alias("keys"), _signs(vector, _SKETCH_SEEDS).alias("sketch")
-    keyed = attach(vectors.select("id", F.size(vector).alias("length"), *signs), known, "id", "left")
-    keyed = materialize(keyed).select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
+    keyed, radius = _keyed(vectors, known, passes), sketch_radius(min_cosine)
     hopeful = (
         with_rank(keyed, ["pass", "length", "key", F.xxhash64("id", "pass")])
         .select("id", "rank", "sketch", F.coalesce("component", "id").alias("component"))
@@ -143,12 +154,75 @@ def _window_links(vectors: DataFrame, known: DataFrame, passes: range, min_cosin
     )
 
 
-def _components_by_passes(vectors: DataFrame, n_passes: int, min_cosine: float, window: int) -> DataFrame:
-    """Each linked ``id`` with the smallest id that it reaches by the links of all passes, as ``component``."""
+def _screen_tile(tile: pa.Table, radius: int) -> pa.Table:
+    """The rows whose ``sketch`` is near that of another ``component`` in the tile's other block, or its only one."""
+    blocks, classes = tile["block"].to_numpy(), tile["component"].to_numpy()
+    words = tile["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1).T
+    low, high = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    distances = np.zeros((len(low), len(high)), np.uint16)
+    for word in words:
+        distances += np.bitwise_count(word[low, None] ^ word[high])
+    near = (distances <= radius) & (classes[low, None] != classes[high])
+    hopeful = np.union1d(low[near.any(axis=1)], high[near.any(axis=0)])
+    return tile.select(["id", "component", "run", "tile"]).take(hopeful)
+
+
+def _link_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Links that connect all close vectors of different components."""
+    classes, left, right = tile["component"].to_numpy(), [], []
+    for rows, matrix in _directions(tile["vector"].combine_chunks()):
+        first, second = np.nonzero((matrix @ matrix.T >= min_cosine) & (classes[rows, None] < classes[rows]))
+        left.append(rows[first])
+        right.append(rows[second])
+    return spanning_links(tile["id"].to_numpy(), np.concatenate(left), np.concatenate(right))
+
+
+def _long_run_links(vectors: DataFrame, keyed: DataFrame, bits: int, min_cosine: float, window: int) -> DataFrame:
+    """The links between components within each run of keys that share ``bits`` leading bits and outgrow a window.
+
+    A run is screened and verified in tiles. The members of its largest component aren't compared with each other.
+    """
+    prefix, radius = F.shiftrightunsigned("key", _KEY_BITS - bits), sketch_radius(min_cosine)
+    placed = keyed.select("id", "sketch", "component", F.xxhash64("pass", "length", prefix).alias("run"))
+    long_runs = placed.groupBy("run").count().where(F.col("count") > window + 1).select("run")
+    crowded = attach(placed, long_runs, "run", spread_by="id")
+    sizes = crowded.dropna(subset="component").groupBy("run", "component").count()
+    largest = sizes.groupBy("run").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    component = F.coalesce("component", "id")
+    members = attach(crowded, largest, "run", "left", spread_by="id").select(
+        "id", "sketch", "run", component.alias("component"), component.eqNullSafe(F.col("largest")).alias("settled")
+    )
+    hopeful = (
+        tiles(members, "run", F.lit(1 / VECTORS_PER_BLOCK))
+        .withColumn("tile", F.shiftleft("tile.low", 32) + F.col("tile.high"))
+        .groupBy("run", "tile")
+        .applyInArrow(lambda tile: _screen_tile(tile, radius), "id long, component long, run long, tile long")
+    )
+    return (
+        attach(vectors.select("id", "vector"), hopeful, "id")
+        .groupBy("run", "tile")
+        .applyInArrow(lambda tile: _link_in_tile(tile, min_cosine), LINKS)
+        .distinct()
+    )
+
+
+def _components_by_passes(vectors: DataFrame, min_cosine: float, window: int, miss: float) -> DataFrame:
+    """Each linked ``id`` with the smallest id that it reaches by the links of all passes, as ``component``.
+
+    Two vectors are compared whenever they share a run, by a window or else in a tile. The chance of that depends
+    on their own angle alone, however the other vectors crowd. Windows go first, as they leave the tiles little to do.
+    """
+    bits = prefix_bits(vectors.count(), window)
+    n_passes = passes_needed(window << bits, min_cosine, window, miss)
     known = vectors.select("id", F.col("id").alias("component")).where(F.lit(False))
     for first, end in pairwise([0, *range(OPENING_PASSES, n_passes, PASSES_PER_SORT), n_passes]):
         links = _window_links(vectors, known, range(first, end), min_cosine, window)
         known = components(links.union(known.select("component", "id")))
+    if not bits:
+        return known
+    for first, end in pairwise([*range(0, n_passes, PASSES_PER_SORT), n_passes]):
+        links = _long_run_links(vectors, _keyed(vectors, known, range(first, end)), bits, min_cosine, window)
+        known = components(links.union(known.select("component", "id")))
     return known
 
 
@@ -209,8 +283,9 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For each ``vec_id``: ``n_links``, the smallest id it reaches as ``component_id``, and if it is that (``kept``).
 
-    Vectors (``embedding``) are linked if their cosine in double precision is ``min_cosine`` or more. The number
-    of passes follows from ``miss``; see ``passes_needed``. Equal vectors are searched once and always linked.
+    Vectors (``embedding``) are linked if their cosine in double precision is ``min_cosine`` or more. The passes
+    overlook a pair right at the threshold with a chance of at most ``miss``, in a crowd as anywhere else. Equal
+    vectors are searched once and always linked.
 
     Vectors of different lengths aren't linked, nor is one that is null, empty or zero, has a null or non-finite
     component, or has no id. Rows that share a ``vec_id`` give one row, for the least of their usable vectors.
@@ -231,8 +306,7 @@ def near_duplicate_vectors(
         .groupBy("digest")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    n_passes = passes_needed(distinct.count(), min_cosine, window, miss)
-    labelled = attach(distinct, _components_by_passes(distinct, n_passes, min_cosine, window), "id", "left")
+    labelled = attach(distinct, _components_by_passes(distinct, min_cosine, window, miss), "id", "left")
     counts = _link_counts(labelled.dropna(subset="component").drop("digest"), min_cosine)
 
     n_links = F.coalesce("n", F.lit(0)) + F.col("copies") - 1
