@@ -53,6 +53,22 @@ def test_a_template_without_telling_markup_is_learned(spark, monkeypatch, either
     assert learned == expected and alone != expected[0]
 
 
+def test_a_small_section_of_a_large_host_learns_its_own_template(spark):
+    def page(n: int, in_section: bool, extra: str = "") -> tuple[str, str]:
+        views = f"<div class=v><h3>Your views</h3><p>{sentence(n + 9000)}</p></div>"
+        furniture = f"<p>Prices may change.</p>{views}" if in_section else "<div class=d>Print this page</div>"
+        body = f"<h1>{sentence(n)}</h1><p>{sentence(n + 5000, 40)}</p>"
+        return f"s://news.example/{n}", f"<div class=c>{body}{furniture}</div>{extra}"
+
+    pages = [page(n, in_section=n < 8) for n in range(1000)] + [page(1000, False, "<div class=rare>x</div>")]
+    expected = [f"{sentence(n)}\n\n{sentence(n + 5000, 40)}" for n in range(1001)]
+    assert extract(spark, pages) == expected
+
+    *seen, unseen = [(number, *page) for number, page in enumerate(pages)]
+    extracted = extract_main_text(frame(spark, [unseen], PAGES), induce_wrappers(frame(spark, seen, PAGES)))
+    assert rows(extracted.select("text")) == [(expected[-1],)]
+
+
 def test_unmarked_comments_and_adverts_go_even_where_they_outweigh_the_article(spark):
     pages, expected = [], []
     for n in range(20):

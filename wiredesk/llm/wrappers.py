@@ -1,20 +1,20 @@
 """The main text of web pages, by wrapper induction.
 
-Pages of one host are made from the same templates. Every page is aligned with another of its host by simple
-tree matching (Yang, 1991), and Spark adds up what the alignments show: blocks whose text stays constant are the
-host's template, and the slots whose text varies hold its content. Only skeletons of hashes are shuffled for that.
+Pages of one host are made from a few templates. Every page is aligned with another of its host, of the same layout
+if there is one, by simple tree matching (Yang, 1991), and Spark adds up what the alignments show: blocks whose text
+stays constant are template, and the slots whose text varies hold the content. Only skeletons of hashes are shuffled.
 """
 
 import json
 import pickle
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -22,6 +22,7 @@ from wiredesk.llm.dom import ARTICLE, CONTAINERS, HEADLINE, MAIN, PROSE, Node, p
 from wiredesk.llm.joins import attach, block_number
 from wiredesk.llm.texts import chunks
 from wiredesk.llm.urls import host_of
+from wiredesk.storage.scratch import materialize
 
 PAGES_PER_SHARD = 256
 
@@ -34,10 +35,13 @@ _BAND = 32
 _COPY_SHARE = 0.9
 # Articles can share an unnamed paragraph by chance, so it takes this many pairs to call one template.
 _MIN_UNNAMED_VOTES = 4
+# From this many pairs on, a layout speaks for itself, however small a share of its host it is.
+_MIN_LAYOUT_PAIRS = 4
 # How much likelier a branch is to be the content if it holds the headline, and again if it holds an article.
 _LANDMARK_ODDS = 4
 
-_VOTES = "host string, pages long, key long, constant boolean, amount long, among long"
+_SUBJECT, _TALLIES = ("layout", "size", "slot", "key"), ("pages", "pairs", "nodes", "chars")
+_VOTES = ", ".join(["host string", *[f"{name} long" for name in _SUBJECT + _TALLIES]])
 
 
 def _block_key(block: Node) -> int:
@@ -56,6 +60,23 @@ def skeleton_of(node: Node) -> Skeleton:
     return node.slot, {}, children
 
 
+def layout_of(page: Node) -> int:
+    """A hash of the slots of a page's boxes, named blocks and landmarks. An article's plain prose doesn't change it."""
+    slots, nodes = set(), [page]
+    for node in nodes:
+        nodes += node.children
+        if node.names or node.marks or node.tag in ("div", "section"):
+            slots.add(node.slot)
+    return xxh3_64_intdigest(repr(sorted(slots)).encode()) >> 1
+
+
+def _nodes(skeleton: Skeleton) -> list[Skeleton]:
+    nodes = [skeleton]
+    for node in nodes:
+        nodes += node[2]
+    return nodes
+
+
 def match_trees(a: Skeleton, b: Skeleton) -> tuple[int, list[tuple[Skeleton, Skeleton]]]:
     """The best matching of two trees with equal roots that keeps labels, parents and order: its score and pairs.
 
@@ -91,68 +112,119 @@ def _measure(skeleton: Skeleton, constant: Container[tuple[int, int]], sightings
 
 
 def _vote(shard: pa.Table) -> pa.Table:
-    """Align each page of a shard with the next, and tally the outcome.
+    """Align each page of a shard with the next, and tally the outcome per ``layout`` and, as layout null, per host.
 
-    A ``constant`` row says that a block was the same in ``amount`` ``among`` the pairs that both have its slot.
-    Another row says that ``amount`` characters varied ``among`` so many nodes of a slot.
+    ``size`` is the number of pages of either. A row with a ``key`` says in how many ``pairs`` that block was the same.
+    One without says how many ``pages`` and ``pairs`` have the slot, and how many ``chars`` varied in its ``nodes``.
     """
-    constant_votes, matched_slots, varying_chars, seen_nodes = Counter(), Counter(), Counter(), Counter()
-    for a, b in pairwise(pickle.loads(page.as_py()) for page in shard.sort_by("order")["skeleton"]):
+    shard = shard.sort_by([("layout", "ascending"), ("order", "ascending")])
+    whole_host = None, shard["host_pages"][0].as_py()
+    layouts = zip(shard["layout"].to_pylist(), shard["layout_pages"].to_pylist())
+    tallies = defaultdict(lambda: defaultdict(Counter))
+
+    def load(layout: tuple[int, int], page: pa.Scalar) -> tuple[set[tuple], Skeleton]:
+        scopes, skeleton = {whole_host, layout}, pickle.loads(page.as_py())
+        slots = {node[0] for node in _nodes(skeleton)}
+        for scope in scopes:
+            tallies[scope]["pages"].update(slots)
+        return scopes, skeleton
+
+    for (a_scopes, a), (b_scopes, b) in pairwise(map(load, layouts, shard["skeleton"])):
         pairs = match_trees(a, b)[1]
         constant = {(left[0], key): left[1][key] for left, right in pairs for key in left[1].keys() & right[1].keys()}
         sightings = []
         varying = _measure(a, constant, sightings) + _measure(b, constant, sightings)
         if varying > (1 - _COPY_SHARE) * (varying + 2 * sum(constant.values())):
-            constant_votes.update(constant.keys())
-            matched_slots.update({left[0] for left, _ in pairs})
-            for slot, occurrences, chars in sightings:
-                seen_nodes[slot] += occurrences
-                varying_chars[slot] += chars
-    rows = [(key, True, votes, matched_slots[slot]) for (slot, key), votes in constant_votes.items()]
-    rows += [(slot, False, varying_chars[slot], nodes) for slot, nodes in seen_nodes.items()]
-    columns = {name: pa.repeat(shard[name][0], len(rows)) for name in ("host", "pages")}
-    for at, name in enumerate(("key", "constant", "amount", "among")):
-        columns[name] = pa.array([row[at] for row in rows], pa.bool_() if name == "constant" else pa.int64())
-    return pa.table(columns)
-
-
-def induce_wrappers(pages: DataFrame, min_constancy: float = 0.75, min_support: float = 0.01) -> DataFrame:
-    """Learn from all pages (``page_id``, ``url``, ``html``) a wrapper for each ``host`` that has two different ones.
-
-    ``template`` maps the blocks that were the same in ``min_constancy`` of the aligned pairs with their slot to
-    the number of those pairs. ``slots`` maps slots to the varying characters that their nodes hold on average.
-    Entries must occur ``min_support`` times per page of the host, so a wrapper doesn't grow with the host. Hosts
-    are hashed into shards of bounded size, so a huge one is spread over many tasks.
+            for tally in map(tallies.get, a_scopes & b_scopes):
+                tally["blocks"].update(constant.keys())
+                tally["pairs"].update({left[0] for left, _ in pairs})
+                for slot, occurrences, chars in sightings:
+                    tally["nodes"][slot] += occurrences
+                    tally["chars"][slot] += chars
+    rows = []
+    for scope, tally in tallies.items():
+        rows += [(*scope, slot, key, 0, votes, 0, 0) for (slot, key), votes in tally["blocks"].items()]
+        rows += [(*scope, slot, None, *[tally[name][slot] for name in _TALLIES]) for slot in tally["pages"]]
+    columns = {name: pa.array(values, pa.int64()) for name, values in zip(_SUBJECT + _TALLIES, zip(*rows))}
+    return pa.table({"host": pa.repeat(shard["host"][0], len(rows)), **columns})
+
+
+def _votes(pages: DataFrame) -> DataFrame:
+    """The tallies of ``_vote`` over all pages.
+
+    A large layout is hashed into shards of its own, so it is spread over many tasks. A host's small layouts stay
+    whole and share shards, so that a page that is like no other is aligned too.
     """
 
-    @F.arrow_udf("binary")
-    def skeleton(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("layout long, skeleton binary")
+    def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in chunks(batches):
-            yield pa.array([pickle.dumps(skeleton_of(parse(text))) for text in texts], pa.binary())
+            outlines = [(layout_of(page), pickle.dumps(skeleton_of(page))) for page in map(parse, texts)]
+            yield pa.array(outlines, pa.struct({"layout": pa.int64(), "skeleton": pa.binary()}))
 
     pages = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("order"), "html")
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).where((F.col("host") != "") & (F.col("pages") > 1))
-    skeletons = pages.select("host", "order", skeleton(F.col("html").cast("string")).alias("skeleton"))
-    constant, amount, among = F.col("constant"), F.col("amount"), F.col("among")
+    outlined = pages.where(F.col("host") != "").withColumn("outline", outline(F.col("html").cast("string")))
+    skeletons = materialize(outlined.select("host", "order", "outline.*")).withColumn("kind", _kind())
+
+    size, host_bytes = F.col("layout_pages"), F.octet_length("host")
+    is_large = size > PAGES_PER_SHARD
+    layouts = skeletons.groupBy("host", "kind").agg(F.count("*").alias("layout_pages"))
+    hosts = layouts.groupBy("host").agg(F.sum(size).alias("host_pages"), F.sum(F.when(~is_large, size)).alias("pooled"))
+    sizes = attach(layouts, hosts.where(F.col("host_pages") > 1), "host", payload_bytes=host_bytes, spread_by="kind")
+    own_shard = F.xxhash64("layout", block_number("order", F.ceil(size / PAGES_PER_SHARD)))
+    shared_shard = block_number("layout", F.ceil(F.col("pooled") / PAGES_PER_SHARD))
     return (
-        attach(skeletons, sizes, "host", payload_bytes=F.octet_length("host"), spread_by="order")
-        .withColumn("shard", block_number("order", F.ceil(F.col("pages") / PAGES_PER_SHARD)))
+        attach(skeletons, sizes.drop("host"), "kind", spread_by="order")
+        .withColumn("shard", F.when(is_large, own_shard).otherwise(shared_shard))
         .groupBy("host", "shard")
         .applyInArrow(_vote, _VOTES)
-        .groupBy("host", "pages", "key", "constant")
-        .agg(F.sum(amount).alias("amount"), F.sum(among).alias("among"))
-        .where(F.when(constant, amount).otherwise(among) >= min_support * F.col("pages"))
-        .where(~constant | (amount >= min_constancy * among))
-        .groupBy("host")
+        .groupBy("host", *_SUBJECT)
+        .agg(*[F.sum(name).alias(name) for name in _TALLIES])
+    )
+
+
+def _kind() -> Column:
+    """One key for ``host`` and ``layout``."""
+    return F.xxhash64("host", "layout")
+
+
+def induce_wrappers(pages: DataFrame, min_constancy: float = 0.75, min_support: float = 0.01) -> DataFrame:
+    """Learn from all pages (``page_id``, ``url``, ``html``) a wrapper for each ``layout`` of a ``host`` that has two.
+
+    ``template`` maps the blocks that were the same in ``min_constancy`` of the aligned pairs with their slot, in
+    the layout or in the whole host, to the number of those pairs. ``slots`` maps slots to the varying characters
+    that their nodes hold on average. A wrapper covers the slots that ``min_support`` of its layout's pages have, so
+    it doesn't grow with the host. A further one, whose layout is null, is for the host's layouts not seen yet.
+    """
+    votes = materialize(_votes(pages)).withColumn("place", F.xxhash64("host", "layout", "slot"))
+    pairs, of_host, support = F.col("pairs"), F.col("layout").isNull(), min_support * F.col("size")
+    enough_pairs = pairs >= F.least(F.when(of_host, support), F.lit(_MIN_LAYOUT_PAIRS))
+    slots, blocks = votes.where(F.col("key").isNull()), votes.where(F.col("key").isNotNull() & enough_pairs)
+    template = (
+        attach(blocks, slots.select("place", pairs.alias("among")), "place", spread_by="key")
+        .where(pairs >= min_constancy * F.col("among"))
+        .select("place", "key", F.lit(True).alias("constant"), pairs.alias("amount"))
+    )
+    weights = slots.where((enough_pairs | of_host) & (F.col("nodes") > 0))
+    entries = template.union(weights.select("place", "slot", F.lit(False), F.col("chars") / F.col("nodes")))
+
+    places = F.posexplode(F.array(F.xxhash64("host", "slot"), "place")).alias("is_own", "place")
+    wanted = slots.where(F.col("pages") >= support).select("host", "layout", places)
+    constant = F.col("constant")
+    return (
+        attach(wanted, entries, "place", spread_by="layout")
+        .groupBy("host", "layout", "key", "constant")
+        .agg(F.max("amount").cast("long").alias("votes"), F.max_by("amount", "is_own").alias("chars"))
+        .groupBy("host", "layout")
         .agg(
-            F.map_from_entries(F.collect_list(F.when(constant, F.struct("key", amount)))).alias("template"),
-            F.map_from_entries(F.collect_list(F.when(~constant, F.struct("key", amount / among)))).alias("slots"),
+            F.map_from_entries(F.collect_list(F.when(constant, F.struct("key", "votes")))).alias("template"),
+            F.map_from_entries(F.collect_list(F.when(~constant, F.struct("key", "chars")))).alias("slots"),
         )
     )
 
 
 class _Wrapper:
-    """A host's wrapper, applied to its pages. An empty one goes by the page alone."""
+    """A layout's wrapper, applied to its pages. An empty one goes by the page alone."""
 
     def __init__(self, as_json: str | None):
         learned = json.loads(as_json or "{}")
@@ -234,7 +306,7 @@ def _text_blocks(node: Node, in_article: bool = False) -> Iterator[Node]:
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add ``text`` to every row: the blocks of the article in its whole ``html``, in order, joined by blank lines.
 
-    What the markup declares to be furniture goes, and so does the host's template; of the rest, the branch with
+    What the markup declares to be furniture goes, and so does the layout's template; of the rest, the branch with
     the varying slots is the article. ``wrappers`` are by default induced from the pages themselves. A page whose
     host has none, or whose URL is null, is judged by its own markup. Null or empty HTML gives an empty text.
     Repeated rows and copied pages get the same text, and aren't taken for template.
@@ -248,9 +320,20 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             for texts in chunks([batch]):
                 yield pa.array([load(next(wrapper_of_row).as_py()).main_text(text) for text in texts], pa.string())
 
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    wrappers = wrappers.select("host", F.to_json(F.struct("template", "slots")).alias("wrapper"))
+    @F.arrow_udf("long")
+    def layout(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in chunks(batches):
+            yield pa.array([layout_of(parse(text)) for text in texts], pa.int64())
+
+    wrapper, wrapper_bytes = F.to_json(F.struct("template", "slots")), F.octet_length("wrapper")
+    learned = induce_wrappers(pages) if wrappers is None else materialize(wrappers)
+    by_kind = learned.dropna(subset="layout").select(_kind().alias("kind"), wrapper.alias("wrapper"))
     rows = pages.select(host_of(F.col("url")).alias("host"), "page_id", F.struct("*").alias("row"))
-    rows = attach(rows, wrappers, "host", "left", payload_bytes=F.octet_length("wrapper"), spread_by="page_id")
+    rows = rows.withColumn("layout", layout(F.col("row.html").cast("string"))).withColumn("kind", _kind())
+    rows = attach(rows, by_kind, "kind", "left", payload_bytes=wrapper_bytes, spread_by="page_id")
+    if wrappers is not None:
+        general = learned.where(F.col("layout").isNull()).select("host", wrapper.alias("general"))
+        rows = attach(rows, general, "host", "left", payload_bytes=F.octet_length("general"), spread_by="page_id")
+        rows = rows.withColumn("wrapper", F.coalesce("wrapper", "general"))
     rows = rows.select("row", main_text(F.col("row.html").cast("string"), "wrapper").alias("text"))
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
