@@ -163,3 +163,13 @@ def test_tree_matching_finds_the_best_score(seed):
     a, b = (skeleton_of(parse(markup(0))) for _ in range(2))
     score, pairs = match_trees(a, b)
     assert score == best(a, b) == sum(1 + bool(x[1].keys() & y[1].keys()) for x, y in pairs)
+
+
+@pytest.mark.parametrize("before, after", [(100, 100), (40, 300), (300, 40)])
+def test_tree_matching_finds_blocks_that_are_shifted_far(before, after):
+    def siblings(name: str, count: int) -> str:
+        return "".join(f"<div class={name}{n}>{name}</div>" for n in range(count))
+
+    a = skeleton_of(parse(siblings("a", before) + siblings("same", 3)))
+    b = skeleton_of(parse(siblings("same", 3) + siblings("b", after)))
+    assert match_trees(a, b)[0] == match_trees(b, a)[0] == 1 + 3 * 2

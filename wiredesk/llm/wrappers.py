@@ -29,8 +29,8 @@ PAGES_PER_SHARD = 256
 # A skeleton is (slot, {block key: plain characters}, child skeletons). A run of like blocks is one skeleton.
 Skeleton = tuple[int, dict[int, int], list]
 
-# Long lists of children are aligned within this distance of their diagonal.
-_BAND = 32
+# Long lists of children are first aligned within this distance of their diagonals.
+_FIRST_BAND = 32
 # Two pages with this share of their text in common are copies, and say nothing about the template.
 _COPY_SHARE = 0.9
 # Articles can share an unnamed paragraph by chance, so it takes this many pairs to call one template.
@@ -77,25 +77,47 @@ def _nodes(skeleton: Skeleton) -> list[Skeleton]:
     return nodes
 
 
+def _align(left: list[Skeleton], right: list[Skeleton], band: int) -> tuple[int, tuple | None]:
+    """The best matching of two lists that strays at most ``band`` from the diagonals through their two ends."""
+    behind, ahead = band + max(len(left) - len(right), 0), band + max(len(right) - len(left), 0)
+    # One row of the table: for each number of right nodes, the best score and a chain of the matches behind it.
+    row = [(0, None)] * (len(right) + 1)
+    for i, child in enumerate(left):
+        first = max(i - behind, 0)
+        diagonal = row[first]
+        for j in range(first, min(i + ahead + 1, len(right))):
+            best = max(row[j + 1], row[j], key=itemgetter(0))
+            if child[0] == right[j][0]:
+                score, pairs = match_trees(child, right[j])
+                if diagonal[0] + score > best[0]:
+                    best = diagonal[0] + score, (pairs, diagonal[1])
+            diagonal, row[j + 1] = row[j + 1], best
+    return row[-1]
+
+
+def _ceiling(children: list[Skeleton], other: Skeleton, n_matches: int) -> int:
+    """The most that so many of the children can score in the other tree."""
+    others = _nodes(other)
+    slots, keys = {node[0] for node in others}, {key for node in others for key in node[1]}
+    scores = [sum(2 - keys.isdisjoint(node[1]) for node in _nodes(child) if node[0] in slots) for child in children]
+    return sum(sorted(scores)[-n_matches:])
+
+
 def match_trees(a: Skeleton, b: Skeleton) -> tuple[int, list[tuple[Skeleton, Skeleton]]]:
     """The best matching of two trees with equal roots that keeps labels, parents and order: its score and pairs.
 
     A matched pair scores 1, or 2 if it shares a text, so that constant nodes find each other among like siblings.
+    To leave a band, a matching must skip more children than that on both sides. So the band is widened until the
+    remaining children can't beat the score within it.
     """
     (_, a_blocks, a_children), (_, b_blocks, b_children) = a, b
-    # One row of the table: for each number of b's children, the best score and a chain of the matches behind it.
-    row = [(0, None)] * (len(b_children) + 1)
-    for i, child in enumerate(a_children):
-        first = max(i * len(b_children) // len(a_children) - _BAND, 0)
-        diagonal = row[first]
-        for j in range(first, min((i + 1) * len(b_children) // len(a_children) + _BAND, len(b_children))):
-            best = max(row[j + 1], row[j], key=itemgetter(0))
-            if child[0] == b_children[j][0]:
-                score, pairs = match_trees(child, b_children[j])
-                if diagonal[0] + score > best[0]:
-                    best = diagonal[0] + score, (pairs, diagonal[1])
-            diagonal, row[j + 1] = row[j + 1], best
-    (score, chain), matched = row[-1], [(a, b)]
+    score, chain, matched, band = 0, None, [(a, b)], _FIRST_BAND
+    while a_children and b_children:
+        score, chain = _align(a_children, b_children, band)
+        remaining = min(len(a_children), len(b_children)) - band - 1
+        if remaining <= 0 or score >= min(_ceiling(a_children, b, remaining), _ceiling(b_children, a, remaining)):
+            break
+        band *= 4
     while chain:
         pairs, chain = chain
         matched += pairs
