@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows
 from wiredesk.llm.packing import Bins, pack_sequences
 from wiredesk.llm.queries import packed_sequences, token_counts
@@ -50,6 +50,16 @@ def test_the_corpus_is_packed_tightly_and_whole(spark, medium_data):
     assert checked_fill(packed_sequences(spark, medium_data).collect(), sizes, 2048) > 0.97
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path):
+    text = " ".join(prose(1, 60))
+    docs = [(1, f"{text} one", "a"), (2, f"{text} two", "b"), (2, f"{text} two", "c"), (None, f"{text} three", "d")]
+    table = frame(spark, [*docs, (3, "something else", "e")], "doc_id bigint, text string, source string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = sorted(rows(packed_sequences(spark, str(tmp_path)).select("source", "sequence_id")))
+    assert [source for source, _ in pieces] == list("abcde")
+    assert len({sequence for _, sequence in pieces[:4]}) == len({sequence for _, sequence in pieces}) == 4
+
+
 def test_a_hot_source_and_a_hot_cluster_are_spread_over_the_shards(spark):
     draw = random.Random(4)
     table = [(n, draw.randint(1, 150), "hot" if n % 3 == 0 else f"s{n % 40}", n * (n % 3 != 1)) for n in range(3000)]

@@ -138,5 +138,13 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document goes among sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Where every piece of every document goes among sequences of 2,048 tokens, with exact and near copies apart.
+
+    A document without an id takes part in the search for copies under the hash of its text.
+    """
+    member = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", member.alias("member"))
+    classes = near_duplicate_classes(docs.select(F.col("member").alias("doc_id"), "text"))
+    copies = classes.where(~F.col("kept")).select(F.col("doc_id").alias("member"), "class_id").distinct()
+    counted = attach(count_tokens(docs, load_vocabulary()).drop("text"), copies, "member", "left")
+    return pack_sequences(counted.withColumn("cluster_id", F.coalesce("class_id", "member")))
