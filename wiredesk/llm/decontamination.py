@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.llm.joins import block_number
-from wiredesk.llm.texts import as_lists, bounds_of, chunks, mix, ranges, shingle_bags, shingle_hashes
+from wiredesk.llm.texts import as_lists, bounds_of, chunks, mix, ranges, shingle_bags, shingle_hashes, word_hashes
 from wiredesk.storage.scratch import materialize
 
 # A benchmark whose index would be larger is searched one part after the other.
@@ -61,22 +61,28 @@ class Containment:
 
 
 def _item_sketches(benchmark: DataFrame, containment: Containment) -> DataFrame:
-    """Each distinct item that has a word: ``item_id``, its distinct ``shingles`` and its ``signature``."""
+    """Each distinct item that has a word: ``item_id``, its distinct ``shingles`` of ``width`` words, ``signature``."""
+
+    def sketch_with(width: int, item_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        shingles, _, owners = shingle_bags(texts, width)
+        _, starts, sizes = np.unique(owners, return_index=True, return_counts=True)
+        minima = np.stack([np.minimum.reduceat(v, starts) for v in containment.permuted(shingles)], axis=1)
+        signatures = as_lists(minima.ravel().view(np.int32), np.full(len(texts), containment.permutations))
+        columns = [item_ids, np.full(len(texts), width), as_lists(shingles.view(np.int64), sizes), signatures]
+        return pa.record_batch(columns, names=["item_id", "width", "shingles", "signature"])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in chunks([batch["text"]]):
-                shingles, _, owners = shingle_bags(texts, containment.shingle_words)
-                items, starts, sizes = np.unique(owners, return_index=True, return_counts=True)
-                minima = np.stack([np.minimum.reduceat(v, starts) for v in containment.permuted(shingles)], axis=1)
-                signatures = as_lists(minima.ravel().view(np.int32), np.full(len(items), containment.permutations))
-                columns = [batch["item_id"].take(done + items), as_lists(shingles.view(np.int64), sizes), signatures]
-                yield pa.record_batch(columns, names=["item_id", "shingles", "signature"])
+                widths = np.minimum(word_hashes(texts)[1], containment.shingle_words)
+                for width in np.unique(widths[widths > 0]).tolist():
+                    items = np.flatnonzero(widths == width)
+                    yield sketch_with(width, batch["item_id"].take(done + items), [texts[item] for item in items])
                 done += len(texts)
 
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    return items.mapInArrow(sketch, "item_id long, shingles array<long>, signature array<int>")
+    return items.mapInArrow(sketch, "item_id long, width long, shingles array<long>, signature array<int>")
 
 
 class _Partition:
@@ -117,15 +123,16 @@ class _Index:
         self._starts = bounds_of(self._sizes)
         signatures = sketches["signature"].combine_chunks().flatten().to_numpy().view(np.uint32)
         signatures = signatures.reshape(-1, containment.permutations)
-        stretches = 1 << np.frexp(self._sizes)[1]
+        stretches, widths = 1 << np.frexp(self._sizes)[1], sketches["width"].to_numpy()
         self._partitions = {}
-        for stretch in np.unique(stretches).tolist():
-            items = np.flatnonzero(stretches == stretch)
-            self._partitions[stretch] = _Partition(items, signatures[items], containment.min_matches(stretch))
+        for width, stretch in sorted(set(zip(widths.tolist(), stretches.tolist()))):
+            items = np.flatnonzero((widths == width) & (stretches == stretch))
+            partition = _Partition(items, signatures[items], containment.min_matches(stretch))
+            self._partitions.setdefault(width, {})[stretch] = partition
 
-    def _candidates(self, shingles: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    def _candidates(self, shingles: np.ndarray, sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
         bounds = bounds_of(sizes)
-        for stretch, partition in self._partitions.items():
+        for stretch, partition in self._partitions[width].items():
             can_hold_an_item = sizes >= math.floor(self._containment.threshold * (stretch // 2))
             n_stretches = -(-sizes // stretch) * can_hold_an_item
             owners = np.repeat(np.arange(len(sizes)), n_stretches)
@@ -135,20 +142,28 @@ class _Index:
             minima = np.stack([values.min(axis=0) for values in self._containment.permuted(columns)])
             yield partition.candidates(minima, owners)
 
-    def search(self, texts: list[str]) -> pa.ListArray:
-        shingles, sizes = shingle_hashes(texts, self._containment.shingle_words)
+    def _shares(self, texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The candidate pairs (text, item) for the items with shingles of that width, and the containment of each."""
+        shingles, sizes = shingle_hashes(texts, width)
         bounds = bounds_of(sizes)
-        pairs = np.sort(np.concatenate([np.zeros(0, np.int64), *self._candidates(shingles, sizes)]))
+        pairs = np.sort(np.concatenate(list(self._candidates(shingles, sizes, width))))
         owners, items = np.divmod(pairs, 1 << 32)
         shares = np.zeros(len(pairs))
         for start, end in pairwise([*np.flatnonzero(np.diff(owners, prepend=-1)), len(pairs)]):
             own, item_sizes = shingles[bounds[owners[start]] : bounds[owners[start] + 1]], self._sizes[items[start:end]]
             present = np.isin(self._shingles[ranges(self._starts[items[start:end]], item_sizes)], own)
             shares[start:end] = np.add.reduceat(present, bounds_of(item_sizes)[:-1], dtype=np.int64) / item_sizes
-        leaked = shares >= self._containment.threshold
-        fields = [self._item_ids.take(items[leaked]), pa.array(shares[leaked])]
+        return pairs, shares
+
+    def search(self, texts: list[str]) -> pa.ListArray:
+        found = [(np.zeros(0, np.int64), np.zeros(0)), *[self._shares(texts, width) for width in self._partitions]]
+        pairs, shares = map(np.concatenate, zip(*found))
+        order = np.argsort(pairs)
+        leaked = order[shares[order] >= self._containment.threshold]
+        owners, items = np.divmod(pairs[leaked], 1 << 32)
+        fields = [self._item_ids.take(items), pa.array(shares[leaked])]
         leaks = pa.StructArray.from_arrays(fields, ["item_id", "containment"])
-        return as_lists(leaks, np.bincount(owners[leaked], minlength=len(texts)))
+        return as_lists(leaks, np.bincount(owners, minlength=len(texts)))
 
 
 def _searches(benchmark: DataFrame, containment: Containment) -> Iterator[Column]:
@@ -175,7 +190,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment =
     """Add ``leaks`` to every row: ``item_id`` and ``containment`` of the benchmark's items in its text, by id.
 
     The benchmark has ``item_id`` and ``text``. Case and punctuation don't count, and shingles are compared as
-    64-bit hashes. An item shorter than a shingle is found only in a text of exactly its words. Null and empty
+    64-bit hashes. An item shorter than a shingle is found wherever all its words stand in a row. Null and empty
     texts and items match nothing. Repeated items count once, and repeated rows get the same answer.
 
     The documents aren't shuffled. They are stored between the parts of a benchmark too large to broadcast.
