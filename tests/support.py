@@ -4,6 +4,7 @@ import datetime
 import math
 import os
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -112,6 +113,23 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     assert_same_rows(result, rows(expected))
 
 
+def shuffle_meter(spark) -> Callable[[], int]:
+    """A function that gives the bytes in the shuffle files which the local session writes from now on."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def size(file: Path) -> int:
+        try:
+            return file.stat().st_size
+        except FileNotFoundError:
+            return 0
+
+    earlier = files()
+    return lambda: sum(map(size, files() - earlier))
+
+
 class Inbox:
     """A watched folder. Files appear in it complete, and count as newer than all earlier ones."""
 

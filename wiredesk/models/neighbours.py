@@ -5,14 +5,14 @@ counted vectors do as well as trained embeddings on word similarity (Levy, Goldb
 take only aggregations: no machine has to hold the vocabulary.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, runs_of
-from wiredesk.operators.groups import overall
+from wiredesk.operators.groups import broadcast_if_small
 from wiredesk.operators.similarity import most_similar
 from wiredesk.operators.watchlist import word_terms
-from wiredesk.storage.scratch import materialize
+from wiredesk.storage.scratch import already_stored, materialize
 
 # Flattens the frequencies of context words, which keeps rare ones from dominating a vector.
 CONTEXT_SMOOTHING = 0.75
@@ -29,23 +29,31 @@ def word_vectors(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, reach:
     """
     texts = headlines.select(rule.keywords("headline").alias("words")).distinct()
     word, *following = [F.col(str(position)) for position in range(reach + 1)]
-    both_ways = [
-        F.struct(a.alias("item"), b.alias("feature")) for near in following for a, b in ((word, near), (near, word))
-    ]
+    # A pair is counted, joined and stored once, and read from both ends only afterwards.
+    in_order = [F.struct(F.least(word, near).alias("a"), F.greatest(word, near).alias("b")) for near in following]
     counts = materialize(
         texts.select(F.inline(runs_of(F.col("words"), reach + 1)))
-        .select(F.inline(F.array(*both_ways)))
-        .where(F.col("item") != F.col("feature"))
-        .groupBy("item", "feature")
+        .select(F.inline(F.array(*in_order)))
+        .where(F.col("a") != F.col("b"))
+        .groupBy("a", "b")
         .count()
     )
-    known = materialize(counts.groupBy("item").agg(F.sum("count").alias("support")))
-    smoothed = F.col("support") ** CONTEXT_SMOOTHING
-    usual = known.select(F.col("item").alias("feature"), (smoothed / overall(known, F.sum(smoothed))).alias("usual"))
-    # A single meeting counts half, and many count in full.
-    weight = F.log1p(F.col("count") / F.col("support") / F.col("usual")) * F.col("count") / (F.col("count") + 1)
-    pairs = counts.join(known, "item").join(usual, "feature")
-    return pairs.select("item", "feature", weight.alias("weight"), "support")
+    ends = counts.select(F.explode(F.array("a", "b")).alias("word"), "count")
+    known = materialize(ends.groupBy("word").agg(F.sum("count").alias("support")))
+    all_contexts = known.agg(F.sum(F.col("support") ** CONTEXT_SMOOTHING)).first()[0]
+    pairs = counts
+    for end in "ab":
+        pairs = pairs.join(known.toDF(end, f"support_{end}").hint("shuffle_hash"), end)
+
+    def entry(item: str, feature: str) -> Column:
+        count, support = F.col("count"), F.col(f"support_{item}")
+        usual = F.col(f"support_{feature}") ** CONTEXT_SMOOTHING / all_contexts
+        # A single meeting counts half, and many count in full.
+        weight = F.log1p(count / support / usual) * count / (count + 1)
+        fields = {"item": F.col(item), "feature": F.col(feature), "weight": weight, "support": support}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    return materialize(pairs).select(F.inline(F.array(entry("a", "b"), entry("b", "a"))))
 
 
 def suggest_words(
@@ -53,14 +61,15 @@ def suggest_words(
 ) -> DataFrame:
     """For each keyword of each watch term, the ``k`` words used most like it, and the ``support`` behind them.
 
-    A keyword that shares no context with another word gets one row without a neighbour.
+    A keyword that shares no context with another word gets one row without a neighbour. ``vectors`` are read
+    several times, so they should come from stored rows, as those of ``word_vectors`` do.
     """
-    vectors = materialize(vectors)
-    supports = vectors.groupBy("item").agg(F.max("support").alias("support"))
+    supports = materialize(vectors.groupBy("item").agg(F.max("support").alias("support")))
     watched = word_terms(watch_terms, rule).select("term_id", "desk", F.explode("wanted").alias("item"))
     entries = vectors.drop("support")
     doubts = supports.select("item", F.concat(F.lit(" "), "item"), F.lit(DOUBT))
-    neighbours = most_similar(entries.union(doubts), k, probes=entries.join(watched, "item", "left_semi"))
+    probes = materialize(entries.join(broadcast_if_small(watched.select("item")), "item", "left_semi"))
+    neighbours = most_similar(entries.union(doubts), k, probes, keep=already_stored)
     return (
         watched.join(neighbours, "item", "left")
         .join(supports, "item", "left")

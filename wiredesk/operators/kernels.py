@@ -1,11 +1,10 @@
-"""The two numeric routines that run in Python, each on one bounded piece of work that Spark cuts for it."""
+"""The numeric routines that run in Python, each on one bounded piece of work that Spark cuts for it."""
 
 import sys
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -14,10 +13,14 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_CHUNK = 100
-_FEATURES_PER_STRIP = 4096
+
+# Products are worked out in pieces of these sizes, which bounds a task's memory however the entries are spread.
+_FEATURES_PER_STRIP = 512
+_ITEMS_PER_STRIP = 2048
+_PRODUCTS_PER_CHUNK = 200_000
 
 # Beyond this many products, a feature is cheaper as a column of a dense matrix.
-MAX_SPARSE_PRODUCTS = 256
+MAX_SPARSE_PRODUCTS = 2048
 
 
 def smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -40,26 +43,100 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "root": nodes.take(smallest_connected(left, right, len(nodes)))})
 
 
-def _dense_strips(entries: pd.DataFrame, height: int, features: pd.Index) -> Iterator[np.ndarray]:
-    """The matrix of ``entries`` over the given features, a few thousand columns at a time."""
-    entries = entries.assign(column=features.get_indexer(entries.feature))
-    for start in range(0, len(features), _FEATURES_PER_STRIP):
-        strip = np.zeros((height, min(_FEATURES_PER_STRIP, len(features) - start)))
-        inside = entries[entries.column.between(start, start + _FEATURES_PER_STRIP - 1)]
-        strip[inside.row, inside.column - start] = inside.weight
-        yield strip
-
-
-def tile_products(left: pd.DataFrame, right: pd.DataFrame, tile: int, tile_size: int) -> pd.DataFrame:
-    """For each ``index`` on the left, its dot products with all vectors of the tile on the right."""
-    rows, indexes = pd.factorize(left["index"])
-    left, right = left.assign(row=rows), right.assign(row=right["index"] - tile * tile_size)
-    products = left.feature.value_counts() * right.feature.value_counts()
-    common = products.index[products > MAX_SPARSE_PRODUCTS]
-
-    dots = np.zeros((len(indexes), tile_size))
-    for a, b in zip(_dense_strips(left, len(indexes), common), _dense_strips(right, tile_size, common)):
-        dots += a @ b.T
-    rare = left[~left.feature.isin(common)].merge(right, on="feature")
-    np.add.at(dots, (rare.row_x, rare.row_y), (rare.weight_x * rare.weight_y).to_numpy())
-    return pd.DataFrame({"index": indexes, "tile": tile, "dots": pd.Series(list(dots), dtype=object)})
+class SparseColumns:
+    """A matrix of ``height`` vectors, given as the ``places`` and ``weights`` of those that have each ``feature``."""
+
+    def __init__(self, packed: pa.Table, height: int):
+        self.height = height
+        self.lengths = pc.list_value_length(packed["places"]).to_numpy().astype(np.int64)
+        self._features = packed["feature"].combine_chunks()
+        self._ends = np.cumsum(self.lengths)
+        self._places, self._weights = (pc.list_flatten(packed[name]).to_numpy() for name in ("places", "weights"))
+
+    def find(self, features: pa.ChunkedArray) -> np.ndarray:
+        """The column of each feature, or -1."""
+        return pc.index_in(features, self._features).fill_null(-1).to_numpy()
+
+    def entries(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all entries of these columns: the position in ``columns``, the place and the weight."""
+        lengths = self.lengths[columns]
+        owners = np.repeat(np.arange(len(columns)), lengths)
+        at = np.arange(len(owners)) + (self._ends[columns] - np.cumsum(lengths))[owners]
+        return owners, self._places[at], self._weights[at]
+
+
+def _multiply(
+    left: SparseColumns, items: np.ndarray, columns: np.ndarray, weights: np.ndarray, size: int
+) -> np.ndarray:
+    """The dot products of each vector on the left with ``size`` others, whose entries are given."""
+    items, columns, weights = (values[columns >= 0] for values in (items, columns, weights))
+    is_common = np.bincount(columns, minlength=len(left.lengths)) * left.lengths > MAX_SPARSE_PRODUCTS
+    common, slots = np.flatnonzero(is_common), np.where(is_common, np.cumsum(is_common) - 1, -1)[columns]
+
+    dots = np.zeros((left.height, size))
+    for start in range(0, len(common), _FEATURES_PER_STRIP):
+        strip = common[start : start + _FEATURES_PER_STRIP]
+        a, b = np.zeros((len(strip), left.height)), np.zeros((len(strip), size))
+        owners, places, left_weights = left.entries(strip)
+        a[owners, places] = left_weights
+        inside = np.flatnonzero((slots >= start) & (slots < start + len(strip)))
+        b[slots[inside] - start, items[inside]] = weights[inside]
+        dots += a.T @ b
+
+    rare = np.flatnonzero(slots < 0)
+    chunk_of_entry = np.cumsum(left.lengths[columns[rare]]) // _PRODUCTS_PER_CHUNK
+    for chunk in np.split(rare, np.flatnonzero(np.diff(chunk_of_entry)) + 1):
+        owners, places, left_weights = left.entries(columns[chunk])
+        np.add.at(dots.reshape(-1), places * size + items[chunk][owners], left_weights * weights[chunk][owners])
+    return dots
+
+
+def tile_products(left: SparseColumns, right: pa.Table, size: int) -> pa.Table:
+    """For each ``place`` on the left that shares a feature with the tile on the right, the ``dots`` with all of it."""
+    dots = _multiply(left, right["place"].to_numpy(), left.find(right["feature"]), right["weight"].to_numpy(), size)
+    places = np.flatnonzero(dots.any(axis=1))
+    return pa.table(
+        {
+            "place": pa.array(places, pa.int32()),
+            "dots": pa.ListArray.from_arrays(np.arange(len(places) + 1) * size, dots[places].reshape(-1)),
+            "others": pa.nulls(len(places), pa.list_(right["item"].type)),
+            "norms": pa.nulls(len(places), pa.list_(pa.float64())),
+        }
+    )
+
+
+def best_products(left: SparseColumns, right: pa.Table, count: int, slack: float) -> pa.Table:
+    """For each ``place`` on the left, the ``dots`` with the ``others`` that may be among its ``count`` nearest.
+
+    The vectors on the right must be whole. They compete by dot product over norm; within ``slack`` it is left to
+    the caller. They are taken in order of name, so one that only equals the best of earlier strips has lost.
+    """
+    names = pc.unique(right["item"]).sort()
+    items = pc.index_in(right["item"], names).to_numpy()
+    columns, weights = left.find(right["feature"]), right["weight"].to_numpy()
+    norms = np.sqrt(np.bincount(items, weights * weights, len(names)))
+
+    best, found = np.zeros((left.height, count)), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for start in range(0, len(names), _ITEMS_PER_STRIP):
+        end = min(start + _ITEMS_PER_STRIP, len(names))
+        inside = np.flatnonzero((items >= start) & (items < end))
+        dots = _multiply(left, items[inside] - start, columns[inside], weights[inside], end - start)
+        scores, to_beat = dots / norms[start:end], best[:, :1]
+        best = np.partition(np.hstack([best, scores]), -count, axis=1)[:, -count:].copy()
+        places, others = np.nonzero((scores > to_beat) & (scores >= best[:, :1] - slack))
+        found.append((places, others + start, dots[places, others]))
+
+    places, others, dots = map(np.concatenate, zip(*found))
+    kept = np.flatnonzero(dots / norms[others] >= best[places, 0] - slack)
+    kept = kept[np.argsort(places[kept])]
+    places, starts = np.unique(places[kept], return_index=True)
+    values = {"dots": dots[kept], "others": names.take(others[kept]), "norms": norms[others[kept]]}
+    lists = {name: pa.ListArray.from_arrays(np.append(starts, len(kept)), flat) for name, flat in values.items()}
+    return pa.table({"place": pa.array(places, pa.int32()), **lists})
+
+
+def labelled(rows: pa.Table, **labels: int) -> pa.Table:
+    """The rows with further columns of constant integers."""
+    for name, label in labels.items():
+        rows = rows.append_column(name, pa.array(np.full(len(rows), label, np.int32)))
+    return rows

@@ -1,99 +1,159 @@
 """Exact nearest neighbours by cosine, for sparse vectors given as rows of ``item``, ``feature``, ``weight``.
 
 A self-join on the feature would emit a row per pair of items and shared feature, and common words are shared
-by everyone. Instead the items are cut into tiles and the features into shards. A task multiplies two tiles
-over one shard, and the partial products are summed as vectors. An item with a huge vector is spread over all
-shards, and a feature that every item has is spread over all tiles.
+by everyone. Instead the vectors are dealt into parts of bounded size, and a task multiplies one part with one
+tile of probes, of which it is sent only the features that the part has.
+
+Long vectors are cut into tiles and their features into shards, and the partial products are summed as vectors.
+Short ones stay whole, in bundles of many, so a task knows their cosines and hands on only the best.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from wiredesk.functions.plumbing import computed_once
 from wiredesk.operators import kernels
-from wiredesk.operators.groups import most_first, top_k_per_group, with_rank
-from wiredesk.storage.scratch import materialize
+from wiredesk.operators.groups import broadcast_if_small, most_first, top_k_per_group, with_rank
+from wiredesk.storage.scratch import Keep, materialize
 
 ITEMS_PER_TILE = 2048
 ENTRIES_PER_TASK = 1_000_000
 RANKING_DECIMALS = 9
 
+# Cosines that are further apart than this can't round to the same value.
+_TIE = 2 * 10.0**-RANKING_DECIMALS
+
+# The probes travel as arrays of numbers, in which so many entries take the room of one row.
+_PACKED_PER_ROW = 4
+
 
 @dataclass(frozen=True)
-class _TiledVectors:
+class _Tiling:
+    """``items`` has each one's ``tile`` and ``place``; ``tiles`` each one's ``size``, ``entries`` and top ``norm``."""
+
     items: DataFrame
-    entries: DataFrame
-    tiles: int
-    tile_size: int
-    fullest_tile: int
+    tiles: list[Row]
 
+    def locate(self, vectors: DataFrame) -> DataFrame:
+        return vectors.join(broadcast_if_small(self.items.select("item", "tile", "place")), "item", "left")
+
+
+def _entries(vectors: DataFrame) -> DataFrame:
+    return vectors.select("item", "feature", F.col("weight").cast("double"))
 
-def _tile(vectors: DataFrame) -> _TiledVectors:
-    vectors = materialize(vectors.withColumn("weight", F.col("weight").cast("double")))
-    sizes = vectors.groupBy("item").agg(
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"), F.count("*").alias("entries")
-    )
-    index = F.col("rank") - 1
-    items = with_rank(sizes, ["item"]).withColumns({"index": index, "tile": F.floor(index / ITEMS_PER_TILE)})
-    per_tile = items.groupBy("tile").agg(F.count("*").alias("items"), F.sum("entries").alias("entries"))
-    tiles, tile_size, fullest = per_tile.agg(F.count("*"), F.max("items"), F.max("entries")).first()
-    entries = vectors.join(items, "item").select("tile", "index", "feature", "weight")
-    return _TiledVectors(items, entries, tiles or 1, tile_size or 1, fullest or 0)
 
+def _sizes(vectors: DataFrame) -> DataFrame:
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+    return materialize(vectors.groupBy("item").agg(norm.alias("norm"), F.count("*").alias("entries")))
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
 
+def _tile(sizes: DataFrame) -> _Tiling:
+    index = F.col("rank") - 1
+    items = with_rank(sizes, most_first("entries", "item")).withColumns(
+        {"tile": F.floor(index / ITEMS_PER_TILE).cast("int"), "place": (index % ITEMS_PER_TILE).cast("int")}
+    )
+    tiles = items.groupBy("tile").agg(F.count("*"), F.sum("entries"), F.max("norm"))
+    return _Tiling(items, sorted(tiles.toDF("tile", "size", "entries", "norm").collect()))
 
-def _dot_products(left: _TiledVectors, right: _TiledVectors) -> DataFrame:
-    """For each left ``index`` and right ``tile``, the array ``dots`` with the items of that tile."""
+
+def _parts(left: _Tiling, right: _Tiling, entries: int) -> tuple[Column, list[tuple[int, int | None]]]:
+    """The number of an entry's part, and each part's tile with its size. A bundle is a tile without a size."""
     cores = left.items.sparkSession.sparkContext.defaultParallelism
-    shards = max(
-        math.ceil((left.fullest_tile + right.fullest_tile) / ENTRIES_PER_TASK),
-        math.ceil(cores / (left.tiles * right.tiles)),
+    room = min(ENTRIES_PER_TASK, entries // cores + 1)
+    probe_load = max((tile.entries for tile in left.tiles), default=0) / _PACKED_PER_ROW / ENTRIES_PER_TASK
+    shards = [math.ceil(tile.entries / room + probe_load) for tile in right.tiles]
+    bundles = (entries - sum(tile.entries for tile in right.tiles)) // room + 1
+
+    part = sum(shards) + F.pmod(F.xxhash64("item"), bundles)
+    if shards:
+        first, count = (F.get(F.lit(values), "tile") for values in (list(accumulate(shards, initial=0)), shards))
+        part = F.coalesce(first + F.pmod(F.xxhash64("feature"), count), part)
+    tiles = [(tile.tile, tile.size) for tile, count in zip(right.tiles, shards) for _ in range(count)]
+    return part, tiles + [(len(shards) + bundle, None) for bundle in range(bundles)]
+
+
+def _dot_products(
+    probes: DataFrame, left: _Tiling, vectors: DataFrame, right: _Tiling, entries: int, best: int
+) -> DataFrame:
+    """For each probe's ``left_tile`` and ``place`` and each right ``tile``, the array ``dots`` with its items.
+
+    Of a bundle, those are only the ``best`` ones and their ties, which come as ``others`` with their ``norms``.
+    """
+    part, tiles = _parts(left, right, entries)
+    left_sizes = [tile.size for tile in left.tiles] or [0]
+    slack = _TIE * max((tile.norm for tile in left.tiles), default=0)
+    tile_products, best_products = kernels.tile_products, kernels.best_products
+
+    def dealt_out(rows: DataFrame, *columns: str) -> GroupedData:
+        task = F.col("part") * len(left_sizes) + F.col("left_tile")
+        numbered = rows.select(task.cast("int"), *columns).toDF("task", *columns)
+        return numbered.repartitionById(len(tiles) * len(left_sizes), "task").groupBy("task")
+
+    def multiply(key, packed, rows):
+        number, left_tile = divmod(key[0].as_py(), len(left_sizes))
+        tile, size = tiles[number]
+        columns = kernels.SparseColumns(packed, left_sizes[left_tile])
+        products = tile_products(columns, rows, size) if size else best_products(columns, rows, best, slack)
+        return kernels.labelled(products, left_tile=left_tile, tile=tile)
+
+    placed = right.locate(vectors).withColumns({"part": part, "item": F.when(F.isnull("tile"), F.col("item"))})
+    by_feature = (
+        left.locate(probes)
+        .withColumnRenamed("tile", "left_tile")
+        .repartition("left_tile", "feature")
+        .groupBy("left_tile", "feature")
+        .agg(F.collect_list("place").alias("places"), F.collect_list("weight").alias("weights"))
     )
-    tasks = left.tiles * right.tiles * shards
-    task = (F.pmod(F.xxhash64("feature"), shards) * left.tiles + F.col("left_tile")) * right.tiles + F.col("right_tile")
-
-    def dealt_out(entries: DataFrame) -> GroupedData:
-        columns = ["index", "feature", "weight"]
-        numbered = entries.select(task.cast("int"), *columns).toDF("task", *columns)
-        return numbered.repartitionById(tasks, "task").groupBy("task")
-
-    left_parts = dealt_out(left.entries.withColumns({"left_tile": F.col("tile"), "right_tile": _each_of(right.tiles)}))
-    right_parts = dealt_out(right.entries.withColumns({"left_tile": _each_of(left.tiles), "right_tile": F.col("tile")}))
-    right_tiles, tile_size, multiply = right.tiles, right.tile_size, kernels.tile_products
-    partial_products = left_parts.cogroup(right_parts).applyInPandas(
-        lambda key, a, b: multiply(a, b, key[0] % right_tiles, tile_size),
-        "index bigint, tile bigint, dots array<double>",
+    needed = by_feature.join(placed.select("feature", "part").distinct(), "feature")
+    per_left_tile = placed.withColumn("left_tile", F.explode(F.sequence(F.lit(0), F.lit(len(left_sizes) - 1))))
+    item_type = vectors.schema["item"].dataType.simpleString()
+    schema = f"place int, dots array<double>, others array<{item_type}>, norms array<double>, left_tile int, tile int"
+    return (
+        dealt_out(needed, "feature", "places", "weights")
+        .cogroup(dealt_out(per_left_tile, "item", "place", "feature", "weight"))
+        .applyInArrow(multiply, schema)
+        .groupBy("left_tile", "place", "tile")
+        .agg(
+            vector_to_array(Summarizer.sum(array_to_vector("dots"))).alias("dots"),
+            F.first("others").alias("others"),
+            F.first("norms").alias("norms"),
+        )
     )
-    total = Summarizer.sum(array_to_vector("dots"))
-    return partial_products.groupBy("index", "tile").agg(vector_to_array(total).alias("dots"))
 
 
-def most_similar(vectors: DataFrame, k: int, probes: DataFrame | None = None) -> DataFrame:
+def most_similar(vectors: DataFrame, k: int, probes: DataFrame | None = None, keep: Keep = materialize) -> DataFrame:
     """``item``, ``rank``, ``other`` and ``similarity`` of each item's ``k`` nearest other items.
 
     Weights must be positive, and items that share no feature are never paired. Similarities that agree to
-    nine decimals tie, and ties go by name. With ``probes``, a second set of vectors, the neighbours of those
-    are found instead.
+    nine decimals tie, and ties go by name. With ``probes``, a second and smaller set of vectors, the neighbours
+    of those are found instead. Both sets are read several times, from where ``keep`` stores them.
     """
-    right = _tile(vectors)
-    left = right if probes is None else _tile(probes)
-    members = F.sort_array(F.collect_list(F.struct("index", "item", "norm")))
-    tiles = right.items.groupBy("tile").agg(members["item"].alias("others"), members["norm"].alias("norms"))
+    vectors = keep(_entries(vectors))
+    sizes = _sizes(vectors)
+    if probes is None:
+        probes = vectors
+        left = right = _tile(sizes)
+    else:
+        probes = keep(_entries(probes))
+        left, right = _tile(_sizes(probes)), _tile(sizes.where(F.col("entries") > ENTRIES_PER_TASK / ITEMS_PER_TILE))
+    entries = sizes.agg(F.sum("entries")).first()[0] or 0
+
+    members = F.sort_array(F.collect_list(F.struct("place", "item", "norm")))
+    tiles = right.items.groupBy("tile").agg(members["item"].alias("tile_others"), members["norm"].alias("tile_norms"))
     cosines = F.zip_with("dots", "norms", lambda dot, other_norm: dot / (F.col("norm") * other_norm))
     # Only a tile's best k + 1, which may include the item itself, and their ties can win, so only they become rows.
-    cutoff = F.zeroifnull(F.get(F.sort_array("cosines", asc=False), k)) - 2 * 10.0**-RANKING_DECIMALS
+    cutoff = F.zeroifnull(F.get(F.sort_array("cosines", asc=False), k)) - _TIE
     contenders = (
-        _dot_products(left, right)
-        .join(left.items.select("index", "item", "norm"), "index")
-        .join(tiles, "tile")
+        _dot_products(probes, left, vectors, right, entries, k + 1)
+        .join(left.items.selectExpr("tile AS left_tile", "place", "item", "norm"), ["left_tile", "place"])
+        .join(tiles, "tile", "left")
+        .withColumns({name: F.coalesce(name, f"tile_{name}") for name in ("others", "norms")})
         .select("item", "others", computed_once(cosines).alias("cosines"))
         .withColumn("cutoff", F.greatest(cutoff, F.lit(0.0)))
         .select("item", "others", "cutoff", F.posexplode("cosines").alias("place", "similarity"))
