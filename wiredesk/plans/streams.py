@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.functions.text import is_filled
 from wiredesk.models.category import CategoryModel
+from wiredesk.operators.groups import tasks_for
 from wiredesk.sources.snapshots import Snapshot
 from wiredesk.sources.tables import DataFolder
 from wiredesk.storage.scratch import work_folder
@@ -104,7 +105,8 @@ def stream_hourly_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_keyword_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's finished episodes, which end after half an hour of quiet."""
     data, output = _replay(spark, data_dir)
-    return keywords.start_episodes(data.event_stream(), output, data.keyword_rule(), trigger=CATCH_UP).wait()
+    events, tasks = data.event_stream(), tasks_for(data.headlines(), keywords.HEADLINES_PER_TASK)
+    return keywords.start_episodes(events, output, data.keyword_rule(), trigger=CATCH_UP, tasks=tasks).wait()
 
 
 def stream_decayed_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

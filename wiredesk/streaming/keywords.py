@@ -7,11 +7,15 @@ from wiredesk.functions.clock import HOUR, MICROS_PER_SECOND, period_index
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule
 from wiredesk.operators.counts import keyword_counts, keyword_mentions
 from wiredesk.operators.groups import most_first, overall, top_k, top_k_per_group
+from wiredesk.session import session_settings
 from wiredesk.storage.scratch import Keep
 from wiredesk.storage.tables import Table
 from wiredesk.streaming.carried import start_summarizing
 from wiredesk.streaming.runtime import LARGE_STATE, SLOW_TRIGGER, WATERMARK_DELAY, Job, LiveResult
 
+# Sorting the mentions in so many headlines into episodes takes a few hundred MB.
+HEADLINES_PER_TASK = 200_000
+
 # How many words beyond the leaders the shortlist of fading keywords holds.
 SHORTLIST_MARGIN = 900
 
@@ -46,8 +50,17 @@ def start_episodes(
     quiet: str = "30 minutes",
     delay: str = WATERMARK_DELAY,
     trigger: str = SLOW_TRIGGER,
+    tasks: int | None = None,
 ) -> LiveResult:
-    """Append each stretch of a keyword's coverage once more than ``quiet`` has passed without a mention."""
+    """Append each stretch of a keyword's coverage once more than ``quiet`` has passed without a mention.
+
+    A task sorts all mentions in the headlines that it reads. For a backlog in large files, ask for one of ``tasks``
+    per ``HEADLINES_PER_TASK``: each batch is then dealt evenly to that many, and so is the state of a new job.
+    """
+    sizing = {}
+    if tasks:
+        events = events.select("event_time", "headline").repartition(tasks)
+        sizing["spark.sql.shuffle.partitions"] = str(tasks)
     episodes = (
         keyword_mentions(events.withWatermark("event_time", delay), rule, once=True)
         .groupBy("word", F.session_window("event_time", quiet))
@@ -60,7 +73,8 @@ def start_episodes(
     )
     # Merged before the shuffle, the commonest word sends a few sessions per task instead of every mention.
     merge_locally = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return Job(output, "keyword_episodes", trigger, LARGE_STATE | merge_locally).append_to_table(episodes)
+    with session_settings(events.sparkSession, sizing):
+        return Job(output, "keyword_episodes", trigger, LARGE_STATE | merge_locally).append_to_table(episodes)
 
 
 def _newest_weights(weights: DataFrame) -> DataFrame:
