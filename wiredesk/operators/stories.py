@@ -119,21 +119,28 @@ def threads(
 
 def thread_summaries(events: DataFrame, article_threads: DataFrame) -> DataFrame:
     """One row per thread of several articles: how it began, how long it ran, and how much coverage it drew."""
-    # Resends are folded before the join, so that a much-repeated id doesn't crowd one task.
-    articles = events.groupBy("id", "source").agg(
+    # Resends are folded before the join, so that a much-repeated id doesn't crowd one task. Folding them by the
+    # join's own key lets both share a shuffle.
+    articles = events.groupBy("id").agg(
+        F.collect_set("source").alias("sources"),
         F.count("*").alias("rows"),
         F.count_if(is_breaking("headline")).alias("breaking"),
         F.min(F.when(F.isnotnull("headline"), F.struct("event_time", "headline"))).alias("opening"),
         F.min("event_time").alias("first"),
         F.max("event_time").alias("last"),
     )
+
+    def once_per_article(name: str) -> Column:
+        return F.when(F.zeroifnull("nth") == 0, F.col(name))
+
     return (
-        articles.join(article_threads.where(F.col("thread_size") > 1), "id")
+        articles.join(article_threads.where(F.col("thread_size") > 1).hint("shuffle_hash"), "id")
+        .select("*", F.posexplode_outer("sources").alias("nth", "source"))
         .groupBy("thread_id", F.col("thread_size").alias("article_count"))
         .agg(
             F.count_distinct("source").alias("source_count"),
-            F.sum("rows").alias("headline_count"),
-            F.sum("breaking").alias("breaking_count"),
+            F.sum(once_per_article("rows")).alias("headline_count"),
+            F.sum(once_per_article("breaking")).alias("breaking_count"),
             F.min("first").alias("first_seen"),
             F.max("last").alias("last_seen"),
             F.min("opening")["headline"].alias("first_headline"),
