@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wiredesk.operators.groups import MAX_BROADCAST_ROWS, broadcast_if_small
+from wiredesk.storage.scratch import Keep, already_stored
 from wiredesk.storage.versions import GRACE_SECONDS, Version, Versions
 
 # Reduces rows from several writes to one row per key.
@@ -81,14 +83,35 @@ class Table:
         parts = [part for part in self.parts() if part.number > after]
         return self._merged(self.scan(parts), parts)
 
+    def _hashes(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.xxhash64(self._key).alias("_hash"))
+
+    def _sieve(self, rows: DataFrame, hashes: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(hashes, F.xxhash64(self._key) == F.col("_hash"), how)
+
+    def split_off_new(self, rows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose keys are surely not in the table, and the others. They are read several times.
+
+        Only hashes of keys are sent around, as long as few enough of the keys are in the table to broadcast them.
+        """
+        offered = broadcast_if_small(self._hashes(rows), already_stored)
+        hits = broadcast_if_small(self._hashes(self.scan(self.parts())).join(offered, "_hash", "left_semi"), keep)
+        return self._sieve(rows, hits, "left_anti"), self._sieve(rows, hits)
+
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key is in ``wanted``, which is read twice. Few keys cost only their pages."""
+        """The current rows whose key is in ``wanted``, which is read several times.
+
+        Few keys cost only their pages. For more, the table is sieved by their hashes before any row is shuffled.
+        """
         parts = self.parts()
         if not parts:
             return self.scan(parts)
         keys = [key for (key,) in wanted.select(self._key).take(MAX_PUSHED_KEYS + 1)]
         if len(keys) > MAX_PUSHED_KEYS:
-            return self._merged(self.scan(parts).join(wanted, self._key, "left_semi"), parts)
+            likely = self.scan(parts)
+            if wanted.count() <= MAX_BROADCAST_ROWS:
+                likely = self._sieve(likely, F.broadcast(self._hashes(wanted)))
+            return self._merged(likely.join(wanted, self._key, "left_semi"), parts)
         return self._merged(self.scan(parts).where(F.col(self._key).isin(keys)), parts)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:

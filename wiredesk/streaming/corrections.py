@@ -51,16 +51,17 @@ def start_corrected_counts(
     articles = Table(spark, job.state_path, f"id string, version {_VERSION}", _current, key="id")
 
     def step(batch: DataFrame, keep: Keep) -> Outcome:
-        offered = keep(_current(batch.where(is_filled("id"))))
-        changed = keep(
-            offered.join(articles.look_up(offered).toDF("id", "before"), "id", "left").where(
+        new, seen = articles.split_off_new(keep(_current(batch.where(is_filled("id")))), keep)
+        revised = keep(
+            seen.join(articles.look_up(seen).toDF("id", "before"), "id", "left").where(
                 F.isnull("before") | (F.col("version") > F.col("before"))
             )
         )
+        changed = new.union(revised.drop("before"))
         added = changed.select("version").union(batch.where(~is_filled("id")).select("version"))
-        taken_back = changed.where(F.isnotnull("before")).select("before", F.lit(-1))
+        taken_back = revised.where(F.isnotnull("before")).select("before", F.lit(-1))
         differences = _contributions(added.withColumn("n", F.lit(1)).union(taken_back), rule)
-        return Outcome(_net(differences), changed.drop("before"))
+        return Outcome(_net(differences), changed)
 
     version = F.struct("event_time", "ingest_time", "headline", "category", "source").alias("version")
     return start_updating(job, events.select("id", version), step, counts, articles)
