@@ -142,8 +142,10 @@ def start_fading_leaders(
     def handle(changed: DataFrame, batch_id: int) -> None:
         weights.add(changed, batch_id)
         known = changed.union(shortlist.read())
+        # A subquery would miss the cached batch, and run all state partitions again within a few tasks.
+        now = known.agg(F.max("newest")).first()[0]
         # Every row of the list carries the time. The null word sorts first and so takes no word's place.
-        recent = _newest_weights(known).withColumn("newest", overall(known, F.max("newest")))
+        recent = _newest_weights(known).withColumn("newest", F.lit(now).cast("bigint"))
         recent = recent.where(growth(F.col("newest")) < _HALF_LIVES_PER_ERA)
         heaviest = top_k_per_group(recent, ["era"], [F.isnotnull("word"), F.desc("weight")], k + SHORTLIST_MARGIN + 1)
         shortlist.replace(heaviest.drop("rank"), batch_id)
