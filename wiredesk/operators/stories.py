@@ -9,12 +9,25 @@ from wiredesk.functions.clock import HOUR, add_seconds, period_index
 from wiredesk.functions.plumbing import computed_once
 from wiredesk.functions.text import DEFAULT_RULE, KeywordRule, is_breaking, is_filled, runs_of
 from wiredesk.operators.components import connected_components
-from wiredesk.operators.groups import overall, salt, top_k_per_group, with_group_aggregates
+from wiredesk.operators.groups import (
+    broadcast_if_small,
+    overall,
+    salt,
+    tasks_for,
+    top_k_per_group,
+    with_group_aggregates,
+)
 from wiredesk.operators.pagerank import pagerank
 from wiredesk.storage.scratch import materialize
 
 MIN_STORY_WORDS = 3
 
+# A phrase is crowded if about so many reports hold it, as judged by one article in so many.
+CROWDED_REPORTS = 5000
+ARTICLES_PER_SAMPLE = 100
+
+_REPORTS_PER_TASK = 500_000
+
 
 def story_of(rule: KeywordRule = DEFAULT_RULE) -> Column:
     """A row's keywords in order, so that case, punctuation and stop words don't set copies apart.
@@ -76,29 +89,52 @@ def _with_chain(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFram
     return opened.withColumn("chain", F.last("chain", ignorenulls=True).over(so_far))
 
 
+def _with_phrases(reports: DataFrame, rule: KeywordRule, length: int) -> DataFrame:
+    """Repeat each row for every ``phrase``, a run of so many keywords, in place of its headline."""
+    words, others = [F.col(str(position)) for position in range(length)], reports.drop("headline").columns
+    return (
+        reports.withColumn("words", computed_once(rule.keywords("headline")))
+        .select(*others, F.inline(runs_of(F.col("words"), length)))
+        .where(words[-1].isNotNull())
+        .select(F.concat_ws(" ", *words).alias("phrase"), *others)
+    )
+
+
+def _crowded_phrases(articles: DataFrame, rule: KeywordRule, length: int) -> DataFrame:
+    """The phrases that are too ``crowded`` for one task. The estimate decides where work is done, never a result."""
+    sample = articles.where(F.pmod(F.xxhash64("id"), ARTICLES_PER_SAMPLE) == 0).select("headline")
+    uses = _with_phrases(sample, rule, length).groupBy("phrase").count()
+    return uses.where(F.col("count") * ARTICLES_PER_SAMPLE >= CROWDED_REPORTS).selectExpr("phrase", "true AS crowded")
+
+
 def threads(
     events: DataFrame, rule: KeywordRule = DEFAULT_RULE, phrase_words: int = 4, max_gap: int = HOUR
 ) -> DataFrame:
     """Group article ids that are connected by reports sharing a run of keywords within ``max_gap`` seconds.
 
     Reports are never compared in pairs. Those with one phrase form chains in time, and linking each to the
-    start of its chain connects the same ids. A phrase is chained in salted pieces first and across the pieces
-    second, so the biggest story is spread over many tasks.
+    start of its chain connects the same ids. A crowded phrase is chained in salted pieces first and across the
+    pieces second, so the biggest story is spread over many tasks. All others are shuffled once, and only their
+    links are kept.
     """
     articles = events.where(is_filled("id"))
     # Copies of a report within one such period all link up, so they count as one span of time.
     reports = articles.groupBy("id", "headline", period_index("event_time", max_gap)).agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last")
     )
-    words = [F.col(str(position)) for position in range(phrase_words)]
     spans = (
-        reports.withColumn("words", computed_once(rule.keywords("headline")))
-        .select("id", "first", "last", F.inline(runs_of(F.col("words"), phrase_words)))
-        .where(words[-1].isNotNull())
-        .select(F.concat_ws(" ", *words).alias("phrase"), salt("id").alias("piece"), "id", "first", "last")
+        _with_phrases(reports.select("id", "headline", "first", "last"), rule, phrase_words)
+        .join(broadcast_if_small(_crowded_phrases(articles, rule, phrase_words)), "phrase", "left")
+        .select("phrase", F.when(F.col("crowded"), salt("id")).alias("piece"), "id", "first", "last")
+        .repartition(tasks_for(articles, _REPORTS_PER_TASK), "phrase", "piece")
+    )
+    is_cut = F.isnotnull("piece")
+    in_piece = materialize(
+        _with_chain(spans, ["phrase", "piece"], max_gap)
+        .where(is_cut | (F.col("id") != F.col("chain.id")))
+        .select("id", "chain", *[F.when(is_cut, F.col(name)).alias(name) for name in ("phrase", "last")])
     )
-    in_piece = materialize(_with_chain(spans, ["phrase", "piece"], max_gap).drop("piece", "first"))
-    chains = in_piece.groupBy("phrase", "chain").agg(F.max("last").alias("last"))
+    chains = in_piece.dropna(subset="phrase").groupBy("phrase", "chain").agg(F.max("last").alias("last"))
     across_pieces = _with_chain(chains.select("phrase", "chain.*", "last"), ["phrase"], max_gap)
     links = in_piece.select("id", "chain.id").union(across_pieces.select("id", "chain.id")).toDF("a", "b")
     components = connected_components(links.where(F.col("a") != F.col("b"))).toDF("id", "component")
