@@ -53,13 +53,13 @@ def word_groups(
 def centrality(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
     """TextRank (Mihalcea and Tarau, 2004) of each keyword, linked to the words it shares headlines with."""
     word_sets = WordSets.of(headlines, rule)
-    links = word_sets.ordinary_links()
-    edges = links.toDF("node", "target", "weight")
+    pairs = materialize(word_sets.ordinary_pairs())
+    edges = pairs.toDF("node", "target", "weight")
     if word_sets.giants is None:
-        return pagerank(edges).selectExpr("node AS word", "out_degree AS degree", "score")
+        return pagerank(edges, undirected=True).selectExpr("node AS word", "out_degree AS degree", "score")
     return (
-        pagerank(edges, cliques=word_sets.giants.toDF("clique", "node", "weight"))
+        pagerank(edges, cliques=word_sets.giants.toDF("clique", "node", "weight"), undirected=True)
         .withColumnRenamed("node", "word")
-        .join(word_sets.neighbours_beyond(links), "word", "left")
+        .join(word_sets.neighbours_beyond(pairs), "word", "left")
         .select("word", (F.col("out_degree") + F.zeroifnull("extra")).alias("degree"), "score")
     )

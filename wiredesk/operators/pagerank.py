@@ -32,9 +32,12 @@ HUB_LINKS = 1_000_000
 Spread = Callable[[DataFrame], DataFrame]
 
 
-def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
+def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None, undirected: bool) -> DataFrame:
     """Each ``node`` with its ``out_degree``, its ``total`` weight, and an ``id`` that is cheap to hash."""
-    ends = edges.selectExpr("node", "weight", "1 AS edges").union(edges.selectExpr("target", "0", "0"))
+    if undirected:
+        ends = edges.selectExpr("explode(array(node, target)) AS node", "weight", "1 AS edges")
+    else:
+        ends = edges.selectExpr("node", "weight", "1 AS edges").union(edges.selectExpr("target", "0", "0"))
     if cliques is not None:
         others = F.count("*").over(Window.partitionBy("clique")) - 1
         ends = ends.union(cliques.select("node", F.col("weight") * others, F.lit(0)))
@@ -54,31 +57,49 @@ def _partitions_for(links: int, cores: int) -> int:
     return max(2, fewest, min(cores, most))
 
 
+def _numbered_links(edges: DataFrame, nodes: DataFrame, undirected: bool) -> DataFrame:
+    """``id``, ``target_id`` and ``weight``. An undirected edge is turned round only once its names are gone."""
+    links = (
+        edges.join(nodes.selectExpr("node AS target", "id AS target_id").hint("shuffle_hash"), "target")
+        .join(nodes.select("node", "id").hint("shuffle_hash"), "node")
+        .select("id", "target_id", "weight")
+    )
+    both_ways = "inline(array(struct(id, target_id), struct(target_id AS id, id AS target_id)))"
+    return links.selectExpr(both_ways, "weight") if undirected else links
+
+
 @contextmanager
-def _spreading(edges: DataFrame, cliques: DataFrame | None, nodes: DataFrame, damping: float) -> Iterator[Spread]:
-    """Partition and cache the links once, so that a step shuffles only values. Links of hubs are salted."""
+def _spreading(links: DataFrame, cliques: DataFrame | None, nodes: DataFrame, damping: float) -> Iterator[Spread]:
+    """Partition and cache the links once, so that a step shuffles only values. Links of hubs are salted.
+
+    A partition is sorted by target, so a step adds up one target after the other instead of jumping about in a
+    table of all of them.
+    """
     size = nodes.agg(F.sum("out_degree")).first()[0] or 0
-    partitions = _partitions_for(size, edges.sparkSession.sparkContext.defaultParallelism)
+    partitions = _partitions_for(size, links.sparkSession.sparkContext.defaultParallelism)
     hubs = [row.id for row in nodes.where(F.col("out_degree") > max(HUB_LINKS, size // 1000)).collect()]
     is_hub = F.col("id").isin(hubs)
     keys = ["id", "piece"] if hubs else ["id"]
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    links = (
-        edges.join(nodes.selectExpr("node AS target", "id AS target_id").hint("shuffle_hash"), "target")
-        .join(nodes.hint("shuffle_hash"), "node")
-        .withColumn("piece", F.when(is_hub, salt("target_id")).otherwise(0))
+
+    def alongside(per_node: DataFrame) -> DataFrame:
+        pieces = F.explode(F.sequence(F.lit(0), F.when(is_hub, SALTS - 1).otherwise(0)))
+        per_piece = per_node.withColumn("piece", pieces) if hubs else per_node
+        return per_piece.repartition(partitions, *keys).hint("shuffle_hash")
+
+    shares = (
+        links.withColumn("piece", F.when(is_hub, salt("target_id")).otherwise(0))
+        .repartition(partitions, *keys)
+        .join(alongside(nodes.select("id", "total")), keys)
         .select(*keys, "target_id", share)
     )
     members = None if cliques is None else materialize(cliques.join(nodes, "node").select("clique", "id", share))
 
-    with cached(links.repartition(partitions, *keys)) as placed:
+    with cached(shares.sortWithinPartitions("target_id")) as placed:
         placed.count()
 
         def spread(values: DataFrame) -> DataFrame:
-            pieces = F.explode(F.sequence(F.lit(0), F.when(is_hub, SALTS - 1).otherwise(0)))
-            alongside = (values.withColumn("piece", pieces) if hubs else values).repartition(partitions, *keys)
-            loaded = placed.join(alongside.hint("shuffle_hash"), keys)
-            received = loaded.selectExpr("target_id", "share * value AS part")
+            received = placed.join(alongside(values), keys).selectExpr("target_id", "share * value AS part")
             if members is not None:
                 received = received.union(_within_cliques(members, values))
             return cut_plan(received.groupBy("target_id").sum("part").toDF("id", "value"))
@@ -87,8 +108,9 @@ def _spreading(edges: DataFrame, cliques: DataFrame | None, nodes: DataFrame, da
 
 
 def _take_steps(state: DataFrame, spread: Spread, count: int) -> DataFrame:
-    """``id``, ``score``, and the residual after 0 to ``count`` steps in the columns ``r0``, ``r1`` and so on."""
-    columns = {"score": state.selectExpr("id", "score AS value"), "r0": state.selectExpr("id", "residual AS value")}
+    """``id``, ``total``, ``score``, and the residual after 0 to ``count`` steps as ``r0``, ``r1`` and so on."""
+    carried = {"total": "double(total)", "score": "score", "r0": "residual"}
+    columns = {name: state.selectExpr("id", f"{value} AS value") for name, value in carried.items()}
     for step in range(count):
         columns[f"r{step + 1}"] = spread(columns[f"r{step}"])
     tagged = [rows.selectExpr("*", f"{tag} AS tag") for tag, rows in enumerate(columns.values())]
@@ -97,9 +119,21 @@ def _take_steps(state: DataFrame, spread: Spread, count: int) -> DataFrame:
     return materialize(reduce(DataFrame.union, tagged).repartition("id").groupBy("id").agg(*side_by_side))
 
 
-def _best_weights(steps: DataFrame, count: int) -> np.ndarray:
-    """How much of each step to add to the scores to leave the least squared residual."""
-    terms = [f"(r{step} - r{step + 1})" for step in range(count)] + ["r0"]
+def _undirected_allowance(first_steps: DataFrame, count: int) -> str:
+    """How many times the usual residual a node of an undirected graph may keep, within the same error bound.
+
+    There, residuals in proportion to the nodes' totals spread to errors in that proportion. So half of the bound
+    can go by the total, times the least score per total, and the steps needed no longer grow with the largest hub.
+    The steps of the first cycle add up to less than the scores.
+    """
+    reached = " + ".join(f"r{step}" for step in range(count + 1))
+    least = first_steps.selectExpr(f"min(try_divide({reached}, total))").first()[0] or 0.0
+    return f"((1 + {least:.17e} * total) / 2)"
+
+
+def _best_weights(steps: DataFrame, count: int, allowance: str) -> np.ndarray:
+    """How much of each step to add to the scores to leave the least squared residual per ``allowance``."""
+    terms = [f"((r{step} - r{step + 1}) / {allowance})" for step in range(count)] + [f"(r0 / {allowance})"]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
     products = steps.selectExpr([f"sum({terms[i]} * {terms[j]})" for i, j in pairs]).first()
     gram = np.zeros((len(terms), len(terms)))
@@ -110,8 +144,8 @@ def _best_weights(steps: DataFrame, count: int) -> np.ndarray:
     return np.linalg.lstsq(gram[:-1, :-1] / np.outer(scale, scale), gram[:-1, -1] / scale)[0] / scale
 
 
-def _recombine(steps: DataFrame, count: int) -> tuple[DataFrame, float]:
-    """The state after a cycle, and its greatest residual.
+def _recombine(steps: DataFrame, count: int, allowance: str) -> tuple[DataFrame, float]:
+    """The state after a cycle, and its greatest residual per ``allowance``.
 
     Power iteration gives every step the weight 1 and always shrinks the summed residual. The fitted weights
     are used only if they shrink it further, so they can speed convergence up but never prevent it.
@@ -120,12 +154,13 @@ def _recombine(steps: DataFrame, count: int) -> tuple[DataFrame, float]:
     def weighted(term: str, weights: np.ndarray) -> str:
         return " + ".join(f"{weight:.17e} * {term.format(step, step + 1)}" for step, weight in enumerate(weights))
 
-    options = [np.ones(count), _best_weights(steps, count)]
+    options = [np.ones(count), _best_weights(steps, count, allowance)]
     residuals = [f"r0 - ({weighted('(r{} - r{})', weights)})" for weights in options]
-    norms = steps.selectExpr([f"array(sum(abs({left})), max(abs({left})))" for left in residuals]).first()
+    norms = steps.selectExpr([f"array(sum(abs({left})), max(abs({left}) / {allowance}))" for left in residuals]).first()
     best = min(range(len(options)), key=lambda option: norms[option][0] or 0.0)
     score = f"score + {weighted('r{}', options[best])}"
-    return steps.selectExpr("id", f"{score} AS score", f"{residuals[best]} AS residual"), norms[best][1] or 0.0
+    state = steps.selectExpr("id", "total", f"{score} AS score", f"{residuals[best]} AS residual")
+    return state, norms[best][1] or 0.0
 
 
 def _steps_to_reach(goal: float, residual: float, pace: float) -> int:
@@ -135,7 +170,11 @@ def _steps_to_reach(goal: float, residual: float, pace: float) -> int:
 
 
 def pagerank(
-    edges: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-7
+    edges: DataFrame,
+    cliques: DataFrame | None = None,
+    damping: float = 0.85,
+    tolerance: float = 1e-7,
+    undirected: bool = False,
 ) -> DataFrame:
     """Solve ``score = 1 - damping + damping * score received`` on edges (``node``, ``target``, ``weight``).
 
@@ -145,16 +184,20 @@ def pagerank(
 
     ``cliques`` (``clique``, ``node``, ``weight``) stand for edges of that weight between all members of a clique,
     which are never listed and don't count towards ``out_degree``. Both inputs are read more than once.
+
+    ``undirected`` edges are listed once and count in both directions.
     """
-    nodes = _numbered_nodes(edges, cliques)
-    state = nodes.select("id", F.lit(0.0).alias("score"), F.lit(1 - damping).alias("residual"))
+    nodes = _numbered_nodes(edges, cliques, undirected)
+    state = nodes.select("id", "total", F.lit(0.0).alias("score"), F.lit(1 - damping).alias("residual"))
     # Residuals spread to errors as the constant term spreads to scores, which bounds their ratio.
     goal = tolerance * (1 - damping)
     residual, count = 1 - damping, MAX_STEPS_PER_CYCLE
-    with _spreading(edges, cliques, nodes, damping) as spread:
-        for _ in range(MAX_CYCLES):
-            before = residual
-            state, residual = _recombine(_take_steps(state, spread, count), count)
+    with _spreading(_numbered_links(edges, nodes, undirected), cliques, nodes, damping) as spread:
+        for cycle in range(MAX_CYCLES):
+            before, steps = residual, _take_steps(state, spread, count)
+            if cycle == 0:
+                allowance = _undirected_allowance(steps, count) if undirected else "1"
+            state, residual = _recombine(steps, count, allowance)
             if residual <= goal:
                 return state.join(nodes, "id").selectExpr("node", "score + residual AS score", "out_degree")
             count = _steps_to_reach(goal, residual, pace=(residual / before) ** (1 / count))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.text import KeywordRule
-from wiredesk.operators.groups import with_group_aggregates
-from wiredesk.storage.scratch import materialize
+from wiredesk.operators.groups import broadcast_if_small, with_group_aggregates
+from wiredesk.storage.scratch import Keep, already_stored, materialize
 
 # A set with more words is a giant.
 MAX_ORDINARY_WORDS = 512
@@ -47,9 +47,9 @@ def _as_sets(members: DataFrame) -> DataFrame:
     return members.groupBy("set_id", "rows").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
+def _both_ways(pairs: DataFrame, keep: Keep = materialize) -> DataFrame:
     """``word``, ``other`` and ``together``, once from each end of a pair."""
-    stored = materialize(pairs)
+    stored = keep(pairs)
     return stored.union(stored.select("word_b", "word_a", "together")).toDF("word", "other", "together")
 
 
@@ -105,12 +105,12 @@ class WordSets:
             return cls(sets, None)
         return cls(sets, materialize(giants.select("set_id", F.explode("words").alias("word"), "rows")))
 
-    def _ordinary_pairs(self) -> DataFrame:
+    def ordinary_pairs(self) -> DataFrame:
         return _pair_up(self.sets.where(F.size("words") <= MAX_ORDINARY_WORDS))
 
     def ordinary_links(self) -> DataFrame:
         """``word``, ``other`` and the ordinary rows that hold them ``together``, once from each end."""
-        return _both_ways(self._ordinary_pairs())
+        return _both_ways(self.ordinary_pairs())
 
     def word_rows(self) -> DataFrame:
         """The number of ``rows`` that hold each ``word``."""
@@ -128,7 +128,7 @@ class WordSets:
         """
         is_frequent = F.col("together") >= min_rows
         if self.giants is None:
-            return self._ordinary_pairs().where(is_frequent)
+            return self.ordinary_pairs().where(is_frequent)
 
         members = materialize(with_group_aggregates(self.giants, ["word"], enough=F.sum("rows") >= min_rows))
         partners = members.selectExpr("set_id", "word AS other", "enough AS other_enough")
@@ -147,8 +147,8 @@ class WordSets:
         counts = in_giants.union(looked_up).union(links.where(in_order))
         return counts.groupBy("word_a", "word_b").agg(F.sum("together").alias("together")).where(is_frequent)
 
-    def neighbours_beyond(self, links: DataFrame) -> DataFrame:
-        """For each ``word`` of a giant, the number of ``extra`` words it meets there but has no link to.
+    def neighbours_beyond(self, pairs: DataFrame) -> DataFrame:
+        """For each ``word`` of a giant, the number of ``extra`` words it meets there but not in the stored ``pairs``.
 
         Words that are in exactly the same giants meet the same words, so one of them stands for all.
         """
@@ -157,7 +157,12 @@ class WordSets:
         meetings = _meetings(self.giants, alike).drop("together")
         others = alike.selectExpr("word AS other", "proxy AS other_proxy")
         met = meetings.join(proxies.selectExpr("word AS other_proxy", "size"), "other_proxy")
-        already_linked = links.join(alike, "word").join(others, "other").join(meetings, ["proxy", "other_proxy"])
+        already_linked = (
+            _both_ways(pairs, already_stored)
+            .join(broadcast_if_small(alike, already_stored), "word")
+            .join(broadcast_if_small(others, already_stored), "other")
+            .join(meetings, ["proxy", "other_proxy"])
+        )
         return (
             alike.join(materialize(met.groupBy("proxy").agg(F.sum("size").alias("met"))), "proxy")
             .join(already_linked.groupBy("word").count(), "word", "left")
