@@ -22,7 +22,7 @@ from wiredesk.llm.graph import LINKS, components, spanning_links
 from wiredesk.llm.joins import attach, tiles
 from wiredesk.llm.texts import as_lists
 from wiredesk.operators.groups import with_rank
-from wiredesk.storage.scratch import materialize
+from wiredesk.storage.scratch import materialize, scratch_tables
 
 VECTORS_PER_BLOCK = 1024
 
@@ -215,15 +215,16 @@ def _components_by_passes(vectors: DataFrame, min_cosine: float, window: int, mi
     bits = prefix_bits(vectors.count(), window)
     n_passes = passes_needed(window << bits, min_cosine, window, miss)
     known = vectors.select("id", F.col("id").alias("component")).where(F.lit(False))
-    for first, end in pairwise([0, *range(OPENING_PASSES, n_passes, PASSES_PER_SORT), n_passes]):
-        links = _window_links(vectors, known, range(first, end), min_cosine, window)
-        known = components(links.union(known.select("component", "id")))
-    if not bits:
-        return known
-    for first, end in pairwise([*range(0, n_passes, PASSES_PER_SORT), n_passes]):
-        links = _long_run_links(vectors, _keyed(vectors, known, range(first, end)), bits, min_cosine, window)
-        known = components(links.union(known.select("component", "id")))
-    return known
+    # A checkpoint would hand its estimated size to the next sort, whose joins raise it to a power, until planning
+    # takes longer than the work. Files have their true size.
+    with scratch_tables(vectors.sparkSession) as keep:
+        for first, end in pairwise([0, *range(OPENING_PASSES, n_passes, PASSES_PER_SORT), n_passes]):
+            links = _window_links(vectors, known, range(first, end), min_cosine, window)
+            known = keep(components(links.union(known.select("component", "id"))))
+        for first, end in pairwise([*range(0, n_passes, PASSES_PER_SORT), n_passes] if bits else []):
+            links = _long_run_links(vectors, _keyed(vectors, known, range(first, end)), bits, min_cosine, window)
+            known = keep(components(links.union(known.select("component", "id"))))
+        return materialize(known)
 
 
 def _cosine(left: Column, right: Column) -> Column:
