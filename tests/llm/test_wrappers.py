@@ -69,6 +69,16 @@ def test_a_small_section_of_a_large_host_learns_its_own_template(spark):
     assert rows(extracted.select("text")) == [(expected[-1],)]
 
 
+def test_a_host_with_large_wrappers_has_them_joined_by_layout(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "MAX_HOST_WRAPPER_BYTES", 0)
+    page = "<div class=c><h1>{}</h1><p>{}</p><div class=d>Print this page</div></div>"
+    blocks = [(sentence(n), sentence(n + 5000, 40)) for n in range(12)]
+    seen = [(n, f"s://news.example/{n}", page.format(*blocks[n])) for n in range(11)]
+    unseen = (11, "s://news.example/11", page.format(*blocks[11]) + "<div class=rare>x</div>")
+    extracted = extract_main_text(frame(spark, [*seen, unseen], PAGES), induce_wrappers(frame(spark, seen, PAGES)))
+    assert_same_rows(extracted.select("page_id", "text"), enumerate(map("\n\n".join, blocks)))
+
+
 def test_unmarked_comments_and_adverts_go_even_where_they_outweigh_the_article(spark):
     pages, expected = [], []
     for n in range(20):

@@ -26,6 +26,9 @@ from wiredesk.storage.scratch import materialize
 
 PAGES_PER_SHARD = 256
 
+# Up to this size, sending a page all wrappers of its host costs less than parsing it once more to find its own.
+MAX_HOST_WRAPPER_BYTES = 16 << 10
+
 # A skeleton is (slot, {block key: plain characters}, child skeletons). A run of like blocks is one skeleton.
 Skeleton = tuple[int, dict[int, int], list]
 
@@ -248,13 +251,12 @@ def induce_wrappers(pages: DataFrame, min_constancy: float = 0.75, min_support:
 class _Wrapper:
     """A layout's wrapper, applied to its pages. An empty one goes by the page alone."""
 
-    def __init__(self, as_json: str | None):
-        learned = json.loads(as_json or "{}")
+    def __init__(self, learned: dict):
         self._template = {int(key): votes for key, votes in learned.get("template", {}).items()}
         self._slots = {int(slot): chars for slot, chars in learned.get("slots", {}).items()}
 
-    def main_text(self, page: str) -> str:
-        node, headlines = parse(page), []
+    def main_text(self, node: Node) -> str:
+        headlines = []
         self._strip_template(node)
         while inner := _content_within(node):
             if not inner.marks & HEADLINE:
@@ -297,6 +299,18 @@ class _Wrapper:
             node.marks &= ~HEADLINE
 
 
+class _Choice:
+    """Wrappers of one host, of which a page takes that of its layout, or else the general one."""
+
+    def __init__(self, as_json: str | None):
+        self._by_layout = {learned.get("layout"): _Wrapper(learned) for learned in json.loads(as_json or "[]")}
+        self._general = self._by_layout.pop(None, _Wrapper({}))
+
+    def main_text(self, page: str) -> str:
+        node = parse(page)
+        return self._by_layout.get(layout_of(node), self._general).main_text(node)
+
+
 def _appeal(node: Node) -> float:
     return node.weight * _LANDMARK_ODDS ** (bool(node.marks & HEADLINE) + bool(node.marks & (ARTICLE | MAIN)))
 
@@ -336,7 +350,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     @F.arrow_udf("string")
     def main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        load = lru_cache(maxsize=256)(_Wrapper)
+        load = lru_cache(maxsize=256)(_Choice)
         for batch, wrapper_batch in batches:
             wrapper_of_row = iter(wrapper_batch)
             for texts in chunks([batch]):
@@ -347,15 +361,21 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         for texts in chunks(batches):
             yield pa.array([layout_of(parse(text)) for text in texts], pa.int64())
 
-    wrapper, wrapper_bytes = F.to_json(F.struct("template", "slots")), F.octet_length("wrapper")
-    learned = induce_wrappers(pages) if wrappers is None else materialize(wrappers)
-    by_kind = learned.dropna(subset="layout").select(_kind().alias("kind"), wrapper.alias("wrapper"))
+    entry, wrapper_bytes = F.struct("layout", "template", "slots"), F.octet_length("wrapper")
+    wrapper = F.to_json(F.array(entry))
+    learned = materialize(induce_wrappers(pages).dropna(subset="layout") if wrappers is None else wrappers)
+    host_sizes = learned.groupBy("host").agg(F.sum(F.octet_length(wrapper)).alias("bytes"))
     rows = pages.select(host_of(F.col("url")).alias("host"), "page_id", F.struct("*").alias("row"))
-    rows = rows.withColumn("layout", layout(F.col("row.html").cast("string"))).withColumn("kind", _kind())
-    rows = attach(rows, by_kind, "kind", "left", payload_bytes=wrapper_bytes, spread_by="page_id")
-    if wrappers is not None:
-        general = learned.where(F.col("layout").isNull()).select("host", wrapper.alias("general"))
-        rows = attach(rows, general, "host", "left", payload_bytes=F.octet_length("general"), spread_by="page_id")
-        rows = rows.withColumn("wrapper", F.coalesce("wrapper", "general"))
+    if host_sizes.where(F.col("bytes") > MAX_HOST_WRAPPER_BYTES).isEmpty():
+        by_host = learned.groupBy("host").agg(F.to_json(F.collect_list(entry)).alias("wrapper"))
+        rows = attach(rows, by_host, "host", "left", payload_bytes=wrapper_bytes, spread_by="page_id")
+    else:
+        by_kind = learned.dropna(subset="layout").select(_kind().alias("kind"), wrapper.alias("wrapper"))
+        rows = rows.withColumn("layout", layout(F.col("row.html").cast("string"))).withColumn("kind", _kind())
+        rows = attach(rows, by_kind, "kind", "left", payload_bytes=wrapper_bytes, spread_by="page_id")
+        if wrappers is not None:
+            general = learned.where(F.col("layout").isNull()).select("host", wrapper.alias("general"))
+            rows = attach(rows, general, "host", "left", payload_bytes=F.octet_length("general"), spread_by="page_id")
+            rows = rows.withColumn("wrapper", F.coalesce("wrapper", "general"))
     rows = rows.select("row", main_text(F.col("row.html").cast("string"), "wrapper").alias("text"))
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
