@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows, shuffle_meter
 from wiredesk.operators import kernels, similarity
+from wiredesk.session import session_settings
 
 ENTRIES = "item string, feature string, weight bigint"
 
@@ -29,3 +30,26 @@ def test_bundles_of_short_vectors_give_the_same_neighbours_and_ties_as_tiles(spa
     entries = frame(spark, [(item, *entry) for item, vector in vectors.items() for entry in vector.items()], ENTRIES)
     expected = [row for row in rows(similarity.most_similar(entries, 3)) if row[0] != "i7"]
     assert_same_rows(similarity.most_similar(entries, 3, probes=entries.where(F.col("item") != "i7")), expected)
+
+
+def test_a_task_multiplies_its_entries_a_few_at_a_time(spark, monkeypatch):
+    multiply = kernels._multiply
+
+    def only_a_few(left, items, *arguments):
+        if max(len(items), left.lengths.sum()) > 400:
+            raise MemoryError("too many entries at once")
+        return multiply(left, items, *arguments)
+
+    monkeypatch.setattr(kernels, "_multiply", only_a_few)
+    spans = {"a": range(6400), "b": range(1600, 8000), "c": range(4800, 11200)}
+    entries = frame(spark, [(item, f"f{n}", 1) for item, span in spans.items() for n in span], ENTRIES)
+    expected = [("a", 1, "b", 0.75), ("b", 1, "a", 0.75), ("c", 1, "b", 0.5)]
+    assert_same_rows(similarity.most_similar(entries, 1), expected)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(similarity.most_similar(entries, 1), expected)
+
+
+def test_a_probe_finds_a_long_vector_by_a_single_feature(spark):
+    entries = frame(spark, [("long", f"f{n}", 1) for n in range(2500)] + [("short", "other", 1)], ENTRIES)
+    probes = frame(spark, [("probe", "f7", 3), ("stranger", "unknown", 1)], ENTRIES)
+    assert_same_rows(similarity.most_similar(entries, 2, probes), [("probe", 1, "long", 0.02)])

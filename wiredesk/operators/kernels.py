@@ -1,8 +1,8 @@
 """The numeric routines that run in Python, each on one bounded piece of work that Spark cuts for it."""
 
 import sys
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ _BATCHES_PER_CHUNK = 100
 # Products are worked out in pieces of these sizes, which bounds a task's memory however the entries are spread.
 _FEATURES_PER_STRIP = 512
 _ITEMS_PER_STRIP = 2048
+_PLACES_PER_BAND = 128
 _PRODUCTS_PER_CHUNK = 200_000
 
 # Beyond this many products, a feature is cheaper as a column of a dense matrix.
@@ -65,15 +66,37 @@ class SparseColumns:
         return owners, self._places[at], self._weights[at]
 
 
+# The columns on the left and the entries on the right, for some of the features.
+Piece = tuple[SparseColumns, pa.Table]
+
+
+def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of the integer column by which the rows are sorted, with its rows, which are read on demand."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        _, starts = np.unique(batch[key].to_numpy(), return_index=True)
+        return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    return groupby(chain.from_iterable(map(cut, batches)), lambda batch: batch[key][0].as_py())
+
+
+def pieces(batches: Iterable[pa.RecordBatch], height: int) -> Iterator[Piece]:
+    """One ``piece`` after the other. In each, the left side's rows, which have ``places``, must come first."""
+    for _, run in runs(batches, "piece"):
+        rows = pa.Table.from_batches(run)
+        packed = np.count_nonzero(pc.list_value_length(rows["places"]).to_numpy())
+        yield SparseColumns(rows[:packed], height), rows[packed:]
+
+
 def _multiply(
-    left: SparseColumns, items: np.ndarray, columns: np.ndarray, weights: np.ndarray, size: int
-) -> np.ndarray:
-    """The dot products of each vector on the left with ``size`` others, whose entries are given."""
+    left: SparseColumns, items: np.ndarray, columns: np.ndarray, weights: np.ndarray, dots: np.ndarray
+) -> None:
+    """Add to ``dots`` the products of each vector on the left with the others, whose entries are given."""
+    size = dots.shape[1]
     items, columns, weights = (values[columns >= 0] for values in (items, columns, weights))
     is_common = np.bincount(columns, minlength=len(left.lengths)) * left.lengths > MAX_SPARSE_PRODUCTS
     common, slots = np.flatnonzero(is_common), np.where(is_common, np.cumsum(is_common) - 1, -1)[columns]
 
-    dots = np.zeros((left.height, size))
     for start in range(0, len(common), _FEATURES_PER_STRIP):
         strip = common[start : start + _FEATURES_PER_STRIP]
         a, b = np.zeros((len(strip), left.height)), np.zeros((len(strip), size))
@@ -81,24 +104,33 @@ def _multiply(
         a[owners, places] = left_weights
         inside = np.flatnonzero((slots >= start) & (slots < start + len(strip)))
         b[slots[inside] - start, items[inside]] = weights[inside]
-        dots += a.T @ b
+        for top in range(0, left.height, _PLACES_PER_BAND):
+            band = slice(top, top + _PLACES_PER_BAND)
+            dots[band] += a[:, band].T @ b
 
     rare = np.flatnonzero(slots < 0)
     chunk_of_entry = np.cumsum(left.lengths[columns[rare]]) // _PRODUCTS_PER_CHUNK
     for chunk in np.split(rare, np.flatnonzero(np.diff(chunk_of_entry)) + 1):
         owners, places, left_weights = left.entries(columns[chunk])
         np.add.at(dots.reshape(-1), places * size + items[chunk][owners], left_weights * weights[chunk][owners])
-    return dots
 
 
-def tile_products(left: SparseColumns, right: pa.Table, size: int) -> pa.Table:
-    """For each ``place`` on the left that shares a feature with the tile on the right, the ``dots`` with all of it."""
-    dots = _multiply(left, right["place"].to_numpy(), left.find(right["feature"]), right["weight"].to_numpy(), size)
+def tile_products(left: SparseColumns, right: pa.Table, size: int, more: Iterable[Piece] = ()) -> pa.Table:
+    """For each ``place`` on the left that shares a feature with the tile on the right, the ``dots`` with all of it.
+
+    ``more`` has further features of the same vectors. Their products are added to one matrix as they come.
+    """
+    dots = np.zeros((left.height, size))
+    for left, right in chain([(left, right)], more):
+        _multiply(left, right["place"].to_numpy(), left.find(right["feature"]), right["weight"].to_numpy(), dots)
     places = np.flatnonzero(dots.any(axis=1))
+    # Selecting these rows would copy the matrix, so they are moved to its top.
+    for row, place in enumerate(places):
+        dots[row] = dots[place]
     return pa.table(
         {
             "place": pa.array(places, pa.int32()),
-            "dots": pa.ListArray.from_arrays(np.arange(len(places) + 1) * size, dots[places].reshape(-1)),
+            "dots": pa.ListArray.from_arrays(np.arange(len(places) + 1) * size, dots[: len(places)].reshape(-1)),
             "others": pa.nulls(len(places), pa.list_(right["item"].type)),
             "norms": pa.nulls(len(places), pa.list_(pa.float64())),
         }
@@ -120,7 +152,8 @@ def best_products(left: SparseColumns, right: pa.Table, count: int, slack: float
     for start in range(0, len(names), _ITEMS_PER_STRIP):
         end = min(start + _ITEMS_PER_STRIP, len(names))
         inside = np.flatnonzero((items >= start) & (items < end))
-        dots = _multiply(left, items[inside] - start, columns[inside], weights[inside], end - start)
+        dots = np.zeros((left.height, end - start))
+        _multiply(left, items[inside] - start, columns[inside], weights[inside], dots)
         scores, to_beat = dots / norms[start:end], best[:, :1]
         best = np.partition(np.hstack([best, scores]), -count, axis=1)[:, -count:].copy()
         places, others = np.nonzero((scores > to_beat) & (scores >= best[:, :1] - slack))
@@ -135,8 +168,8 @@ def best_products(left: SparseColumns, right: pa.Table, count: int, slack: float
     return pa.table({"place": pa.array(places, pa.int32()), **lists})
 
 
-def labelled(rows: pa.Table, **labels: int) -> pa.Table:
-    """The rows with further columns of constant integers."""
+def labelled(rows: pa.Table, **labels: int) -> list[pa.RecordBatch]:
+    """The rows in small batches, with further columns of constant integers."""
     for name, label in labels.items():
         rows = rows.append_column(name, pa.array(np.full(len(rows), label, np.int32)))
-    return rows
+    return rows.to_batches(_PLACES_PER_BAND)

@@ -5,7 +5,8 @@ by everyone. Instead the vectors are dealt into parts of bounded size, and a tas
 tile of probes, of which it is sent only the features that the part has.
 
 Long vectors are cut into tiles and their features into shards, and the partial products are summed as vectors.
-Short ones stay whole, in bundles of many, so a task knows their cosines and hands on only the best.
+A task takes its shard a piece at a time, so it holds little more than the products of two tiles.
+Short vectors stay whole, in bundles of many, so a task knows their cosines and hands on only the best.
 """
 
 import math
@@ -14,7 +15,7 @@ from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wiredesk.functions.plumbing import computed_once
@@ -24,6 +25,7 @@ from wiredesk.storage.scratch import Keep, materialize
 
 ITEMS_PER_TILE = 2048
 ENTRIES_PER_TASK = 1_000_000
+PIECES_PER_SHARD = 32
 RANKING_DECIMALS = 9
 
 # Cosines that are further apart than this can't round to the same value.
@@ -88,19 +90,26 @@ def _dot_products(
     part, tiles = _parts(left, right, entries)
     left_sizes = [tile.size for tile in left.tiles] or [0]
     slack = _TIE * max((tile.norm for tile in left.tiles), default=0)
+    shards = sum(size is not None for _, size in tiles)
+    partitions = max(len(tiles) * len(left_sizes), vectors.sparkSession.sparkContext.defaultParallelism)
     tile_products, best_products = kernels.tile_products, kernels.best_products
 
-    def dealt_out(rows: DataFrame, *columns: str) -> GroupedData:
+    def dealt_out(rows: DataFrame) -> DataFrame:
         task = F.col("part") * len(left_sizes) + F.col("left_tile")
-        numbered = rows.select(task.cast("int"), *columns).toDF("task", *columns)
-        return numbered.repartitionById(len(tiles) * len(left_sizes), "task").groupBy("task")
-
-    def multiply(key, packed, rows):
-        number, left_tile = divmod(key[0].as_py(), len(left_sizes))
-        tile, size = tiles[number]
-        columns = kernels.SparseColumns(packed, left_sizes[left_tile])
-        products = tile_products(columns, rows, size) if size else best_products(columns, rows, best, slack)
-        return kernels.labelled(products, left_tile=left_tile, tile=tile)
+        piece = F.when(F.col("part") < shards, F.pmod(F.hash("feature"), PIECES_PER_SHARD)).otherwise(0)
+        numbered = rows.withColumns({"task": task.cast("int"), "piece": piece}).drop("part", "left_tile")
+        # By task, piece and side. Spark sorts by a single number much faster than by three.
+        side = (F.size("places") == 0).cast("int")
+        order = (F.col("task").cast("bigint") * PIECES_PER_SHARD + F.col("piece")) * 2 + side
+        return numbered.repartitionById(partitions, "task").sortWithinPartitions(order)
+
+    def multiply(batches):
+        for task, rows in kernels.runs(batches, "task"):
+            number, left_tile = divmod(task, len(left_sizes))
+            tile, size = tiles[number]
+            pieces = kernels.pieces(rows, left_sizes[left_tile])
+            products = tile_products(*next(pieces), size, pieces) if size else best_products(*next(pieces), best, slack)
+            yield from kernels.labelled(products, left_tile=left_tile, tile=tile)
 
     placed = right.locate(vectors).withColumns({"part": part, "item": F.when(F.isnull("tile"), F.col("item"))})
     by_feature = (
@@ -112,12 +121,13 @@ def _dot_products(
     )
     needed = by_feature.join(placed.select("feature", "part").distinct(), "feature")
     per_left_tile = placed.withColumn("left_tile", F.explode(F.sequence(F.lit(0), F.lit(len(left_sizes) - 1))))
+    # Empty rather than null, as Spark takes quadratic time to write a run of null arrays to Arrow.
+    no_probes = {"places": F.array().cast("array<int>"), "weights": F.array().cast("array<double>")}
     item_type = vectors.schema["item"].dataType.simpleString()
     schema = f"place int, dots array<double>, others array<{item_type}>, norms array<double>, left_tile int, tile int"
     return (
-        dealt_out(needed, "feature", "places", "weights")
-        .cogroup(dealt_out(per_left_tile, "item", "place", "feature", "weight"))
-        .applyInArrow(multiply, schema)
+        dealt_out(needed.unionByName(per_left_tile.drop("tile").withColumns(no_probes), allowMissingColumns=True))
+        .mapInArrow(multiply, schema)
         .groupBy("left_tile", "place", "tile")
         .agg(
             vector_to_array(Summarizer.sum(array_to_vector("dots"))).alias("dots"),
