@@ -30,13 +30,18 @@ def _exponential(bits: np.ndarray) -> np.ndarray:
 def _single_levels(elements: np.ndarray, weights: np.ndarray, horizons: np.ndarray) -> list[np.ndarray]:
     """The levels with a point before their element's horizon: the element's index, a seed and the point's time."""
     # The top of the hierarchy is split in advance, into the levels (0, 1], (1, 2], (2, 4], (4, 8] and so on.
-    n_ranges = np.frexp(weights - 1)[1] + 1
-    index, tier = np.repeat(np.arange(len(elements)), n_ranges), ranges(0, n_ranges)
-    low = (1 << tier) >> 1
-    width = np.maximum(low, 1)
+    # Most elements have only the first of these, which needs no halving.
+    seed = mix(elements)
+    time = _exponential(seed)
+    index = np.flatnonzero((time <= horizons) & (weights > 0))
+    found = [(index, seed[index], time[index])]
+
+    heavy = np.flatnonzero(weights > 1)
+    n_ranges = np.frexp(weights[heavy] - 1)[1]
+    index, tier = np.repeat(heavy, n_ranges), ranges(1, n_ranges)
+    low = width = 1 << (tier - 1)
     seed = mix(elements[index] + tier.view(np.uint64) * GOLDEN)
     time = _exponential(seed) / width
-    found = []
     while len(index):
         matters = (time <= horizons[index]) & (low < weights[index])
         single, wide = np.flatnonzero(matters & (width == 1)), np.flatnonzero(matters & (width > 1))
@@ -74,7 +79,8 @@ def signatures(elements: np.ndarray, weights: np.ndarray, bags: np.ndarray, n_ba
     Points are drawn up to a horizon by which nearly every bag has filled all its slots. The other bags are
     drawn again with a later one, so a signature depends neither on the horizon nor on the other bags.
     """
-    earliest = np.full(n_bags * size, _EMPTY)
+    # With the type that numpy would infer here, ``minimum.at`` converts every point on its own.
+    earliest = np.full(n_bags * size, _EMPTY, np.uint64)
     horizons = size * (math.log(size) + 3) / np.maximum(np.bincount(bags, weights, n_bags), 1)
     while len(elements):
         index, seed, time = _single_levels(elements, weights, horizons[bags])

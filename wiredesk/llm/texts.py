@@ -17,6 +17,9 @@ LOOKAHEAD = 8
 _CHUNK_BYTES = 1 << 18
 _BYTES_PER_ROW = 256
 
+# Words are hashed one place at a time up to this length, and all that lies beyond it in one more step.
+_HEAD_CHARACTERS = 32
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the finalizer of SplitMix64."""
@@ -72,6 +75,24 @@ def _word_character(character: str) -> int:
     return ord(character.lower()[0]) if in_word else 0
 
 
+def _sum_placed_characters(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each word, the sum of its characters, each scrambled together with its place in the word."""
+    # In order of length, the words that reach a place are the last ones, so a place takes one step for all of them.
+    heads = np.minimum(lengths, _HEAD_CHARACTERS).astype(np.uint8)
+    order = np.argsort(heads, kind="stable")
+    ordered_starts, ordered_sums = starts[order], np.zeros(len(order), np.uint64)
+    for place, first in enumerate(np.cumsum(np.bincount(heads))[:-1].tolist()):
+        ordered_sums[first:] += mix(codes[place:].take(ordered_starts[first:]) | np.uint64(place << 21))
+    sums = np.empty_like(ordered_sums)
+    sums[order] = ordered_sums
+
+    long = np.flatnonzero(lengths > _HEAD_CHARACTERS)
+    tails = lengths[long] - _HEAD_CHARACTERS
+    placed = ranges(_HEAD_CHARACTERS, tails) << 21 | codes[ranges(starts[long] + _HEAD_CHARACTERS, tails)]
+    sums[long] += np.add.reduceat(mix(placed.view(np.uint64)), bounds_of(tails)[:-1])
+    return sums
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, and the number of words of each text.
 
@@ -82,8 +103,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     inside = codes != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    placed_characters = mix((ranges(0, lengths) << 21 | codes[inside]).view(np.uint64))
-    return np.add.reduceat(placed_characters, bounds_of(lengths)[:-1]), np.diff(np.searchsorted(starts, bounds))
+    return _sum_placed_characters(codes, starts, lengths), np.diff(np.searchsorted(starts, bounds))
 
 
 def shingle_hashes(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:

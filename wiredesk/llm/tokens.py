@@ -1,7 +1,7 @@
 """Token counts under a unigram model, by dynamic programming that pre-tokens share along a trie.
 
 The best segmentation of a prefix doesn't depend on what follows it. So the distinct pre-tokens of a chunk of
-texts go into a trie, each node's forward score is computed once, and a text's count is the sum of the counts
+texts go into tries, each node's forward score is computed once, and a text's count is the sum of the counts
 at the terminals of its pre-tokens.
 """
 
@@ -17,14 +17,23 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.llm.texts import bounds_of, chunks, code_points, ranges, recode
+from wiredesk.llm.texts import bounds_of, chunks, code_points, ranges
 
 # Vocabularies write a space as this character.
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _UNKNOWN_PENALTY = 10.0
-_CHUNK_BYTES = 1 << 21
+
+# A pre-token is segmented once for this much text, which is held as narrow symbols in the meantime.
+_CHUNK_BYTES = 1 << 23
+
+# Texts are cut, and tries built, about this many characters at a time, whose arrays fit the processor's cache.
+_SLICE_CHARACTERS = 1 << 16
+
+# Every level of a trie takes a step of its own, so long pre-tokens are kept together, in larger tries.
+_LONG_PRE_TOKEN = 64
+_DEEP_TRIE_CHARACTERS = 1 << 21
 
 
 def load_vocabulary(model_file: str | None = None) -> dict[str, float]:
@@ -44,6 +53,12 @@ def load_vocabulary(model_file: str | None = None) -> dict[str, float]:
     return dict(zip(model.id_to_piece(numbers), scores))
 
 
+def _slices(lengths: np.ndarray | list[int], characters: int) -> list[slice]:
+    """Runs of whole strings of these lengths, with about so many ``characters`` in each."""
+    starts = np.flatnonzero(np.diff(np.cumsum(lengths) // characters, prepend=-1))
+    return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(lengths)])]
+
+
 class PrefixTrie:
     """The trie of distinct, sorted pre-tokens, given as their symbols in a row and their lengths.
 
@@ -75,14 +90,21 @@ class UnigramModel:
 
     def __init__(self, vocabulary: Mapping[str, float]):
         alphabet = sorted(set("".join(vocabulary)))
-        self._symbol_of = {character: symbol for symbol, character in enumerate(alphabet, 4)}
+        symbol_of = {character: symbol for symbol, character in enumerate(alphabet, 4)}
         self._base = len(alphabet) + 4
         unknown = min(vocabulary.values(), default=0.0) - _UNKNOWN_PENALTY
         self._tokens_alone = np.array([1, 2, 3, 4] + [1 if c in vocabulary else len(c.encode()) for c in alphabet])
 
+        # The symbol of each code point. The last entry stands for all higher ones.
+        known = [ord(character) for character in alphabet]
+        extra_bytes = np.digitize(np.arange(max([0xFFFF, *known]) + 2), [0x80, 0x800, 0x10000])
+        self._symbols = extra_bytes.astype(np.min_scalar_type(self._base))
+        self._symbols[known] = list(symbol_of.values())
+        self._symbols[ord(" ")] = self._symbols[ord(SPACE)]
+
         # Pieces are matched backwards, from one ending to the next longer. The first endings are the symbols.
         longer = sorted({piece[cut:] for piece in vocabulary for cut in range(len(piece) - 1)})
-        number_of = self._symbol_of | {ending: number for number, ending in enumerate(longer, self._base)}
+        number_of = symbol_of | {ending: number for number, ending in enumerate(longer, self._base)}
         self._steps = pd.Index([number_of[e[1:]] * self._base + number_of[e[0]] for e in longer], dtype=np.int64)
         self._scores = np.array(
             [unknown] * 4 + [vocabulary.get(c, unknown) for c in alphabet] + [vocabulary.get(e, np.nan) for e in longer]
@@ -95,26 +117,39 @@ class UnigramModel:
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text."""
+        if not texts:
+            return np.zeros(0, np.int64)
+        runs = _slices([len(text) for text in texts], _SLICE_CHARACTERS)
+        pre_tokens, bounds = zip(*[self._pre_tokens(texts[run]) for run in runs])
+        encoded = pa.chunked_array(pre_tokens).dictionary_encode().chunks
+        counts = self._pre_token_counts(encoded[-1].dictionary)
+
+        # Each text's first pre-token is the zero that separates it from the text before.
+        totals = []
+        for numbered, firsts in zip(encoded, bounds, strict=True):
+            running = bounds_of(counts.take(numbered.indices))
+            totals.append(running[firsts[1:]] - running[firsts[:-1] + 1])
+        return np.concatenate(totals)
+
+    def _pre_tokens(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all texts, as the bytes of their symbols, and the bounds of the texts among them."""
         codes, bounds = code_points([text and " " + text for text in texts])
-        symbols = recode(codes, self._symbol)
+        symbols = self._symbols.take(codes, mode="clip")
         cuts = self._cuts(symbols)
         buffers = [None, pa.py_buffer(cuts * symbols.itemsize), pa.py_buffer(symbols)]
-        pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        order = pc.sort_indices(pre_tokens.dictionary)
-        distinct = pre_tokens.dictionary.take(order)
-        lengths = pc.binary_length(distinct).to_numpy() // symbols.itemsize
-        trie = PrefixTrie(np.frombuffer(distinct.buffers()[2], symbols.dtype, lengths.sum()), lengths)
-        counts = np.zeros(len(distinct), np.int64)
-        counts[order] = self._terminal_counts(trie)
-
-        # Each text's first pre-token is the zero that separates it from the text before.
-        running, firsts = bounds_of(counts.take(pre_tokens.indices)), np.searchsorted(cuts, bounds)
-        return running[firsts[1:]] - running[firsts[:-1] + 1]
-
-    def _symbol(self, character: str) -> int:
-        character = character.replace(" ", SPACE)
-        return self._symbol_of.get(character, len(character.encode()) - 1)
+        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, bounds)
+
+    def _pre_token_counts(self, distinct: pa.Array) -> np.ndarray:
+        """The number of tokens of each distinct pre-token. Each slice of their sorted list makes a trie."""
+        order = pc.sort_indices(distinct).to_numpy()
+        lengths = pc.binary_length(distinct).to_numpy() // self._symbols.itemsize
+        is_long, counts = lengths[order] > _LONG_PRE_TOKEN, np.zeros(len(distinct), np.int64)
+        for group, characters in (order[~is_long], _SLICE_CHARACTERS), (order[is_long], _DEEP_TRIE_CHARACTERS):
+            for run in _slices(lengths[group], characters):
+                members, sizes = group[run], lengths[group[run]]
+                symbols = np.frombuffer(distinct.take(members).buffers()[2], self._symbols.dtype, sizes.sum())
+                counts[members] = self._terminal_counts(PrefixTrie(symbols, sizes))
+        return counts
 
     def _cuts(self, symbols: np.ndarray) -> np.ndarray:
         """Where pre-tokens start: between symbols that are adjacent in no piece, as every segmentation cuts there."""
